@@ -11,6 +11,8 @@ from tillstream.functions.measures import TOTAL_TYPE, to_cents
 from tillstream.jobs.daily_metrics import publish_archive_days
 from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, decode_interactions
 from tillstream.sources.archive import RawArchive
+from tillstream.sources.cell_store import CellWriter
+from tillstream.sources.handoff import deliver_finished_files, stream_ready
 from tillstream.sources.warehouse import DEFAULT_DATABASE, MetricsTable
 from tillstream.streaming.ingest import (
     ARCHIVE_ROLL_SECONDS,
@@ -19,11 +21,13 @@ from tillstream.streaming.ingest import (
     start_fanout,
     watch_lines,
 )
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
 from tillstream.streaming.trends import (
     ALERT_TABLE_NAME,
     POLL_SECONDS,
+    TREND_LOG_SCHEMA,
     alert_table,
+    start_alert_export,
     start_trend_alerts,
 )
 
@@ -37,9 +41,11 @@ class ShopSystem:
         self.metrics = MetricsTable(spark, f"{root}/warehouse", database)
         self.alerts = alert_table(spark, f"{root}/warehouse")
         self.handoff_folder = f"{root}/handoff"
+        self.ready_folder = f"{root}/ready"
         self.trend_log_folder = f"{root}/trend_log"
         self.ingest_checkpoint = f"{root}/checkpoints/ingest"
         self.trend_checkpoint = f"{root}/checkpoints/trends"
+        self.export_checkpoint = f"{root}/checkpoints/export"
 
     def start_ingest(
         self,
@@ -84,10 +90,22 @@ class ShopSystem:
         finally:
             await_all(trends)
 
+    def export_alerts(
+        self, rolled_files: DataFrame, writer: CellWriter, settings: TrendSettings = DEFAULT_TRENDS
+    ) -> None:
+        """Take in the newly finished files of other collectors, and send their alerts as cells."""
+        deliver_finished_files(rolled_files, self.ready_folder)
+        stream = decode_interactions(stream_ready(self.spark, self.ready_folder))
+        await_all(
+            start_alert_export(stream, writer, self.export_checkpoint, settings, UNTIL_CAUGHT_UP)
+        )
+
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL that may name the metrics table and, as of now, the view `trend_alerts`."""
+        """Run SQL that may name the metrics table, `trend_alerts` and `trend_log`."""
         self.metrics.register()
         self.alerts.read().createOrReplaceTempView(ALERT_TABLE_NAME)
+        trend_log = read_appended(self.spark, self.trend_log_folder, TREND_LOG_SCHEMA)
+        trend_log.createOrReplaceTempView("trend_log")
         return self.spark.sql(statement)
 
     def alerts_beside_sales(self) -> DataFrame:

@@ -20,8 +20,8 @@ MIN_ACTIONS = 8
 
 _FEATURES = ("ln(actions)", "ln(0.1 + pace_seconds)", "irregularity", "variety")
 
-_TIRELESS_USER = "user_clicks >= 200 AND user_clicks >= 0.98 * user_actions"
-_TIRELESS_SESSION = "clicks >= 100 AND clicks >= 0.98 * actions"
+# Even keen window shoppers cart about one product in fifteen.
+_TIRELESS = "{0}clicks >= 100 AND {0}clicks >= 0.99 * {0}actions"
 
 
 def score_automation(events: DataFrame) -> DataFrame:
@@ -30,10 +30,9 @@ def score_automation(events: DataFrame) -> DataFrame:
     users = sessions.groupBy("user_id").agg(
         F.sum("clicks").alias("user_clicks"), F.sum("actions").alias("user_actions")
     )
+    tireless = F.expr(f"({_TIRELESS.format('')} OR {_TIRELESS.format('user_')}) IS TRUE")
     examples = materialize(
-        salted_join(sessions, users, ["user_id"], "left").selectExpr(
-            "*", f"({_TIRELESS_USER} OR {_TIRELESS_SESSION}) IS TRUE AS tireless"
-        )
+        salted_join(sessions, users, ["user_id"], "left").withColumn("tireless", tireless)
     )
     judged = F.col("actions") >= MIN_ACTIONS
     learned = learn_probability(

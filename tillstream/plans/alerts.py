@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.alert_store import merge_alerts, repair_store
-from tillstream.operators.alert_cells import first_cells, to_alerts
-from tillstream.operators.trends import interactions, trend_alerts, trend_counts
+from tillstream.operators.alert_cells import first_cells, to_alerts, to_cells
 from tillstream.plans._stores import scratch_system
+from tillstream.plans.trends import trend_alerts
 from tillstream.scratch import scratch_folder
 from tillstream.sources.tables import read_table
 
@@ -24,8 +24,12 @@ def alert_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Recompute alerts from history and merge them into the existing ones; the last write wins."""
     table = scratch_system(spark).alerts
     table.upsert(alert_table_scan(spark, tables))
-    events = read_table(spark, tables, "shop_events")
-    return merge_alerts(table, trend_alerts(trend_counts(interactions(events))))
+    return merge_alerts(table, trend_alerts(spark, tables))
+
+
+def alert_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts of the whole history as text cells, for filling a key-value store anew."""
+    return to_cells(trend_alerts(spark, tables))
 
 
 def alert_store_repair(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `tillstream.plans.alerts` as DuckDB SQL."""
 
-from tillstream.plans.common_sql import instant
+from tillstream.plans.common_sql import cells, instant
 from tillstream.plans.trends_sql import TREND_ALERTS
 
 _CURRENT_CELLS = """
@@ -34,6 +34,8 @@ MERGED_ALERTS = f"""
     FROM recomputed
     UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN recomputed USING (row_key)"""
 
+ALERT_CELLS = cells(TREND_ALERTS)
+
 HALF_WRITTEN_ALERTS = rf"""
     WITH split AS (
         SELECT *, 4 - list_count([product_text, count_text, start_text, end_text]) AS missing,

@@ -119,6 +119,17 @@ def iso(timestamp: str) -> str:
     return f"strftime({timestamp}, '%Y-%m-%dT%H:%M:%SZ')"
 
 
+def cells(raised: str) -> str:
+    """The four text cells of each alert."""
+    return f"""
+        SELECT row_key,
+            unnest(['info:product_id', 'info:count', 'info:window_start', 'info:window_end'])
+                AS column_name,
+            unnest([product_id, count::VARCHAR, {iso("window_start")}, {iso("window_end")}])
+                AS value
+        FROM ({raised})"""
+
+
 MEASURES = f"""
     {tally("event_type = 'click'")} AS clicks,
     {tally("event_type = 'add_to_cart'")} AS add_to_cart,

@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.clock import midnight
+from tillstream.functions.clock import midnight, utc_date
 from tillstream.models import automation, delay_risk, forecast, propensity, segments, similarity
 from tillstream.models.classifier import ranking_quality
 from tillstream.models.recommendations import TasteModel
+from tillstream.operators.metrics import daily_product_metrics
+from tillstream.operators.trends import interactions, trend_alerts, trend_counts
 from tillstream.sources.tables import read_table
 from tillstream.streaming.replay import split_at
 
@@ -61,3 +63,18 @@ def similar_products(spark: SparkSession, tables: str) -> DataFrame:
 def automated_traffic_detection(spark: SparkSession, tables: str) -> DataFrame:
     """Every session with the verdict on whether a crawler or script made it."""
     return automation.score_automation(read_table(spark, tables, "shop_events"))
+
+
+def human_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily product metrics without automated sessions, whose clicks depress conversion."""
+    return daily_product_metrics(_human_events(spark, tables), utc_date("ingest_time"))
+
+
+def human_trend_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts that remain when automated sessions do not count."""
+    return trend_alerts(trend_counts(interactions(_human_events(spark, tables))))
+
+
+def _human_events(spark: SparkSession, tables: str) -> DataFrame:
+    events = read_table(spark, tables, "shop_events")
+    return automation.without_automated(events, automation.score_automation(events))

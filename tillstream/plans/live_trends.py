@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import midnight
 from tillstream.operators.alert_cells import current_cells
-from tillstream.operators.trends import INTERACTION_FIELDS, decode_interactions, interactions
+from tillstream.operators.trends import INTERACTION_FIELDS, interactions
 from tillstream.plans._stores import scratch_system
 from tillstream.scratch import scratch_folder
 from tillstream.sources.cell_store import put_log_writer
 from tillstream.sources.files import write_lines
-from tillstream.sources.handoff import deliver_finished_files, stream_ready
 from tillstream.sources.tables import SCHEMAS, read_table, stream_table
 from tillstream.streaming import trends
 from tillstream.streaming.replay import replay, split_at, split_evenly
@@ -42,11 +41,9 @@ def trend_alert_restart(spark: SparkSession, tables: str, stop_day: str = "2025-
 
 def handoff_to_alert_cells_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the finished rolled files into alerts, export those as cells, and read the store."""
-    ready, store, checkpoint = (scratch_folder(spark, n) for n in ("ready", "store", "checkpoint"))
-    deliver_finished_files(read_table(spark, tables, "handoff_files"), ready)
-    stream = decode_interactions(stream_ready(spark, ready))
-    writer = put_log_writer(store)
-    await_all(trends.start_alert_export(stream, writer, checkpoint, poll_seconds=UNTIL_CAUGHT_UP))
+    store = scratch_folder(spark, "cells")
+    files = read_table(spark, tables, "handoff_files")
+    scratch_system(spark).export_alerts(files, put_log_writer(store))
     cells = current_cells(spark.read.schema(SCHEMAS["alert_puts"]).parquet(store))
     return cells.selectExpr("row_key", "column_name", "cell_value AS value")
 

@@ -6,6 +6,7 @@ from tillstream.plans.common_sql import (
     INTERACTIONS,
     LOG_LINES,
     alerts,
+    cells,
     closed_trends,
     in_windows,
     is_closed,
@@ -25,12 +26,7 @@ ALERTS_ACROSS_RESTART = alerts(
         GROUP BY ALL"""
 )
 
-EXPORTED_CELLS = f"""
-    SELECT row_key,
-        unnest(['info:product_id', 'info:count', 'info:window_start', 'info:window_end'])
-            AS column_name,
-        unnest([product_id, count::VARCHAR, {iso("window_start")}, {iso("window_end")}]) AS value
-    FROM ({alerts(closed_trends(line_interactions(FINISHED_LINES)))})"""
+EXPORTED_CELLS = cells(alerts(closed_trends(line_interactions(FINISHED_LINES))))
 
 TREND_LOG = f"""
     SELECT product_id, window_end,

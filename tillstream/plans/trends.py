@@ -13,6 +13,11 @@ def trend_counts(spark: SparkSession, tables: str) -> DataFrame:
     return trends.trend_counts(_interactions(spark, tables))
 
 
+def trend_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts of the whole history under their row keys, as if nothing had been late."""
+    return trends.trend_alerts(trend_counts(spark, tables))
+
+
 def trend_late_replay(spark: SparkSession, tables: str) -> DataFrame:
     """What a live job would count and miss, replaying arrivals under the watermark."""
     return lateness.replay_trends(_interactions(spark, tables))
@@ -32,7 +37,7 @@ def ingest_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Each burst of a product as one episode, instead of an alert for every window it fills."""
-    return alert_review.alert_episodes(trends.trend_alerts(trend_counts(spark, tables)))
+    return alert_review.alert_episodes(trend_alerts(spark, tables))
 
 
 def alert_sales_lift(spark: SparkSession, tables: str) -> DataFrame:

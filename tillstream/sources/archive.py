@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.dates import checked_day
 from tillstream.functions.clock import utc_day, utc_hour
 from tillstream.scratch import materialize, materialize_observing
-from tillstream.sources.files import matching, no_rows, read_lines
+from tillstream.sources.files import matching, no_rows, read_lines, replace_partitions
 from tillstream.sources.keyed_table import KeyedTable
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
@@ -194,12 +194,7 @@ class RawArchive:
         return reader.text(folders).select("*", "_metadata.file_path", "_metadata.file_size")
 
     def _replace(self, tier: str, lines: DataFrame, innermost: str) -> None:
-        (
-            lines.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*_HOUR, innermost)
-            .text(f"{self.root}/{tier}")
-        )
+        replace_partitions(lines, f"{self.root}/{tier}", "text", [*_HOUR, innermost])
 
 
 @dataclass(frozen=True)
@@ -236,6 +231,19 @@ class DatedTree:
         )
 
 
+def read_uploads(
+    spark: SparkSession, files: Sequence[str], day: str, hour: int, load_id: int
+) -> DataFrame:
+    """Text files as one load for `RawArchive.backfill`, all bound for the same day and hour."""
+    return read_lines(spark, *files).select(
+        F.lit(load_id).cast("long").alias("load_id"),
+        F.lit(checked_day(day)).alias("archive_date"),
+        F.lit(hour).alias("archive_hour"),
+        "_metadata.file_name",
+        "line",
+    )
+
+
 def _placed(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
         {"archive_date": utc_day("ingest_time"), "archive_hour": utc_hour("ingest_time")}

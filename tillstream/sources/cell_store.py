@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,14 +68,16 @@ def put_with_retries(
     put(*cell)
 
 
-def put_log_writer(folder_uri: str) -> CellWriter:
+def put_log_writer(location: str) -> CellWriter:
     """A store that needs no server: a folder of Parquet files like the `alert_puts` table."""
-    return partial(_logging_puts, folder_uri)
+    return partial(_logging_puts, location)
 
 
 @contextmanager
-def _logging_puts(folder_uri: str) -> Iterator[Put]:
-    filesystem, folder = FileSystem.from_uri(quote(folder_uri, safe=":/@"))
+def _logging_puts(location: str) -> Iterator[Put]:
+    # Spark takes the characters of a URI literally, while Arrow expects them to be escaped.
+    escaped = quote(location, safe=":/@") if urlsplit(location).scheme else location
+    filesystem, folder = FileSystem.from_uri(escaped)
     pending = []
 
     def flush() -> None:

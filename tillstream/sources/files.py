@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import overriding
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` of a location, and its fully qualified `Path`."""
@@ -54,3 +56,13 @@ def read_lines(spark: SparkSession, *folders: str, file_pattern: str = "*") -> D
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add the `line` column to a folder as UTF-8 text files."""
     lines.select("line").write.mode("append").text(folder)
+
+
+def replace_partitions(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str]
+) -> None:
+    """Write the partitions that occur in `rows` aside, then move each in place of its old self."""
+    writer = rows.write.format(file_format).partitionBy(*partition_by)
+    # Every file takes time to create, so even little data is worth spreading over all cores.
+    with overriding(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)

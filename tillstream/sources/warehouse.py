@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.dates import checked_day
-from tillstream.sources.files import make_folder, matching, qualified, touch
+from tillstream.sources.files import make_folder, matching, qualified, replace_partitions, touch
 
 DEFAULT_DATABASE = "ecommerce"
 TABLE_NAME = "daily_product_metrics"
@@ -96,15 +96,9 @@ class MetricsTable:
     def write_partitions(self, metrics: DataFrame) -> list[str]:
         """Replace the files of the days in `metrics`, without telling the catalog; list them."""
         written = Observation()
-        (
-            metrics.select(*METRIC_COLUMNS, "reference_date")
-            .hint("rebalance", "reference_date")
-            .observe(written, F.collect_set("reference_date").alias("days"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reference_date")
-            .parquet(self.path)
-        )
+        by_day = metrics.select(*METRIC_COLUMNS, "reference_date").hint("rebalance", "reference_date")
+        observed = by_day.observe(written, F.collect_set("reference_date").alias("days"))
+        replace_partitions(observed, self.path, "parquet", ["reference_date"])
         return sorted(written.get["days"])
 
     def recover_partitions(self) -> None:

@@ -63,7 +63,8 @@ def start_conversions(
 ) -> StreamingQuery:
     """Append each match to a Parquet folder once, whichever of its two events arrives first.
 
-    An event is forgotten once a partner would be more than `lateness_seconds` late.
+    An event is forgotten once a partner would be more than `lateness_seconds` behind both the
+    latest cart and the latest purchase.
     """
     matches = cart_conversions(events, within_seconds, lateness_seconds)
     writer = matches.writeStream.format("parquet").option("path", folder)

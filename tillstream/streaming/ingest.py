@@ -40,6 +40,11 @@ def watch_lines(
     return reader.text(folder).selectExpr("_metadata.file_modification_time AS ingest_time", "line")
 
 
+def stamped_on_arrival(lines: DataFrame) -> DataFrame:
+    """Set `ingest_time` to this job's clock, so that a finished archive hour stays finished."""
+    return lines.withColumn("ingest_time", F.current_timestamp())
+
+
 def since_first_start(lines: DataFrame, start_time: datetime, checkpoint: str) -> DataFrame:
     """Skip the backlog: keep the lines ingested at or after the job's first start time.
 

@@ -20,6 +20,8 @@ _QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, for progress reports only, would cost a read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise a closed window still takes late events in the next batch, but not if an idle
     # moment or a restart comes between. No query here has more than one stateful operator.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
