@@ -10,7 +10,7 @@ from tillstream.operators.alert_cells import current_cells, first_cells, to_aler
 from tillstream.operators.trends import ALERT_SCHEMA, trend_alerts, trend_counts
 from tillstream.sources.cell_store import put_log_writer, put_with_retries
 from tillstream.sources.tables import SCHEMAS
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
+from tillstream.streaming.runner import StreamRun, await_all
 from tillstream.streaming.trends import alert_table, start_alert_export
 
 CELL = ("key", "info:count", b"3")
@@ -61,8 +61,8 @@ def test_a_restart_delivers_the_cells_that_a_failed_export_left_out(spark, tmp_p
                 yield unreliable
 
         stream = spark.readStream.schema(stored.schema).parquet(f"{tmp_path}/events")
-        options = {"poll_seconds": UNTIL_CAUGHT_UP, "retry_waits": (0, 0)}
-        await_all(start_alert_export(stream, writer, f"{tmp_path}/state", **options))
+        run = StreamRun(f"{tmp_path}/state")
+        await_all(start_alert_export(stream, writer, run, retry_waits=(0, 0)))
 
     with pytest.raises(StreamingQueryException, match="store is down"):
         export(failures_per_count=3)

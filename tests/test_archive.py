@@ -87,6 +87,20 @@ def test_compaction_keeps_every_line_also_when_rolls_follow(spark, archive, tmp_
     assert len(archive.superseded_folders("2025-03-10")) == 12
 
 
+def test_a_roll_that_lands_during_compaction_is_kept_once(spark, archive, monkeypatch):
+    archive.store(log_lines(spark, [(0, "a"), (1, "b")]), roll=F.second("ingest_time"))
+    count_files = RawArchive._files_per_hour
+
+    def count_then_ingest(*args):
+        counted = count_files(*args)
+        archive.store(log_lines(spark, [(2, "c")]))
+        return counted
+
+    monkeypatch.setattr(RawArchive, "_files_per_hour", count_then_ingest)
+    archive.compact()
+    assert sorted(rows_of(archive.read(), "line")) == [("a",), ("b",), ("c",)]
+
+
 def test_a_stopped_compaction_is_invisible(spark, archive, tmp_path):
     archive.store(log_lines(spark, [(0, "x")]), roll=F.lit(1))
     unfinished = tmp_path / "compacted/.spark-staging-1/archive_date=2025-03-10/archive_hour=12/roll=1"

@@ -4,9 +4,12 @@ import os
 
 import pytest
 
-from tests.support import START, line, rows_of
+from tests.support import DAY, START, assert_same_table, at, line, rows_of, run_sql
 from tillstream import cli
+from tillstream.jobs.monitors import MONITORS, Site
 from tillstream.operators.alert_cells import to_alerts
+from tillstream.plans import live_tables_sql, live_trends_sql
+from tillstream.sources.tables import read_table
 
 JOURNEY = [
     line("click", 25),
@@ -78,11 +81,48 @@ def test_export_from_rolled_folders(spark, run, tmp_path):
 def test_history_and_analyses_of_stored_tables(spark, run, tmp_path, awkward_tables):
     run("history", "--tables", awkward_tables, "--first-day", "2025-03-17")
     assert "|hot|" in run("report", "--date", "2025-03-17")
-    run("analyze", "events.event_counts", "--tables", awkward_tables, "--output", tmp_path / "out")
+    run("analyze", "event_counts", "--tables", awkward_tables, "--output", tmp_path / "out")
     assert sum(n for (n,) in rows_of(spark.read.parquet(f"{tmp_path}/out"), "lines")) == 700
 
 
-@pytest.mark.parametrize("words", [("daily", "--date", "today"), ("analyze", "x.y", "--tables", ".")])
+def test_loading_days_feeds_the_ledger_and_the_sketches(spark, run, tmp_path):
+    tables = tmp_path / "tables"
+    sale = line("purchase", order_id="o", quantity=2, unit_price=10.5)
+    upload = write(tmp_path / "history.jsonl", [sale, sale, "not an event"])
+    for day in ("2025-03-10", "2025-03-11", "2025-03-10"):
+        run("backfill", upload, "--date", day, "--hour", 12)
+        run("load", "--tables", tables, "--date", day)
+        ledger = run("ledger", "--tables", tables, "--date", day)
+    assert "|o|4|" in ledger and "|84.0|" in ledger
+    assert "|2025-03-11|1|1|1|" in run("active-users", "--tables", tables, "--date", "2025-03-11")
+
+    history = read_table(spark, str(tables), "shop_events")
+    assert len(set(rows_of(history, "arrival_id"))) == 4
+    assert sorted(rows_of(history, "ingest_time")) == [(at(0),)] * 2 + [(at(DAY),)] * 2
+    assert "|u|" in run("monitor", "visits", "--tables", tables, "--once")
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    {
+        "unique-events": live_tables_sql.FIRST_ARRIVALS,
+        "leaderboard": live_trends_sql.LEADERBOARDS,
+        "category-trends": live_trends_sql.CATEGORY_TRENDS,
+        "conversions": live_tables_sql.CART_CONVERSIONS,
+        "visits": live_tables_sql.USER_VISITS,
+        "shipments": live_tables_sql.SHIPMENT_STATUSES,
+        "stalled-orders": live_tables_sql.STALLED_ORDERS,
+    }.items(),
+    ids=lambda value: value if value in MONITORS else "sql",
+)
+def test_a_monitor_stores_what_its_sql_says(spark, run, tmp_path, awkward_tables, name, statement):
+    run("monitor", name, "--tables", awkward_tables, "--once")
+    site = Site(spark, awkward_tables, f"{tmp_path}/shop/monitors/{name}", period_seconds=None)
+    expected = run_sql(awkward_tables, statement)
+    assert_same_table(MONITORS[name].read(site).select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize("words", [("daily", "--date", "today"), ("analyze", "nothing", "--tables", ".")])
 def test_wrong_arguments_end_with_usage(run, words):
     with pytest.raises(SystemExit):
         run(*words)

@@ -78,6 +78,11 @@ def test_purchase_probability_is_within_one_percent(clicks):
     assert_exact_probabilities(clicks)
 
 
+def test_a_crawler_that_circles_between_two_pages_does_not_stall_the_solver(spark):
+    paths = ["xy" * 20_000 + "$", "x", "ax", "ab", "ab$", "ba"]
+    assert_exact_probabilities(events(spark, path_events(paths)))
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_identity_groups_follow_long_chains_and_crowded_sessions(spark):
     chain = [f"chain{number:03d}" for number in range(100)]

@@ -12,7 +12,7 @@ from tillstream.sources.handoff import deliver_finished_files, read_ready, read_
 from tillstream.sources.tables import SCHEMAS
 from tillstream.streaming.ingest import since_first_start, start_fanout, start_handoff, watch_lines
 from tillstream.streaming.replay import replay
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 
 
 @pytest.fixture
@@ -66,7 +66,7 @@ def test_a_restart_keeps_the_first_start_time(spark, tmp_path):
 
     def start(lines):
         new = since_first_start(lines, next(start_times), f"{tmp_path}/state").select("line")
-        return start_handoff(new, f"{tmp_path}/out", f"{tmp_path}/state", UNTIL_CAUGHT_UP)
+        return start_handoff(new, f"{tmp_path}/out", StreamRun(f"{tmp_path}/state"))
 
     batches = [[(9.999999, "backlog"), (10, "first")], [(5, "backlog"), (20, "while down")]]
     replay([log_lines(spark, batch) for batch in batches], start)

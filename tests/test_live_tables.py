@@ -21,7 +21,7 @@ from tillstream.streaming import deduplication
 from tillstream.streaming.conversions import start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.replay import replay, split_evenly
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
+from tillstream.streaming.runner import StreamRun, await_all, read_appended
 from tillstream.streaming.tables import shipment_status_table, start_shipment_status
 from tillstream.streaming.visits import VisitTracker
 
@@ -35,6 +35,11 @@ def shuffled_batches(spark, awkward_tables):
     return [stored.where(f"pmod(hash(arrival_id), 3) = {part}") for part in range(3)]
 
 
+@pytest.fixture
+def run(tmp_path):
+    return StreamRun(f"{tmp_path}/state")
+
+
 @pytest.fixture
 def crash_after_first_upsert(monkeypatch):
     monkeypatch.setattr(KeyedTable, "upsert", failing_once_after(KeyedTable.upsert))
@@ -66,63 +71,71 @@ def test_even_batches_follow_arrival_order(spark, data_dir):
 
 
 @pytest.mark.usefixtures("crash_after_first_upsert")
-def test_shipment_status_ignores_batch_order(spark, awkward_tables, shuffled_batches, tmp_path):
+def test_shipment_status_ignores_batch_order(spark, run, awkward_tables, shuffled_batches, tmp_path):
     table = shipment_status_table(spark, f"{tmp_path}/table")
-    replay(
-        shuffled_batches,
-        restarting(lambda s: start_shipment_status(s, table, f"{tmp_path}/state", UNTIL_CAUGHT_UP)),
-    )
+    replay(shuffled_batches, restarting(lambda stream: start_shipment_status(stream, table, run)))
     expected = run_sql(awkward_tables, live_tables_sql.SHIPMENT_STATUSES)
     assert_same_table(table.read().toArrow(), expected)
 
 
 @pytest.mark.usefixtures("crash_after_first_upsert")
-def test_visits_ignore_batch_order(spark, awkward_tables, shuffled_batches, tmp_path):
+def test_visits_ignore_batch_order(spark, run, awkward_tables, shuffled_batches, tmp_path):
     tracker = VisitTracker(spark, str(tmp_path))
-    replay(shuffled_batches, restarting(lambda stream: tracker.start(stream, UNTIL_CAUGHT_UP)))
+    replay(shuffled_batches, restarting(lambda stream: tracker.start(stream, run)))
     assert_same_table(tracker.read().toArrow(), run_sql(awkward_tables, live_tables_sql.USER_VISITS))
 
 
-def test_a_late_event_joins_two_visits(spark, tmp_path):
+def test_a_late_event_joins_two_visits(spark, run, tmp_path):
     tracker = VisitTracker(spark, str(tmp_path))
     apart = [event("click", second) for second in (0, 3600, 5400.001)]
     bridge = [event("purchase", 1800, quantity=2, unit_price=1.5)]
-    replay(event_batches(spark, apart, bridge), lambda s: tracker.start(s, UNTIL_CAUGHT_UP))
+    replay(event_batches(spark, apart, bridge), lambda s: tracker.start(s, run))
     assert sorted(rows_of(tracker.read())) == [
         ("u", at(0), at(3600), 3, 1, 3.0),
         ("u", at(5400.001), at(5400.001), 1, 0, 0.0),
     ]
 
 
-def test_an_id_passes_once_across_batches_and_a_crash(spark, tmp_path, monkeypatch):
+def test_an_id_passes_once_across_batches_and_a_crash(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(deduplication, "append_batch", failing_once_after(deduplication.append_batch))
     first = [event(event_id="a", ingest_time=at(9)), event(event_id="a"), event(event_id="")]
     second = [event(event_id="a", ingest_time=at(-9)), event(event_id="A"), event(event_id="")]
-    folder, checkpoint = f"{tmp_path}/events", f"{tmp_path}/state"
+    folder = f"{tmp_path}/events"
     replay(
         event_batches(spark, first, second),
-        restarting(lambda s: deduplication.start_deduplication(s, folder, checkpoint, UNTIL_CAUGHT_UP)),
+        restarting(lambda stream: deduplication.start_deduplication(stream, folder, run)),
     )
     passed = read_appended(spark, folder, SCHEMAS["shop_events"])
     assert sorted(rows_of(passed, "arrival_id", "user_id")) == [(n, "u") for n in (1, 2, 1001, 1002)]
 
 
-def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, tmp_path):
+def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, run, tmp_path):
     purchases = [event("purchase", 100), event("purchase", 9000)]
     other_cart = event("add_to_cart", 9000, session_id="other")
     carts = [event("add_to_cart", second) for second in (50, 7199.999, 7200, 9000, 9000.001)]
     replay(
         event_batches(spark, [*purchases, other_cart], carts),
-        lambda stream: start_conversions(
-            stream, f"{tmp_path}/pairs", f"{tmp_path}/state", period_seconds=UNTIL_CAUGHT_UP
-        ),
+        lambda stream: start_conversions(stream, f"{tmp_path}/pairs", run),
     )
     pairs = rows_of(spark.read.parquet(f"{tmp_path}/pairs"), "cart_arrival_id", "wait_ms")
     assert sorted(pairs) == [(1002, 1_800_000), (1003, 0)]
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_a_hot_session_is_spread_and_stays_so_after_a_restart(spark, run, tmp_path):
+    carts = [event("add_to_cart")] * 400
+    batches = event_batches(spark, carts, [event("purchase", 1)] * 2)
+    histories = iter([batches[0], None])
+    folder = f"{tmp_path}/pairs"
+    replay(batches, lambda stream: start_conversions(stream, folder, run, history=next(histories)))
+    pairs = spark.read.parquet(folder)
+    expected = [(cart, purchase) for cart in range(400) for purchase in (1000, 1001)]
+    assert sorted(rows_of(pairs, "cart_arrival_id", "purchase_arrival_id")) == expected
+    assert max(rows_of(pairs.groupBy("_metadata.file_name").count(), "count")) < (250,)
+
+
 @pytest.mark.usefixtures("crash_after_first_upsert")
-def test_deadlines_survive_restarts_and_alert_once(spark, tmp_path):
+def test_deadlines_survive_restarts_and_alert_once(spark, run, tmp_path):
     placed = [event("purchase", 0, order_id=name) for name in ("silent", "slow", "on time")]
     batches = event_batches(
         spark,
@@ -132,7 +145,7 @@ def test_deadlines_survive_restarts_and_alert_once(spark, tmp_path):
         [event("purchase", DEADLINE + 7, order_id="silent"), update("x", 3 * DEADLINE, "shipped")],
     )
     watch = DeliveryWatch(spark, str(tmp_path))
-    replay(batches, restarting(lambda stream: watch.start(stream, UNTIL_CAUGHT_UP)))
+    replay(batches, restarting(lambda stream: watch.start(stream, run)))
     assert sorted(rows_of(watch.stalled_orders())) == [
         ("early update", at(0), at(DEADLINE), "processing"),
         ("silent", at(0), at(DEADLINE), None),
@@ -141,10 +154,10 @@ def test_deadlines_survive_restarts_and_alert_once(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("crash_after_first_upsert")
-def test_a_crash_while_settling_orders_changes_no_alert(spark, awkward_tables, tmp_path):
+def test_a_crash_while_settling_orders_changes_no_alert(spark, run, awkward_tables, tmp_path):
     watch = DeliveryWatch(spark, str(tmp_path))
     everything = read_table(spark, awkward_tables, "shop_events")
-    replay([everything], restarting(lambda stream: watch.start(stream, UNTIL_CAUGHT_UP)))
+    replay([everything], restarting(lambda stream: watch.start(stream, run)))
     expected = run_sql(awkward_tables, live_tables_sql.STALLED_ORDERS)
     assert_same_table(watch.stalled_orders().toArrow(), expected)
 

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingest.finished_files_scan: ingest_sql.LINES_OF_FINISHED_FILES,
     ingest.history_backfill_job: ingest_sql.LINES_OF_LATEST_UPLOADS,
     ingest.archive_day_scan: ingest_sql.LINES_OF_ONE_DAY,
+    ingest.archive_to_event_history_job: ingest_sql.ARCHIVED_EVENTS,
     events.decode_events: events_sql.DECODED_EVENTS,
     events.encode_events: events_sql.ENCODED_EVENTS,
     events.event_counts: events_sql.EVENT_COUNTS,
@@ -51,6 +52,7 @@ STATEMENTS = {
     trends.trend_alerts: trends_sql.TREND_ALERTS,
     trends.trend_late_replay: trends_sql.COUNTED_AND_MISSED,
     trends.watermark_loss_by_delay: trends_sql.LOSS_BY_DELAY,
+    trends.alert_release_delays: trends_sql.RELEASE_DELAYS,
     trends.ingest_gaps: trends_sql.INGEST_GAPS,
     trends.alert_episodes: trends_sql.ALERT_EPISODES,
     trends.alert_sales_lift: trends_sql.SALES_AROUND_ALERTS,
@@ -89,6 +91,7 @@ STATEMENTS = {
     shoppers.shopper_identity_groups: shoppers_sql.IDENTITY_GROUPS,
     orders.order_ledger_merge: orders_sql.ORDER_LEDGER,
     orders.delivery_times: orders_sql.DELIVERY_TIMES,
+    orders.delivery_curves: orders_sql.DELIVERY_CURVES,
     orders.shipment_transitions: orders_sql.STATUS_TRANSITIONS,
     orders.daily_order_backlog: orders_sql.DAILY_BACKLOG,
 }

@@ -29,7 +29,7 @@ from tillstream.plans.trends_sql import COUNTED_AND_MISSED
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.ingest import watch_lines
 from tillstream.streaming.replay import replay
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all, read_appended
 from tillstream.streaming.trends import TREND_LOG_SCHEMA, start_trend_log
 
 # Clicks at seconds 1, 31, 2 and 12, in that order: the count per window end without the late ones.
@@ -75,11 +75,8 @@ def test_a_late_event_still_counts_in_its_open_windows(spark):
 
 def test_a_restart_does_not_reopen_closed_windows(spark, tmp_path):
     batches = [[event("click", second) for second in batch] for batch in ([1, 31], [2, 12, 99])]
-    log, checkpoint = f"{tmp_path}/log", f"{tmp_path}/state"
-    replay(
-        event_batches(spark, *batches),
-        lambda stream: start_trend_log(stream, log, checkpoint, poll_seconds=UNTIL_CAUGHT_UP),
-    )
+    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
+    replay(event_batches(spark, *batches), lambda stream: start_trend_log(stream, log, run))
     assert by_window_end(read_appended(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
 
 
@@ -90,8 +87,8 @@ def test_back_to_back_batches_drop_the_same_late_events(spark, tmp_path):
         path.write_text("\n".join(line("click", second) for second in batch))
         os.utime(path, (number, number))
     stream = decode_interactions(watch_lines(spark, f"{tmp_path}/in", max_batch_bytes=1))
-    log, checkpoint = f"{tmp_path}/log", f"{tmp_path}/state"
-    await_all(start_trend_log(stream, log, checkpoint, poll_seconds=UNTIL_CAUGHT_UP))
+    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
+    await_all(start_trend_log(stream, log, run))
     assert by_window_end(read_appended(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
 
 

@@ -11,9 +11,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tillstream.dates import checked_day, yesterday
+from tillstream.functions.clock import ingested_on
+from tillstream.jobs.active_users import ActiveUsers
 from tillstream.jobs.daily_metrics import PREVIEW_ROWS, publish_event_history, run_daily_metrics
-from tillstream.jobs.system import ShopSystem
+from tillstream.jobs.event_history import load_event_history
+from tillstream.jobs.ledger import OrderLedger
+from tillstream.jobs.monitors import MONITORS, Site
+from tillstream.jobs.system import POLL_SECONDS, ShopSystem
 from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings
+from tillstream.plans.index import analyses
 from tillstream.session import build_session
 from tillstream.sources.archive import DEFAULT_FILE_BYTES, DatedTree, read_uploads
 from tillstream.sources.cell_store import put_log_writer
@@ -21,9 +27,14 @@ from tillstream.sources.files import qualified
 from tillstream.sources.handoff import read_rolled_folders
 from tillstream.sources.tables import read_table
 from tillstream.sources.warehouse import DEFAULT_DATABASE
-from tillstream.streaming import ingest
+from tillstream.streaming.ingest import (
+    ARCHIVE_ROLL_SECONDS,
+    HANDOFF_ROLL_SECONDS,
+    since_first_start,
+    stamped_on_arrival,
+    watch_lines,
+)
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
-from tillstream.streaming.trends import POLL_SECONDS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,7 +54,8 @@ def _ingest(system: ShopSystem, args: Namespace) -> None:
 
 def _trends(system: ShopSystem, args: Namespace) -> None:
     """Raise trend alerts from the hand-off folder."""
-    await_all(system.start_trends(_trend_settings(args), UNTIL_CAUGHT_UP if args.once else args.poll))
+    period = UNTIL_CAUGHT_UP if args.once else args.poll
+    await_all(system.start_trends(_trend_settings(args), period))
 
 
 def _daily(system: ShopSystem, args: Namespace) -> None:
@@ -77,6 +89,35 @@ def _compact(system: ShopSystem, args: Namespace) -> None:
         print(folder)
 
 
+def _load(system: ShopSystem, args: Namespace) -> None:
+    """Parse one archive day into the stored event history, replacing an earlier load of it."""
+    load_event_history(system.archive, args.tables, [args.date])
+
+
+def _ledger(system: ShopSystem, args: Namespace) -> None:
+    """Merge one finished day of the event history into the order ledger, unless done before."""
+    events = read_table(system.spark, args.tables, "shop_events")
+    ledger = OrderLedger(system.spark, f"{args.root}/ledger")
+    ledger.merge(events.where(ingested_on(args.date, args.date)), load_name=args.date)
+    ledger.read().show(args.rows, truncate=False)
+
+
+def _active_users(system: ShopSystem, args: Namespace) -> None:
+    """Add one day of the event history to the stored sketches, and show the active shoppers."""
+    events = read_table(system.spark, args.tables, "shop_events")
+    active_users = ActiveUsers(system.spark, f"{args.root}/active_users")
+    active_users.add(events.where(ingested_on(args.date, args.date)))
+    active_users.read().orderBy("day", ascending=False).show(args.rows)
+
+
+def _monitor(system: ShopSystem, args: Namespace) -> None:
+    """Follow the event history with one of the live jobs; with --once, show its results."""
+    period = UNTIL_CAUGHT_UP if args.once else args.poll
+    site = Site(system.spark, args.tables, f"{args.root}/monitors/{args.name}", period)
+    await_all(MONITORS[args.name].start(site))
+    MONITORS[args.name].read(site).show(args.rows, truncate=False)
+
+
 def _history(system: ShopSystem, args: Namespace) -> None:
     """Publish the product metrics of the stored event history."""
     events = read_table(system.spark, args.tables, "shop_events")
@@ -101,8 +142,8 @@ def _sql(system: ShopSystem, args: Namespace) -> None:
 
 
 def _analyze(system: ShopSystem, args: Namespace) -> None:
-    """Run one of the analyses in tillstream.plans on the stored tables."""
-    result = args.analysis(system.spark, args.tables)
+    """Run one of the ready-made analyses on the stored tables."""
+    result = analyses()[args.analysis](system.spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -110,10 +151,10 @@ def _analyze(system: ShopSystem, args: Namespace) -> None:
 
 
 def _arriving_lines(system: ShopSystem, args: Namespace) -> DataFrame:
-    lines = ingest.watch_lines(system.spark, args.landing, args.pattern, args.max_batch_bytes)
+    lines = watch_lines(system.spark, args.landing, args.pattern, args.max_batch_bytes)
     if args.start_time:
-        lines = ingest.since_first_start(lines, args.start_time, system.ingest_checkpoint)
-    return lines if args.file_times else ingest.stamped_on_arrival(lines)
+        lines = since_first_start(lines, args.start_time, system.ingest_checkpoint)
+    return lines if args.file_times else stamped_on_arrival(lines)
 
 
 def _trend_settings(args: Namespace) -> TrendSettings:
@@ -185,8 +226,8 @@ def _parser() -> ArgumentParser:
         return added
 
     sub = command("ingest", _ingest, _landing_options, _once_option)
-    sub.add_argument("--archive-roll", type=float, default=ingest.ARCHIVE_ROLL_SECONDS, help="seconds")
-    sub.add_argument("--handoff-roll", type=float, default=ingest.HANDOFF_ROLL_SECONDS, help="seconds")
+    sub.add_argument("--archive-roll", type=float, default=ARCHIVE_ROLL_SECONDS, help="seconds")
+    sub.add_argument("--handoff-roll", type=float, default=HANDOFF_ROLL_SECONDS, help="seconds")
 
     sub = command("trends", _trends, _trend_options, _once_option)
     sub.add_argument("--poll", type=float, default=POLL_SECONDS, help="seconds")
@@ -210,6 +251,14 @@ def _parser() -> ArgumentParser:
     sub = command("compact", _compact, _date_option)
     sub.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim for")
 
+    command("load", _load, _tables_option, _date_option)
+    command("ledger", _ledger, _tables_option, _date_option, _rows_option)
+    command("active-users", _active_users, _tables_option, _date_option, _rows_option)
+
+    sub = command("monitor", _monitor, _tables_option, _once_option, _rows_option)
+    sub.add_argument("name", choices=MONITORS)
+    sub.add_argument("--poll", type=float, default=60, help="seconds")
+
     sub = command("history", _history, _tables_option)
     sub.add_argument("--first-day", type=checked_day, help="YYYY-MM-DD")
     sub.add_argument("--last-day", type=checked_day, help="YYYY-MM-DD")
@@ -219,10 +268,6 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, _rows_option).add_argument("statements", nargs="+")
 
     sub = command("analyze", _analyze, _tables_option, _rows_option)
-    sub.add_argument(
-        "analysis",
-        type=lambda name: _importable(f"tillstream.plans.{name}"),
-        help="module.function, such as sales.category_rollup",
-    )
+    sub.add_argument("analysis", choices=analyses(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="write all rows to this new Parquet folder instead")
     return parser

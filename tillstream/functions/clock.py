@@ -7,6 +7,8 @@ epoch, so results do not depend on the session's time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.dates import checked_day, day_after
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -42,7 +44,17 @@ def utc_week(instant: str) -> Column:
 
 def midnight(day: str) -> Column:
     """The instant at which the given YYYY-MM-DD day begins."""
-    return F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
+    return F.to_timestamp(F.lit(f"{checked_day(day)}T00:00:00Z"))
+
+
+def ingested_on(first_day: str | None, last_day: str | None) -> Column:
+    """Whether `ingest_time` is within those days, in a form that reaches a Parquet scan."""
+    within = F.lit(True)
+    if first_day is not None:
+        within &= F.col("ingest_time") >= midnight(first_day)
+    if last_day is not None:
+        within &= F.col("ingest_time") < midnight(day_after(last_day))
+    return within
 
 
 def millis_between(start: str, end: str) -> Column:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.dates import checked_day, day_after, yesterday
-from tillstream.functions.clock import midnight, utc_date
+from tillstream.dates import checked_day, yesterday
+from tillstream.functions.clock import ingested_on, utc_date
 from tillstream.operators.metrics import (
     METRIC_FIELDS,
     best_earners_first,
@@ -71,11 +71,11 @@ def publish_archive_days(
 
 
 def publish_event_history(
-    events: DataFrame, table: MetricsTable, first_day: str | None = None, last_day: str | None = None
+    events: DataFrame,
+    table: MetricsTable,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> None:
     """Publish typed events by their ingest day in one run: those in the range, or all."""
-    if first_day is not None:
-        events = events.where(F.col("ingest_time") >= midnight(checked_day(first_day)))
-    if last_day is not None:
-        events = events.where(F.col("ingest_time") < midnight(day_after(last_day)))
-    table.publish(daily_product_metrics(events, utc_date("ingest_time")))
+    in_range = events.where(ingested_on(first_day, last_day))
+    table.publish(daily_product_metrics(in_range, utc_date("ingest_time")))

@@ -21,22 +21,33 @@ from tillstream.streaming.ingest import (
     start_fanout,
     watch_lines,
 )
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all, read_appended
 from tillstream.streaming.trends import (
     ALERT_TABLE_NAME,
-    POLL_SECONDS,
     TREND_LOG_SCHEMA,
     alert_table,
     start_alert_export,
     start_trend_alerts,
 )
 
+POLL_SECONDS = 2
+
 
 class ShopSystem:
-    """The three jobs and their stores. They meet only in files, so each resumes on its own."""
+    """The three jobs and their stores. They meet only in files, so each resumes on its own.
+
+    `max_events` is for a system that only reprocesses stored data; see `StreamRun`.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        max_events: int | None = None,
+    ) -> None:
         self.spark = spark
+        self.max_events = max_events
         self.archive = RawArchive(spark, f"{root}/archive")
         self.metrics = MetricsTable(spark, f"{root}/warehouse", database)
         self.alerts = alert_table(spark, f"{root}/warehouse")
@@ -71,9 +82,8 @@ class ShopSystem:
             decode_interactions(watch_lines(self.spark, self.handoff_folder)),
             self.alerts,
             self.trend_log_folder,
-            self.trend_checkpoint,
+            StreamRun(self.trend_checkpoint, poll_seconds, self.max_events),
             settings,
-            poll_seconds,
         )
 
     def catch_up(
@@ -96,9 +106,8 @@ class ShopSystem:
         """Take in the newly finished files of other collectors, and send their alerts as cells."""
         deliver_finished_files(rolled_files, self.ready_folder)
         stream = decode_interactions(stream_ready(self.spark, self.ready_folder))
-        await_all(
-            start_alert_export(stream, writer, self.export_checkpoint, settings, UNTIL_CAUGHT_UP)
-        )
+        run = StreamRun(self.export_checkpoint, UNTIL_CAUGHT_UP, self.max_events)
+        await_all(start_alert_export(stream, writer, run, settings))
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL that may name the metrics table, `trend_alerts` and `trend_log`."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_SHOPPING, category_or_unknown
 from tillstream.operators.ordered import number_rows
+from tillstream.operators.skew import count_up_to
 from tillstream.scratch import materialize
 
 
@@ -54,11 +55,13 @@ class TasteModel:
         categories = materialize(
             self._products.groupBy("category").agg(F.sum("users").alias("category_users"))
         )
+        tastes = self._tastes.join(categories, "category").withColumn(
+            "own", F.col("in_category") / F.col("category_users")
+        )
         from_own_categories = (
-            self._tastes.join(categories, "category")
-            .selectExpr("*", f"explode(sequence(1, in_category + {self._limit})) AS category_rank")
+            count_up_to(tastes, f"in_category + {self._limit}", "category_rank")
             .join(self._products, ["category", "category_rank"])
-            .selectExpr("user_id", "product_id", "seen", "users", "in_category / category_users own")
+            .select("user_id", "product_id", "seen", "users", "own")
         )
         from_anywhere = self._popular().selectExpr("user_id", "product_id", "seen", "users", "0D")
         chance = F.col("users") * (F.col("own") + self._prior / everyone)
@@ -91,13 +94,10 @@ class TasteModel:
         return Hits(*per_user.selectExpr("count(*)", "count(model)", "count(popularity)").first())
 
     def _popular(self) -> DataFrame:
-        """For each shopper, enough of the most popular products to leave a full list of new ones."""
-        return (
-            self._tastes.select("user_id", "seen")
-            .distinct()
-            .selectExpr("*", f"explode(sequence(1, seen + {self._limit})) AS overall_rank")
-            .join(self._products, "overall_rank")
-        )
+        """For each shopper, enough of the most popular products to fill a list with new ones."""
+        shoppers = self._tastes.select("user_id", "seen").distinct()
+        ranks = count_up_to(shoppers, f"seen + {self._limit}", "overall_rank")
+        return ranks.join(self._products, "overall_rank")
 
     def _best_unseen(self, scored: DataFrame) -> DataFrame:
         best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")

@@ -1,60 +1,119 @@
 """Iterative graph algorithms. Progress is written to shared storage after every pass."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import HotKeys
-from tillstream.scratch import materialize, materialize_observing
+from tillstream.operators.skew import HotKeys, min_hot_rows
+from tillstream.scratch import materialize_observing
+from tillstream.session import overriding, shuffle_partitions
 
-STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 6
+_PASSES_MIXED = 5
+_EDGES_PER_TASK = 20_000
 
 
-class WeightedGraph:
-    """Edges (`node`, `source`, `weight`) along which each node draws values from its sources.
+def solve_linear(
+    nodes: DataFrame, edges: DataFrame, error: float, max_passes: int = 500
+) -> DataFrame:
+    """Find each node's `value`, where divisor * value = constant + sum(weight * source's value).
 
-    Node tables have a `node` column, some value columns and any others, which never change.
-    `updates` maps each value column to a SQL expression for its next value. In that expression,
-    the column stands for the weighted sum of its values at the node's sources.
+    Args:
+        nodes: One row per `node`, with its `constant` and `divisor`.
+        edges: (`node`, `source`, `weight`) rows. No constant or weight may be negative.
+        error: How far a value may be off, as a share of the exact one. Zeros are exact.
+        max_passes: Fail after this many, instead of returning values that are further off.
+
+    Each pass takes some Jacobi steps. The next starts from the mix of the last few results whose
+    changes cancel best (Anderson acceleration), so that a loop that paths hardly ever leave does
+    not take as many steps as they spend in it.
+
+    The same steps, from zero and unmixed, give every node a `floor`. If pass k changes no node by
+    more than 1/k of `error` times its floor, then no node is off by more than `error`.
     """
+    spark = nodes.sparkSession
+    # A node's own terms ride on an edge to itself, which keeps it in the result of every step.
+    own_terms = nodes.selectExpr("node", "node AS source", "0D AS weight", "constant", "divisor")
+    terms, size = materialize_observing(
+        edges.unionByName(own_terms, allowMissingColumns=True), F.count("*").alias("edges")
+    )
+    guesses = terms.where("divisor IS NOT NULL").selectExpr("node", "0D AS value", "0D AS floor")
+    with _fixed_plans(spark, size["edges"]), _JacobiSteps(terms) as steps:
+        for number in range(1, max_passes + 1):
+            recent = range(max(number - _PASSES_MIXED, 0) + 1, number + 1)
+            guesses = _mix_with_recent(steps.run_pass(guesses), guesses, recent)
+            if not guesses.where(f"abs(change) > {error / number}D * floor").count():
+                return guesses.selectExpr("node", "if(floor > 0, value, 0D) AS value")
+    raise RuntimeError(f"the values have not settled after {max_passes} passes")
 
-    def __init__(self, edges: DataFrame) -> None:
-        self._edges = edges.select("node", "source", "weight")
-        self._hubs = HotKeys.find(self._edges, ["source"])
-
-    def run_pass(self, nodes: DataFrame, updates: Mapping[str, str]) -> DataFrame:
-        """Update `STEPS_PER_PASS` times. `previous_<value>` keeps the value from before."""
-        fixed = nodes.drop(*(f"previous_{name}" for name in updates)).withColumnsRenamed(
-            {name: f"previous_{name}" for name in updates}
-        )
-        gathered = [F.expr(f"max({name}) AS {name}") for name in fixed.columns if name != "node"]
-        gathered += [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in updates]
-        for _ in range(STEPS_PER_PASS):
-            # Values leave each step hashed by node, which is how the next join needs them.
-            values = nodes.selectExpr("node AS source", *updates).hint("shuffle_hash")
-            inflow = self._hubs.join(self._edges, values).selectExpr(
-                "node", *(f"weight * {name} AS {name}" for name in updates)
-            )
-            nodes = (
-                fixed.unionByName(inflow, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*gathered)
-                .selectExpr(*fixed.columns, *(f"{sql} AS {name}" for name, sql in updates.items()))
-            )
+
+class _JacobiSteps(AbstractContextManager):
+    """The terms of a linear system, cached by source so that a step shuffles only values."""
+
+    def __init__(self, terms: DataFrame) -> None:
+        self._hubs = HotKeys.find(terms, ["source"])
+        self._keys = ["source", "_salt"] if self._hubs else ["source"]
+        placed = self._hubs.deal_out(terms) if self._hubs else terms
+        self._terms = placed.repartition(*self._keys).persist()
+
+    def __exit__(self, *_: object) -> None:
+        self._terms.unpersist()
+
+    def run_pass(self, nodes: DataFrame) -> DataFrame:
+        """Each node's `value` and `floor` after `_STEPS_PER_PASS` steps."""
+        updates = [
+            F.expr(f"(sum(constant) + sum(weight * {name})) / sum(divisor) AS {name}")
+            for name in ("value", "floor")
+        ]
+        for _ in range(_STEPS_PER_PASS):
+            sources = nodes.selectExpr("node AS source", "value", "floor")
+            if self._hubs:
+                sources = self._hubs.copy_to_all(sources)
+            inflow = self._terms.join(sources.hint("shuffle_hash"), self._keys)
+            nodes = inflow.groupBy("node").agg(*updates)
         return nodes
 
-    def settle(
-        self, nodes: DataFrame, updates: Mapping[str, str], unsettled: str, max_passes: int = 200
-    ) -> DataFrame:
-        """Run passes until no node meets the SQL condition `unsettled`."""
-        for _ in range(max_passes):
-            nodes, found = materialize_observing(
-                self.run_pass(nodes, updates), F.expr(f"count_if({unsettled}) AS unsettled")
-            )
-            if not found["unsettled"]:
-                return nodes
-        raise RuntimeError(f"{found['unsettled']} nodes are unsettled after {max_passes} passes")
+
+def _mix_with_recent(results: DataFrame, guesses: DataFrame, recent: Sequence[int]) -> DataFrame:
+    """Store the `results` of a pass from `guesses`, and make the next guesses.
+
+    Columns `value_<n>` and `change_<n>` keep the result of each recent pass, and how far that was
+    from its guess. `value` and `change` are their mix with the least squared relative changes.
+    """
+    *earlier, latest = recent
+    history = results.join(guesses.withColumnRenamed("value", "guess").drop("floor"), "node")
+    history = history.selectExpr(
+        "node",
+        "floor",
+        f"value AS value_{latest}",
+        f"value - guess AS change_{latest}",
+        *(f"{name}_{number}" for number in earlier for name in ("value", "change")),
+    )
+    products = [
+        F.expr(f"sum(try_divide(change_{a}, floor) * try_divide(change_{b}, floor)) AS by_{a}_{b}")
+        for a, b in combinations_with_replacement(recent, 2)
+    ]
+    history, sums = materialize_observing(history, *products)
+    gram = [[sums[f"by_{min(a, b)}_{max(a, b)}"] or 0.0 for b in recent] for a in recent]
+    shares = _least_squares_mix(np.array(gram))
+
+    def mixed(name: str) -> Column:
+        return F.expr(" + ".join(f"{share}D * {name}_{n}" for share, n in zip(shares, recent)))
+
+    return history.withColumns({"value": mixed("value"), "change": mixed("change")})
+
+
+def _least_squares_mix(gram: np.ndarray) -> np.ndarray:
+    """The shares, summing to 1, of the shortest mix of vectors with these dot products."""
+    lengths = np.sqrt(np.diag(gram)).clip(min=1e-100)
+    cosines = gram / np.outer(lengths, lengths) + 1e-12 * np.eye(len(gram))
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return shares / shares.sum()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,24 +122,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least nodes themselves get no row. This alternates the large-star and small-star steps of
     Kiveris et al. (2014), so a chain of n nodes takes about log n passes, not n.
     """
-    edges = materialize(links.select("high", "low").distinct())
-    while True:
-        hubs = HotKeys.find(edges.selectExpr("explode(array(high, low)) AS node"), ["node"])
-        # Large star: an edge slides down to the least neighbour of its low end.
-        slid = hubs.join(
-            edges.selectExpr("low AS node", "high"), _least_neighbours(edges), "left"
-        ).selectExpr("high", "coalesce(least, node) AS low", "least IS NOT NULL AS moved")
-        # Small star: a node keeps its least neighbour, and hands its other lower ones to that.
-        handed = hubs.join(
-            slid.withColumnRenamed("high", "node"), _least_neighbours(slid)
-        ).selectExpr("if(low = least, node, low) AS high", "least", "moved OR low != least AS moved")
-        edges, found = materialize_observing(
-            handed.groupBy("high", F.col("least").alias("low")).agg(F.expr("any(moved) AS moved")),
-            F.count_if("moved").alias("moved"),
-        )
-        if not found["moved"]:
-            return edges.selectExpr("high AS node", "low AS component")
+    spark = links.sparkSession
+    edges, size = materialize_observing(
+        links.select("high", "low").distinct(), F.count("*").alias("edges")
+    )
+    # Neither step adds edges, so the first size holds throughout.
+    with _fixed_plans(spark, size["edges"]):
+        while True:
+            hubs = HotKeys(["node"])
+            if size["edges"] >= min_hot_rows(spark):
+                hubs = HotKeys.find(edges.selectExpr("explode(array(high, low)) node"), ["node"])
+            edges, found = materialize_observing(
+                _small_star(_large_star(edges, hubs), hubs), F.count_if("moved").alias("moved")
+            )
+            if not found["moved"]:
+                return edges.selectExpr("high AS node", "low AS component")
+
+
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each edge slides down to the least neighbour of its low end."""
+    return hubs.join(
+        edges.selectExpr("low AS node", "high"), _least_neighbours(edges), "left"
+    ).selectExpr("high", "coalesce(least, node) AS low", "least IS NOT NULL AS moved")
+
+
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each node keeps its least neighbour, and hands its other lower ones to that."""
+    return (
+        hubs.join(edges.withColumnRenamed("high", "node"), _least_neighbours(edges))
+        .groupBy(F.expr("if(low = least, node, low) AS high"), "least")
+        .agg(F.expr("any(moved OR low != least) AS moved"))
+        .withColumnRenamed("least", "low")
+    )
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+
+
+def _fixed_plans(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
+    """Size the shuffles once for all passes, so that each runs as one job without replanning."""
+    tasks = min(max(math.ceil(edges / _EDGES_PER_TASK), 2), shuffle_partitions(spark))
+    return overriding(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # All steps then share their generated code, instead of compiling it anew.
+            "spark.sql.codegen.useIdInClassName": "false",
+        },
+    )

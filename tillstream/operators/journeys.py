@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_CLICK, IS_PURCHASE
-from tillstream.operators.graphs import STEPS_PER_PASS, WeightedGraph
+from tillstream.operators.graphs import solve_linear
 from tillstream.operators.ordered import last_before, look_back
 from tillstream.scratch import materialize
 
@@ -24,27 +24,23 @@ def navigation_rank(events: DataFrame, damping: float = 0.85, error: float = 0.0
     """The weighted PageRank `score` of each clicked product, within a relative `error`.
 
     Visits solve x = 1 + damping * inflow; scaling them to sum to 1 accounts for dead ends. The
-    first pass, from zero, gives each product a `floor`. Once a pass changes no product by more
-    than some share of its floor, none is off by more than that share of its limit.
+    unknown is a product's visits per unit of outgoing weight, so edges need no normalising.
     """
     moves = materialize(click_moves(events))
     onward = moves.where("from_product != to_product")
-    graph = WeightedGraph(onward.toDF("source", "node", "weight"))
-    # The iterated value is visits per unit of outgoing weight, so edges need no normalising.
-    updates = {"flow": f"(1 + {damping}D * flow) / outgoing"}
     products = (
         moves.selectExpr("to_product AS node", "0 AS count")
         .union(onward.select("from_product", "count"))
         .groupBy("node")
-        .agg(F.expr("greatest(sum(count), 1) AS outgoing"), F.lit(0.0).alias("flow"))
+        .agg(F.lit(1).alias("constant"), F.expr("greatest(sum(count), 1) AS divisor"))
     )
-    guess = graph.run_pass(materialize(products), updates).selectExpr(
-        "node", "outgoing", "flow AS floor", f"flow / {1 - damping**STEPS_PER_PASS}D AS flow"
+    edges = onward.selectExpr(
+        "to_product AS node", "from_product AS source", f"{damping}D * count AS weight"
     )
     # Dividing by the total, which is as uncertain as its parts, may double the error.
-    unsettled = f"abs(flow - previous_flow) > {error / (2 + error)}D * floor"
-    visits = graph.settle(materialize(guess), updates, unsettled).selectExpr(
-        "node AS product_id", "flow * outgoing AS visits"
+    solved = solve_linear(products, edges, error / (2 + error))
+    visits = materialize(
+        products.join(solved, "node").selectExpr("node AS product_id", "value * divisor AS visits")
     )
     total = visits.select(F.sum("visits")).scalar()
     return visits.select("product_id", (F.col("visits") / total).alias("score"))
@@ -53,30 +49,26 @@ def navigation_rank(events: DataFrame, damping: float = 0.85, error: float = 0.0
 def purchase_probability(events: DataFrame, error: float = 0.01) -> DataFrame:
     """Per clicked product, the chance that a path from it ends in a session that buys anything.
 
-    Paths follow the observed moves as a Markov chain. After any number of steps, the chance is at
-    least the share of paths that have `bought`, and at most that plus the share still `open`.
+    Paths follow the observed moves as a Markov chain. So a product's chance is the mean over its
+    exits: the next product's chance, or 1 or 0 where the session's clicks end.
     """
     moves = materialize(click_moves(events))
     # Staying on a product only puts off the next real move, so such steps are left out.
     onward = moves.where("from_product != to_product")
-    products = (
+    products = materialize(
         moves.selectExpr("to_product AS node", "count AS clicks", "0 AS exits", "0 AS sales")
         .union(onward.selectExpr("from_product", "0", "count", "0"))
         .union(_session_endings(events).selectExpr("last_product", "0", "1", "int(bought)"))
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in ("clicks", "exits", "sales")))
-        .selectExpr("*", "0D AS bought", "1D AS open")
     )
-    # A zero is final once a whole pass has reached no further product.
-    settled = WeightedGraph(onward.toDF("node", "source", "weight")).settle(
-        materialize(products),
-        updates={"bought": "(sales + bought) / exits", "open": "open / exits"},
-        unsettled=f"bought > 0 AND (previous_bought = 0 OR open / 2 > {error}D * bought)",
+    solved = solve_linear(
+        products.selectExpr("node", "sales AS constant", "exits AS divisor"),
+        onward.selectExpr("from_product AS node", "to_product AS source", "count AS weight"),
+        error,
     )
-    return settled.selectExpr(
-        "node AS product_id",
-        "clicks",
-        "if(bought > 0, least(bought + open / 2, 1), 0) AS purchase_probability",
+    return products.join(solved, "node").selectExpr(
+        "node AS product_id", "clicks", "least(value, 1) AS purchase_probability"
     )
 
 

@@ -13,8 +13,8 @@ from tillstream.functions.clock import (
     utc_date,
 )
 from tillstream.functions.measures import count_where
-from tillstream.operators.ordered import look_back, max_before
-from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, with_window_bounds
+from tillstream.operators.ordered import look_back, max_before, min_before
+from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, trend_alerts, trend_counts
 from tillstream.scratch import materialize
 
 
@@ -23,13 +23,21 @@ def replay_trends(interactions: DataFrame, settings: TrendSettings = DEFAULT_TRE
 
     The watermark moves after every interaction here, so this is the most a live job can miss.
     """
-    misses = _misses(settings.delay_seconds)
-    counted = (
+    return (
         _arrivals_by_window(interactions, settings)
-        .groupBy("product_id", "window")
-        .agg(count_where(f"NOT {misses}").alias("count"), count_where(misses).alias("missed"))
+        .groupBy("product_id", "window_end")
+        .agg(
+            count_where(f"overdue < {settings.delay_seconds}").alias("count"),
+            count_where(f"overdue >= {settings.delay_seconds}").alias("missed"),
+        )
+        .selectExpr(
+            "product_id",
+            "count",
+            f"window_end - INTERVAL {settings.window_seconds} SECONDS AS window_start",
+            "window_end",
+            "missed",
+        )
     )
-    return with_window_bounds(counted, more=["missed"])
 
 
 def loss_by_delay(
@@ -37,19 +45,19 @@ def loss_by_delay(
 ) -> DataFrame:
     """For each watermark delay in seconds, the late interactions and the alerts lost to them."""
     # An interaction is late if it misses its first window, and fully late if it misses its last.
-    slide = settings.slide_seconds
+    remaining = "unix_seconds(window_end) - unix_seconds(event_time)"
     arrivals = _arrivals_by_window(interactions, settings).selectExpr(
         "*",
-        f"unix_seconds(window.end) - unix_seconds(event_time) <= {slide} AS is_first",
-        f"unix_seconds(event_time) - unix_seconds(window.start) < {slide} AS is_last",
+        f"{remaining} <= {settings.slide_seconds} AS is_first",
+        f"{remaining} > {settings.window_seconds - settings.slide_seconds} AS is_last",
     )
     per_window = ["count(*) AS held", "count_if(is_last) AS interactions"]
     overall = []
     for delay in dict.fromkeys(delays):
         per_window += [
-            f"count_if(NOT {_misses(delay)}) AS counted_{delay}",
-            f"count_if(is_first AND {_misses(delay)}) AS late_{delay}",
-            f"count_if(is_last AND {_misses(delay)}) AS fully_late_{delay}",
+            f"count_if(overdue < {delay}) AS counted_{delay}",
+            f"count_if(is_first AND overdue >= {delay}) AS late_{delay}",
+            f"count_if(is_last AND overdue >= {delay}) AS fully_late_{delay}",
         ]
         lost = f"held >= {settings.threshold} AND counted_{delay} < {settings.threshold}"
         overall.append(
@@ -61,7 +69,7 @@ def loss_by_delay(
                 count_if({lost}) AS lost_alerts)"""
         )
     return (
-        arrivals.groupBy("product_id", "window.end")
+        arrivals.groupBy("product_id", "window_end")
         .agg(*map(F.expr, per_window))
         .selectExpr(f"array({', '.join(overall)}) AS by_delay")
         .select(F.inline("by_delay"))
@@ -69,18 +77,61 @@ def loss_by_delay(
 
 
 def _arrivals_by_window(interactions: DataFrame, settings: TrendSettings) -> DataFrame:
-    """Each interaction in each of its windows, with the `clock` that earlier arrivals set."""
+    """Each interaction in each of its windows, with the seconds by which it is `overdue` there.
+
+    That is how far earlier arrivals had moved event time past the window's end; negative if not.
+    """
     clocked = look_back(
         interactions.select("ingest_time", "arrival_id", "product_id", "event_time"),
         keys=[],
         order=["ingest_time", "arrival_id"],
         clock=max_before("unix_seconds(event_time)"),
     )
-    return clocked.select("product_id", "event_time", "clock", settings.windows())
+    slide = settings.slide_seconds
+    last_end = period_number("event_time", slide) * slide + settings.window_seconds
+    earlier_by = F.lit([slide * steps for steps in range(settings.windows_per_event)])
+    # Spark fails to compile the aggregates of `loss_by_delay` over its own `window` function.
+    return (
+        clocked.withColumn("earlier_by", F.explode(earlier_by))
+        .withColumn("end_second", last_end - F.col("earlier_by"))
+        .where("end_second > unix_seconds(event_time)")
+        .selectExpr(
+            "product_id",
+            "event_time",
+            "timestamp_seconds(end_second) AS window_end",
+            "coalesce(clock - end_second, -1) AS overdue",
+        )
+    )
 
 
-def _misses(delay_seconds: int) -> str:
-    return f"coalesce(unix_seconds(window.end) + {delay_seconds} <= clock, false)"
+def release_delays(interactions: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) -> DataFrame:
+    """Per window with `alerts`: when a live job could first have raised them, and the wait.
+
+    Only the arrival of a later interaction closes a window, so alerts wait through quiet spells
+    and outages. `released_at` is null for a window that is still open, and `wait_ms` is negative
+    if a producer's clock ran ahead and closed it early.
+    """
+    arrivals = interactions.groupBy(F.unix_seconds("event_time").alias("second")).agg(
+        F.min("ingest_time").alias("first_arrival")
+    )
+    closings = trend_alerts(trend_counts(interactions, settings), settings).select(
+        (F.unix_seconds("window_end") + settings.delay_seconds).alias("second"), "row_key"
+    )
+    timeline = materialize(
+        arrivals.unionByName(closings, allowMissingColumns=True)
+        .groupBy("second")
+        .agg(F.min("first_arrival").alias("first_arrival"), F.count("row_key").alias("alerts"))
+    )
+    return (
+        look_back(timeline, [], ["-second"], first_later_arrival=min_before("first_arrival"))
+        .where("alerts > 0")
+        .selectExpr(
+            f"timestamp_seconds(second - {settings.delay_seconds}) AS window_end",
+            "alerts",
+            "least(first_arrival, first_later_arrival) AS released_at",
+        )
+        .withColumn("wait_ms", millis_between("window_end", "released_at"))
+    )
 
 
 def ingest_gaps(events: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
@@ -109,12 +160,9 @@ def ingest_gaps(events: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
 
 def _pauses(events: DataFrame, longer_than_seconds: int) -> DataFrame:
     """Pauses between slots of a day, then between days; a slot is too short to hide one."""
-    slots = (
-        events.groupBy(
-            utc_date("ingest_time").alias("day"), period_number("ingest_time", longer_than_seconds)
-        )
-        .agg(F.min("ingest_time").alias("first"), F.max("ingest_time").alias("last"))
-    )
+    slots = events.groupBy(
+        utc_date("ingest_time").alias("day"), period_number("ingest_time", longer_than_seconds)
+    ).agg(F.min("ingest_time").alias("first"), F.max("ingest_time").alias("last"))
     days = slots.groupBy("day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
     def between(spans: DataFrame, in_order: WindowSpec) -> DataFrame:

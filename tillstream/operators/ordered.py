@@ -9,6 +9,7 @@ slices before it. The result is exactly that of the plain window.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def max_before(value: str) -> Lookback:
     return Lookback(value, "max({0})", "max({0})", "greatest({near}, {far})")
 
 
+def min_before(value: str) -> Lookback:
+    """The least value among the earlier rows."""
+    return Lookback(value, "min({0})", "min({0})", "least({near}, {far})")
+
+
 def sum_before(value: str) -> Lookback:
     """The sum over the earlier rows; null if they have no value."""
     return Lookback(value, "sum({0})", "sum({0})", "coalesce({near} + {far}, {near}, {far})")
@@ -54,16 +60,18 @@ def look_back(
     `order` holds SQL expressions that sort ascending. Neither they nor the keys may be null.
     `rows` is read several times, so it should be a plain scan or materialized.
     """
-    positioned = rows.withColumn("_position", _position(rows, keys, order))
-    slice_number = _slice_number(positioned, keys)
-    if slice_number is None:
+    hot = HotKeys.find(rows, keys) if keys else None
+    if keys and not hot:
         plain = [
             f"{_over_earlier(back, back.value, keys, order)} AS {name}"
             for name, back in lookbacks.items()
         ]
         return rows.selectExpr("*", *plain)
 
-    sliced = positioned.withColumn("_slice", slice_number)
+    is_sliced = hot.holds_row() if hot else F.lit(True)
+    rows_per_slice = hot.rows_per_slice if hot else rows.count() / slice_count(rows.sparkSession)
+    positioned = rows.withColumn("_position", _position(rows, keys, order))
+    cuts = _Cuts.choose(positioned.where(is_sliced), rows_per_slice)
     slice_keys = [*keys, "_slice"]
     summaries, far, near, results = [], [], [], []
     for name, back in lookbacks.items():
@@ -73,13 +81,14 @@ def look_back(
         results.append(f"{back.combined.format(near=name, far=f'_far_{name}')} AS {name}")
     # One row per slice, and MAX_SLICES bounds the cuts: small enough to sort and to broadcast.
     carried = (
-        (sliced.where("_slice >= 0") if keys else sliced)
+        cuts.with_slice(positioned.where(is_sliced), F.lit(True))
         .groupBy(*slice_keys)
         .agg(*summaries)
         .selectExpr(*slice_keys, *far)
     )
     return (
-        sliced.selectExpr(*rows.columns, "_slice", *near)
+        cuts.with_slice(positioned, is_sliced)
+        .selectExpr(*rows.columns, "_slice", *near)
         .join(F.broadcast(carried), slice_keys, "left")
         .selectExpr(*rows.columns, *results)
     )
@@ -107,33 +116,34 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Col
     return F.expr(f"struct({', '.join(f'{part} AS p{i}' for i, part in enumerate(parts))})")
 
 
-def _slice_number(positioned: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Each row's slice, or -1 in a group that stays whole; None if all groups do."""
-    if not keys:
-        rows_per_slice = positioned.count() / slice_count(positioned.sparkSession)
-        return _cuts_passed(positioned, rows_per_slice)
-    hot = HotKeys.find(positioned, keys)
-    if not hot:
-        return None
-    cuts_passed = _cuts_passed(positioned.where(hot.holds_row()), hot.rows_per_slice)
-    return F.when(hot.holds_row(), cuts_passed).otherwise(-1)
-
-
-def _cuts_passed(positioned: DataFrame, rows_per_slice: float) -> Column:
-    """Choose evenly spaced positions as cuts, and count those at or before each row.
+@dataclass(frozen=True)
+class _Cuts:
+    """The ascending positions at which new slices begin.
 
-    The cuts enter the plan as constants, so a recomputed task puts every row in the same slice.
+    They enter the plan as a constant, so a recomputed task puts every row in the same slice.
     """
-    rate = _SAMPLES_PER_SLICE / max(rows_per_slice, _SAMPLES_PER_SLICE)
-    positions = positioned.select("_position.*")
-    sample = sorted(positions.sample(rate, seed=2).collect())
-    cuts = [row.asDict() for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), f"ARRAY<STRUCT<{positions.schema.toDDL()}>>")
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        reached = F.try_element_at(cut_array, further) <= F.col("_position")
-        return F.when(reached, further).otherwise(passed)
-
-    strides = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+
+    positions: Column
+    count: int
+
+    @classmethod
+    def choose(cls, positioned: DataFrame, rows_per_slice: float) -> Self:
+        """Space the cuts evenly, by a sample of a fixed number of rows per slice."""
+        rate = _SAMPLES_PER_SLICE / max(rows_per_slice, _SAMPLES_PER_SLICE)
+        positions = positioned.select("_position.*")
+        sample = sorted(positions.sample(rate, seed=2).collect())
+        cuts = [row.asDict() for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+        array_type = f"ARRAY<STRUCT<{positions.schema.toDDL()}>>"
+        return cls(F.from_json(F.lit(json.dumps(cuts)), array_type), len(cuts))
+
+    def with_slice(self, positioned: DataFrame, is_sliced: Column) -> DataFrame:
+        """Add `_slice`: the number of cuts at or before the row, or -1 unless `is_sliced`.
+
+        This is a binary search with one projection per step. Unlike a lambda, those compile.
+        """
+        start = F.when(is_sliced, 0).otherwise(-1)
+        rows = positioned.withColumns({"_cuts": self.positions, "_slice": start})
+        for stride in (2**power for power in reversed(range(self.count.bit_length()))):
+            passed = f"_slice >= 0 AND get(_cuts, _slice + {stride - 1}) <= _position"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
+        return rows.drop("_cuts")

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import hours_between, utc_date
-from tillstream.functions.measures import IS_PURCHASE, IS_SHIPMENT, TOTAL_TYPE, amount_sold
+from tillstream.functions.measures import (
+    IS_PURCHASE,
+    IS_SHIPMENT,
+    TOTAL_TYPE,
+    amount_sold,
+    category_or_unknown,
+)
 from tillstream.operators.ordered import last_before, look_back, number_rows
 from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize
@@ -66,7 +72,7 @@ def shipment_status(events: DataFrame) -> DataFrame:
 
 def delivery_times(events: DataFrame) -> DataFrame:
     """Per day of ordering: orders, delays, deliveries, and exact percentiles of delivery time."""
-    orders = materialize(_order_outcomes(events))
+    orders = materialize(_order_outcomes(events).drop("placed_at"))
     days = orders.groupBy("order_date").agg(
         F.count("*").alias("orders"),
         F.count_if("delayed").alias("delayed"),
@@ -89,6 +95,37 @@ def delivery_times(events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_curves(events: DataFrame) -> DataFrame:
+    """Per category and whole hour since ordering with a delivery: the share delivered by its end.
+
+    Figures over delivered orders alone look too good, as slow orders are still under way. This is
+    the Kaplan-Meier estimate, in which an open order counts as `waiting` for as long as the
+    history has seen it wait. An order counts in every category that it buys from.
+    """
+    categories = (
+        events.where(f"{IS_PURCHASE} AND order_id IS NOT NULL")
+        .select("order_id", category_or_unknown().alias("category"))
+        .distinct()
+    )
+    seen_waiting = F.greatest(hours_between("placed_at", "last_arrival"), F.lit(0))
+    endings = (
+        _order_outcomes(events)
+        .join(categories, "order_id")
+        .withColumn("last_arrival", events.select(F.max("ingest_time")).scalar())
+        .groupBy("category", F.floor(F.coalesce("hours", seen_waiting)).alias("hour"))
+        .agg(F.count("*").alias("orders"), F.count("hours").alias("delivered"))
+    )
+    # One row per hour is left of a category, however many orders it has.
+    category = Window.partitionBy("category")
+    stay_open = F.product(1 - F.col("delivered") / F.col("waiting")).over(category.orderBy("hour"))
+    return (
+        endings.withColumn("waiting", F.sum("orders").over(category.orderBy(F.desc("hour"))))
+        .where("delivered > 0")
+        .select("category", "hour", "waiting", "delivered")
+        .withColumn("delivered_share", 1 - stay_open)
+    )
+
+
 def _order_outcomes(events: DataFrame) -> DataFrame:
     """Per placed order, from the updates since: was it `delayed`, and the `hours` to delivery."""
     placed = (
@@ -111,7 +148,6 @@ def _order_outcomes(events: DataFrame) -> DataFrame:
             F.expr("any(shipping_status = 'delayed') AS delayed"),
             hours_between("placed_at", delivered_at).alias("hours"),
         )
-        .drop("placed_at")
     )
 
 

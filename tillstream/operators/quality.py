@@ -49,11 +49,14 @@ def with_rejection(lines: DataFrame) -> DataFrame:
 
 def with_violations(events: DataFrame) -> DataFrame:
     """Add `violations`: a (`field`, `problem`) for each rule of its type that an event breaks."""
-    checks = ", ".join(
-        f"struct('{field}' AS field, {_problem(field)} AS problem)" for field in EVENT_FIELDS
+    problems = {f"_{field}_problem": F.expr(_problem(field)) for field in EVENT_FIELDS}
+    each_field = [
+        f"nvl2({problem}, array(struct('{field}' AS field, {problem} AS problem)), array())"
+        for field, problem in zip(EVENT_FIELDS, problems)
+    ]
+    return events.withColumns(problems).selectExpr(
+        *events.columns, f"concat({', '.join(each_field)}) AS violations"
     )
-    failed = f"filter(array({checks}), check -> check.problem IS NOT NULL)"
-    return events.withColumn("violations", F.expr(failed))
 
 
 def _problem(field: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import millis_between, utc_date
 from tillstream.functions.measures import IS_PURCHASE, IS_SHOPPING, category_or_unknown
 from tillstream.operators.ordered import number_rows
+from tillstream.operators.skew import count_up_to
 from tillstream.scratch import materialize
 
 # Sketches have 2**14 cells, for a standard error of about 0.8%.
@@ -110,11 +111,7 @@ def category_overlap(events: DataFrame) -> DataFrame:
     first, second = (
         numbered.toDF(f"category_{side}", f"users_{side}", f"position_{side}") for side in "ab"
     )
-    pairs = (
-        second.where("position_b > 1")
-        .selectExpr("position_b", "explode(sequence(1, position_b - 1)) AS position_a")
-        .repartition(events.sparkSession.sparkContext.defaultParallelism, "position_a", "position_b")
-    )
+    pairs = count_up_to(second.select("position_b"), "position_b - 1", "position_a")
     return (
         pairs.join(first, "position_a")
         .join(second, "position_b")

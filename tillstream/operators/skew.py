@@ -1,16 +1,20 @@
-"""Finding the keys that are too big for one task, and joining despite them.
+"""Finding the keys that are too big for one task, and working despite them.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. That
-rules out the commonest join here, of rows with a summary of their own group; this module covers it.
+rules out streams, and the commonest join here, of rows with a summary of their own group.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.session import shuffle_partitions
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tillstream.skew.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 10_000
@@ -22,9 +26,14 @@ _SLICES_PER_TASK = 8
 _SAMPLES_PER_HOT_KEY = 64
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The session's value of `MIN_HOT_ROWS`."""
+    return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices to cut a whole table, so that hashing spreads them evenly over tasks."""
-    return min(_SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    return min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
 
 
 @dataclass(frozen=True)
@@ -32,19 +41,25 @@ class HotKeys:
     """The values of `keys` that hold more than one task's share of some rows.
 
     They are estimated from a sample. A mistake costs time, and never changes a result.
+
+    Attributes:
+        keys: The names of the key columns.
+        hashes: The hash of each hot value, which is small however long the value is.
+        rows_per_slice: The rows of the whole table over `slice_count`.
+        salts: Into how many parts the hottest key must be split to make them that small.
     """
 
     keys: Sequence[str]
-    rows_by_hash: Mapping[int, float]
-    rows_per_slice: float
+    hashes: Sequence[int] = ()
+    rows_per_slice: float = 0.0
+    salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Run one small job over the key columns."""
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        min_rows = min_hot_rows(rows.sparkSession)
         rate = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-        slices = slice_count(spark)
+        slices = slice_count(rows.sparkSession)
         # The rollup adds the total, under a null hash. At most one key per task can be hot.
         heaviest = (
             rows.select(F.xxhash64(*keys).alias("hash"))
@@ -57,32 +72,51 @@ class HotKeys:
         sizes = {key_hash: count / rate for key_hash, count in heaviest}
         rows_per_slice = sizes.pop(None, 0) / slices
         least = max(min_rows, rows_per_slice * _SLICES_PER_TASK)
-        hot = {key_hash: size for key_hash, size in sizes.items() if size >= least}
-        return cls(keys, hot, rows_per_slice)
+        hashes = [key_hash for key_hash, size in sizes.items() if size >= least]
+        if not hashes:
+            return cls(keys)
+        return cls(keys, hashes, rows_per_slice, math.ceil(max(sizes.values()) / rows_per_slice))
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Read what `to_json` wrote."""
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        """One line of text, for a stream that must find the same keys after a restart."""
+        return json.dumps(asdict(self))
 
     def __bool__(self) -> bool:
-        return bool(self.rows_by_hash)
+        return bool(self.hashes)
 
     def holds_row(self) -> Column:
         """Whether a row has one of the hot keys."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.rows_by_hash)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if self else "false")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, dealing out the hot `rows` and copying their `lookup` rows to match.
+    def deal_out(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`: any one of the salts for a hot row, and the first for the others.
 
-        A row's salt is a hash of its columns, so it survives task retries. Keep an id among the
+        It is a hash of the row's columns, so it survives task retries. Keep an id among the
         columns, or else identical rows stay together.
         """
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts_of_row()) + 1)
+
+    def copy_to_all(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `_salt` that `deal_out` can give its key."""
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(1), self._salts_of_row())))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the keys, dealing out the hot `rows` and copying their `lookup` rows to match."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat unmatched lookup rows")
         if not self:
             return rows.join(lookup, list(self.keys), how)
-        most = math.ceil(max(self.rows_by_hash.values()) / self.rows_per_slice)
-        salts = F.when(self.holds_row(), most).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts) + 1)
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        salted_keys = [*self.keys, "_salt"]
+        return self.deal_out(rows).join(self.copy_to_all(lookup), salted_keys, how).drop("_salt")
+
+    def _salts_of_row(self) -> Column:
+        return F.when(self.holds_row(), self.salts).otherwise(1)
 
 
 def salted_join(
@@ -93,3 +127,18 @@ def salted_join(
     `rows` is read twice, so it should be a plain scan or materialized.
     """
     return HotKeys.find(rows, keys).join(rows, lookup, how)
+
+
+def count_up_to(rows: DataFrame, last: str, name: str, per_task: int = 1024) -> DataFrame:
+    """Repeat each row with column `name` running from 1 to the SQL expression `last`.
+
+    A plain `explode` would leave all of a row's copies in one task. Here runs of `per_task`
+    numbers are shuffled first.
+    """
+    spark = rows.sparkSession
+    runs = rows.where(f"{last} >= 1").selectExpr(
+        "*", f"explode(sequence(1L, {last}, {per_task})) AS _first"
+    )
+    spread = runs.repartition(spark.sparkContext.defaultParallelism, *runs.columns)
+    numbers = f"sequence(_first, least(_first + {per_task - 1}, {last}))"
+    return spread.selectExpr(*rows.columns, f"explode({numbers}) AS {name}")

@@ -1,6 +1,6 @@
 """Product activity in sliding windows, and the alerts it raises; for tables and streams."""
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,11 @@ class TrendSettings:
         if self.delay_seconds < 0 or self.threshold < 1:
             raise ValueError("the delay must not be negative and the threshold must be positive")
 
+    @property
+    def windows_per_event(self) -> int:
+        """The most windows that can hold one instant."""
+        return math.ceil(self.window_seconds / self.slide_seconds)
+
     def windows(self) -> Column:
         """The column `window`: every window that holds a row's `event_time`."""
         length, slide = f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
@@ -69,13 +74,9 @@ def trend_counts(interactions: DataFrame, settings: TrendSettings = DEFAULT_TREN
     """
     if interactions.isStreaming:
         interactions = interactions.withWatermark("event_time", f"{settings.delay_seconds} seconds")
-    return with_window_bounds(interactions.groupBy("product_id", settings.windows()).count())
-
-
-def with_window_bounds(counted: DataFrame, more: Sequence[str] = ()) -> DataFrame:
-    """Shape (`product_id`, `window`, `count`) rows as trends, followed by `more` columns."""
+    counted = interactions.groupBy("product_id", settings.windows()).count()
     return counted.selectExpr(
-        "product_id", "count", "window.start AS window_start", "window.end AS window_end", *more
+        "product_id", "count", "window.start AS window_start", "window.end AS window_end"
     )
 
 

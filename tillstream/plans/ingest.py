@@ -4,7 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.clock import period_number
+from tillstream.functions.clock import period_number, utc_day, utc_hour
+from tillstream.jobs.event_history import load_event_history
+from tillstream.operators.wire import EVENT_FIELDS
 from tillstream.plans._stores import scratch_system
 from tillstream.scratch import scratch_folder
 from tillstream.sources.archive import DEFAULT_FILE_BYTES
@@ -12,7 +14,7 @@ from tillstream.sources.files import read_lines
 from tillstream.sources.handoff import deliver_finished_files, read_ready
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.ingest import since_first_start, start_handoff
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 
 
 def ingest_fanout_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,7 +35,7 @@ def ingest_from_start_time(
     """Start ingest without its backlog: hand on only the lines that arrive from `start_time`."""
     folder, checkpoint = scratch_folder(spark, "lines"), scratch_folder(spark, "checkpoint")
     lines = since_first_start(stream_table(spark, tables, "event_log"), start_time, checkpoint)
-    await_all(start_handoff(lines, folder, checkpoint, UNTIL_CAUGHT_UP, file_format="parquet"))
+    await_all(start_handoff(lines, folder, StreamRun(checkpoint), file_format="parquet"))
     return spark.read.schema(lines.schema).parquet(folder)
 
 
@@ -81,3 +83,16 @@ def archive_compaction(
             "files AS files_after",
         )
     )
+
+
+def archive_to_event_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive live and uploaded lines, parse them once into a typed history, and read that."""
+    archive, history = scratch_system(spark).archive, scratch_folder(spark, "tables")
+    archive.store(read_table(spark, tables, "event_log"))
+    archive.backfill(read_table(spark, tables, "history_lines"))
+    load_event_history(archive, history, archive.days())
+    return read_table(spark, history, "shop_events").select(
+        utc_day("ingest_time").alias("ingest_date"),
+        utc_hour("ingest_time").alias("ingest_hour"),
+        *EVENT_FIELDS,
+    )

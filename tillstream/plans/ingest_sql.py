@@ -1,6 +1,6 @@
 """The results of `tillstream.plans.ingest` as DuckDB SQL."""
 
-from tillstream.plans.common_sql import FINISHED_LINES, LIVE_LINES, UPLOADED_LINES
+from tillstream.plans.common_sql import FINISHED_LINES, LIVE_LINES, UPLOADED_LINES, decoded, instant
 
 LINES_IN_BOTH_SINKS = f"""
     SELECT 'archive' AS sink, archive_date AS ingest_date, archive_hour AS ingest_hour, line
@@ -21,6 +21,13 @@ LINES_OF_ONE_DAY = f"""
           UNION ALL BY NAME SELECT 'backfill' AS origin, * FROM ({UPLOADED_LINES}))
     WHERE archive_date = '2025-04-04'"""
 
+_ARCHIVED_LINES = f"""
+    SELECT archive_date AS ingest_date, archive_hour AS ingest_hour, line FROM ({LIVE_LINES})
+    UNION ALL SELECT archive_date, archive_hour, line FROM ({UPLOADED_LINES})"""
+
+ARCHIVED_EVENTS = f"""
+    SELECT * REPLACE ({instant("event_time")} AS event_time) FROM ({decoded(_ARCHIVED_LINES)})"""
+
 # What compaction must preserve; the numbers of files are not fixed.
 CONTENTS_PER_HOUR = f"""
     SELECT archive_date AS ingest_date, archive_hour AS ingest_hour, count(*) AS lines,

@@ -1,15 +1,17 @@
-"""The other live jobs, run over stored data, and the tables that they leave."""
+"""The live jobs that keep tables current, run over stored data, and the tables that they leave."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.measures import IS_CART, IS_PURCHASE
 from tillstream.operators.orders import status_updates
+from tillstream.plans._stores import scratch_run
 from tillstream.scratch import scratch_folder
 from tillstream.sources.tables import SCHEMAS, read_table, stream_table
 from tillstream.streaming.conversions import CONVERSION_SCHEMA, start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.deduplication import start_deduplication
 from tillstream.streaming.replay import replay, split_evenly
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
+from tillstream.streaming.runner import StreamRun, await_all, read_appended
 from tillstream.streaming.tables import (
     live_metrics_table,
     shipment_status_table,
@@ -21,54 +23,48 @@ from tillstream.streaming.visits import VisitTracker
 
 def stream_daily_metrics(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
     """The daily product metrics as kept current during the day, from batches of raw lines."""
-    table = live_metrics_table(spark, scratch_folder(spark, "metrics"))
-    checkpoint = scratch_folder(spark, "checkpoint")
-    replay(
-        split_evenly(read_table(spark, tables, "event_log"), batches),
-        lambda lines: start_live_metrics(lines, table, checkpoint, UNTIL_CAUGHT_UP),
-    )
+    stored = read_table(spark, tables, "event_log")
+    table, run = live_metrics_table(spark, scratch_folder(spark, "metrics")), scratch_run(stored)
+    replay(split_evenly(stored, batches), lambda lines: start_live_metrics(lines, table, run))
     return table.read()
 
 
 def stream_shipment_status(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
     """Every order's current shipping status, from updates that come late and out of order."""
-    table = shipment_status_table(spark, scratch_folder(spark, "shipments"))
-    checkpoint = scratch_folder(spark, "checkpoint")
-    replay(
-        split_evenly(status_updates(read_table(spark, tables, "shop_events")), batches),
-        lambda events: start_shipment_status(events, table, checkpoint, UNTIL_CAUGHT_UP),
-    )
+    stored = status_updates(read_table(spark, tables, "shop_events"))
+    table, run = shipment_status_table(spark, scratch_folder(spark, "status")), scratch_run(stored)
+    replay(split_evenly(stored, batches), lambda events: start_shipment_status(events, table, run))
     return table.read()
 
 
 def stream_deduplicate(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
     """The stream without its redelivered events, so that later jobs count each id once."""
-    folder, checkpoint = scratch_folder(spark, "events"), scratch_folder(spark, "checkpoint")
-    replay(
-        split_evenly(read_table(spark, tables, "shop_events"), batches),
-        lambda events: start_deduplication(events, folder, checkpoint, UNTIL_CAUGHT_UP),
-    )
+    stored = read_table(spark, tables, "shop_events")
+    folder, run = scratch_folder(spark, "events"), scratch_run(stored)
+    replay(split_evenly(stored, batches), lambda events: start_deduplication(events, folder, run))
     passed = read_appended(spark, folder, SCHEMAS["shop_events"])
     return passed.select("arrival_id", "event_id", "event_type", "event_time", "product_id")
 
 
 def stream_cart_to_purchase(spark: SparkSession, tables: str) -> DataFrame:
     """Each cart with each purchase of that product in its session within the next half hour."""
-    folder, checkpoint = scratch_folder(spark, "conversions"), scratch_folder(spark, "checkpoint")
-    events = stream_table(spark, tables, "shop_events")
-    await_all(start_conversions(events, folder, checkpoint, period_seconds=UNTIL_CAUGHT_UP))
+    stored = read_table(spark, tables, "shop_events").where(f"{IS_CART} OR {IS_PURCHASE}")
+    events, folder = stream_table(spark, tables, "shop_events"), scratch_folder(spark, "matches")
+    await_all(start_conversions(events, folder, scratch_run(stored), history=stored))
     return spark.read.schema(CONVERSION_SCHEMA).parquet(folder)
 
 
 def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Each shopper's visits, which end after 30 idle minutes whatever the session ids say."""
     tracker = VisitTracker(spark, scratch_folder(spark, "visits"))
-    await_all(tracker.start(stream_table(spark, tables, "shop_events"), UNTIL_CAUGHT_UP))
+    run = StreamRun(scratch_folder(spark, "checkpoint"))
+    await_all(tracker.start(stream_table(spark, tables, "shop_events"), run))
     return tracker.read()
 
 
 def stream_stalled_orders(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts for orders that were not delivered within four days of their purchase."""
     watch = DeliveryWatch(spark, scratch_folder(spark, "deadlines"))
-    await_all(watch.start(stream_table(spark, tables, "shop_events"), UNTIL_CAUGHT_UP))
+    run = StreamRun(scratch_folder(spark, "checkpoint"))
+    await_all(watch.start(stream_table(spark, tables, "shop_events"), run))
     return watch.stalled_orders()

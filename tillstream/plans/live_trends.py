@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.clock import midnight
 from tillstream.operators.alert_cells import current_cells
 from tillstream.operators.trends import INTERACTION_FIELDS, interactions
-from tillstream.plans._stores import scratch_system
+from tillstream.plans._stores import scratch_run, scratch_system
 from tillstream.scratch import scratch_folder
 from tillstream.sources.cell_store import put_log_writer
 from tillstream.sources.files import write_lines
+from tillstream.sources.handoff import file_lines
 from tillstream.sources.tables import SCHEMAS, read_table, stream_table
 from tillstream.streaming import trends
 from tillstream.streaming.replay import replay, split_at, split_evenly
@@ -17,77 +18,67 @@ from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appende
 
 def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Hand the event log to the trend job as JSON-line files, and read its alert table."""
-    system = scratch_system(spark)
-    write_lines(read_table(spark, tables, "event_log"), system.handoff_folder)
+    lines = read_table(spark, tables, "event_log")
+    system = scratch_system(spark, max_events=lines.count())
+    write_lines(lines, system.handoff_folder)
     await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
     return system.alerts.read()
 
 
-def trend_alert_restart(spark: SparkSession, tables: str, stop_day: str = "2025-03-17") -> DataFrame:
+def trend_alert_restart(
+    spark: SparkSession, tables: str, stop_day: str = "2025-03-17"
+) -> DataFrame:
     """The alert table of a trend job that stops at a midnight and resumes with its open windows."""
-    system = scratch_system(spark)
+    stored = _stored_events(spark, tables)
+    alerts = trends.alert_table(spark, scratch_folder(spark, "warehouse"))
+    log, run = scratch_folder(spark, "log"), scratch_run(stored)
     replay(
-        split_at(_trend_fields(spark, tables), midnight(stop_day)),
-        lambda events: trends.start_trend_alerts(
-            interactions(events),
-            system.alerts,
-            system.trend_log_folder,
-            system.trend_checkpoint,
-            poll_seconds=UNTIL_CAUGHT_UP,
-        ),
+        split_at(stored, midnight(stop_day)),
+        lambda events: trends.start_trend_alerts(interactions(events), alerts, log, run),
     )
-    return system.alerts.read()
+    return alerts.read()
 
 
 def handoff_to_alert_cells_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the finished rolled files into alerts, export those as cells, and read the store."""
-    store = scratch_folder(spark, "cells")
-    files = read_table(spark, tables, "handoff_files")
-    scratch_system(spark).export_alerts(files, put_log_writer(store))
+    files, store = read_table(spark, tables, "handoff_files"), scratch_folder(spark, "cells")
+    system = scratch_system(spark, max_events=file_lines(files).count())
+    system.export_alerts(files, put_log_writer(store))
     cells = current_cells(spark.read.schema(SCHEMAS["alert_puts"]).parquet(store))
     return cells.selectExpr("row_key", "column_name", "cell_value AS value")
 
 
 def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
     """The JSON line logged for each closed window, also under the alert threshold."""
-    log, checkpoint = scratch_folder(spark, "log"), scratch_folder(spark, "checkpoint")
-    stream = _interaction_stream(spark, tables)
-    await_all(trends.start_trend_log(stream, log, checkpoint, poll_seconds=UNTIL_CAUGHT_UP))
+    log, run = scratch_folder(spark, "log"), scratch_run(_stored_events(spark, tables))
+    await_all(trends.start_trend_log(_interaction_stream(spark, tables), log, run))
     logged = read_appended(spark, log, trends.TREND_LOG_SCHEMA)
     return logged.select("product_id", "window_end", "line")
 
 
 def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: int = 4) -> DataFrame:
     """The windows released over several batches, without the events that came after they closed."""
-    log, checkpoint = scratch_folder(spark, "log"), scratch_folder(spark, "checkpoint")
+    stored = _stored_events(spark, tables)
+    log, run = scratch_folder(spark, "log"), scratch_run(stored)
     replay(
-        split_evenly(_trend_fields(spark, tables), batches),
-        lambda events: trends.start_trend_log(
-            interactions(events), log, checkpoint, poll_seconds=UNTIL_CAUGHT_UP
-        ),
+        split_evenly(stored, batches),
+        lambda events: trends.start_trend_log(interactions(events), log, run),
     )
     return read_appended(spark, log, trends.TREND_LOG_SCHEMA).drop("line")
 
 
 def stream_top_trending(spark: SparkSession, tables: str) -> DataFrame:
     """The leaderboard of each closed window: its three most active alerting products."""
-    board, checkpoint = scratch_folder(spark, "board"), scratch_folder(spark, "checkpoint")
-    stream = _interaction_stream(spark, tables)
-    await_all(trends.start_leaderboard(stream, board, checkpoint, poll_seconds=UNTIL_CAUGHT_UP))
+    board, run = scratch_folder(spark, "board"), scratch_run(_stored_events(spark, tables))
+    await_all(trends.start_leaderboard(_interaction_stream(spark, tables), board, run))
     return read_appended(spark, board, trends.LEADERBOARD_SCHEMA)
 
 
 def stream_category_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Trending categories, by the price list instead of what the events claim."""
-    folder, checkpoint = scratch_folder(spark, "categories"), scratch_folder(spark, "checkpoint")
-    query = trends.start_category_trends(
-        _interaction_stream(spark, tables),
-        read_table(spark, tables, "price_list"),
-        folder,
-        checkpoint,
-        poll_seconds=UNTIL_CAUGHT_UP,
-    )
-    await_all(query)
+    folder, run = scratch_folder(spark, "categories"), scratch_run(_stored_events(spark, tables))
+    stream, price_list = _interaction_stream(spark, tables), read_table(spark, tables, "price_list")
+    await_all(trends.start_category_trends(stream, price_list, folder, run))
     return read_appended(spark, folder, trends.CATEGORY_TREND_SCHEMA)
 
 
@@ -95,5 +86,5 @@ def _interaction_stream(spark: SparkSession, tables: str) -> DataFrame:
     return interactions(stream_table(spark, tables, "shop_events"))
 
 
-def _trend_fields(spark: SparkSession, tables: str) -> DataFrame:
+def _stored_events(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "shop_events").select("ingest_time", *INTERACTION_FIELDS)

@@ -50,7 +50,7 @@ def daily_partition_rewrite(
 
 def ingest_to_alerts_and_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run ingest, trend alerts and daily metrics together; show alerts beside sales."""
-    system = scratch_system(spark)
+    system = scratch_system(spark, max_events=read_table(spark, tables, "event_log").count())
     system.catch_up(stream_table(spark, tables, "event_log"))
     return system.alerts_beside_sales()
 

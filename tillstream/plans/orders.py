@@ -26,6 +26,11 @@ def delivery_times(spark: SparkSession, tables: str) -> DataFrame:
     return orders.delivery_times(read_table(spark, tables, "shop_events"))
 
 
+def delivery_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of each category's orders delivered by each hour, allowing for those still open."""
+    return orders.delivery_curves(read_table(spark, tables, "shop_events"))
+
+
 def shipment_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """The moves between shipping statuses, to find where orders wait or go backwards."""
     return orders.status_transitions(read_table(spark, tables, "shop_events"))

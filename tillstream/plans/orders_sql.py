@@ -1,6 +1,6 @@
 """The results of `tillstream.plans.orders` as DuckDB SQL."""
 
-from tillstream.plans.common_sql import PLACED_ORDERS, SOLD, STATUS_UPDATES, cents, tally
+from tillstream.plans.common_sql import CATEGORY, PLACED_ORDERS, SOLD, STATUS_UPDATES, cents, tally
 from tillstream.plans.live_tables_sql import SHIPMENT_STATUSES
 
 ORDER_LEDGER = f"""
@@ -13,20 +13,40 @@ ORDER_LEDGER = f"""
           GROUP BY order_id) orders
     LEFT JOIN ({SHIPMENT_STATUSES}) USING (order_id)"""
 
+_ORDER_OUTCOMES = f"""
+    SELECT placed.order_id, ordered_at, bool_or(shipping_status = 'delayed') AS was_delayed,
+        min(epoch_us(event_time) - epoch_us(ordered_at))
+            FILTER (shipping_status = 'delivered') / 3600000000 AS hours
+    FROM ({PLACED_ORDERS}) placed
+    LEFT JOIN ({STATUS_UPDATES}) since
+        ON since.order_id = placed.order_id AND event_time >= ordered_at
+    GROUP BY placed.order_id, ordered_at"""
+
 DELIVERY_TIMES = f"""
-    WITH orders AS (
-        SELECT placed.order_id, ordered_at, bool_or(shipping_status = 'delayed') AS was_delayed,
-            min(epoch_us(event_time) - epoch_us(ordered_at))
-                FILTER (shipping_status = 'delivered') / 3600000000 AS hours
-        FROM ({PLACED_ORDERS}) placed
-        LEFT JOIN ({STATUS_UPDATES}) since
-            ON since.order_id = placed.order_id AND event_time >= ordered_at
-        GROUP BY placed.order_id, ordered_at)
     SELECT ordered_at::DATE AS order_date, count(*) AS orders, {tally("was_delayed")} AS delayed,
         count(hours) AS delivered,
         list(hours ORDER BY hours NULLS LAST)[ceil(delivered / 2)::INT] AS median_hours,
         list(hours ORDER BY hours NULLS LAST)[ceil(9 * delivered / 10)::INT] AS p90_hours
-    FROM orders GROUP BY order_date"""
+    FROM ({_ORDER_OUTCOMES}) GROUP BY order_date"""
+
+_MICROS_WATCHED = """
+    greatest((SELECT epoch_us(max(ingest_time)) FROM shop_events) - epoch_us(ordered_at), 0)"""
+
+DELIVERY_CURVES = f"""
+    WITH orders AS (
+        SELECT category, hours IS NOT NULL AS arrived,
+            floor(coalesce(hours, {_MICROS_WATCHED} / 3600000000))::BIGINT AS last_hour
+        FROM ({_ORDER_OUTCOMES})
+        JOIN (SELECT DISTINCT order_id, {CATEGORY} AS category FROM shop_events
+              WHERE event_type = 'purchase') USING (order_id)),
+    steps AS (
+        SELECT category, hour, count(*) AS waiting,
+            {tally("arrived AND last_hour = hour")} AS delivered
+        FROM (SELECT DISTINCT category, last_hour AS hour FROM orders WHERE arrived)
+        JOIN orders USING (category) WHERE last_hour >= hour GROUP BY ALL)
+    SELECT *, 1 - product(1 - delivered / waiting) OVER (PARTITION BY category ORDER BY hour)
+        AS delivered_share
+    FROM steps"""
 
 STATUS_TRANSITIONS = f"""
     WITH changes AS (

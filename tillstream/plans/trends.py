@@ -30,6 +30,11 @@ def watermark_loss_by_delay(
     return lateness.loss_by_delay(_interactions(spark, tables), delays)
 
 
+def alert_release_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each window's alerts wait for the later event that lets a live job raise them."""
+    return lateness.release_delays(_interactions(spark, tables))
+
+
 def ingest_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The pauses in ingest of over a minute; held-back events tell an outage from a quiet spell."""
     return lateness.ingest_gaps(read_table(spark, tables, "shop_events"))

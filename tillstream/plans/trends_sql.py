@@ -44,6 +44,17 @@ LOSS_BY_DELAY = f"""
     SELECT delay_seconds, coalesce(COLUMNS(* EXCLUDE (delay_seconds)), 0)
     FROM delays LEFT JOIN late USING (delay_seconds) LEFT JOIN lost USING (delay_seconds)"""
 
+RELEASE_DELAYS = f"""
+    WITH windows AS (
+        SELECT window_end, count(*) AS alerts, window_end + INTERVAL 5 SECONDS AS closes_at
+        FROM ({TREND_ALERTS}) GROUP BY window_end),
+    arrivals AS (
+        SELECT event_time, min(ingest_time) OVER (ORDER BY event_time DESC) AS released_at
+        FROM ({INTERACTIONS}))
+    SELECT window_end, alerts, released_at,
+        floor((epoch_us(released_at) - epoch_us(window_end)) / 1000)::BIGINT AS wait_ms
+    FROM windows ASOF LEFT JOIN arrivals ON closes_at <= event_time"""
+
 INGEST_GAPS = """
     WITH gaps AS (
         SELECT lag(ingest_time) OVER (ORDER BY ingest_time) AS gap_start, ingest_time AS gap_end

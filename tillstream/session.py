@@ -18,6 +18,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def executor_heap_bytes(spark: SparkSession) -> int:
+    """The size of the heap in which one executor runs its tasks."""
+    if runs_in_one_process(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block, and restore the earlier ones after it."""

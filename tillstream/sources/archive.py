@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.dates import checked_day
-from tillstream.functions.clock import utc_day, utc_hour
+from tillstream.functions.clock import SECONDS_PER_HOUR, utc_day, utc_hour
 from tillstream.scratch import materialize, materialize_observing
 from tillstream.sources.files import matching, no_rows, read_lines, replace_partitions
 from tillstream.sources.keyed_table import KeyedTable
@@ -27,6 +27,17 @@ DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 _HOUR = ["archive_date", "archive_hour"]
 _UPLOADED_FILE = [*_HOUR, "file_name"]
 _HOUR_SCHEMA = "archive_date STRING, archive_hour STRING"
+# The name and type of each tier's last partition column.
+_INNERMOST_FOLDER = {
+    "live": ("roll", "BIGINT"),
+    "compacted": ("roll", "BIGINT"),
+    "backfill": ("file", "STRING"),
+}
+# Spark's two ways to read the same folders: a row per line, or a row per file.
+_SOURCE_COLUMNS = {
+    "text": "line STRING",
+    "binaryFile": "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
+}
 _ROLL_FOLDER = re.compile(r"archive_date=([^/]+)/archive_hour=([^/]+)/roll=(-?\d+)$")
 
 
@@ -42,13 +53,13 @@ class RawArchive:
 
         Roll numbers must rise from one write to the next, as a clock in milliseconds does.
         """
-        self._replace("live", _placed(lines).select(*_HOUR, "roll", "line"), "roll")
+        self._replace("live", _placed(lines).select(*_HOUR, "roll", "line"))
 
     def store(self, lines: DataFrame, roll: Column | None = None) -> None:
         """Store a backlog of (`ingest_time`, `line`) rows, by default as one new roll."""
         roll = F.unix_millis(F.current_timestamp()) if roll is None else roll
         rolls = _placed(lines).select(*_HOUR, roll.alias("roll"), "line")
-        self._replace("live", rolls.hint("rebalance", *_HOUR, "roll"), "roll")
+        self._replace("live", rolls.hint("rebalance", *_HOUR, "roll"))
 
     def backfill(self, uploads: DataFrame) -> None:
         """Store history files under the date and hour chosen for them.
@@ -81,7 +92,7 @@ class RawArchive:
         files = lines.join(latest, [*_UPLOADED_FILE, "load_id"], "left_semi").selectExpr(
             *_HOUR, "url_encode(file_name) || '.d' AS file", "line"
         )
-        self._replace("backfill", files.hint("rebalance", *_HOUR, "file"), "file")
+        self._replace("backfill", files.hint("rebalance", *_HOUR, "file"))
 
     def days(self) -> list[str]:
         """The days that hold any line."""
@@ -94,23 +105,33 @@ class RawArchive:
         Columns: `origin` ('live' or 'backfill'), `archive_date`, `archive_hour`, `file_name`
         (of an upload) and `line`.
         """
-        live = self._live_lines(days).selectExpr(
-            "'live' AS origin", *_HOUR, "string(NULL) AS file_name", "line"
-        )
-        uploaded = self._scan("backfill", days, "file STRING").selectExpr(
-            "'backfill'", *_HOUR, "url_decode(left(file, length(file) - 2))", "line"
+        return self._all_lines(days).drop("roll")
+
+    def arrivals(self, days: Sequence[str] | None = None) -> DataFrame:
+        """`archive_date`, `line`, and `ingest_time` as closely as the archive knows it.
+
+        That is the time of the line's roll, kept within its hour; for uploads, the hour's start.
+        """
+        hour_start = "unix_millis(timestamp(archive_date || 'T' || archive_hour || ':00:00Z'))"
+        within_hour = f"least(greatest(roll, start), start + {SECONDS_PER_HOUR * 1000 - 1})"
+        return (
+            self._all_lines(days)
+            .withColumn("start", F.expr(hour_start))
+            .selectExpr("archive_date", f"timestamp_millis({within_hour}) AS ingest_time", "line")
         )
-        return live.union(uploaded)
 
     def live_contents(self, days: Sequence[str] | None = None) -> DataFrame:
         """Per hour of live lines: `files`, `lines`, `distinct_lines` and `line_bytes`."""
-        lines = self._live_lines(days)
-        texts = lines.groupBy(*_HOUR).agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("line").alias("distinct_lines"),
-            F.sum(F.octet_length("line")).alias("line_bytes"),
+        texts = (
+            self._live(days, "text")
+            .groupBy(*_HOUR)
+            .agg(
+                F.count("*").alias("lines"),
+                F.count_distinct("line").alias("distinct_lines"),
+                F.sum(F.octet_length("line")).alias("line_bytes"),
+            )
         )
-        return _files_per_hour(lines).select(*_HOUR, "files").join(texts, _HOUR)
+        return self._files_per_hour(days).select(*_HOUR, "files").join(texts, _HOUR)
 
     def compact(
         self, days: Sequence[str] | None = None, file_bytes: int = DEFAULT_FILE_BYTES
@@ -120,9 +141,8 @@ class RawArchive:
         Readers switch to an hour's merged files at the moment they appear, so a stop midway loses
         and doubles nothing. Returns each hour's `files` and `bytes` from before.
         """
-        lines = self._live_lines(days)
         hours, largest = materialize_observing(
-            _files_per_hour(lines).withColumn("parts", F.ceil(F.col("bytes") / file_bytes)),
+            self._files_per_hour(days).withColumn("parts", F.ceil(F.col("bytes") / file_bytes)),
             F.expr("max(if(parts < files, parts, NULL)) AS parts"),
         )
         if largest["parts"]:
@@ -131,11 +151,14 @@ class RawArchive:
             part = "pmod(xxhash64(file_path, line), parts)"
             task = F.expr(f"int(pmod(hash(archive_date, archive_hour) + {part}, {tasks}))")
             merged = (
-                lines.join(hours.where("parts < files"), _HOUR)
+                self._live(days, "text")
+                .join(hours.where("parts < files"), _HOUR)
+                # Ingest may have added rolls since the files were counted; those stay as they are.
+                .where("roll <= last_roll")
                 .select(*_HOUR, F.col("last_roll").alias("roll"), "line", task.alias("task"))
                 .repartitionById(tasks, F.col("task"))
             )
-            self._replace("compacted", merged.drop("task"), "roll")
+            self._replace("compacted", merged.drop("task"))
         return hours.select(*_HOUR, "files", "bytes")
 
     def superseded_folders(self, day: str) -> list[str]:
@@ -153,16 +176,37 @@ class RawArchive:
         ]
         return merged_rolls + merged_again
 
-    def _live_lines(self, days: Sequence[str] | None) -> DataFrame:
+    def _all_lines(self, days: Sequence[str] | None) -> DataFrame:
+        live = self._live(days, "text").selectExpr(
+            "'live' AS origin", *_HOUR, "string(NULL) AS file_name", "line", "roll"
+        )
+        uploaded = self._scan("backfill", days, "text").selectExpr(
+            "'backfill'", *_HOUR, "url_decode(left(file, length(file) - 2))", "line", "NULL"
+        )
+        return live.union(uploaded)
+
+    def _files_per_hour(self, days: Sequence[str] | None) -> DataFrame:
+        """Each hour's live `files`, their `bytes` and its `last_roll`, from listings alone."""
+        return (
+            self._live(days, "binaryFile")
+            .groupBy(*_HOUR)
+            .agg(
+                F.count("*").alias("files"),
+                F.sum("length").alias("bytes"),
+                F.max("roll").alias("last_roll"),
+            )
+        )
+
+    def _live(self, days: Sequence[str] | None, source: str) -> DataFrame:
         """Each hour's latest compaction, and the rolls that came after it."""
         through = self._compacted_through(days)
-        rolls = self._scan("live", days, "roll BIGINT")
+        rolls = self._scan("live", days, source)
         if not through:
             return rolls
         # These filters name partition columns only, so the folders they exclude are not opened.
         entries = ", ".join(f"'{hour}', {roll}L" for hour, roll in through.items())
         last_merged = f"try_element_at(map({entries}), archive_date || ' ' || archive_hour)"
-        merged = self._scan("compacted", days, "roll BIGINT").where(f"roll = {last_merged}")
+        merged = self._scan("compacted", days, source).where(f"roll = {last_merged}")
         return merged.union(rolls.where(f"coalesce(roll > {last_merged}, true)"))
 
     def _compacted_through(self, days: Sequence[str] | None) -> dict[str, int]:
@@ -184,16 +228,18 @@ class RawArchive:
         wanted = "*" if days is None else "{" + ",".join(map(checked_day, days)) + "}"
         return matching(self.spark, f"{self.root}/{tier}/archive_date={wanted}")
 
-    def _scan(self, tier: str, days: Sequence[str] | None, innermost: str) -> DataFrame:
-        """A tier's lines with their partition values and the file that each comes from."""
-        schema = f"line STRING, {_HOUR_SCHEMA}, {innermost}"
+    def _scan(self, tier: str, days: Sequence[str] | None, source: str) -> DataFrame:
+        """A tier's lines or files, with their partition values and their `file_path`."""
+        innermost = " ".join(_INNERMOST_FOLDER[tier])
+        schema = f"{_SOURCE_COLUMNS[source]}, {_HOUR_SCHEMA}, {innermost}"
         folders = self._day_folders(tier, days)
         if not folders:
-            return no_rows(self.spark, f"{schema}, file_path STRING, file_size BIGINT")
+            return no_rows(self.spark, f"{schema}, file_path STRING")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{tier}")
-        return reader.text(folders).select("*", "_metadata.file_path", "_metadata.file_size")
+        return reader.load(folders, source).select("*", "_metadata.file_path")
 
-    def _replace(self, tier: str, lines: DataFrame, innermost: str) -> None:
+    def _replace(self, tier: str, lines: DataFrame) -> None:
+        innermost, _ = _INNERMOST_FOLDER[tier]
         replace_partitions(lines, f"{self.root}/{tier}", "text", [*_HOUR, innermost])
 
 

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, if absent."""
     filesystem, path = resolve(spark, location)
@@ -38,6 +45,23 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small text file, which appears whole or not at all."""
+    filesystem, path = resolve(spark, location)
+    unfinished = path.suffix(".unfinished")
+    with closing(filesystem.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(unfinished, path):
+        raise OSError(f"could not create {location}")
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What reading no files gives: an empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
@@ -64,5 +88,6 @@ def replace_partitions(
     """Write the partitions that occur in `rows` aside, then move each in place of its old self."""
     writer = rows.write.format(file_format).partitionBy(*partition_by)
     # Every file takes time to create, so even little data is worth spreading over all cores.
-    with overriding(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with overriding(rows.sparkSession, spread):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)

@@ -51,7 +51,12 @@ def deliver_finished_files(files: DataFrame, ready: str) -> None:
     file, so an interrupted pass has delivered each file wholly or not at all.
     """
     delivered = read_ready(files.sparkSession, ready).select(_FILE).distinct()
-    lines = file_lines(finished_files(files).join(delivered, _FILE, "left_anti"))
+    pending = finished_files(files).join(delivered, _FILE, "left_anti")
+    oldest = pending.select(F.unix_micros(F.min("modified_at"))).first()[0]
+    if oldest is None:
+        return
+    # This bound reaches the scan, so a pass does not read the text of all earlier files again.
+    lines = file_lines(pending.where(f"modified_at >= timestamp_micros({oldest})"))
     lines.write.mode("append").option("maxRecordsPerFile", 0).parquet(ready)
 
 

@@ -28,12 +28,24 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table is stored."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    stored = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return _declared_columns(stored, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table as a stream whose first batch holds everything stored so far."""
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _declared_columns(stored: DataFrame, name: str) -> DataFrame:
+    """Leave out any columns that Spark has added from the names of partition folders."""
+    return stored.selectExpr(*(column.split()[0] for column in SCHEMAS[name].split(",")))

@@ -6,27 +6,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import millis_between, period_number
 from tillstream.functions.measures import IS_CART, IS_PURCHASE
-from tillstream.streaming.runner import start
+from tillstream.operators.skew import HotKeys
+from tillstream.streaming.runner import StreamRun, decided_once
 
 CONVERSION_SCHEMA = """
     cart_arrival_id BIGINT, purchase_arrival_id BIGINT, session_id STRING, product_id STRING,
     wait_ms BIGINT"""
 
+_SESSION_PRODUCT = ["session_id", "product_id"]
 
-def cart_conversions(events: DataFrame, within_seconds: int, lateness_seconds: int) -> DataFrame:
+
+def start_conversions(
+    events: DataFrame,
+    folder: str,
+    run: StreamRun,
+    within_seconds: int = 30 * 60,
+    lateness_seconds: int = 60 * 60,
+    history: DataFrame | None = None,
+) -> StreamingQuery:
+    """Append each match to a Parquet folder once, whichever of its two events arrives first.
+
+    An event is forgotten once a partner would be more than `lateness_seconds` behind both the
+    latest cart and the latest purchase.
+
+    `history` holds stored events like those to come. A session and product that dominate it, as
+    under a placeholder session id, are spread over tasks. The choice lays out the join's state,
+    so that of the first start stays in force.
+    """
+
+    def find_hot_keys() -> str:
+        if history is None:
+            return HotKeys(_SESSION_PRODUCT).to_json()
+        return HotKeys.find(_actions(history, IS_CART), _SESSION_PRODUCT).to_json()
+
+    spark = events.sparkSession
+    hot = HotKeys.from_json(decided_once(spark, run.checkpoint, "hot-keys", find_hot_keys))
+    matches = cart_conversions(events, within_seconds, lateness_seconds, hot)
+    writer = matches.writeStream.format("parquet").option("path", folder)
+    return run.start(spark, writer, state_rows_per_event=2 * hot.salts)
+
+
+def cart_conversions(
+    events: DataFrame, within_seconds: int, lateness_seconds: int, hot: HotKeys
+) -> DataFrame:
     """Every cart with every purchase of its session and product up to `within_seconds` later.
 
-    The join key also holds the cart's period of that length, so that a busy session is spread
+    The join key also holds the cart's period of that length, so that a long session is spread
     over tasks and a purchase is compared only with the carts of its own and the previous period.
     """
 
     def side(condition: str, name: str) -> DataFrame:
         return (
-            events.where(condition)
-            .dropna(subset=["session_id", "product_id", "event_time"])
+            _actions(events, condition)
             .select(
-                "session_id",
-                "product_id",
+                *_SESSION_PRODUCT,
                 period_number("event_time", within_seconds).alias("period"),
                 F.col("arrival_id").alias(f"{name}_arrival_id"),
                 F.col("event_time").alias(f"{name}_time"),
@@ -34,38 +67,26 @@ def cart_conversions(events: DataFrame, within_seconds: int, lateness_seconds: i
             .withWatermark(f"{name}_time", f"{lateness_seconds} seconds")
         )
 
-    carts = side(IS_CART, "cart").alias("cart")
-    purchases = (
-        side(IS_PURCHASE, "purchase")
-        .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .alias("purchase")
-    )
-    matches = f"""
-        cart.session_id = purchase.session_id AND cart.product_id = purchase.product_id
-        AND cart.period = purchase.period AND purchase_time >= cart_time
-        AND purchase_time <= cart_time + INTERVAL {within_seconds} SECONDS"""
-    return carts.join(purchases, F.expr(matches)).select(
-        "cart_arrival_id",
-        "purchase_arrival_id",
-        "cart.session_id",
-        "cart.product_id",
-        millis_between("cart_time", "purchase_time").alias("wait_ms"),
+    both_periods = F.expr("explode(array(period - 1, period))")
+    carts = hot.deal_out(side(IS_CART, "cart"))
+    purchases = hot.copy_to_all(side(IS_PURCHASE, "purchase").withColumn("period", both_periods))
+    same_key = [f"cart.{name} = purchase.{name}" for name in (*_SESSION_PRODUCT, "period", "_salt")]
+    in_time = [
+        "purchase_time >= cart_time",
+        f"purchase_time <= cart_time + INTERVAL {within_seconds} SECONDS",
+    ]
+    return (
+        carts.alias("cart")
+        .join(purchases.alias("purchase"), F.expr(" AND ".join(same_key + in_time)))
+        .select(
+            "cart_arrival_id",
+            "purchase_arrival_id",
+            "cart.session_id",
+            "cart.product_id",
+            millis_between("cart_time", "purchase_time").alias("wait_ms"),
+        )
     )
 
 
-def start_conversions(
-    events: DataFrame,
-    folder: str,
-    checkpoint: str,
-    within_seconds: int = 30 * 60,
-    lateness_seconds: int = 60 * 60,
-    period_seconds: float | None = 10,
-) -> StreamingQuery:
-    """Append each match to a Parquet folder once, whichever of its two events arrives first.
-
-    An event is forgotten once a partner would be more than `lateness_seconds` behind both the
-    latest cart and the latest purchase.
-    """
-    matches = cart_conversions(events, within_seconds, lateness_seconds)
-    writer = matches.writeStream.format("parquet").option("path", folder)
-    return start(events.sparkSession, writer, checkpoint, period_seconds)
+def _actions(events: DataFrame, condition: str) -> DataFrame:
+    return events.where(condition).dropna(subset=[*_SESSION_PRODUCT, "event_time"])

@@ -9,7 +9,7 @@ from tillstream.functions.measures import IS_PURCHASE
 from tillstream.operators.orders import IS_UPDATE, UPDATE, UPDATE_TYPE, order_events
 from tillstream.operators.skew import HotKeys
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.streaming.runner import start
+from tillstream.streaming.runner import StreamRun
 
 _PENDING_SCHEMA = f"""
     order_id STRING, ordered_at TIMESTAMP, delivered_at TIMESTAMP, last_update {UPDATE_TYPE}"""
@@ -31,11 +31,10 @@ class DeliveryWatch:
     ) -> None:
         self._pending = KeyedTable(spark, f"{folder}/pending", _PENDING_SCHEMA, ["order_id"])
         self._settled = KeyedTable(spark, f"{folder}/settled", _SETTLED_SCHEMA, ["order_id"])
-        self._checkpoint = f"{folder}/checkpoint"
         self._allowed_micros = deadline_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
         self._delay_micros = delay_seconds * MICROS_PER_SECOND
 
-    def start(self, events: DataFrame, period_seconds: float | None = 60) -> StreamingQuery:
+    def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume following a stream of events."""
         facts = order_events(events).where("event_time IS NOT NULL").selectExpr(
             "order_id",
@@ -46,7 +45,7 @@ class DeliveryWatch:
             "arrival_id",
         )
         writer = facts.writeStream.foreachBatch(self._advance)
-        return start(events.sparkSession, writer, self._checkpoint, period_seconds)
+        return run.start(events.sparkSession, writer)
 
     def stalled_orders(self) -> DataFrame:
         """The orders whose deadline passed without a delivery, with their status at the time."""

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.streaming.runner import append_batch, start
+from tillstream.streaming.runner import StreamRun, append_batch
 
 
-def start_deduplication(
-    events: DataFrame, folder: str, checkpoint: str, period_seconds: float | None = 10
-) -> StreamingQuery:
+def start_deduplication(events: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append the first arrival of each event id to a folder, and all events without an id.
 
     `dropDuplicates` would keep any one of a batch's copies, and shuffle them all to one task. Here
@@ -38,4 +36,4 @@ def start_deduplication(
 
     both = events.unionByName(firsts, allowMissingColumns=True)
     writer = both.writeStream.outputMode("update").foreachBatch(pass_firsts)
-    return start(events.sparkSession, writer, checkpoint, period_seconds)
+    return run.start(events.sparkSession, writer)

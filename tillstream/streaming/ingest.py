@@ -1,6 +1,6 @@
 """Ingest: raw lines go on unparsed and unchanged, each exactly once."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.archive import RawArchive
-from tillstream.sources.files import make_folder, matching, touch
-from tillstream.streaming.runner import start
+from tillstream.sources.files import make_folder
+from tillstream.streaming.runner import StreamRun, decided_once
 
 ARCHIVE_ROLL_SECONDS = 10
 HANDOFF_ROLL_SECONDS = 5
@@ -51,37 +51,26 @@ def since_first_start(lines: DataFrame, start_time: datetime, checkpoint: str) -
     That time is saved with the checkpoint. A restart ignores the new `start_time`, and so does not
     lose what arrived while the job was down.
     """
-    spark = lines.sparkSession
-    marker = f"{checkpoint}/start-micros="
-    if not matching(spark, f"{marker}*"):
-        touch(spark, f"{marker}{round(start_time.timestamp() * 1_000_000)}")
-    micros = int(matching(spark, f"{marker}*")[0].rpartition("=")[2])
-    return lines.where(f"ingest_time >= timestamp_micros({micros})")
+    first_start = decided_once(
+        lines.sparkSession, checkpoint, "start-time", start_time.astimezone(UTC).isoformat
+    )
+    return lines.where(F.col("ingest_time") >= datetime.fromisoformat(first_start))
 
 
-def start_archiving(
-    lines: DataFrame,
-    archive: RawArchive,
-    checkpoint: str,
-    roll_seconds: float | None = ARCHIVE_ROLL_SECONDS,
-) -> StreamingQuery:
+def start_archiving(lines: DataFrame, archive: RawArchive, run: StreamRun) -> StreamingQuery:
     """Write each batch of (`ingest_time`, `line`) rows to the archive as one roll."""
     # In a stream this is the batch's own time, which stays the same when the batch is replayed.
     rolls = lines.selectExpr("ingest_time", "line", "unix_millis(current_timestamp()) AS roll")
     writer = rolls.writeStream.foreachBatch(lambda batch, _: archive.write_rolls(batch))
-    return start(lines.sparkSession, writer, checkpoint, roll_seconds)
+    return run.start(lines.sparkSession, writer)
 
 
 def start_handoff(
-    rows: DataFrame,
-    folder: str,
-    checkpoint: str,
-    roll_seconds: float | None = HANDOFF_ROLL_SECONDS,
-    file_format: str = "text",
+    rows: DataFrame, folder: str, run: StreamRun, file_format: str = "text"
 ) -> StreamingQuery:
     """Roll the rows into one flat folder, whose log shows readers only the finished files."""
     writer = rows.writeStream.format(file_format).option("path", folder)
-    return start(rows.sparkSession, writer, checkpoint, roll_seconds)
+    return run.start(rows.sparkSession, writer)
 
 
 def start_fanout(
@@ -93,9 +82,9 @@ def start_fanout(
     handoff_roll_seconds: float | None = HANDOFF_ROLL_SECONDS,
 ) -> Fanout:
     """Copy every line to the archive and to the hand-off folder; neither waits for the other."""
+    archiving = StreamRun(f"{checkpoint}/archive", archive_roll_seconds)
+    handing_on = StreamRun(f"{checkpoint}/handoff", handoff_roll_seconds)
     return Fanout(
-        start_archiving(lines, archive, f"{checkpoint}/archive", archive_roll_seconds),
-        start_handoff(
-            lines.select("line"), handoff_folder, f"{checkpoint}/handoff", handoff_roll_seconds
-        ),
+        start_archiving(lines, archive, archiving),
+        start_handoff(lines.select("line"), handoff_folder, handing_on),
     )

@@ -1,51 +1,89 @@
 """Starting streaming queries, waiting for them, and writing their batches exactly once."""
 
 import threading
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import overriding, runs_in_one_process
-from tillstream.sources.files import make_folder
+from tillstream.session import executor_heap_bytes, overriding, runs_in_one_process
+from tillstream.sources.files import exists, make_folder, read_note, write_note
 
 # In place of a period in seconds: process what is there, then stop.
 UNTIL_CAUGHT_UP = None
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Used for a query unless the session has its own value.
-_QUERY_DEFAULTS = {
-    # State lives on disk instead of the heap, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch uploads only what it changed.
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows, for progress reports only, would cost a read for every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise a closed window still takes late events in the next batch, but not if an idle
-    # moment or a restart comes between. No query here has more than one stateful operator.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
+# Spark's default store, without its spare copy of the previous batch's state.
+_STATE_ON_HEAP = {"spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+
+# A row of state takes about 300 bytes, and all of them may fill at most a quarter of the heap.
+_HEAP_BYTES_PER_STATE_ROW = 4 * 300
+
+# Otherwise a closed window still takes late events in the next batch, but not if an idle moment or
+# a restart comes between. No query here has more than one stateful operator.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 _starting = threading.Lock()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, period_seconds: float | None
-) -> StreamingQuery:
-    """Start a query that saves its progress in `checkpoint`, or resume it from there."""
-    if period_seconds is UNTIL_CAUGHT_UP:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{round(period_seconds * 1000)} milliseconds")
-    defaults = dict(_QUERY_DEFAULTS)
-    if runs_in_one_process(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    # A query takes a copy of the session's settings when it starts.
-    with _starting:
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        with overriding(spark, unset):
-            return writer.option("checkpointLocation", checkpoint).start()
+@dataclass(frozen=True)
+class StreamRun:
+    """How one streaming query runs.
+
+    Attributes:
+        checkpoint: Shared folder for its progress and state. A new start resumes from there.
+        period_seconds: How often it looks for new input, or `UNTIL_CAUGHT_UP`.
+        max_events: The most events that it will ever see, which is known when stored data is
+            reprocessed. If even one executor could hold all their state, that is kept on the heap,
+            which is about three times as fast. In all other cases it is kept in RocksDB.
+    """
+
+    checkpoint: str
+    period_seconds: float | None = UNTIL_CAUGHT_UP
+    max_events: int | None = None
+
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, state_rows_per_event: int = 1
+    ) -> StreamingQuery:
+        """Start or resume the query. Settings that the session has itself are left alone."""
+        if self.period_seconds is UNTIL_CAUGHT_UP:
+            writer = writer.trigger(availableNow=True)
+        else:
+            period = f"{round(self.period_seconds * 1000)} milliseconds"
+            writer = writer.trigger(processingTime=period)
+        wanted = _ONE_WATERMARK | self._state_settings(spark, state_rows_per_event)
+        if runs_in_one_process(spark):
+            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A query takes a copy of the session's settings when it starts.
+        with _starting:
+            unset = {key: wanted[key] for key in wanted if spark.conf.get(key, None) is None}
+            with overriding(spark, unset):
+                return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def _state_settings(self, spark: SparkSession, rows_per_event: int) -> dict[str, str]:
+        if self.max_events is None:
+            return _STATE_ON_DISK
+        needed = self.max_events * rows_per_event * _HEAP_BYTES_PER_STATE_ROW
+        return _STATE_ON_HEAP if needed <= executor_heap_bytes(spark) else _STATE_ON_DISK
+
+
+def decided_once(spark: SparkSession, checkpoint: str, name: str, decide: Callable[[], str]) -> str:
+    """A choice that must not change when a job restarts: made now, or read from its checkpoint."""
+    location = f"{checkpoint}/{name}"
+    if not exists(spark, location):
+        write_note(spark, location, decide())
+    return read_note(spark, location)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -65,9 +103,14 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}.{batch_id}"
 
 
-def append_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
-    """Inside `foreachBatch`: add rows to a Parquet folder; a replay replaces its own files."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{batch_label(rows, batch_id)}")
+def append_batch(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Inside `foreachBatch`: add rows to a Parquet folder, and return them as stored.
+
+    A replay of the batch replaces its own files.
+    """
+    batch_folder = f"{folder}/{batch_label(rows, batch_id)}"
+    rows.write.mode("overwrite").parquet(batch_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(batch_folder)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:

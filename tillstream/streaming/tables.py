@@ -13,9 +13,7 @@ from tillstream.operators.orders import shipment_status
 from tillstream.operators.wire import decode_events
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.warehouse import METRIC_COLUMNS
-from tillstream.streaming.runner import start
-
-UPDATE_SECONDS = 10
+from tillstream.streaming.runner import StreamRun
 
 
 def live_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -25,15 +23,10 @@ def live_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, f"{columns}, reference_date STRING", keys)
 
 
-def start_live_metrics(
-    lines: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    period_seconds: float | None = UPDATE_SECONDS,
-) -> StreamingQuery:
+def start_live_metrics(lines: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep the daily product metrics current from a stream of (`ingest_time`, `line`) rows."""
     metrics = daily_product_metrics(decode_events(lines, METRIC_FIELDS), utc_date("ingest_time"))
-    return _upsert_changes(metrics, table, checkpoint, period_seconds)
+    return _upsert_changes(metrics, table, run)
 
 
 def shipment_status_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -43,21 +36,14 @@ def shipment_status_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, schema, ["order_id"])
 
 
-def start_shipment_status(
-    events: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    period_seconds: float | None = UPDATE_SECONDS,
-) -> StreamingQuery:
+def start_shipment_status(events: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep every order's latest shipping status current, in whatever order its updates come."""
-    return _upsert_changes(shipment_status(events), table, checkpoint, period_seconds)
+    return _upsert_changes(shipment_status(events), table, run)
 
 
-def _upsert_changes(
-    totals: DataFrame, table: KeyedTable, checkpoint: str, period_seconds: float | None
-) -> StreamingQuery:
+def _upsert_changes(totals: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(totals.sparkSession, writer, checkpoint, period_seconds)
+    return run.start(totals.sparkSession, writer)

@@ -6,7 +6,7 @@ up products is plain batch work on closed windows, and the only state is one cou
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,9 +23,7 @@ from tillstream.operators.trends import (
 )
 from tillstream.sources.cell_store import RETRY_WAITS, CellWriter, send_cells
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.streaming.runner import append_batch, start
-
-POLL_SECONDS = 2
+from tillstream.streaming.runner import StreamRun, append_batch
 
 ALERT_TABLE_NAME = "trend_alerts"
 TREND_LOG_SCHEMA = f"{TREND_SCHEMA}, line STRING"
@@ -43,45 +41,41 @@ def start_trend_alerts(
     interactions: DataFrame,
     alerts: KeyedTable,
     log_folder: str,
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
-    poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Log every closed window, and upsert those that reach the threshold into `alerts`."""
 
     def log_and_alert(closed: DataFrame, batch_id: int) -> None:
-        closed.persist()
-        try:
-            if closed.count():
-                append_batch(with_log_line(closed), batch_id, log_folder)
-                alerts.upsert(trend_alerts(closed, settings))
-        finally:
-            closed.unpersist()
+        busiest = Observation()
+        lines = with_log_line(closed).observe(busiest, F.max("count").alias("count"))
+        # Reading the log back spares a second pass over the state.
+        logged = append_batch(lines, batch_id, log_folder)
+        if (busiest.get["count"] or 0) >= settings.threshold:
+            alerts.upsert(trend_alerts(logged, settings))
 
-    return _on_closed_windows(interactions, log_and_alert, checkpoint, settings, poll_seconds)
+    return _on_closed_windows(interactions, log_and_alert, run, settings)
 
 
 def start_trend_log(
     interactions: DataFrame,
     log_folder: str,
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
-    poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Append every closed window to a log once, as columns and as a JSON `line`."""
 
     def log(closed: DataFrame, batch_id: int) -> None:
         append_batch(with_log_line(closed), batch_id, log_folder)
 
-    return _on_closed_windows(interactions, log, checkpoint, settings, poll_seconds)
+    return _on_closed_windows(interactions, log, run, settings)
 
 
 def start_alert_export(
     interactions: DataFrame,
     writer: CellWriter,
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
-    poll_seconds: float | None = POLL_SECONDS,
     retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> StreamingQuery:
     """Send every alert to a key-value store as four cells.
@@ -92,15 +86,14 @@ def start_alert_export(
     def export(closed: DataFrame, _: int) -> None:
         send_cells(to_cells(trend_alerts(closed, settings)), writer, retry_waits)
 
-    return _on_closed_windows(interactions, export, checkpoint, settings, poll_seconds)
+    return _on_closed_windows(interactions, export, run, settings)
 
 
 def start_leaderboard(
     interactions: DataFrame,
     folder: str,
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
-    poll_seconds: float | None = POLL_SECONDS,
     limit: int = 3,
 ) -> StreamingQuery:
     """Append the most active alerting products of each closed window to a folder."""
@@ -112,16 +105,15 @@ def start_leaderboard(
         )
         append_batch(ranked.where(F.col("position") <= limit), batch_id, folder)
 
-    return _on_closed_windows(interactions, rank, checkpoint, settings, poll_seconds)
+    return _on_closed_windows(interactions, rank, run, settings)
 
 
 def start_category_trends(
     interactions: DataFrame,
     price_list: DataFrame,
     folder: str,
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
-    poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Append the closed windows in which a price-list category reaches the threshold."""
     listed = price_list.select("product_id", "category")
@@ -134,15 +126,15 @@ def start_category_trends(
         )
         append_batch(categories.where(F.col("count") >= settings.threshold), batch_id, folder)
 
-    return _on_closed_windows(interactions, add_up, checkpoint, settings, poll_seconds)
+    return _on_closed_windows(interactions, add_up, run, settings)
 
 
 def _on_closed_windows(
     interactions: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    run: StreamRun,
     settings: TrendSettings,
-    poll_seconds: float | None,
 ) -> StreamingQuery:
-    writer = trend_counts(interactions, settings).writeStream.outputMode("append")
-    return start(interactions.sparkSession, writer.foreachBatch(handle), checkpoint, poll_seconds)
+    counts = trend_counts(interactions, settings)
+    writer = counts.writeStream.outputMode("append").foreachBatch(handle)
+    return run.start(interactions.sparkSession, writer, settings.windows_per_event)

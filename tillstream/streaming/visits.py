@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.measures import TOTAL_TYPE, to_cents
 from tillstream.operators.shoppers import join_visits, visit_pieces
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.streaming.runner import batch_label, start
+from tillstream.streaming.runner import StreamRun, batch_label
 
 _VISIT_SCHEMA = f"""
     user_id STRING, start TIMESTAMP, end TIMESTAMP, events BIGINT, purchases BIGINT,
@@ -24,13 +24,12 @@ class VisitTracker:
 
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = 30 * 60) -> None:
         self._visits = KeyedTable(spark, f"{folder}/visits", _VISIT_SCHEMA, ["user_id", "end"])
-        self._checkpoint = f"{folder}/checkpoint"
         self._idle_seconds = idle_seconds
 
-    def start(self, events: DataFrame, period_seconds: float | None = 60) -> StreamingQuery:
+    def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume following a stream of events."""
         writer = events.writeStream.foreachBatch(self._merge)
-        return start(events.sparkSession, writer, self._checkpoint, period_seconds)
+        return run.start(events.sparkSession, writer)
 
     def read(self) -> DataFrame:
         """All visits so far, including those that may yet go on."""
