@@ -17,10 +17,12 @@ PRODUCTS = ["hot"] * 6 + ["", "a-1", "a-1 ", 'q"\\', "B", "é", "e\N{COMBINING A
 # These two sort one way in UTF-8 and the other way in UTF-16.
 PRODUCTS += ["Ｘ", "🎁"]
 CATEGORIES = ["toys"] * 4 + ["Toys", "", " ", "unknown", "café"]
-TYPES = ["click"] * 5 + ["add_to_cart"] * 3 + ["purchase"] * 3 + ["shipment_update"] * 3 + ["CLICK", ""]
+TYPES = ["click"] * 5 + ["add_to_cart"] * 3 + ["purchase"] * 3 + ["shipment_update"] * 3
+TYPES += ["CLICK", ""]
 STATUSES = ["processing", "shipped", "shipped", "delayed", "delivered", "DELAYED", ""]
 # Seconds from a midnight: on, just before and just after the edges of windows and other periods.
-OFFSETS = [-1800, -620, -600, -25, -20, -5, -1e-6, 0, 0, 4.9995, 5, 15, 20, 25, 60, 605, 1800, 1800.001]
+OFFSETS = [-1800, -620, -600, -25, -20, -5, -1e-6, 0, 0]
+OFFSETS += [4.9995, 5, 15, 20, 25, 60, 605, 1800, 1800.001]
 LAGS = [0, 0, 0, 1, 5, 5.001, 60, 60.000001, 4000, 90_000, -0.0005]
 
 BROKEN_LINES = [
@@ -79,7 +81,8 @@ def write_awkward_tables(folder):
 
 
 def _near_midnight(rng, month, days):
-    return datetime(2025, month, rng.choice(days), tzinfo=UTC) + timedelta(seconds=rng.choice(OFFSETS))
+    midnight = datetime(2025, month, rng.choice(days), tzinfo=UTC)
+    return midnight + timedelta(seconds=rng.choice(OFFSETS))
 
 
 def _skewed(rng, prefix, count):
@@ -112,7 +115,8 @@ def _shop_events(rng):
     rows = []
     for arrival_id in rng.sample(range(10_000), 1500):
         happened = _near_midnight(rng, 3, [9, 13, 17, 17, 18, 24])
-        row = {"ingest_time": happened + timedelta(seconds=rng.choice(LAGS)), **_event(rng, happened)}
+        ingested = happened + timedelta(seconds=rng.choice(LAGS))
+        row = {"ingest_time": ingested, **_event(rng, happened)}
         repeated = rows and rng.random() < 0.1
         rows.append({**(rng.choice(rows) if repeated else row), "arrival_id": arrival_id})
     return rows
@@ -128,7 +132,8 @@ def _line(rng):
     odd_times = [text[:-1], text[:10], f" {text}", happened.isoformat(), "2025-02-30T00:00:00Z"]
     fields = _event(rng, rng.choice([text] * 30 + odd_times))
     if rng.random() < 0.2:
-        fields[rng.choice(["quantity", "unit_price"])] = rng.choice(["3", " 2.75 ", -2.5, "", "1,5"])
+        odd_number = rng.choice(["3", " 2.75 ", -2.5, "", "1,5"])
+        fields[rng.choice(["quantity", "unit_price"])] = odd_number
     kept = {name: fields[name] for name in EVENT_FIELDS if rng.random() > 0.02}
     return ingested, json.dumps(kept, ensure_ascii=rng.random() < 0.5)
 

@@ -8,6 +8,8 @@ from tests.awkward_tables import write_awkward_tables
 from tillstream.operators.skew import MIN_HOT_ROWS
 from tillstream.session import overriding
 
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         # The tests run many tiny jobs, for which start-up costs are all that matters.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .getOrCreate()

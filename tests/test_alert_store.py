@@ -1,4 +1,5 @@
 import time
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -6,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, bag_of, event, events, frame, rows_of
 from tillstream.jobs.alert_store import merge_alerts, repair_store
-from tillstream.operators.alert_cells import current_cells, first_cells, to_alerts
+from tillstream.operators.alert_cells import current_cells, first_cells, to_alerts, to_cells
 from tillstream.operators.trends import ALERT_SCHEMA, trend_alerts, trend_counts
-from tillstream.sources.cell_store import put_log_writer, put_with_retries
+from tillstream.sources.cell_store import put_with_retries
 from tillstream.sources.tables import SCHEMAS
 from tillstream.streaming.runner import StreamRun, await_all
 from tillstream.streaming.trends import alert_table, start_alert_export
@@ -44,31 +45,36 @@ def test_a_restart_delivers_the_cells_that_a_failed_export_left_out(spark, tmp_p
     burst = [event("click", second, product_id="é-1") for second in (1, 2, 3)]
     stored = events(spark, [*burst, event("click", 99)])
     stored.write.parquet(f"{tmp_path}/events")
-    log_writer = put_log_writer(f"{tmp_path}/the store")
+    store, put_log = tmp_path / "store", f"{tmp_path}/the put log"
+    store.mkdir()
 
     def export(failures_per_count):
         @contextmanager
         def writer():
-            attempts = {}
-            with log_writer() as put:
+            attempts = Counter()
 
-                def unreliable(*cell):
-                    attempts[cell] = attempts.get(cell, 0) + 1
-                    if cell[1] == "info:count" and attempts[cell] <= failures_per_count:
-                        raise ConnectionError("store is down")
-                    put(*cell)
+            def put(row_key, column_name, value):
+                attempts[row_key, column_name] += 1
+                failures = failures_per_count if column_name == "info:count" else 0
+                if attempts[row_key, column_name] <= failures:
+                    raise ConnectionError("store is down")
+                (store / f"{row_key} {column_name}".encode().hex()).write_bytes(value)
 
-                yield unreliable
+            yield put
 
         stream = spark.readStream.schema(stored.schema).parquet(f"{tmp_path}/events")
         run = StreamRun(f"{tmp_path}/state")
-        await_all(start_alert_export(stream, writer, run, retry_waits=(0, 0)))
+        await_all(start_alert_export(stream, writer, put_log, run, retry_waits=(0, 0)))
 
     with pytest.raises(StreamingQueryException, match="store is down"):
         export(failures_per_count=3)
     export(failures_per_count=2)
-    puts = spark.read.schema(SCHEMAS["alert_puts"]).parquet(f"{tmp_path}/the store")
-    assert bag_of(to_alerts(puts)) == bag_of(trend_alerts(trend_counts(stored)))
+
+    alerts = trend_alerts(trend_counts(stored))
+    assert bag_of(to_alerts(spark.read.parquet(put_log))) == bag_of(alerts)
+    held = {bytes.fromhex(cell.name).decode(): cell.read_bytes() for cell in store.iterdir()}
+    cells = rows_of(to_cells(alerts))
+    assert held == {f"{key} {column}": value.encode() for key, column, value in cells}
 
 
 def test_first_cells_come_in_byte_order(spark):
@@ -93,7 +99,10 @@ def test_merging_again_changes_no_stored_value(spark, tmp_path):
 
 
 def test_repair_adds_only_missing_cells_and_never_a_count(spark, tmp_path):
-    written = [(1, at(0), "a-b-20000", "info:product_id", "kept"), (2, at(0), "odd", "info:count", "4")]
+    written = [
+        (1, at(0), "a-b-20000", "info:product_id", "kept"),
+        (2, at(0), "odd", "info:count", "4"),
+    ]
     puts = frame(spark, SCHEMAS["alert_puts"], written)
     repair_store(puts, f"{tmp_path}/copy")
     cells = current_cells(spark.read.parquet(f"{tmp_path}/copy"))

@@ -30,7 +30,8 @@ def uploads(spark, rows):
 
 
 def test_lines_are_placed_by_utc_ingest_hour_and_kept_unchanged(spark, archive):
-    archive.store(log_lines(spark, [(0, ""), (0, ""), (12 * HOUR - 1e-6, " é\t"), (12 * HOUR, "x")]))
+    lines = [(0, ""), (0, ""), (12 * HOUR - 1e-6, " é\t"), (12 * HOUR, "x")]
+    archive.store(log_lines(spark, lines))
     assert archive.days() == ["2025-03-10", "2025-03-11"]
     assert sorted(rows_of(archive.read(), "archive_date", "archive_hour", "line")) == [
         ("2025-03-10", "12", ""),
@@ -44,10 +45,12 @@ def test_lines_are_placed_by_utc_ingest_hour_and_kept_unchanged(spark, archive):
 
 def test_an_upload_replaces_its_own_file_and_nothing_else(spark, archive):
     archive.store(log_lines(spark, [(0, "live")]))
-    first = uploads(spark, [(1, 12, "a", "old"), (1, 12, "a", "old"), (2, 12, "b", "b"), (3, 0, "a", "a0")])
+    first = uploads(spark, [(1, 12, "a", "old")] * 2 + [(2, 12, "b", "b"), (3, 0, "a", "a0")])
     archive.backfill(first)
     archive.backfill(uploads(spark, [(4, 12, "a", "new")]))
-    expected = Counter([("12", None, "live"), ("12", "a", "new"), ("12", "b", "b"), ("00", "a", "a0")])
+    expected = Counter(
+        [("12", None, "live"), ("12", "a", "new"), ("12", "b", "b"), ("00", "a", "a0")]
+    )
     assert bag_of(archive.read(), "archive_hour", "file_name", "line") == expected
 
     archive.backfill(first)
@@ -103,7 +106,8 @@ def test_a_roll_that_lands_during_compaction_is_kept_once(spark, archive, monkey
 
 def test_a_stopped_compaction_is_invisible(spark, archive, tmp_path):
     archive.store(log_lines(spark, [(0, "x")]), roll=F.lit(1))
-    unfinished = tmp_path / "compacted/.spark-staging-1/archive_date=2025-03-10/archive_hour=12/roll=1"
+    staging = tmp_path / "compacted/.spark-staging-1"
+    unfinished = staging / "archive_date=2025-03-10/archive_hour=12/roll=1"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.txt").write_text("x\n")
     assert rows_of(archive.read(), "line") == [("x",)]
@@ -118,9 +122,10 @@ def test_compacting_the_event_log_preserves_each_hour(spark, awkward_tables):
 
 
 def test_a_dated_tree_gives_the_finished_files_of_a_day(spark, tmp_path):
-    for name in ("2025/03/10/00/a.jsonl", "2025/03/10/23/b.jsonl", "2025/03/10/23/c.jsonl.tmp", "2025/03/11/00/d.jsonl"):
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(name[14] + "\n")
+    for name in ("10/00/a.jsonl", "10/23/b.jsonl", "10/23/c.jsonl.tmp", "11/00/d.jsonl"):
+        path = tmp_path / "2025/03" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(path.name[0] + "\n")
     tree = DatedTree(spark, str(tmp_path))
     assert tree.days() == ["2025-03-10", "2025-03-11"]
     assert sorted(rows_of(tree.read(["2025-03-10"]))) == [

@@ -1,6 +1,8 @@
 """The commands, from files of lines to what they show."""
 
 import os
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from tillstream import cli
 from tillstream.jobs.monitors import MONITORS, Site
 from tillstream.operators.alert_cells import to_alerts
 from tillstream.plans import live_tables_sql, live_trends_sql
+from tillstream.plans.index import analyses
 from tillstream.sources.tables import read_table
 
 JOURNEY = [
@@ -50,7 +53,8 @@ def test_the_jobs_one_by_one(run, tmp_path, database):
     assert "|p|c|1|1|1|2|21.0|100.0|2025-03-10|" in run("daily", "--date", "2025-03-10")
 
     for clicks in (5, 3):
-        run("backfill", write(tmp_path / "history.jsonl", [line()] * clicks), "--date", "2025-03-10")
+        upload = write(tmp_path / "history.jsonl", [line()] * clicks)
+        run("backfill", upload, "--date", "2025-03-10")
     run("daily", "--date", "2025-03-10")
     assert "|p|c|1|21.0|25.0|2025-03-10|" in run("report", "--date", "2025-03-10")
     assert "daily_product_metrics" in run("sql", f"SHOW TABLES IN {database}")
@@ -74,8 +78,9 @@ def test_the_daily_job_reads_a_dated_tree(run, tmp_path):
 def test_export_from_rolled_folders(spark, run, tmp_path):
     write(tmp_path / "rolled/roll-1", JOURNEY, age=5)
     write(tmp_path / "rolled/roll-2", JOURNEY)
-    run("export", tmp_path / "rolled", "--put-log", tmp_path / "cells")
-    assert rows_of(to_alerts(spark.read.parquet(f"{tmp_path}/cells")), "count") == [(3,), (3,)]
+    run("export", tmp_path / "rolled", "--writer", "tillstream.sources.cell_store:log_only_writer")
+    puts = read_table(spark, f"{tmp_path}/shop", "alert_puts")
+    assert rows_of(to_alerts(puts), "count") == [(3,), (3,)]
 
 
 def test_history_and_analyses_of_stored_tables(spark, run, tmp_path, awkward_tables):
@@ -122,7 +127,14 @@ def test_a_monitor_stores_what_its_sql_says(spark, run, tmp_path, awkward_tables
     assert_same_table(MONITORS[name].read(site).select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("words", [("daily", "--date", "today"), ("analyze", "nothing", "--tables", ".")])
+@pytest.mark.parametrize(
+    "words", [("daily", "--date", "today"), ("analyze", "nothing", "--tables", ".")]
+)
 def test_wrong_arguments_end_with_usage(run, words):
     with pytest.raises(SystemExit):
         run(*words)
+
+
+def test_every_analysis_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/analyses.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(analyses())

@@ -58,7 +58,8 @@ def test_a_malformed_day_is_refused(archive, table, day):
 
 
 def test_a_rerun_without_product_events_empties_only_that_day(spark, archive, table):
-    publish_event_history(events(spark, [event(), event(ingest_time=datetime(2025, 3, 11, tzinfo=UTC))]), table)
+    next_day = event(ingest_time=datetime(2025, 3, 11, tzinfo=UTC))
+    publish_event_history(events(spark, [event(), next_day]), table)
     other_day = data_files(Path(table.path, "reference_date=2025-03-11"))
     archive.store(log_lines(spark, [(0, "{}")]))
     assert run_daily_metrics(archive, table, "2025-03-10") == EventCounts(1, 0)
@@ -86,8 +87,8 @@ def test_the_report_is_sorted_by_revenue(spark, table):
     prices = {"cheap": 1.0, "dear": 9.0, "fair": 5.0}
     sales = [event("purchase", product_id=p, quantity=1, unit_price=prices[p]) for p in prices]
     publish_event_history(events(spark, sales), table)
-    report = table.revenue_report("2025-03-10")
-    assert rows_of(report, "product_id", "revenue") == [("dear", 9.0), ("fair", 5.0), ("cheap", 1.0)]
+    report = rows_of(table.revenue_report("2025-03-10"), "product_id", "revenue")
+    assert report == [("dear", 9.0), ("fair", 5.0), ("cheap", 1.0)]
 
 
 def test_a_new_catalog_adopts_stored_days_and_later_files_need_recovery(spark, table):
@@ -112,7 +113,8 @@ def test_a_table_registered_elsewhere_is_refused(spark, table, tmp_path):
 def test_the_catalog_lists_the_nine_columns(spark, awkward_tables, database):
     spark.range(1).createOrReplaceTempView("not_permanent")
     listing = catalog_listing(spark, awkward_tables, database)
-    assert set(rows_of(listing, "database_name", "table_name")) == {(database, "daily_product_metrics")}
+    listed_tables = set(rows_of(listing, "database_name", "table_name"))
+    assert listed_tables == {(database, "daily_product_metrics")}
     assert rows_of(listing, "position", "column_name", "data_type", "is_partition") == [
         (1, "product_id", "string", False),
         (2, "category", "string", False),

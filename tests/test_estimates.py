@@ -59,7 +59,8 @@ def test_rolling_active_users(spark, tables):
 
 
 def test_sketches_can_be_added_in_overlapping_parts(spark, awkward_tables, tmp_path):
-    stored, active_users = read_table(spark, awkward_tables, "shop_events"), ActiveUsers(spark, str(tmp_path))
+    stored = read_table(spark, awkward_tables, "shop_events")
+    active_users = ActiveUsers(spark, str(tmp_path))
     active_users.add(stored.where("arrival_id < 6000"))
     active_users.add(stored.where("arrival_id > 4000"))
     in_one_go = estimates.approx_rolling_active_users(spark, awkward_tables)
@@ -71,7 +72,8 @@ def test_lag_quantiles(spark, tables):
     lags_by_day = defaultdict(list)
     for ingested, happened in rows_of(times):
         lags_by_day[ingested.date()].append((ingested - happened) // timedelta(milliseconds=1))
-    for day, count, slow, *quantiles, most in rows_of(estimates.approx_lag_quantiles(spark, tables)):
+    estimated = rows_of(estimates.approx_lag_quantiles(spark, tables))
+    for day, count, slow, *quantiles, most in estimated:
         lags = sorted(lags_by_day.pop(day))
         assert (count, slow, most) == (len(lags), sum(lag > 5000 for lag in lags), lags[-1])
         slack = 0.001 * count + 1
@@ -83,7 +85,8 @@ def test_lag_quantiles(spark, tables):
 
 def test_heavy_products(spark, tables):
     stored = interactions(read_table(spark, tables, "shop_events"))
-    seen = [(time.date(), product) for time, product in rows_of(stored, "ingest_time", "product_id")]
+    arrivals = rows_of(stored, "ingest_time", "product_id")
+    seen = [(time.date(), product) for time, product in arrivals]
     exact, totals = Counter(seen), Counter(day for day, _ in seen)
     reported = rows_of(estimates.approx_heavy_products(spark, tables))
     for day, product, estimate, total in reported:
@@ -96,7 +99,8 @@ def test_heavy_products(spark, tables):
 def test_category_overlap(spark, tables):
     stored = read_table(spark, tables, "shop_events").where(IS_SHOPPING)
     audiences = defaultdict(set)
-    for category, user in rows_of(stored.dropna(subset=["user_id", "product_id"]), "category", "user_id"):
+    complete = stored.dropna(subset=["user_id", "product_id"])
+    for category, user in rows_of(complete, "category", "user_id"):
         audiences[category or "unknown"].add(user)
     expected = []
     for a, b in combinations(sorted(audiences), 2):

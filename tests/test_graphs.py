@@ -16,9 +16,9 @@ from tillstream.sources.tables import read_table
 def path_events(paths):
     """A session per string: a click per letter, and a purchase for '$'."""
     return [
-        event("purchase" if product == "$" else "click", step, session_id=str(n), product_id=product)
+        event("purchase" if page == "$" else "click", step, session_id=str(n), product_id=page)
         for n, path in enumerate(paths)
-        for step, product in enumerate(path)
+        for step, page in enumerate(path)
     ]
 
 
@@ -88,7 +88,9 @@ def test_identity_groups_follow_long_chains_and_crowded_sessions(spark):
     chain = [f"chain{number:03d}" for number in range(100)]
     random.Random(2).shuffle(chain)
     sessions = [*pairwise(chain), [f"crowd{number:02d}" for number in range(80)], ["single"]]
-    seen = [event(session_id=str(n), user_id=user) for n, users in enumerate(sessions) for user in users]
+    seen = [
+        event(session_id=str(n), user_id=user) for n, users in enumerate(sessions) for user in users
+    ]
     unlinked = [event(session_id=session, user_id=user) for session in ("", None) for user in "ab"]
     expected = [(user, "chain000", 100) for user in chain]
     expected += [(user, "crowd00", 80) for user in sessions[-2]]

@@ -24,7 +24,8 @@ def landing(tmp_path):
 def fan_out(spark, root, roll_seconds=UNTIL_CAUGHT_UP):
     lines = watch_lines(spark, f"{root}/landing", "*.jsonl")
     archive = RawArchive(spark, f"{root}/archive")
-    return start_fanout(lines, archive, f"{root}/handoff", f"{root}/state", roll_seconds, roll_seconds)
+    handoff, checkpoint = f"{root}/handoff", f"{root}/state"
+    return start_fanout(lines, archive, handoff, checkpoint, roll_seconds, roll_seconds)
 
 
 def sinks(spark, root):

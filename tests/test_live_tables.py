@@ -4,25 +4,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    DAY,
     HOUR,
     assert_same_table,
     at,
     event,
     event_batches,
     failing_once_after,
+    line,
+    log_lines,
     rows_of,
     run_sql,
 )
 from tillstream.jobs.ledger import OrderLedger
 from tillstream.plans import live_tables_sql, orders_sql
+from tillstream.sources.files import read_folder
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.tables import SCHEMAS, read_table
 from tillstream.streaming import deduplication
 from tillstream.streaming.conversions import start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.replay import replay, split_evenly
-from tillstream.streaming.runner import StreamRun, await_all, read_appended
-from tillstream.streaming.tables import shipment_status_table, start_shipment_status
+from tillstream.streaming.runner import StreamRun, await_all
+from tillstream.streaming.tables import (
+    live_metrics_table,
+    shipment_status_table,
+    start_live_metrics,
+    start_shipment_status,
+)
 from tillstream.streaming.visits import VisitTracker
 
 DEADLINE = 96 * HOUR
@@ -71,7 +80,7 @@ def test_even_batches_follow_arrival_order(spark, data_dir):
 
 
 @pytest.mark.usefixtures("crash_after_first_upsert")
-def test_shipment_status_ignores_batch_order(spark, run, awkward_tables, shuffled_batches, tmp_path):
+def test_statuses_ignore_batch_order(spark, run, awkward_tables, shuffled_batches, tmp_path):
     table = shipment_status_table(spark, f"{tmp_path}/table")
     replay(shuffled_batches, restarting(lambda stream: start_shipment_status(stream, table, run)))
     expected = run_sql(awkward_tables, live_tables_sql.SHIPMENT_STATUSES)
@@ -82,7 +91,17 @@ def test_shipment_status_ignores_batch_order(spark, run, awkward_tables, shuffle
 def test_visits_ignore_batch_order(spark, run, awkward_tables, shuffled_batches, tmp_path):
     tracker = VisitTracker(spark, str(tmp_path))
     replay(shuffled_batches, restarting(lambda stream: tracker.start(stream, run)))
-    assert_same_table(tracker.read().toArrow(), run_sql(awkward_tables, live_tables_sql.USER_VISITS))
+    expected = run_sql(awkward_tables, live_tables_sql.USER_VISITS)
+    assert_same_table(tracker.read().toArrow(), expected)
+
+
+def test_old_days_leave_the_state_of_the_live_metrics_but_not_the_table(spark, run, tmp_path):
+    table = live_metrics_table(spark, f"{tmp_path}/table")
+    batches = [log_lines(spark, [(days * DAY, line())]) for days in (0, 0, 3, 3)]
+    replay(batches, lambda lines: start_live_metrics(lines, table, run, open_days=1))
+    clicks = dict(rows_of(table.read(), "reference_date", "clicks"))
+    assert clicks == {"2025-03-10": 2, "2025-03-13": 2}
+    assert spark.read.format("statestore").load(run.checkpoint).count() == 1
 
 
 def test_a_late_event_joins_two_visits(spark, run, tmp_path):
@@ -97,7 +116,8 @@ def test_a_late_event_joins_two_visits(spark, run, tmp_path):
 
 
 def test_an_id_passes_once_across_batches_and_a_crash(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(deduplication, "append_batch", failing_once_after(deduplication.append_batch))
+    crashing = failing_once_after(deduplication.append_batch)
+    monkeypatch.setattr(deduplication, "append_batch", crashing)
     first = [event(event_id="a", ingest_time=at(9)), event(event_id="a"), event(event_id="")]
     second = [event(event_id="a", ingest_time=at(-9)), event(event_id="A"), event(event_id="")]
     folder = f"{tmp_path}/events"
@@ -105,8 +125,9 @@ def test_an_id_passes_once_across_batches_and_a_crash(spark, run, tmp_path, monk
         event_batches(spark, first, second),
         restarting(lambda stream: deduplication.start_deduplication(stream, folder, run)),
     )
-    passed = read_appended(spark, folder, SCHEMAS["shop_events"])
-    assert sorted(rows_of(passed, "arrival_id", "user_id")) == [(n, "u") for n in (1, 2, 1001, 1002)]
+    passed = read_folder(spark, folder, SCHEMAS["shop_events"])
+    expected = [(arrival_id, "u") for arrival_id in (1, 2, 1001, 1002)]
+    assert sorted(rows_of(passed, "arrival_id", "user_id")) == expected
 
 
 def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, run, tmp_path):
@@ -162,7 +183,9 @@ def test_a_crash_while_settling_orders_changes_no_alert(spark, run, awkward_tabl
     assert_same_table(watch.stalled_orders().toArrow(), expected)
 
 
-def test_the_ledger_ignores_load_order_and_repeats(spark, awkward_tables, shuffled_batches, tmp_path):
+def test_the_ledger_ignores_load_order_and_repeats(
+    spark, awkward_tables, shuffled_batches, tmp_path
+):
     ledger = OrderLedger(spark, str(tmp_path))
     for load in (0, 1, 0, 2, 2):
         ledger.merge(shuffled_batches[load], f"load-{load}")

@@ -34,7 +34,8 @@ def awkward_events(spark, awkward_tables):
 
 def area_under_roc(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def ranked_lists(result, owner, item, score):
@@ -92,8 +93,10 @@ def test_orders_are_scored_from_their_first_moment_and_the_past(spark):
 
     after_cut = 100_000
     known = [*order("a", 0, "bulky", 9), *order("b", 0, "bulky", 9), *order("c", 0, "small")]
-    known += [*order("x", after_cut, "bulky"), *order("y", after_cut, "small"), *order("z", after_cut, None)]
-    later = order("y", after_cut + 1, "bulky", after_cut + 2) + order("c", after_cut, "small", after_cut)
+    known += [*order("x", after_cut, "bulky"), *order("y", after_cut, "small")]
+    known += order("z", after_cut, None)
+    later = order("y", after_cut + 1, "bulky", after_cut + 2)
+    later += order("c", after_cut, "small", after_cut)
     blind = dict(rows_of(score_orders(events(spark, known), "2025-03-11"), "order_id", "risk"))
     scored = score_orders(events(spark, known + later), "2025-03-11").toArrow()
     assert blind["x"] > blind["z"] > blind["y"]
@@ -133,7 +136,8 @@ def test_recommendations_beat_popularity(spark, tables):
 def test_a_shopper_who_has_seen_nearly_everything_gets_the_rest(awkward_events):
     seen = products_by_user(awkward_events)
     products = set().union(*seen.values())
-    lists = ranked_lists(TasteModel(awkward_events).recommendations, "user_id", "product_id", "score")
+    recommendations = TasteModel(awkward_events).recommendations
+    lists = ranked_lists(recommendations, "user_id", "product_id", "score")
     for user in seen:
         offered, left = lists.get(user, []), products - seen[user]
         assert set(offered) <= left and len(set(offered)) == min(10, len(left))
@@ -143,13 +147,16 @@ def test_similar_products_share_their_category(spark, tables):
     similar = learning.similar_products(spark, tables).toArrow()
     lists = ranked_lists(similar, "product_id", "similar_product_id", "similarity")
     assert len(lists) >= 1000
-    assert all(len(set(others) & lists.keys() - {product}) == 5 for product, others in lists.items())
+    for product, others in lists.items():
+        assert len(set(others) & lists.keys() - {product}) == 5
     assert np.mean(similar["same_category"].drop_null().to_pylist()) >= 0.5
 
 
 def test_products_that_never_meet_still_get_full_lists(spark):
     sessions = {"a": 5, "b": 6, "c": 7, "too rare": 4}
-    alone = [event(session_id=f"{p}{n}", product_id=p) for p in sessions for n in range(sessions[p])]
+    alone = [
+        event(session_id=f"{p}{n}", product_id=p) for p in sessions for n in range(sessions[p])
+    ]
     similar = similar_products(events(spark, alone))
     lists = ranked_lists(similar, "product_id", "similar_product_id", "similarity")
     assert lists == {"a": ["b", "c"], "b": ["a", "c"], "c": ["a", "b"]}
@@ -204,7 +211,8 @@ def test_human_figures_lack_just_the_automated_sessions(spark, data_dir):
     sessions = rows_of(clicks.where("product_id IS NOT NULL"), "session_id")
     human_clicks = sum(session not in automated for session in sessions)
     assert 0 < human_clicks < len(sessions)
-    assert rows_of(learning.human_daily_metrics(spark, tables).agg(F.sum("clicks"))) == [(human_clicks,)]
+    human_metrics = learning.human_daily_metrics(spark, tables)
+    assert rows_of(human_metrics.agg(F.sum("clicks"))) == [(human_clicks,)]
 
     everyone = dict(rows_of(trends.trend_alerts(spark, tables), "row_key", "count"))
     humans = dict(rows_of(learning.human_trend_alerts(spark, tables), "row_key", "count"))

@@ -26,10 +26,11 @@ from tillstream.operators.trends import (
 from tillstream.plans.common_sql import INTERACTIONS, is_closed
 from tillstream.plans.live_trends import stream_trends_with_late_events
 from tillstream.plans.trends_sql import COUNTED_AND_MISSED
+from tillstream.sources.files import read_folder
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.ingest import watch_lines
 from tillstream.streaming.replay import replay
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all, read_appended
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 from tillstream.streaming.trends import TREND_LOG_SCHEMA, start_trend_log
 
 # Clicks at seconds 1, 31, 2 and 12, in that order: the count per window end without the late ones.
@@ -49,7 +50,7 @@ def system(spark, tmp_path):
 
 
 def logged(system):
-    return read_appended(system.spark, system.trend_log_folder, TREND_LOG_SCHEMA)
+    return read_folder(system.spark, system.trend_log_folder, TREND_LOG_SCHEMA)
 
 
 def test_windows_exclude_their_end_and_alerts_are_keyed_by_it(spark):
@@ -70,14 +71,15 @@ def test_impossible_settings_are_refused(wrong):
 def test_a_late_event_still_counts_in_its_open_windows(spark):
     replayed = replay_trends(events(spark, [event("click", second) for second in (1, 31, 2, 12)]))
     assert by_window_end(replayed.where("count > 0")) == COUNTED_IN_TIME
-    assert by_window_end(replayed.where("missed > 0"), "missed") == {5: 1, 10: 1, 15: 2, 20: 2, 25: 1}
+    missed = by_window_end(replayed.where("missed > 0"), "missed")
+    assert missed == {5: 1, 10: 1, 15: 2, 20: 2, 25: 1}
 
 
 def test_a_restart_does_not_reopen_closed_windows(spark, tmp_path):
     batches = [[event("click", second) for second in batch] for batch in ([1, 31], [2, 12, 99])]
     log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
     replay(event_batches(spark, *batches), lambda stream: start_trend_log(stream, log, run))
-    assert by_window_end(read_appended(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
+    assert by_window_end(read_folder(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
 
 
 def test_back_to_back_batches_drop_the_same_late_events(spark, tmp_path):
@@ -89,7 +91,7 @@ def test_back_to_back_batches_drop_the_same_late_events(spark, tmp_path):
     stream = decode_interactions(watch_lines(spark, f"{tmp_path}/in", max_batch_bytes=1))
     log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
     await_all(start_trend_log(stream, log, run))
-    assert by_window_end(read_appended(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
+    assert by_window_end(read_folder(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
 
 
 def test_only_interactions_close_windows_and_reruns_change_nothing(system, tmp_path):

@@ -1,11 +1,13 @@
 """Decoding and encoding lines. The broken lines here are made up for the tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, bag_of, event, events, frame, line, rows_of
+from tests.support import bag_of, event, events, frame, line, rows_of
 from tillstream.functions.clock import parse_instant
 from tillstream.operators.trends import decode_interactions
 from tillstream.operators.wire import EVENT_FIELDS, decode_events, encode_events
@@ -27,6 +29,27 @@ def test_only_one_whole_standard_object_is_an_event(spark):
     assert sorted(rows_of(decoded, "text")) == sorted((text,) for text in accepted)
 
 
+def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    rng = random.Random(4)
+    whole = ["{}", '{"product_id":"a"}', '{"category":{"x":[1,null]},"quantity":[1,"2"]}', line()]
+    damaged = set()
+    for _ in range(20_000):
+        text = rng.choice(whole)
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(text) + 1)
+            noise = rng.choice([*'"\\{}[],: \t\'0-.e', "", "\\u", "\\q", "\x01", "null", "é"])
+            text = text[:place] + noise + text[place + rng.choice([0, 0, 1, 3]) :]
+        damaged.add(text)
+    decoded = rows_of(decode_events(texts(spark, damaged)), "text")
+    assert {text for (text,) in decoded} == set(filter(is_object, damaged))
+
+
 def test_text_fields_are_read_from_the_last_top_level_key(spark):
     expected = {
         '{"product_id":" A\\"b\\\\ "}': ' A"b\\ ',
@@ -50,7 +73,8 @@ def test_numbers_may_be_quoted_and_anything_else_is_null(spark):
         "9223372036854775808": (None, 2.0**63),
         "1e19": (None, 1e19),
     }
-    no_numbers = ['""', '"12,50"', '"two"', '"NaN"', '"1d"', '"0x10"', "true", "[1]", "1e400", "null"]
+    no_numbers = ['""', '"12,50"', '"two"', '"NaN"', '"1d"', '"0x10"']
+    no_numbers += ["true", "[1]", "1e400", "null"]
     cases.update(dict.fromkeys(no_numbers, (None, None)))
     expected = {f'{{"quantity":{text},"unit_price":{text}}}': pair for text, pair in cases.items()}
     decoded = rows_of(decode_events(texts(spark, expected)), "text", "quantity", "unit_price")
@@ -84,7 +108,7 @@ def test_an_instant_has_exactly_one_spelling(spark):
 
 
 def test_encoding_is_compact_with_explicit_nulls(spark):
-    purchase = event("purchase", event_time=at(0.0509), product_id='é"🎁\n', quantity=2, unit_price=51.0)
+    purchase = event("purchase", 0.0509, product_id='é"🎁\n', quantity=2, unit_price=51.0)
     assert rows_of(encode_events(events(spark, [purchase])), "line") == [
         (
             '{"event_id":"e","event_type":"purchase","event_time":"2025-03-10T12:00:00.050Z",'
@@ -96,7 +120,8 @@ def test_encoding_is_compact_with_explicit_nulls(spark):
 
 def test_decoding_gives_back_what_was_encoded(spark, data_dir):
     stored = read_table(spark, f"{data_dir}/sf0.01", "shop_events")
-    again = decode_events(encode_events(stored)).withColumn("event_time", parse_instant("event_time"))
+    decoded = decode_events(encode_events(stored))
+    again = decoded.withColumn("event_time", parse_instant("event_time"))
     to_the_millisecond = stored.selectExpr(
         "* EXCEPT (event_time)", "timestamp_millis(unix_millis(event_time)) AS event_time"
     )

@@ -22,8 +22,7 @@ from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings
 from tillstream.plans.index import analyses
 from tillstream.session import build_session
 from tillstream.sources.archive import DEFAULT_FILE_BYTES, DatedTree, read_uploads
-from tillstream.sources.cell_store import put_log_writer
-from tillstream.sources.files import qualified
+from tillstream.sources.cell_store import log_only_writer
 from tillstream.sources.handoff import read_rolled_folders
 from tillstream.sources.tables import read_table
 from tillstream.sources.warehouse import DEFAULT_DATABASE
@@ -71,9 +70,8 @@ def _catch_up(system: ShopSystem, args: Namespace) -> None:
 
 def _export(system: ShopSystem, args: Namespace) -> None:
     """Raise alerts from the finished files of rolled folders, and send them to a cell store."""
-    writer = args.writer or put_log_writer(qualified(system.spark, args.put_log))
     files = read_rolled_folders(system.spark, args.rolled)
-    system.export_alerts(files, writer, _trend_settings(args))
+    system.export_alerts(files, args.writer or log_only_writer, _trend_settings(args))
 
 
 def _backfill(system: ShopSystem, args: Namespace) -> None:
@@ -240,9 +238,7 @@ def _parser() -> ArgumentParser:
 
     sub = command("export", _export, _trend_options)
     sub.add_argument("rolled", help="folder under which collectors roll their files")
-    store = sub.add_mutually_exclusive_group(required=True)
-    store.add_argument("--writer", type=_importable, help="your cell writer, as module:function")
-    store.add_argument("--put-log", help="folder in which to log the cell writes as Parquet")
+    sub.add_argument("--writer", type=_importable, help="module:function; else only log the cells")
 
     sub = command("backfill", _backfill, _date_option)
     sub.add_argument("files", nargs="+", help="files of JSON lines, or folders of them")

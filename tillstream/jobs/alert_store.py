@@ -12,7 +12,7 @@ def merge_alerts(table: KeyedTable, alerts: DataFrame) -> DataFrame:
     before = table.read().selectExpr("row_key", "true AS existed")
     written = table.upsert(alerts).selectExpr("row_key", "true AS written")
     after = table.read()
-    action = "CASE WHEN written AND existed THEN 'updated' WHEN written THEN 'inserted' ELSE 'kept' END"
+    action = "if(written, if(existed, 'updated', 'inserted'), 'kept')"
     return (
         after.join(written, "row_key", "left")
         .join(before, "row_key", "left")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.trends import interactions
-from tillstream.sources.files import make_folder
+from tillstream.sources.files import read_folder
 from tillstream.sources.tables import SCHEMAS, read_table, stream_table
 from tillstream.streaming import trends
 from tillstream.streaming.conversions import CONVERSION_SCHEMA, start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.deduplication import start_deduplication
-from tillstream.streaming.runner import StreamRun, read_appended
+from tillstream.streaming.runner import StreamRun
 from tillstream.streaming.tables import shipment_status_table, start_shipment_status
 from tillstream.streaming.visits import VisitTracker
 
@@ -55,33 +55,28 @@ class Monitor:
     read: Callable[[Site], DataFrame]
 
 
-def _read_conversions(site: Site) -> DataFrame:
-    make_folder(site.spark, site.output)
-    return site.spark.read.schema(CONVERSION_SCHEMA).parquet(site.output)
-
-
 MONITORS = {
     "unique-events": Monitor(
         start=lambda site: start_deduplication(site.events, site.output, site.run),
-        read=lambda site: read_appended(site.spark, site.output, SCHEMAS["shop_events"]),
+        read=lambda site: read_folder(site.spark, site.output, SCHEMAS["shop_events"]),
     ),
     "leaderboard": Monitor(
         start=lambda site: trends.start_leaderboard(
             interactions(site.events), site.output, site.run
         ),
-        read=lambda site: read_appended(site.spark, site.output, trends.LEADERBOARD_SCHEMA),
+        read=lambda site: read_folder(site.spark, site.output, trends.LEADERBOARD_SCHEMA),
     ),
     "category-trends": Monitor(
         start=lambda site: trends.start_category_trends(
             interactions(site.events), site.stored("price_list"), site.output, site.run
         ),
-        read=lambda site: read_appended(site.spark, site.output, trends.CATEGORY_TREND_SCHEMA),
+        read=lambda site: read_folder(site.spark, site.output, trends.CATEGORY_TREND_SCHEMA),
     ),
     "conversions": Monitor(
         start=lambda site: start_conversions(
             site.events, site.output, site.run, history=site.stored("shop_events")
         ),
-        read=_read_conversions,
+        read=lambda site: read_folder(site.spark, site.output, CONVERSION_SCHEMA),
     ),
     "visits": Monitor(
         start=lambda site: VisitTracker(site.spark, site.output).start(site.events, site.run),

@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import utc_day
 from tillstream.functions.measures import TOTAL_TYPE, to_cents
 from tillstream.jobs.daily_metrics import publish_archive_days
+from tillstream.operators.alert_cells import current_cells
 from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, decode_interactions
 from tillstream.sources.archive import RawArchive
 from tillstream.sources.cell_store import CellWriter
+from tillstream.sources.files import read_folder
 from tillstream.sources.handoff import deliver_finished_files, stream_ready
+from tillstream.sources.tables import SCHEMAS, table_path
 from tillstream.sources.warehouse import DEFAULT_DATABASE, MetricsTable
 from tillstream.streaming.ingest import (
     ARCHIVE_ROLL_SECONDS,
@@ -21,7 +24,7 @@ from tillstream.streaming.ingest import (
     start_fanout,
     watch_lines,
 )
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all, read_appended
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 from tillstream.streaming.trends import (
     ALERT_TABLE_NAME,
     TREND_LOG_SCHEMA,
@@ -54,6 +57,7 @@ class ShopSystem:
         self.handoff_folder = f"{root}/handoff"
         self.ready_folder = f"{root}/ready"
         self.trend_log_folder = f"{root}/trend_log"
+        self.put_log = table_path(root, "alert_puts")
         self.ingest_checkpoint = f"{root}/checkpoints/ingest"
         self.trend_checkpoint = f"{root}/checkpoints/trends"
         self.export_checkpoint = f"{root}/checkpoints/export"
@@ -92,7 +96,7 @@ class ShopSystem:
         days: Sequence[str] | None = None,
         settings: TrendSettings = DEFAULT_TRENDS,
     ) -> None:
-        """Ingest what has arrived, raise its alerts, and publish `days`: by default all archived."""
+        """Ingest what has arrived, raise its alerts, and publish `days`, by default all."""
         await_all(*self.start_ingest(lines, UNTIL_CAUGHT_UP, UNTIL_CAUGHT_UP))
         trends = self.start_trends(settings, UNTIL_CAUGHT_UP)
         try:
@@ -107,20 +111,24 @@ class ShopSystem:
         deliver_finished_files(rolled_files, self.ready_folder)
         stream = decode_interactions(stream_ready(self.spark, self.ready_folder))
         run = StreamRun(self.export_checkpoint, UNTIL_CAUGHT_UP, self.max_events)
-        await_all(start_alert_export(stream, writer, run, settings))
+        await_all(start_alert_export(stream, writer, self.put_log, run, settings))
+
+    def exported_cells(self) -> DataFrame:
+        """What the key-value store holds, by the log of the writes that it accepted."""
+        return current_cells(read_folder(self.spark, self.put_log, SCHEMAS["alert_puts"]))
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL that may name the metrics table, `trend_alerts` and `trend_log`."""
         self.metrics.register()
         self.alerts.read().createOrReplaceTempView(ALERT_TABLE_NAME)
-        trend_log = read_appended(self.spark, self.trend_log_folder, TREND_LOG_SCHEMA)
+        trend_log = read_folder(self.spark, self.trend_log_folder, TREND_LOG_SCHEMA)
         trend_log.createOrReplaceTempView("trend_log")
         return self.spark.sql(statement)
 
     def alerts_beside_sales(self) -> DataFrame:
         """Per day and product in either stored table: its sales, its alerts and their peak."""
         sales = self.metrics.read().withColumnRenamed("reference_date", "day")
-        alerts = self.alerts.read().select(utc_day("window_start").alias("day"), "product_id", "count")
+        alerts = self.alerts.read().withColumn("day", utc_day("window_start"))
         return (
             sales.unionByName(alerts, allowMissingColumns=True)
             .groupBy("day", "product_id")

@@ -58,12 +58,12 @@ def _session_traits(events: DataFrame) -> DataFrame:
     )
     # A redelivered event makes a pause of zero, which has no logarithm and so is left out.
     log_pause = "ln((unix_micros(event_time) - unix_micros(previous_time)) / 1e6)"
+    last_user = "max_by(user_id, struct(event_time, arrival_id)) FILTER (WHERE user_id != '')"
     return (
         look_back(actions, ["session_id"], in_order, previous_time=max_before("event_time"))
         .groupBy("session_id")
         .agg(
-            F.expr("max_by(user_id, struct(event_time, arrival_id)) FILTER (WHERE user_id != '')")
-            .alias("user_id"),
+            F.expr(f"{last_user} AS user_id"),
             F.expr("count(*) AS actions"),
             F.expr(f"count_if({IS_CLICK}) AS clicks"),
             F.expr(f"count_if({IS_PURCHASE}) AS purchases"),

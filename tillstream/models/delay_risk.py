@@ -37,7 +37,8 @@ def score_orders(events: DataFrame, cut_day: str) -> DataFrame:
         )
     )
     risk = learn_probability(orders.where("trains"), _FEATURES, "known_delayed")
-    return orders.where("NOT trains").select("order_id", "ordered_at", "delayed", risk.alias("risk"))
+    placed_since = orders.where("NOT trains")
+    return placed_since.select("order_id", "ordered_at", "delayed", risk.alias("risk"))
 
 
 def _order_contents(events: DataFrame, cut_day: str) -> DataFrame:

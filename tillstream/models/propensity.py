@@ -18,7 +18,12 @@ _FEATURES = (
     "products",
     "ln(1 + least(seconds, 600))",
     # How the shopper's other training sessions ended; a session's own outcome is taken out.
-    smoothed_log_odds("user_sales - int(sold_in_training)", "user_sessions - int(trains)", "rate", 4),
+    smoothed_log_odds(
+        hits="user_sales - int(sold_in_training)",
+        trials="user_sessions - int(trains)",
+        prior="rate",
+        weight=4,
+    ),
 )
 
 

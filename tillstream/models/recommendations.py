@@ -103,8 +103,9 @@ class TasteModel:
         best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
         return (
             scored.join(self._seen, ["user_id", "product_id"], "left_anti")
-            .select("user_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+            .withColumn("position", F.row_number().over(best_first))
             .where(F.col("position") <= self._limit)
+            .select("user_id", "position", "product_id", "score")
         )
 
 
@@ -118,7 +119,10 @@ def _ranked_products(seen: DataFrame) -> DataFrame:
         seen.groupBy("product_id", category_or_unknown().alias("category"))
         .count()
         .groupBy("product_id")
-        .agg(F.sum("count").alias("users"), F.expr("max(struct(count, category)).category category"))
+        .agg(
+            F.sum("count").alias("users"),
+            F.max_by("category", F.struct("count", "category")).alias("category"),
+        )
     )
     most_popular = ["-users", "product_id"]
     in_category = materialize(number_rows(products, ["category"], most_popular, "category_rank"))

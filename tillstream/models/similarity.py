@@ -33,9 +33,10 @@ def similar_products(
         .join(eligible, "product_id")
         .select("session_id", "place", "product_id", "sessions")
     )
+    others = placed.toDF("session_id", "place", "other", "other_sessions")
     met = (
         placed.withColumn("place", F.expr(f"explode(sequence(place + 1, place + {context}))"))
-        .join(placed.toDF("session_id", "place", "other", "other_sessions"), ["session_id", "place"])
+        .join(others, ["session_id", "place"])
         .selectExpr(
             "stack(2, product_id, other, other, product_id) AS (product_id, similar_product_id)",
             "1 / sqrt(double(sessions) * other_sessions) AS weight",

@@ -38,7 +38,15 @@ def current_cells(puts: DataFrame) -> DataFrame:
 
 
 def first_cells(puts: DataFrame, keys: int = 10) -> DataFrame:
-    """The current cells of the smallest row keys, in byte order."""
+    """The current cells of the smallest row keys, in byte order.
+
+    The least keys of a few hash buckets are all different, so they bound the wanted ones. That
+    bound reaches the scan, and only the few keys under it are shuffled.
+    """
+    bucket = F.pmod(F.hash("row_key"), F.lit(8 * keys))
+    least = puts.groupBy(bucket).agg(F.min("row_key").alias("key")).orderBy("key").take(keys)
+    if len(least) == keys:
+        puts = puts.where(F.col("row_key") <= least[-1].key)
     chosen = puts.select("row_key").distinct().orderBy("row_key").limit(keys)
     cells = current_cells(puts.join(chosen, "row_key", "left_semi"))
     return cells.orderBy("row_key", "column_name")

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import HotKeys, slice_count
+from tillstream.operators.skew import HotKeys, slice_size
 
 _SAMPLES_PER_SLICE = 16
 
@@ -69,7 +70,7 @@ def look_back(
         return rows.selectExpr("*", *plain)
 
     is_sliced = hot.holds_row() if hot else F.lit(True)
-    rows_per_slice = hot.rows_per_slice if hot else rows.count() / slice_count(rows.sparkSession)
+    rows_per_slice = hot.rows_per_slice if hot else slice_size(rows.sparkSession, rows.count())
     positioned = rows.withColumn("_position", _position(rows, keys, order))
     cuts = _Cuts.choose(positioned.where(is_sliced), rows_per_slice)
     slice_keys = [*keys, "_slice"]
@@ -134,16 +135,20 @@ class _Cuts:
         sample = sorted(positions.sample(rate, seed=2).collect())
         cuts = [row.asDict() for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
         array_type = f"ARRAY<STRUCT<{positions.schema.toDDL()}>>"
-        return cls(F.from_json(F.lit(json.dumps(cuts)), array_type), len(cuts))
+        # As a literal, all cuts would be spelled out in every description of the plan.
+        as_row = positioned.sparkSession.createDataFrame(pa.table({"cuts": [json.dumps(cuts)]}))
+        return cls(as_row.select(F.from_json("cuts", array_type)).scalar(), len(cuts))
 
     def with_slice(self, positioned: DataFrame, is_sliced: Column) -> DataFrame:
         """Add `_slice`: the number of cuts at or before the row, or -1 unless `is_sliced`.
 
         This is a binary search with one projection per step. Unlike a lambda, those compile.
         """
-        start = F.when(is_sliced, 0).otherwise(-1)
-        rows = positioned.withColumns({"_cuts": self.positions, "_slice": start})
+        rows = positioned.withColumn("_slice", F.when(is_sliced, 0).otherwise(-1))
+        found = F.col("_slice")
         for stride in (2**power for power in reversed(range(self.count.bit_length()))):
-            passed = f"_slice >= 0 AND get(_cuts, _slice + {stride - 1}) <= _position"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {stride}, 0)"))
-        return rows.drop("_cuts")
+            next_cut = F.get(self.positions, found + (stride - 1))
+            passed = (found >= 0) & (next_cut <= F.col("_position"))
+            rows = rows.withColumn("_slice", found + F.when(passed, stride).otherwise(0))
+        # Without `explode`, the optimizer would try to write out all steps as one huge expression.
+        return rows.selectExpr(*positioned.columns, "explode(array(_slice)) AS _slice")

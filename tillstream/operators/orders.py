@@ -158,7 +158,8 @@ def status_transitions(events: DataFrame) -> DataFrame:
     """
     in_order = ["event_time", "arrival_id"]
     updates = status_updates(events).select("order_id", *in_order, "shipping_status")
-    followed = look_back(updates, ["order_id"], in_order, from_status=last_before("shipping_status"))
+    previous_status = last_before("shipping_status")
+    followed = look_back(updates, ["order_id"], in_order, from_status=previous_status)
     changes = materialize(followed.where("NOT shipping_status <=> from_status"))
     return (
         look_back(changes, ["order_id"], in_order, since=last_before("event_time"))

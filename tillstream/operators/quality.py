@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import parse_instant, utc_day
 from tillstream.functions.measures import IS_SHOPPING, count_where
 from tillstream.operators.trends import INTERACTION_FIELDS
-from tillstream.operators.wire import EVENT_FIELDS, parse_lines, with_json_object
+from tillstream.operators.wire import EVENT_FIELDS, parse_lines
 
 # The event format: the fields that all events need, and those that each type needs besides.
 ALWAYS_REQUIRED = ("event_id", "event_type", "event_time", "user_id", "session_id")
@@ -34,10 +34,11 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def with_rejection(lines: DataFrame) -> DataFrame:
     """Add the first `reason` to reject each line, if any, and whether the metrics count it."""
+    incomplete = F.isnull("event_id") | F.isnull("event_type") | F.isnull("event_time")
     reason = (
         F.when(F.col("line").rlike(r"\A[ \t]*\z"), "blank")
         .when(~F.col("readable"), "malformed")
-        .when(F.expr("event_id IS NULL OR event_type IS NULL OR event_time IS NULL"), "missing_field")
+        .when(incomplete, "missing_field")
         .when(parse_instant("event_time").isNull(), "bad_time")
     )
     return parse_lines(lines, INTERACTION_FIELDS).select(
@@ -76,12 +77,7 @@ def _one_of(column: str, words: list[str]) -> str:
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """Per ingest day, top-level key and JSON type: how many `lines`, and is that `expected`?"""
-    objects = with_json_object(
-        lines.select("ingest_time", _with_padded_strings("line").alias("line")),
-        "line",
-        "MAP<STRING, STRING>",
-        "members",
-    )
+    members = F.from_json(_with_padded_strings("line"), "MAP<STRING, STRING>")
     json_types = """transform(map_values(members), text -> CASE
         WHEN text IS NULL THEN 'null'
         WHEN endswith(text, ' ') THEN 'string'
@@ -91,7 +87,9 @@ def field_usage(lines: DataFrame) -> DataFrame:
         ELSE 'number' END)"""
     # Lines come in few shapes, so they are counted by shape before being split into fields.
     shapes = (
-        objects.where("members IS NOT NULL")
+        parse_lines(lines, fields=())
+        .where("readable")
+        .withColumn("members", members)
         .groupBy(
             utc_day("ingest_time").alias("ingest_date"),
             F.map_keys("members").alias("keys"),
@@ -103,10 +101,11 @@ def field_usage(lines: DataFrame) -> DataFrame:
         "NOT array_contains(slice(keys, index + 2, size(keys)), key)"
     )
     return (
-        last_of_each_key.selectExpr(
-            "ingest_date", "left(key, length(key) - 1) AS field", "types[index] AS json_type", "count"
+        last_of_each_key.groupBy(
+            "ingest_date",
+            F.expr("left(key, length(key) - 1) AS field"),
+            F.expr("types[index] AS json_type"),
         )
-        .groupBy("ingest_date", "field", "json_type")
         .agg(F.sum("count").alias("lines"))
         .withColumn("expected", _is_expected())
     )

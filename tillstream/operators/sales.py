@@ -9,6 +9,7 @@ from tillstream.functions.measures import (
     amount,
     amount_sold,
     category_or_unknown,
+    count_where,
     event_type_counts,
     percentage,
     to_cents,
@@ -70,10 +71,11 @@ def category_leaders(events: DataFrame, limit: int = 3) -> DataFrame:
     )
     ahead = """rival_revenue > earlier_revenue
                OR rival_revenue = earlier_revenue AND rival_id < product_id"""
+    previous_position = F.when(F.count("earlier_revenue") > 0, count_where(ahead) + 1)
     return (
         leaders.join(rivals, contest, "left")
         .groupBy(*contest, "position", "product_id", "revenue")
-        .agg(F.expr(f"nvl2(max(earlier_revenue), int(count_if({ahead})) + 1, NULL) previous_position"))
+        .agg(previous_position.cast("int").alias("previous_position"))
     )
 
 

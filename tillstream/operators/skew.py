@@ -31,9 +31,10 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices to cut a whole table, so that hashing spreads them evenly over tasks."""
-    return min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+def slice_size(spark: SparkSession, rows: float) -> float:
+    """The rows per slice of a table: few enough that hashing spreads slices evenly over tasks."""
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    return max(rows / slices, min_hot_rows(spark) / _SLICES_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class HotKeys:
     Attributes:
         keys: The names of the key columns.
         hashes: The hash of each hot value, which is small however long the value is.
-        rows_per_slice: The rows of the whole table over `slice_count`.
+        rows_per_slice: The `slice_size` of the whole table.
         salts: Into how many parts the hottest key must be split to make them that small.
     """
 
@@ -57,22 +58,22 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Run one small job over the key columns."""
-        min_rows = min_hot_rows(rows.sparkSession)
-        rate = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-        slices = slice_count(rows.sparkSession)
+        spark = rows.sparkSession
+        rate = min(1.0, _SAMPLES_PER_HOT_KEY / min_hot_rows(spark))
         # The rollup adds the total, under a null hash. At most one key per task can be hot.
+        most_hot_keys = min(shuffle_partitions(spark), MAX_SLICES // _SLICES_PER_TASK)
         heaviest = (
             rows.select(F.xxhash64(*keys).alias("hash"))
             .sample(rate, seed=1)
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"))
-            .take(slices // _SLICES_PER_TASK + 1)
+            .take(most_hot_keys + 1)
         )
         sizes = {key_hash: count / rate for key_hash, count in heaviest}
-        rows_per_slice = sizes.pop(None, 0) / slices
-        least = max(min_rows, rows_per_slice * _SLICES_PER_TASK)
-        hashes = [key_hash for key_hash, size in sizes.items() if size >= least]
+        rows_per_slice = slice_size(spark, sizes.pop(None, 0))
+        task_share = rows_per_slice * _SLICES_PER_TASK
+        hashes = [key_hash for key_hash, size in sizes.items() if size >= task_share]
         if not hashes:
             return cls(keys)
         return cls(keys, hashes, rows_per_slice, math.ceil(max(sizes.values()) / rows_per_slice))

@@ -24,30 +24,45 @@ EVENT_FIELDS = (
 )
 
 _NUMBER_PARSERS = {"quantity": whole_number, "unit_price": finite_number}
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST_BRACE = r"\}[ \t\r\n]*\z"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_broken",
+}
 
 
-def with_json_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
-    """Add column `name`: column `text` parsed, if it is exactly one standard JSON object.
+def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Keep every row, and add `readable` and the chosen fields of its `line`, as text.
 
-    `from_json` ignores whatever follows the first value. So the text is parsed as the first
-    element of an array, which must go on with a seal that the text cannot forge: its own hash.
-    `object_type` is a map of strings, or a struct with a string field `_seal`.
+    A line is readable if it is exactly one standard JSON object. `from_json` ignores whatever
+    follows the first value. So a last member is put before the line's final brace, and the first
+    value must turn out to have it. Its value is the line's hash, which the line cannot forge.
     """
-    sealed = F.expr(f"""'[' || {text} || ',{{"_seal":"' || xxhash64({text}) || '"}}]'""")
-    intact = f"size(_parsed) = 2 AND get(_parsed, 1)._seal = string(xxhash64({text}))"
-    # Filters cannot be pushed through `explode`, so none of them gets its own copy of the parser.
-    return rows.withColumn(
-        "_parsed", F.from_json(sealed, f"ARRAY<{object_type}>", _STANDARD_JSON)
-    ).selectExpr(*rows.columns, f"explode(array(if({intact}, _parsed[0], NULL))) AS {name}")
+    schema = ", ".join(f"{field} STRING" for field in (*fields, "_seal", "_broken"))
+    parsed = F.from_json(_with_last_member("line", "_seal", "_hash"), schema, _STANDARD_JSON)
+    intact = "(_event._seal = _hash AND _event._broken IS NULL) IS TRUE"
+    return (
+        lines.withColumn("_hash", F.xxhash64("line").cast("string"))
+        # Filters cannot be pushed through `explode`, so none gets its own copy of the parser.
+        .withColumn("_event", F.explode(F.array(parsed)))
+        .withColumn("readable", F.expr(intact))
+        .selectExpr(
+            *lines.columns,
+            "readable",
+            *(f"if(readable, _event.{field}, NULL) AS {field}" for field in fields),
+        )
+    )
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Keep every row, and add `readable` and the chosen fields of its `line`, as text."""
-    struct = ", ".join(f"{field}: STRING" for field in (*fields, "_seal"))
-    return with_json_object(lines, "line", f"STRUCT<{struct}>", "_event").selectExpr(
-        *lines.columns, "_event IS NOT NULL AS readable", *(f"_event.{field}" for field in fields)
-    )
+def _with_last_member(text: str, key: str, value: str) -> Column:
+    """Column `text` with a member added before its final brace; null if it ends otherwise."""
+    # The first case is the common one. Cutting off a byte is far faster than matching a pattern.
+    left_open = f"""CASE
+        WHEN endswith({text}, '}}') THEN string(left(binary({text}), octet_length({text}) - 1))
+        WHEN {text} RLIKE r'{_LAST_BRACE}' THEN regexp_replace({text}, r'{_LAST_BRACE}', '') END"""
+    comma_unless_empty = f"""if(contains({text}, '"'), ',', '')"""
+    return F.expr(f"""concat({left_open}, {comma_unless_empty}, '"{key}":"', {value}, '"}}')""")
 
 
 def decode_events(
@@ -75,6 +90,6 @@ def or_fail(parsed: Column, field: str, required_when: str) -> Column:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Replace the event fields by `line`: compact JSON with explicit nulls and UTC times."""
-    fields = [iso_millis(name).alias(name) if name == "event_time" else name for name in EVENT_FIELDS]
-    line = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return events.withColumn("line", line).drop(*EVENT_FIELDS)
+    with_text_time = events.withColumn("event_time", iso_millis("event_time"))
+    line = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
+    return with_text_time.withColumn("line", line).drop(*EVENT_FIELDS)

@@ -14,7 +14,7 @@ def cents(total: str) -> str:
 
 def percent(part: str, whole: str) -> str:
     """A percentage of counts, rounded half up to two places."""
-    return f"CASE WHEN {whole} > 0 THEN ({part} * 20000 + {whole}) // (2 * {whole}) / 100 ELSE 0 END"
+    return f"if({whole} > 0, ({part} * 20000 + {whole}) // (2 * {whole}) / 100, 0)"
 
 
 def tally(condition: str) -> str:

@@ -6,12 +6,13 @@ from tillstream.functions.measures import IS_CART, IS_PURCHASE
 from tillstream.operators.orders import status_updates
 from tillstream.plans._stores import scratch_run
 from tillstream.scratch import scratch_folder
+from tillstream.sources.files import read_folder
 from tillstream.sources.tables import SCHEMAS, read_table, stream_table
 from tillstream.streaming.conversions import CONVERSION_SCHEMA, start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.deduplication import start_deduplication
 from tillstream.streaming.replay import replay, split_evenly
-from tillstream.streaming.runner import StreamRun, await_all, read_appended
+from tillstream.streaming.runner import StreamRun, await_all
 from tillstream.streaming.tables import (
     live_metrics_table,
     shipment_status_table,
@@ -42,7 +43,7 @@ def stream_deduplicate(spark: SparkSession, tables: str, batches: int = 3) -> Da
     stored = read_table(spark, tables, "shop_events")
     folder, run = scratch_folder(spark, "events"), scratch_run(stored)
     replay(split_evenly(stored, batches), lambda events: start_deduplication(events, folder, run))
-    passed = read_appended(spark, folder, SCHEMAS["shop_events"])
+    passed = read_folder(spark, folder, SCHEMAS["shop_events"])
     return passed.select("arrival_id", "event_id", "event_type", "event_time", "product_id")
 
 
@@ -51,7 +52,7 @@ def stream_cart_to_purchase(spark: SparkSession, tables: str) -> DataFrame:
     stored = read_table(spark, tables, "shop_events").where(f"{IS_CART} OR {IS_PURCHASE}")
     events, folder = stream_table(spark, tables, "shop_events"), scratch_folder(spark, "matches")
     await_all(start_conversions(events, folder, scratch_run(stored), history=stored))
-    return spark.read.schema(CONVERSION_SCHEMA).parquet(folder)
+    return read_folder(spark, folder, CONVERSION_SCHEMA)
 
 
 def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:

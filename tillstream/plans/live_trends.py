@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import midnight
-from tillstream.operators.alert_cells import current_cells
 from tillstream.operators.trends import INTERACTION_FIELDS, interactions
 from tillstream.plans._stores import scratch_run, scratch_system
 from tillstream.scratch import scratch_folder
-from tillstream.sources.cell_store import put_log_writer
-from tillstream.sources.files import write_lines
+from tillstream.sources.cell_store import CellWriter, log_only_writer
+from tillstream.sources.files import read_folder, write_lines
 from tillstream.sources.handoff import file_lines
-from tillstream.sources.tables import SCHEMAS, read_table, stream_table
+from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming import trends
 from tillstream.streaming.replay import replay, split_at, split_evenly
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all, read_appended
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
 
 
 def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,20 +38,21 @@ def trend_alert_restart(
     return alerts.read()
 
 
-def handoff_to_alert_cells_job(spark: SparkSession, tables: str) -> DataFrame:
+def handoff_to_alert_cells_job(
+    spark: SparkSession, tables: str, writer: CellWriter = log_only_writer
+) -> DataFrame:
     """Stream the finished rolled files into alerts, export those as cells, and read the store."""
-    files, store = read_table(spark, tables, "handoff_files"), scratch_folder(spark, "cells")
+    files = read_table(spark, tables, "handoff_files")
     system = scratch_system(spark, max_events=file_lines(files).count())
-    system.export_alerts(files, put_log_writer(store))
-    cells = current_cells(spark.read.schema(SCHEMAS["alert_puts"]).parquet(store))
-    return cells.selectExpr("row_key", "column_name", "cell_value AS value")
+    system.export_alerts(files, writer)
+    return system.exported_cells().selectExpr("row_key", "column_name", "cell_value AS value")
 
 
 def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
     """The JSON line logged for each closed window, also under the alert threshold."""
     log, run = scratch_folder(spark, "log"), scratch_run(_stored_events(spark, tables))
     await_all(trends.start_trend_log(_interaction_stream(spark, tables), log, run))
-    logged = read_appended(spark, log, trends.TREND_LOG_SCHEMA)
+    logged = read_folder(spark, log, trends.TREND_LOG_SCHEMA)
     return logged.select("product_id", "window_end", "line")
 
 
@@ -64,14 +64,14 @@ def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: in
         split_evenly(stored, batches),
         lambda events: trends.start_trend_log(interactions(events), log, run),
     )
-    return read_appended(spark, log, trends.TREND_LOG_SCHEMA).drop("line")
+    return read_folder(spark, log, trends.TREND_LOG_SCHEMA).drop("line")
 
 
 def stream_top_trending(spark: SparkSession, tables: str) -> DataFrame:
     """The leaderboard of each closed window: its three most active alerting products."""
     board, run = scratch_folder(spark, "board"), scratch_run(_stored_events(spark, tables))
     await_all(trends.start_leaderboard(_interaction_stream(spark, tables), board, run))
-    return read_appended(spark, board, trends.LEADERBOARD_SCHEMA)
+    return read_folder(spark, board, trends.LEADERBOARD_SCHEMA)
 
 
 def stream_category_trends(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_category_trends(spark: SparkSession, tables: str) -> DataFrame:
     folder, run = scratch_folder(spark, "categories"), scratch_run(_stored_events(spark, tables))
     stream, price_list = _interaction_stream(spark, tables), read_table(spark, tables, "price_list")
     await_all(trends.start_category_trends(stream, price_list, folder, run))
-    return read_appended(spark, folder, trends.CATEGORY_TREND_SCHEMA)
+    return read_folder(spark, folder, trends.CATEGORY_TREND_SCHEMA)
 
 
 def _interaction_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,7 +67,8 @@ def daily_metrics_range(
 def top_products(spark: SparkSession, tables: str, limit: int = 50) -> DataFrame:
     """Each day's best-earning products with their full metrics."""
     events = read_table(spark, tables, "shop_events")
-    return metrics.top_products(metrics.daily_product_metrics(events, utc_date("ingest_time")), limit)
+    daily = metrics.daily_product_metrics(events, utc_date("ingest_time"))
+    return metrics.top_products(daily, limit)
 
 
 def catalog_listing(spark: SparkSession, tables: str, database: str | None = None) -> DataFrame:
@@ -87,7 +88,8 @@ def catalog_partition_recovery(
     publish_event_history(earlier, table)
     table.write_partitions(metrics.daily_product_metrics(later, utc_date("ingest_time")))
     table.recover_partitions()
-    return table.read().groupBy("reference_date").agg(
+    days = table.read().groupBy("reference_date")
+    return days.agg(
         F.count("*").alias("metric_rows"),
         F.sum("purchases").alias("purchases"),
         to_cents(F.sum(F.col("revenue").cast(TOTAL_TYPE))).alias("revenue"),

@@ -36,7 +36,8 @@ REVENUE_REPORT_WITH_HISTORY = f"""
 METRICS_AFTER_RERUN = f"""
     SELECT * FROM ({_ARCHIVE_METRICS}) WHERE reference_date IN ('2025-04-02', '2025-04-04')
     UNION ALL
-    SELECT * FROM ({METRICS_OF_LIVE_LINES}) WHERE reference_date NOT IN ('2025-04-02', '2025-04-04')"""
+    SELECT * FROM ({METRICS_OF_LIVE_LINES})
+    WHERE reference_date NOT IN ('2025-04-02', '2025-04-04')"""
 
 ALERTS_BESIDE_SALES = f"""
     WITH sales AS (

@@ -43,7 +43,8 @@ ATTRIBUTED_PURCHASES = """
         ON click.user_id = purchase.user_id AND click.product_id = purchase.product_id
         AND click.event_time <= purchase.event_time
     QUALIFY row_number() OVER (
-        PARTITION BY purchase.arrival_id ORDER BY click.event_time DESC, click.arrival_id DESC) = 1"""
+        PARTITION BY purchase.arrival_id
+        ORDER BY click.event_time DESC, click.arrival_id DESC) = 1"""
 
 COHORT_RETENTION = f"""
     WITH activity AS (

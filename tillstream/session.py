@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str, *, hive_catalog: bool = False) -> SparkSession:
     """A session for the command line; master, memory and the like come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.enableHiveSupport() if hive_catalog else builder).getOrCreate()
 
 

@@ -1,17 +1,12 @@
 """Sending text cells to a key-value store, through a writer that the caller supplies."""
 
-import posixpath
+import logging
 import sys
 import time
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -23,35 +18,38 @@ CellWriter = Callable[[], AbstractContextManager[Put]]
 # Seconds to wait before the second and the third attempt at a cell.
 RETRY_WAITS = (1.0, 2.0)
 
-_PUTS_PER_FILE = 250_000
-_PUT_LOG = pa.schema(
-    {
-        "put_id": pa.int64(),
-        "written_at": pa.timestamp("us", "UTC"),
-        "row_key": pa.string(),
-        "column_name": pa.string(),
-        "cell_value": pa.string(),
-    }
-)
+log = logging.getLogger(__name__)
 
 # This is the only module that runs on executors. Sending it along spares installing the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def send_cells(
-    cells: DataFrame, writer: CellWriter, retry_waits: Sequence[float] = RETRY_WAITS
+    cells: DataFrame, writer: CellWriter, put_log: str, retry_waits: Sequence[float] = RETRY_WAITS
 ) -> None:
-    """Put every (`row_key`, `column_name`, `value`) as UTF-8, from all tasks in parallel."""
+    """Put every (`row_key`, `column_name`, `value`) as UTF-8, from all tasks in parallel.
+
+    The writes that the store accepted are appended to the Parquet folder `put_log`, which is an
+    `alert_puts` table. Its last write to each cell is what the store holds, so alerts can be
+    analysed without scanning the store itself.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with writer() as put:
             for batch in batches:
                 for cell in zip(*batch.to_pydict().values()):
                     put_with_retries(put, cell, retry_waits)
-        return iter(())
+                yield batch.append_column("micros", pa.repeat(time.time_ns() // 1_000, len(batch)))
 
     encoded = cells.selectExpr("row_key", "column_name", "binary(value) AS value")
-    encoded.mapInArrow(send, encoded.schema).write.format("noop").mode("append").save()
+    sent = encoded.mapInArrow(send, "row_key STRING, column_name STRING, value BINARY, micros LONG")
+    sent.selectExpr(
+        "xxhash64(row_key, column_name, micros) AS put_id",
+        "timestamp_micros(micros) AS written_at",
+        "row_key",
+        "column_name",
+        "string(value) AS cell_value",
+    ).write.mode("append").parquet(put_log)
 
 
 def put_with_retries(
@@ -63,38 +61,12 @@ def put_with_retries(
             put(*cell)
             return
         except Exception as error:
-            print(f"retrying cell {cell[:2]} in {wait} s after {error!r}", file=sys.stderr)
+            log.warning("retrying cell %s in %s s after %r", cell[:2], wait, error)
             time.sleep(wait)
     put(*cell)
 
 
-def put_log_writer(location: str) -> CellWriter:
-    """A store that needs no server: a folder of Parquet files like the `alert_puts` table."""
-    return partial(_logging_puts, location)
-
-
 @contextmanager
-def _logging_puts(location: str) -> Iterator[Put]:
-    # Spark takes the characters of a URI literally, while Arrow expects them to be escaped.
-    escaped = quote(location, safe=":/@") if urlsplit(location).scheme else location
-    filesystem, folder = FileSystem.from_uri(escaped)
-    pending = []
-
-    def flush() -> None:
-        name = f"{uuid.uuid4().hex}.parquet"
-        unfinished = posixpath.join(folder, f"_{name}")
-        filesystem.create_dir(folder)
-        table = pa.table([list(column) for column in zip(*pending)], schema=_PUT_LOG)
-        pq.write_table(table, unfinished, filesystem=filesystem)
-        filesystem.move(unfinished, posixpath.join(folder, name))
-        pending.clear()
-
-    def put(row_key: str, column_name: str, value: bytes) -> None:
-        if len(pending) >= _PUTS_PER_FILE:
-            flush()
-        now = time.time_ns()
-        pending.append((now, now // 1_000, row_key, column_name, value))
-
-    yield put
-    if pending:
-        flush()
+def log_only_writer() -> Iterator[Put]:
+    """The writer for a shop without a key-value server: the put log is its only store."""
+    yield lambda row_key, column_name, value: None

@@ -72,6 +72,13 @@ def read_parquet(spark: SparkSession, schema: str, locations: Sequence[str]) ->
     return spark.read.schema(schema).parquet(*locations) if locations else no_rows(spark, schema)
 
 
+def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files at any depth of an output folder, which need not have been written yet."""
+    if not exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def read_lines(spark: SparkSession, *folders: str, file_pattern: str = "*") -> DataFrame:
     """The text files in the folders, as a `line` column."""
     return spark.read.schema("line STRING").text(list(folders), pathGlobFilter=file_pattern)

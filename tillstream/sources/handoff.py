@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.files import make_folder
+from tillstream.sources.files import make_folder, read_folder
 
 READY_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, line STRING"
 
@@ -62,8 +62,7 @@ def deliver_finished_files(files: DataFrame, ready: str) -> None:
 
 def read_ready(spark: SparkSession, ready: str) -> DataFrame:
     """The lines delivered so far."""
-    make_folder(spark, ready)
-    return spark.read.schema(READY_SCHEMA).parquet(ready)
+    return read_folder(spark, ready, READY_SCHEMA)
 
 
 def stream_ready(spark: SparkSession, ready: str) -> DataFrame:

@@ -42,7 +42,7 @@ class KeyedTable:
         """The current rows; none if nothing was ever written.
 
         `pick` narrows the rows before their versions are compared, which saves shuffling the
-        rest. It may look at key columns only.
+        rest. It must keep all versions of a key or none.
         """
         versions = self._versions()
         folders = self._folders_between(versions, 0, max(versions, default=0))
@@ -68,20 +68,22 @@ class KeyedTable:
         number = max(versions, default=0) + 1
         version = f"{number}L AS _version"
         change = rows.to(self._struct).selectExpr("*", "false AS _withdrawn", version)
+        last_unfolded = number - self._span(number)
         replaced = []
-        if withdrawing is not None:
+        if withdrawing is not None and versions:
             replaced.append(withdrawing.selectExpr(*self.keys, "true AS _withdrawn", version))
-        if folded := self._folders_between(versions, number - self._span(number), number - 1):
+        if folded := self._folders_between(versions, last_unfolded, number - 1):
             replaced.append(self._load(folded))
         for others in replaced:
             change = change.unionByName(others, allowMissingColumns=True)
+        if replaced:
+            change = self._newest_per_key(change)
+        if last_unfolded == 0:
+            # This version holds the whole table, so no older row is left to hide.
+            change = change.where("NOT _withdrawn")
         folder = f"{self.path}/v{number:010d}-{label}"
-        (
-            (self._newest_per_key(change) if replaced else change)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
-        )
+        marking_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        change.write.mode("overwrite").options(**marking_success).parquet(folder)
         stored = self._load([folder]).where(f"_version = {number} AND NOT _withdrawn")
         return stored.selectExpr(*self._struct.names)
 

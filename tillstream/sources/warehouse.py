@@ -96,9 +96,12 @@ class MetricsTable:
     def write_partitions(self, metrics: DataFrame) -> list[str]:
         """Replace the files of the days in `metrics`, without telling the catalog; list them."""
         written = Observation()
-        by_day = metrics.select(*METRIC_COLUMNS, "reference_date").hint("rebalance", "reference_date")
-        observed = by_day.observe(written, F.collect_set("reference_date").alias("days"))
-        replace_partitions(observed, self.path, "parquet", ["reference_date"])
+        by_day = (
+            metrics.select(*METRIC_COLUMNS, "reference_date")
+            .hint("rebalance", "reference_date")
+            .observe(written, F.collect_set("reference_date").alias("days"))
+        )
+        replace_partitions(by_day, self.path, "parquet", ["reference_date"])
         return sorted(written.get["days"])
 
     def recover_partitions(self) -> None:

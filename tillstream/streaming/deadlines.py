@@ -24,6 +24,10 @@ class DeliveryWatch:
     Until then an order is one row of a `pending` table, however many events it has. That row keeps
     only the latest update within the deadline. So if a purchase arrives after its own deadline,
     the alert is still right, but may lack the last status.
+
+    Spark's timers could do the waiting, but would pass all events of an order through one Python
+    task. Here they are aggregated first, and a batch shuffles only the orders that it names or
+    that fall due.
     """
 
     def __init__(
@@ -36,15 +40,7 @@ class DeliveryWatch:
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume following a stream of events."""
-        facts = order_events(events).where("event_time IS NOT NULL").selectExpr(
-            "order_id",
-            f"if({IS_PURCHASE}, event_time, NULL) AS ordered_at",
-            f"if({IS_UPDATE} AND shipping_status = 'delivered', event_time, NULL) AS delivered_at",
-            f"if({IS_UPDATE}, {UPDATE}, NULL) AS last_update",
-            "event_time",
-            "arrival_id",
-        )
-        writer = facts.writeStream.foreachBatch(self._advance)
+        writer = _order_facts(events).writeStream.foreachBatch(self._advance)
         return run.start(events.sparkSession, writer)
 
     def stalled_orders(self) -> DataFrame:
@@ -56,26 +52,36 @@ class DeliveryWatch:
         clock = facts.select(F.unix_micros(F.max("event_time"))).first()[0]
         if clock is None:
             return
+        cutoff = clock - self._delay_micros - self._allowed_micros
+        placed_long_ago = f"ordered_at < timestamp_micros({cutoff})"
         named = facts.select("order_id").distinct()
+
+        def named_or_due(pending: DataFrame) -> DataFrame:
+            due = pending.where(placed_long_ago).select("order_id")
+            return pending.join(named.union(due), "order_id", "left_semi")
+
         settled = self._settled.lookup(named).selectExpr("order_id", "true AS settled")
-        passed = f"(unix_micros(deadline) < {clock - self._delay_micros}) IS TRUE"
-        orders = self._with_pending(facts).join(settled, "order_id", "left").persist()
+        orders = (
+            self._combine(self._pending.read(named_or_due), facts)
+            .join(settled, "order_id", "left")
+            .withColumn("done", F.expr(f"({placed_long_ago} OR settled) IS TRUE"))
+            .persist()
+        )
         try:
-            self._settled.upsert(
-                orders.where(f"{passed} AND settled IS NULL").selectExpr(
-                    "*",
-                    "last_update.shipping_status AS last_status",
-                    "(delivered_at <= deadline) IS NOT TRUE AS stalled",
-                )
+            verdicts = orders.where("done AND settled IS NULL").selectExpr(
+                "*",
+                "last_update.shipping_status AS last_status",
+                "(delivered_at <= deadline) IS NOT TRUE AS stalled",
             )
-            done = F.expr(f"{passed} OR settled IS NOT NULL")
-            self._pending.upsert(orders.where("changed").where(~done), withdrawing=orders.where(done))
+            self._settled.upsert(verdicts)
+            waiting = orders.where("NOT done")
+            self._pending.upsert(waiting, withdrawing=orders.where("done"))
         finally:
             orders.unpersist()
 
-    def _with_pending(self, facts: DataFrame) -> DataFrame:
-        """One row for each order that is pending or has new facts, with its `deadline`."""
-        known = self._pending.read().unionByName(facts, allowMissingColumns=True)
+    def _combine(self, pending: DataFrame, facts: DataFrame) -> DataFrame:
+        """One row per order, from its pending row and its new facts, with its `deadline`."""
+        known = pending.unionByName(facts, allowMissingColumns=True)
         deadline = f"timestamp_micros(unix_micros(min(ordered_at)) + {self._allowed_micros})"
         deadlines = known.groupBy("order_id").agg(F.expr(deadline).alias("deadline"))
         in_time = "deadline IS NULL OR last_update.event_time <= deadline"
@@ -87,6 +93,22 @@ class DeliveryWatch:
                 F.min("ordered_at").alias("ordered_at"),
                 F.min("delivered_at").alias("delivered_at"),
                 F.expr(f"max(last_update) FILTER (WHERE {in_time}) AS last_update"),
-                F.expr("count(event_time) > 0 AS changed"),
             )
         )
+
+
+def _order_facts(events: DataFrame) -> DataFrame:
+    """What each event tells about its order, in the shape of a pending row."""
+    is_delivery = f"{IS_UPDATE} AND shipping_status = 'delivered'"
+    return (
+        order_events(events)
+        .where("event_time IS NOT NULL")
+        .selectExpr(
+            "order_id",
+            f"if({IS_PURCHASE}, event_time, NULL) AS ordered_at",
+            f"if({is_delivery}, event_time, NULL) AS delivered_at",
+            f"if({IS_UPDATE}, {UPDATE}, NULL) AS last_update",
+            "event_time",
+            "arrival_id",
+        )
+    )

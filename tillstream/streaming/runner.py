@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.session import executor_heap_bytes, overriding, runs_in_one_process
-from tillstream.sources.files import exists, make_folder, read_note, write_note
+from tillstream.sources.files import exists, read_note, write_note
 
 # In place of a period in seconds: process what is there, then stop.
 UNTIL_CAUGHT_UP = None
@@ -54,15 +54,25 @@ class StreamRun:
     max_events: int | None = None
 
     def start(
-        self, spark: SparkSession, writer: DataStreamWriter, state_rows_per_event: int = 1
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        *,
+        state_rows_per_event: int = 1,
+        watermark_releases_rows: bool = False,
     ) -> StreamingQuery:
-        """Start or resume the query. Settings that the session has itself are left alone."""
+        """Start or resume the query. Settings that the session has itself are left alone.
+
+        If the `watermark_releases_rows`, a batch without input follows each one that moves it.
+        Other queries only drop state then, which can wait for their next input.
+        """
         if self.period_seconds is UNTIL_CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
         else:
             period = f"{round(self.period_seconds * 1000)} milliseconds"
             writer = writer.trigger(processingTime=period)
         wanted = _ONE_WATERMARK | self._state_settings(spark, state_rows_per_event)
+        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = str(watermark_releases_rows)
         if runs_in_one_process(spark):
             wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query takes a copy of the session's settings when it starts.
@@ -111,9 +121,3 @@ def append_batch(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
     batch_folder = f"{folder}/{batch_label(rows, batch_id)}"
     rows.write.mode("overwrite").parquet(batch_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(batch_folder)
-
-
-def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows that `append_batch` has added to a folder."""
-    make_folder(spark, folder)
-    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)

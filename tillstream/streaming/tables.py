@@ -1,14 +1,16 @@
 """Tables that a stream keeps current: daily metrics and shipping statuses.
 
 Totals live in the query's state, and each batch upserts the new totals of the keys it touched.
-A replayed batch arrives at the same totals, so nothing counts twice. No event is too late.
+A replayed batch arrives at the same totals, so nothing counts twice. An event counts however
+late it arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import utc_date
-from tillstream.operators.metrics import METRIC_FIELDS, daily_product_metrics
+from tillstream.operators.metrics import METRIC_FIELDS, daily_totals, metrics_from_totals
 from tillstream.operators.orders import shipment_status
 from tillstream.operators.wire import decode_events
 from tillstream.sources.keyed_table import KeyedTable
@@ -23,10 +25,18 @@ def live_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, f"{columns}, reference_date STRING", keys)
 
 
-def start_live_metrics(lines: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep the daily product metrics current from a stream of (`ingest_time`, `line`) rows."""
-    metrics = daily_product_metrics(decode_events(lines, METRIC_FIELDS), utc_date("ingest_time"))
-    return _upsert_changes(metrics, table, run)
+def start_live_metrics(
+    lines: DataFrame, table: KeyedTable, run: StreamRun, open_days: int = 31
+) -> StreamingQuery:
+    """Keep the daily product metrics current from a stream of (`ingest_time`, `line`) rows.
+
+    A line's day is that of the collector's clock, so old days get no more lines. Their totals
+    leave the state, but not the table, once ingest has moved on by more than `open_days`.
+    """
+    events = decode_events(lines, METRIC_FIELDS).withWatermark("ingest_time", f"{open_days} days")
+    totals = daily_totals(events, F.window("ingest_time", "1 day"))
+    dated = totals.withColumn("reference_date", utc_date("reference_date.start"))
+    return _upsert_changes(metrics_from_totals(dated), table, run)
 
 
 def shipment_status_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -74,17 +74,18 @@ def start_trend_log(
 def start_alert_export(
     interactions: DataFrame,
     writer: CellWriter,
+    put_log: str,
     run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
     retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> StreamingQuery:
-    """Send every alert to a key-value store as four cells.
+    """Send every alert to a key-value store as four cells, and log the writes in `put_log`.
 
     A cell that fails on all attempts fails the query. A restart sends its whole batch again.
     """
 
     def export(closed: DataFrame, _: int) -> None:
-        send_cells(to_cells(trend_alerts(closed, settings)), writer, retry_waits)
+        send_cells(to_cells(trend_alerts(closed, settings)), writer, put_log, retry_waits)
 
     return _on_closed_windows(interactions, export, run, settings)
 
@@ -137,4 +138,9 @@ def _on_closed_windows(
 ) -> StreamingQuery:
     counts = trend_counts(interactions, settings)
     writer = counts.writeStream.outputMode("append").foreachBatch(handle)
-    return run.start(interactions.sparkSession, writer, settings.windows_per_event)
+    return run.start(
+        interactions.sparkSession,
+        writer,
+        state_rows_per_event=settings.windows_per_event,
+        watermark_releases_rows=True,
+    )
