@@ -55,7 +55,7 @@ def write_awkward_tables(folder):
                 rng.randrange(3) if number % 2 else 0,
                 date(2025, 4, rng.choice([1, 2, 4, 5])),
                 rng.choice([0, 7]),
-                rng.choice(["a.jsonl", "A.jsonl", "", "x/y=é %41+"]),
+                rng.choice(["a.jsonl", "A.jsonl", "", "x/y=é %41+~41"]),
                 _line(rng)[1],
             )
             for number in range(250)

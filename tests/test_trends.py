@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    DAY,
     START,
     bag_of,
     event,
@@ -94,6 +95,18 @@ def test_back_to_back_batches_drop_the_same_late_events(spark, tmp_path):
     assert by_window_end(read_folder(spark, log, TREND_LOG_SCHEMA)) == COUNTED_IN_TIME
 
 
+def test_a_clock_in_the_far_future_can_be_kept_from_closing_windows(spark, tmp_path):
+    in_a_century = 36_500 * DAY
+    batches = [[event("click", 1), event("click", in_a_century)], [event("click", 2)]]
+    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
+    settings = TrendSettings(max_lead_seconds=60)
+    replay(
+        event_batches(spark, *batches, [event("click", 15)]),
+        lambda stream: start_trend_log(stream, log, run, settings),
+    )
+    assert by_window_end(read_folder(spark, log, TREND_LOG_SCHEMA)) == {5: 2, 10: 2}
+
+
 def test_only_interactions_close_windows_and_reruns_change_nothing(system, tmp_path):
     await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
     assert rows_of(system.alerts.read()) == []

@@ -156,7 +156,7 @@ def _arriving_lines(system: ShopSystem, args: Namespace) -> DataFrame:
 
 
 def _trend_settings(args: Namespace) -> TrendSettings:
-    return TrendSettings(args.window, args.slide, args.delay, args.threshold)
+    return TrendSettings(args.window, args.slide, args.delay, args.threshold, args.max_lead)
 
 
 def _instant(text: str) -> datetime:
@@ -186,6 +186,7 @@ def _trend_options(parser: ArgumentParser) -> None:
     parser.add_argument("--slide", type=int, default=DEFAULT_TRENDS.slide_seconds, help="seconds")
     parser.add_argument("--delay", type=int, default=DEFAULT_TRENDS.delay_seconds, help="seconds")
     parser.add_argument("--threshold", type=int, default=DEFAULT_TRENDS.threshold, help="events")
+    parser.add_argument("--max-lead", type=int, help="skip events this many seconds in the future")
 
 
 def _once_option(parser: ArgumentParser) -> None:

@@ -47,7 +47,7 @@ def score_automation(events: DataFrame) -> DataFrame:
 def without_automated(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events outside the sessions that `score_automation` found automated."""
     automated = materialize(verdicts.where("automated").select("session_id"))
-    return events.join(automated, "session_id", "left_anti")
+    return salted_join(events, automated, ["session_id"], "left_anti")
 
 
 def _session_traits(events: DataFrame) -> DataFrame:

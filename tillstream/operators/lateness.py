@@ -14,6 +14,7 @@ from tillstream.functions.clock import (
 )
 from tillstream.functions.measures import count_where
 from tillstream.operators.ordered import look_back, max_before, min_before
+from tillstream.operators.skew import salted_join
 from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, trend_alerts, trend_counts
 from tillstream.scratch import materialize
 
@@ -140,11 +141,12 @@ def ingest_gaps(events: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
     hours = F.sequence(
         period_number("gap_start", SECONDS_PER_HOUR), period_number("gap_end", SECONDS_PER_HOUR)
     )
+    delayed = events.where("event_time < ingest_time").select(
+        period_number("event_time", SECONDS_PER_HOUR).alias("hour"), "event_time", "arrival_id"
+    )
     # Gaps do not overlap, so joining on the hour gives an event only a few to compare with.
     held = (
-        events.where("event_time < ingest_time")
-        .withColumn("hour", period_number("event_time", SECONDS_PER_HOUR))
-        .join(gaps.withColumn("hour", F.explode(hours)), "hour")
+        salted_join(delayed, gaps.withColumn("hour", F.explode(hours)), ["hour"])
         .where("event_time > gap_start AND event_time < gap_end")
         .selectExpr("gap_start", "gap_end", "1 AS events")
     )

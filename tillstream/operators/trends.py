@@ -29,6 +29,9 @@ class TrendSettings:
     delay_seconds: int = 5
     # The least number of interactions in a window that raises an alert.
     threshold: int = 3
+    # If set, a live job ignores interactions timed further ahead of its own clock than this.
+    # Otherwise a single producer with a wrong clock can close all windows for a long time to come.
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.slide_seconds <= self.window_seconds:
@@ -73,13 +76,20 @@ def trend_counts(interactions: DataFrame, settings: TrendSettings = DEFAULT_TREN
     A stream gets its watermark here, after the filters, so that only interactions advance time.
     """
     if interactions.isStreaming:
-        interactions = interactions.withWatermark("event_time", f"{settings.delay_seconds} seconds")
+        interactions = _with_watermark(interactions, settings)
     counted = interactions.groupBy("product_id", settings.windows()).count()
     return counted.selectExpr(
         "product_id", "count", "window.start AS window_start", "window.end AS window_end"
     )
 
 
+def _with_watermark(interactions: DataFrame, settings: TrendSettings) -> DataFrame:
+    if settings.max_lead_seconds is not None:
+        latest_credible = f"current_timestamp() + INTERVAL {settings.max_lead_seconds} SECONDS"
+        interactions = interactions.where(f"event_time <= {latest_credible}")
+    return interactions.withWatermark("event_time", f"{settings.delay_seconds} seconds")
+
+
 def trend_alerts(trends: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) -> DataFrame:
     """The trends that reach the threshold, keyed by product and window end in milliseconds."""
     alerts = trends.where(F.col("count") >= settings.threshold)

@@ -11,28 +11,47 @@ from tillstream.sources.tables import read_table
 
 
 def alert_table_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """The log of cell writes as a typed table, with the current value of every cell."""
+    """The log of cell writes as a typed table, with the current value of every cell.
+
+    One row per `row_key`. Each cell is its own last write, so a row may mix runs. A cell that was
+    never written, or does not parse, is null.
+    """
     return to_alerts(read_table(spark, tables, "alert_puts"))
 
 
 def alert_first_keys(spark: SparkSession, tables: str, keys: int = 10) -> DataFrame:
-    """The cells of the first alerts in key order, as a limited scan of the store shows them."""
+    """The cells of the first alerts in key order, as a limited scan of the store shows them.
+
+    A quick look at what the store holds. Keys sort by their bytes, not by time, and a half-written
+    alert shows with the cells it has.
+    """
     return first_cells(read_table(spark, tables, "alert_puts"), keys)
 
 
 def alert_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Recompute alerts from history and merge them into the existing ones; the last write wins."""
+    """Recompute alerts from history and merge them into the existing ones; the last write wins.
+
+    Returns the stored table, with the `action` taken for each key: 'inserted', 'updated' or 'kept'.
+    A recomputed alert replaces the old one even with a lower count, and nothing is deleted.
+    """
     table = scratch_system(spark).alerts
     table.upsert(alert_table_scan(spark, tables))
     return merge_alerts(table, trend_alerts(spark, tables))
 
 
 def alert_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts of the whole history as text cells, for filling a key-value store anew."""
+    """The alerts of the whole history as text cells, for filling a key-value store anew.
+
+    Four rows per alert: its product, its count and the two bounds of its window.
+    """
     return to_cells(trend_alerts(spark, tables))
 
 
 def alert_store_repair(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the alerts that a failed export left half written, and restore what their keys tell."""
+    """Find the alerts that a failed export left half written, and restore what their keys tell.
+
+    A copy of the store gets the missing product and window cells. The key does not tell the count,
+    so a missing one stays null. One row per alert that lacked any cell.
+    """
     repaired = f"{scratch_folder(spark, 'repair')}/alert_puts"
     return repair_store(read_table(spark, tables, "alert_puts"), repaired)

@@ -10,27 +10,47 @@ from tillstream.sources.tables import read_table
 
 
 def approx_product_reach(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many distinct shoppers touched and bought each product."""
+    """About how many distinct shoppers touched and bought each product.
+
+    `events` is exact. `shoppers` and `buyers` come from HyperLogLog sketches, which are usually
+    within 2%.
+    """
     return sketches.product_reach(read_table(spark, tables, "shop_events"))
 
 
 def approx_rolling_active_users(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily, seven-day and cumulative active shoppers, from stored daily sketches."""
+    """Daily, seven-day and cumulative active shoppers, from stored daily sketches.
+
+    Distinct counts of days cannot be added, but their sketches can be merged. So longer periods
+    never read the events again. One row per day with any activity.
+    """
     active_users = ActiveUsers(spark, scratch_folder(spark, "sketches"))
     active_users.add(read_table(spark, tables, "shop_events"))
     return active_users.read()
 
 
 def approx_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """How long events take to arrive each day, to check the watermark against real delays."""
+    """How long events take to arrive each day, to check the watermark against real delays.
+
+    Counts and the maximum are exact. Each quantile is a real lag whose rank is off by at most 0.02%
+    of the day's events. Lags are negative where a producer's clock runs ahead.
+    """
     return sketches.lag_quantiles(read_table(spark, tables, "shop_events"))
 
 
 def approx_heavy_products(spark: SparkSession, tables: str) -> DataFrame:
-    """The products with at least half a percent of a day's interactions."""
+    """The products with at least half a percent of a day's interactions.
+
+    None of them is missed, and none under 0.4% is listed. An `estimate` is off by at most 0.1% of
+    the exact `day_total`, in memory that does not grow with the catalogue.
+    """
     return sketches.heavy_products(interactions(read_table(spark, tables, "shop_events")))
 
 
 def approx_category_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many shoppers every two categories share, for campaigns across them."""
+    """About how many shoppers every two categories share, for campaigns across them.
+
+    One row per pair, in byte order, with the shoppers in either category and in both. Errors are a
+    few percent of `either_users` at most.
+    """
     return sketches.category_overlap(read_table(spark, tables, "shop_events"))

@@ -11,46 +11,78 @@ from tillstream.sources.tables import read_table
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:
-    """The typed event in each log line that is exactly one JSON object."""
+    """The typed event in each log line that is exactly one JSON object.
+
+    Other lines give no row and no error. Text fields are not validated or trimmed, and `event_time`
+    stays text. A missing field, or a number that cannot be read, is null.
+    """
     return wire.decode_events(read_table(spark, tables, "event_log").drop("ingest_time"))
 
 
 def encode_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the event history as JSON-line files for replay or backfill; return each line."""
+    """Export the event history as JSON-line files for replay or backfill; return each line.
+
+    Lines are compact, keep nulls and give times to the millisecond, so decoding them returns the
+    events. One row per `arrival_id`.
+    """
     lines = wire.encode_events(read_table(spark, tables, "shop_events").drop("ingest_time"))
     write_lines(lines, scratch_folder(spark, "export"))
     return lines
 
 
 def event_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each archive day's lines, valid events and product events."""
+    """Each archive day's lines, valid events and product events.
+
+    These are the figures that the daily job logs, for all days at once. A drop from one to the next
+    shows producers sending garbage, or events without a product.
+    """
     return quality.line_counts(read_table(spark, tables, "event_log"))
 
 
 def product_interactions(spark: SparkSession, tables: str) -> DataFrame:
-    """The clicks, carts and purchases in the log that the trend job accepts."""
+    """The clicks, carts and purchases in the log that the trend job accepts.
+
+    A line needs an event id, a product and a UTC time ending in Z. That time is cut to
+    milliseconds. Repeated lines all stay.
+    """
     return decode_interactions(read_table(spark, tables, "event_log").drop("ingest_time"))
 
 
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine the log lines that the jobs would drop silently; return each with its reason."""
+    """Quarantine the log lines that the jobs would drop silently; return each with its reason.
+
+    The `reason` is the first of 'blank', 'malformed', 'missing_field' and 'bad_time' that applies.
+    `counted_in_metrics` marks those that the daily job counts anyway, as it needs only a product.
+    """
     folder = f"{scratch_folder(spark, 'quarantine')}/lines"
     quarantined = quarantine_lines(read_table(spark, tables, "event_log"), folder)
     return quarantined.select("line_id", "reason", "counted_in_metrics", "line")
 
 
 def event_rule_violations(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine the events that break the rules of their type; return each broken rule."""
+    """Quarantine the events that break the rules of their type; return each broken rule.
+
+    One row per `arrival_id` and `field`, whose `problem` is 'missing', 'empty' or, for the type
+    itself, 'unknown'. Events without any go to a clean table.
+    """
     folder = f"{scratch_folder(spark, 'quarantine')}/events"
     quarantined = quarantine_events(read_table(spark, tables, "shop_events"), folder)
     return quarantined.selectExpr("arrival_id", "inline(violations)")
 
 
 def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """The keys and value types that producers sent each day, and which of them are expected."""
+    """The keys and value types that producers sent each day, and which of them are expected.
+
+    One row per day, top-level `field` and `json_type`, with its number of `lines`. A new unexpected
+    row is the first sign that a producer has changed its format.
+    """
     return quality.field_usage(read_table(spark, tables, "event_log"))
 
 
 def batch_stream_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Why the daily job and the trend job count different numbers of events in the same lines."""
+    """Why the daily job and the trend job count different numbers of events in the same lines.
+
+    Per day and product, `batch_events` is split into the `stream_events` that trends accept too,
+    and those lost to another type, a missing id or a bad time, in that order.
+    """
     return quality.reconcile_jobs(read_table(spark, tables, "event_log"))

@@ -18,7 +18,11 @@ from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 
 
 def ingest_fanout_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the event log into the hourly archive and the hand-off folder; read both back."""
+    """Stream the event log into the hourly archive and the hand-off folder; read both back.
+
+    Each line comes back twice, once per `sink`, exactly as it arrived, even if blank or broken.
+    Only the archive's copy has an `ingest_date` and `ingest_hour`.
+    """
     system = scratch_system(spark)
     lines = stream_table(spark, tables, "event_log")
     await_all(*system.start_ingest(lines, UNTIL_CAUGHT_UP, UNTIL_CAUGHT_UP))
@@ -32,7 +36,11 @@ def ingest_fanout_job(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_from_start_time(
     spark: SparkSession, tables: str, start_time: datetime = datetime(2025, 4, 4, 15, tzinfo=UTC)
 ) -> DataFrame:
-    """Start ingest without its backlog: hand on only the lines that arrive from `start_time`."""
+    """Start ingest without its backlog: hand on only the lines that arrive from `start_time`.
+
+    The collector's clock decides, so an old event that arrives after the start is kept. The rows
+    are read back from the folder that the stream wrote.
+    """
     folder, checkpoint = scratch_folder(spark, "lines"), scratch_folder(spark, "checkpoint")
     lines = since_first_start(stream_table(spark, tables, "event_log"), start_time, checkpoint)
     await_all(start_handoff(lines, folder, StreamRun(checkpoint), file_format="parquet"))
@@ -40,21 +48,32 @@ def ingest_from_start_time(
 
 
 def finished_files_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Deliver the lines of the rolled files, except each folder's newest, which may be open."""
+    """Deliver the lines of the rolled files, except each folder's newest, which may be open.
+
+    One row per delivered line, with its `folder` and `file_name`. Age goes by modification time, as
+    names say nothing about it.
+    """
     ready = scratch_folder(spark, "ready")
     deliver_finished_files(read_table(spark, tables, "handoff_files"), ready)
     return read_ready(spark, ready).select("folder", "file_name", "line")
 
 
 def history_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the history files into the archive, each as last uploaded, and read them back."""
+    """Load the history files into the archive, each as last uploaded, and read them back.
+
+    A file is known by its date, hour and name. Uploading it again replaces all its lines, so a
+    corrected file never adds to the faulty one. One row per stored line.
+    """
     archive = scratch_system(spark).archive
     archive.backfill(read_table(spark, tables, "history_lines"))
     return archive.read().select("archive_date", "archive_hour", "file_name", "line")
 
 
 def archive_day_scan(spark: SparkSession, tables: str, day: str = "2025-04-04") -> DataFrame:
-    """Archive all live and uploaded lines, then read one day of both without opening the rest."""
+    """Archive all live and uploaded lines, then read one day of both without opening the rest.
+
+    One row per stored line; `origin` tells 'live' from 'backfill'. This is the daily job's input.
+    """
     archive = scratch_system(spark).archive
     archive.store(read_table(spark, tables, "event_log"))
     archive.backfill(read_table(spark, tables, "history_lines"))
@@ -64,7 +83,11 @@ def archive_day_scan(spark: SparkSession, tables: str, day: str = "2025-04-04")
 def archive_compaction(
     spark: SparkSession, tables: str, roll_seconds: int = 1200, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> DataFrame:
-    """Archive the event log in small rolls, merge each hour's files, and measure the outcome."""
+    """Archive the event log in small rolls, merge each hour's files, and measure the outcome.
+
+    Frequent rolling leaves files too small to read efficiently. One row per hour: its lines and
+    bytes as read from the merged files, and its number of files before and after.
+    """
     archive = scratch_system(spark).archive
     roll = period_number("ingest_time", roll_seconds) * roll_seconds * 1000
     archive.store(read_table(spark, tables, "event_log"), roll)
@@ -86,7 +109,11 @@ def archive_compaction(
 
 
 def archive_to_event_history_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive live and uploaded lines, parse them once into a typed history, and read that."""
+    """Archive live and uploaded lines, parse them once into a typed history, and read that.
+
+    One row per readable line, under the day and hour of the archive folder that held it. The
+    history has the schema of `shop_events`, so every other analysis can run on it.
+    """
     archive, history = scratch_system(spark).archive, scratch_folder(spark, "tables")
     archive.store(read_table(spark, tables, "event_log"))
     archive.backfill(read_table(spark, tables, "history_lines"))

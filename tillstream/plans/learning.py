@@ -8,8 +8,8 @@ from tillstream.functions.clock import midnight, utc_date
 from tillstream.models import automation, delay_risk, forecast, propensity, segments, similarity
 from tillstream.models.classifier import ranking_quality
 from tillstream.models.recommendations import TasteModel
-from tillstream.operators.metrics import daily_product_metrics
-from tillstream.operators.trends import interactions, trend_alerts, trend_counts
+from tillstream.operators.metrics import METRIC_FIELDS, daily_product_metrics
+from tillstream.operators.trends import INTERACTION_FIELDS, interactions, trend_alerts, trend_counts
 from tillstream.sources.tables import read_table
 from tillstream.streaming.replay import split_at
 
@@ -17,14 +17,22 @@ log = logging.getLogger(__name__)
 
 
 def purchase_propensity(spark: SparkSession, tables: str, cut_day: str = "2025-03-24") -> DataFrame:
-    """For sessions opened from `cut_day` on, the chance that they go on to a purchase."""
+    """For sessions opened from `cut_day` on, the chance that they go on to a purchase.
+
+    A session is scored at its third click or cart, early enough to act on. The model learns only
+    from earlier sessions; `purchased` is what then happened, and the quality is logged.
+    """
     scored = propensity.score_sessions(read_table(spark, tables, "shop_events"), cut_day)
     log.info("purchase propensity: %s", ranking_quality(scored, "score", "purchased"))
     return scored
 
 
 def shipment_delay_risk(spark: SparkSession, tables: str, cut_day: str = "2025-03-17") -> DataFrame:
-    """For orders placed from `cut_day` on, the chance that their shipment is delayed."""
+    """For orders placed from `cut_day` on, the chance that their shipment is delayed.
+
+    The `risk` uses only what was ordered and how earlier orders went. `delayed` is what then
+    happened, and the quality is logged.
+    """
     scored = delay_risk.score_orders(read_table(spark, tables, "shop_events"), cut_day)
     log.info("shipment delay risk: %s", ranking_quality(scored, "risk", "delayed"))
     return scored
@@ -33,7 +41,11 @@ def shipment_delay_risk(spark: SparkSession, tables: str, cut_day: str = "2025-0
 def product_recommendations(
     spark: SparkSession, tables: str, cut_day: str = "2025-03-24"
 ) -> DataFrame:
-    """Ten new products for each shopper, learned from what arrived before `cut_day`."""
+    """Ten new products for each shopper, learned from what arrived before `cut_day`.
+
+    One row per shopper and `position`. The lists are tested on the later events, and their hits are
+    logged beside those of simply offering the most popular products.
+    """
     earlier, later = split_at(read_table(spark, tables, "shop_events"), midnight(cut_day))
     model = TasteModel(earlier)
     log.info("product recommendations: %s", model.hits(later))
@@ -43,38 +55,63 @@ def product_recommendations(
 def product_demand_forecast(
     spark: SparkSession, tables: str, first_day: str = "2025-03-24"
 ) -> DataFrame:
-    """Each product's purchases in the week from `first_day`: forecast, baseline and actual."""
+    """Each product's purchases in the week from `first_day`: forecast, baseline and actual.
+
+    One row per day and product that had sold before. The `baseline` is its mean per earlier day;
+    the `forecast` adds the rhythm of the week. The errors of both are logged.
+    """
     forecasts = forecast.forecast_week(read_table(spark, tables, "shop_events"), first_day)
     log.info("product demand forecast: %s", forecast.forecast_errors(forecasts))
     return forecasts
 
 
 def shopper_segments(spark: SparkSession, tables: str) -> DataFrame:
-    """Five segments of shoppers, by how recently and how much they browse and buy."""
+    """Five segments of shoppers, by how recently and how much they browse and buy.
+
+    One row per shopper, with the four traits that k-means groups them by. The `segment` numbers
+    mean nothing by themselves; read each segment's traits to name it.
+    """
     return segments.segment_shoppers(read_table(spark, tables, "shop_events"))
 
 
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Five alternatives for each product, learned from sessions and checked by the price list."""
+    """Five alternatives for each product, learned from sessions and checked by the price list.
+
+    Only products seen in at least five sessions take part. The model never sees categories, so
+    `same_category` is an independent test of it.
+    """
     similar = similarity.similar_products(read_table(spark, tables, "shop_events"))
     return similarity.with_same_category(similar, read_table(spark, tables, "price_list"))
 
 
 def automated_traffic_detection(spark: SparkSession, tables: str) -> DataFrame:
-    """Every session with the verdict on whether a crawler or script made it."""
+    """Every session with the verdict on whether a crawler or script made it.
+
+    One row per session, with the traits that it was judged by, a `score` from 0 to 1 and
+    `automated`. Short sessions are automated only if their user id gives them away.
+    """
     return automation.score_automation(read_table(spark, tables, "shop_events"))
 
 
 def human_daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily product metrics without automated sessions, whose clicks depress conversion."""
-    return daily_product_metrics(_human_events(spark, tables), utc_date("ingest_time"))
+    """The daily product metrics without automated sessions, whose clicks depress conversion.
+
+    The columns are those of the published table, so the two can be compared row by row.
+    """
+    events = _human_events(spark, tables, "ingest_time", *METRIC_FIELDS)
+    return daily_product_metrics(events, utc_date("ingest_time"))
 
 
 def human_trend_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts that remain when automated sessions do not count."""
-    return trend_alerts(trend_counts(interactions(_human_events(spark, tables))))
+    """The alerts that remain when automated sessions do not count.
+
+    An alert of `trend_alerts` that is missing here was raised by crawlers.
+    """
+    events = _human_events(spark, tables, *INTERACTION_FIELDS)
+    return trend_alerts(trend_counts(interactions(events)))
 
 
-def _human_events(spark: SparkSession, tables: str) -> DataFrame:
+def _human_events(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     events = read_table(spark, tables, "shop_events")
-    return automation.without_automated(events, automation.score_automation(events))
+    needed = events.select("session_id", "arrival_id", *columns)
+    return automation.without_automated(needed, automation.score_automation(events))

@@ -23,7 +23,11 @@ from tillstream.streaming.visits import VisitTracker
 
 
 def stream_daily_metrics(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
-    """The daily product metrics as kept current during the day, from batches of raw lines."""
+    """The daily product metrics as kept current during the day, from batches of raw lines.
+
+    Every batch upserts the rows that it changes, so dashboards need not wait for the nightly job.
+    In the end each day equals what that job publishes.
+    """
     stored = read_table(spark, tables, "event_log")
     table, run = live_metrics_table(spark, scratch_folder(spark, "metrics")), scratch_run(stored)
     replay(split_evenly(stored, batches), lambda lines: start_live_metrics(lines, table, run))
@@ -31,7 +35,11 @@ def stream_daily_metrics(spark: SparkSession, tables: str, batches: int = 3) ->
 
 
 def stream_shipment_status(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
-    """Every order's current shipping status, from updates that come late and out of order."""
+    """Every order's current shipping status, from updates that come late and out of order.
+
+    One row per order. The update with the latest event time wins, even after 'delivered'. The row
+    also counts the order's `updates` and tells whether it was `ever_delayed`.
+    """
     stored = status_updates(read_table(spark, tables, "shop_events"))
     table, run = shipment_status_table(spark, scratch_folder(spark, "status")), scratch_run(stored)
     replay(split_evenly(stored, batches), lambda events: start_shipment_status(events, table, run))
@@ -39,7 +47,11 @@ def stream_shipment_status(spark: SparkSession, tables: str, batches: int = 3) -
 
 
 def stream_deduplicate(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
-    """The stream without its redelivered events, so that later jobs count each id once."""
+    """The stream without its redelivered events, so that later jobs count each id once.
+
+    The first arrival of an id passes, however much later its copies come and whatever they hold.
+    Events without an id cannot be matched, so they all pass.
+    """
     stored = read_table(spark, tables, "shop_events")
     folder, run = scratch_folder(spark, "events"), scratch_run(stored)
     replay(split_evenly(stored, batches), lambda events: start_deduplication(events, folder, run))
@@ -48,7 +60,11 @@ def stream_deduplicate(spark: SparkSession, tables: str, batches: int = 3) -> Da
 
 
 def stream_cart_to_purchase(spark: SparkSession, tables: str) -> DataFrame:
-    """Each cart with each purchase of that product in its session within the next half hour."""
+    """Each cart with each purchase of that product in its session within the next half hour.
+
+    One row per pair, with the wait between the two. It is written when the second of them arrives,
+    which may be the cart.
+    """
     stored = read_table(spark, tables, "shop_events").where(f"{IS_CART} OR {IS_PURCHASE}")
     events, folder = stream_table(spark, tables, "shop_events"), scratch_folder(spark, "matches")
     await_all(start_conversions(events, folder, scratch_run(stored), history=stored))
@@ -56,7 +72,11 @@ def stream_cart_to_purchase(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
-    """Each shopper's visits, which end after 30 idle minutes whatever the session ids say."""
+    """Each shopper's visits, which end after 30 idle minutes whatever the session ids say.
+
+    One row per visit, with its first and last time, events, purchases and revenue. Visits that may
+    still go on are included, and no event is dropped for being late.
+    """
     tracker = VisitTracker(spark, scratch_folder(spark, "visits"))
     run = StreamRun(scratch_folder(spark, "checkpoint"))
     await_all(tracker.start(stream_table(spark, tables, "shop_events"), run))
@@ -64,7 +84,11 @@ def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_stalled_orders(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts for orders that were not delivered within four days of their purchase."""
+    """The alerts for orders that were not delivered within four days of their purchase.
+
+    An alert fires once event time has passed the `deadline`, even if nothing more is heard of the
+    order. It holds the status at that time, and a later delivery does not withdraw it.
+    """
     watch = DeliveryWatch(spark, scratch_folder(spark, "deadlines"))
     run = StreamRun(scratch_folder(spark, "checkpoint"))
     await_all(watch.start(stream_table(spark, tables, "shop_events"), run))

@@ -16,7 +16,11 @@ from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
 
 
 def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Hand the event log to the trend job as JSON-line files, and read its alert table."""
+    """Hand the event log to the trend job as JSON-line files, and read its alert table.
+
+    The files form one batch, so no event is late. One row per product and closed window with at
+    least three interactions; the job also logs the windows with fewer.
+    """
     lines = read_table(spark, tables, "event_log")
     system = scratch_system(spark, max_events=lines.count())
     write_lines(lines, system.handoff_folder)
@@ -27,7 +31,11 @@ def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
 def trend_alert_restart(
     spark: SparkSession, tables: str, stop_day: str = "2025-03-17"
 ) -> DataFrame:
-    """The alert table of a trend job that stops at a midnight and resumes with its open windows."""
+    """The alert table of a trend job that stops at a midnight and resumes with its open windows.
+
+    Windows that closed before the stop stay closed, so a late event after it counts only in those
+    still open. The result is that of an uninterrupted run over the same two batches.
+    """
     stored = _stored_events(spark, tables)
     alerts = trends.alert_table(spark, scratch_folder(spark, "warehouse"))
     log, run = scratch_folder(spark, "log"), scratch_run(stored)
@@ -41,7 +49,11 @@ def trend_alert_restart(
 def handoff_to_alert_cells_job(
     spark: SparkSession, tables: str, writer: CellWriter = log_only_writer
 ) -> DataFrame:
-    """Stream the finished rolled files into alerts, export those as cells, and read the store."""
+    """Stream the finished rolled files into alerts, export those as cells, and read the store.
+
+    Each alert goes to `writer` as four text cells, with retries. One row per cell, with the last
+    value that the store accepted.
+    """
     files = read_table(spark, tables, "handoff_files")
     system = scratch_system(spark, max_events=file_lines(files).count())
     system.export_alerts(files, writer)
@@ -49,7 +61,10 @@ def handoff_to_alert_cells_job(
 
 
 def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The JSON line logged for each closed window, also under the alert threshold."""
+    """The JSON line logged for each closed window, also under the alert threshold.
+
+    One row per product and window, written once. The log shows why an alert did not fire.
+    """
     log, run = scratch_folder(spark, "log"), scratch_run(_stored_events(spark, tables))
     await_all(trends.start_trend_log(_interaction_stream(spark, tables), log, run))
     logged = read_folder(spark, log, trends.TREND_LOG_SCHEMA)
@@ -57,7 +72,11 @@ def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: int = 4) -> DataFrame:
-    """The windows released over several batches, without the events that came after they closed."""
+    """The windows released over several batches, without the events that came after they closed.
+
+    Events arrive in their real order. A count holds all interactions that were in time, and any
+    late ones that came in the same batch as the event that outran them.
+    """
     stored = _stored_events(spark, tables)
     log, run = scratch_folder(spark, "log"), scratch_run(stored)
     replay(
@@ -68,14 +87,21 @@ def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: in
 
 
 def stream_top_trending(spark: SparkSession, tables: str) -> DataFrame:
-    """The leaderboard of each closed window: its three most active alerting products."""
+    """The leaderboard of each closed window: its three most active alerting products.
+
+    Ties go by product id. A window with fewer alerting products has fewer rows.
+    """
     board, run = scratch_folder(spark, "board"), scratch_run(_stored_events(spark, tables))
     await_all(trends.start_leaderboard(_interaction_stream(spark, tables), board, run))
     return read_folder(spark, board, trends.LEADERBOARD_SCHEMA)
 
 
 def stream_category_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """Trending categories, by the price list instead of what the events claim."""
+    """Trending categories, by the price list instead of what the events claim.
+
+    One row per category and closed window with at least three interactions, with the number of
+    different `products` among them. Products without a listed category count as 'unknown'.
+    """
     folder, run = scratch_folder(spark, "categories"), scratch_run(_stored_events(spark, tables))
     stream, price_list = _interaction_stream(spark, tables), read_table(spark, tables, "price_list")
     await_all(trends.start_category_trends(stream, price_list, folder, run))

@@ -20,7 +20,11 @@ from tillstream.streaming.replay import split_at
 
 
 def daily_metrics_job(spark: SparkSession, tables: str, day: str = "2025-04-04") -> DataFrame:
-    """Archive the event log, run the daily job for one day, and read what it published."""
+    """Archive the event log, run the daily job for one day, and read what it published.
+
+    One row per product and category, through the catalog table. The job reads only that day's
+    folders, logs its event counts and prints the best earners.
+    """
     system = scratch_system(spark)
     system.archive.store(read_table(spark, tables, "event_log"))
     run_daily_metrics(system.archive, system.metrics, day)
@@ -28,7 +32,11 @@ def daily_metrics_job(spark: SparkSession, tables: str, day: str = "2025-04-04")
 
 
 def backfill_to_report_job(spark: SparkSession, tables: str, day: str = "2025-04-04") -> DataFrame:
-    """Upload history beside the live archive, publish one day of both, and report its revenue."""
+    """Upload history beside the live archive, publish one day of both, and report its revenue.
+
+    The report is SQL on the catalog table: every product and category of the day, by revenue. A
+    line that is in both the live archive and an upload counts twice.
+    """
     system = scratch_system(spark)
     system.archive.store(read_table(spark, tables, "event_log"))
     system.archive.backfill(read_table(spark, tables, "history_lines"))
@@ -39,7 +47,11 @@ def backfill_to_report_job(spark: SparkSession, tables: str, day: str = "2025-04
 def daily_partition_rewrite(
     spark: SparkSession, tables: str, rerun_days: Sequence[str] = ("2025-04-02", "2025-04-04")
 ) -> DataFrame:
-    """Publish every live day, upload history, and rerun chosen days; the others stay as is."""
+    """Publish every live day, upload history, and rerun chosen days; the others stay as is.
+
+    Returns the whole table. History for a day that is not rerun stays unpublished, so a backfill
+    never changes figures by surprise.
+    """
     system = scratch_system(spark)
     system.archive.store(read_table(spark, tables, "event_log"))
     publish_archive_days(system.archive, system.metrics, system.archive.days())
@@ -49,7 +61,11 @@ def daily_partition_rewrite(
 
 
 def ingest_to_alerts_and_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Run ingest, trend alerts and daily metrics together; show alerts beside sales."""
+    """Run ingest, trend alerts and daily metrics together; show alerts beside sales.
+
+    One row per `day` and product in either stored table, with zeros for the side it lacks. Sales
+    belong to their ingest day, and alerts to the day on which their window starts.
+    """
     system = scratch_system(spark, max_events=read_table(spark, tables, "event_log").count())
     system.catch_up(stream_table(spark, tables, "event_log"))
     return system.alerts_beside_sales()
@@ -58,21 +74,33 @@ def ingest_to_alerts_and_metrics_job(spark: SparkSession, tables: str) -> DataFr
 def daily_metrics_range(
     spark: SparkSession, tables: str, first_day: str | None = None, last_day: str | None = None
 ) -> DataFrame:
-    """Publish the metrics of the event history, for a range of days or all, in one run."""
+    """Publish the metrics of the event history, for a range of days or all, in one run.
+
+    One row per ingest day, product and category, read back through the catalog. Each day comes out
+    as it would from a run of its own.
+    """
     table = scratch_system(spark).metrics
     publish_event_history(read_table(spark, tables, "shop_events"), table, first_day, last_day)
     return table.read()
 
 
 def top_products(spark: SparkSession, tables: str, limit: int = 50) -> DataFrame:
-    """Each day's best-earning products with their full metrics."""
+    """Each day's best-earning products with their full metrics.
+
+    Ties in revenue go by product and category, so `position` has no gaps or repeats. A product seen
+    under two categories competes twice.
+    """
     events = read_table(spark, tables, "shop_events")
     daily = metrics.daily_product_metrics(events, utc_date("ingest_time"))
     return metrics.top_products(daily, limit)
 
 
 def catalog_listing(spark: SparkSession, tables: str, database: str | None = None) -> DataFrame:
-    """Publish the metrics, register them once more, and list the database's tables and columns."""
+    """Publish the metrics, register them once more, and list the database's tables and columns.
+
+    One row per column, from the catalog itself. It shows what SQL users will find, and that
+    registering is safe to repeat.
+    """
     table = scratch_system(spark, database).metrics
     publish_event_history(read_table(spark, tables, "shop_events"), table)
     table.register()
@@ -82,7 +110,11 @@ def catalog_listing(spark: SparkSession, tables: str, database: str | None = Non
 def catalog_partition_recovery(
     spark: SparkSession, tables: str, unregistered_from: str = "2025-03-17"
 ) -> DataFrame:
-    """Write the later days as files only, recover them, and total each day through the catalog."""
+    """Write the later days as files only, recover them, and total each day through the catalog.
+
+    This is the repair for partitions that were copied or restored into the table's folder, which
+    SQL cannot see until then. No data is rewritten.
+    """
     table = scratch_system(spark).metrics
     earlier, later = split_at(read_table(spark, tables, "shop_events"), midnight(unregistered_from))
     publish_event_history(earlier, table)

@@ -13,7 +13,11 @@ from tillstream.streaming.replay import split_at
 def order_ledger_merge(
     spark: SparkSession, tables: str, second_load_from: str = "2025-03-17"
 ) -> DataFrame:
-    """The order ledger after merging the history into it in two loads."""
+    """The order ledger after merging the history into it in two loads.
+
+    One row per order, with its purchases, value and latest status. The second load reads only its
+    own events and the ledger, and the result is that of a single load.
+    """
     ledger = OrderLedger(spark, scratch_folder(spark, "ledger"))
     first, second = split_at(read_table(spark, tables, "shop_events"), midnight(second_load_from))
     ledger.merge(first, f"before-{second_load_from}")
@@ -22,20 +26,36 @@ def order_ledger_merge(
 
 
 def delivery_times(spark: SparkSession, tables: str) -> DataFrame:
-    """Per order day, how many orders were delayed or delivered, and how long delivery took."""
+    """Per order day, how many orders were delayed or delivered, and how long delivery took.
+
+    An order is placed at its first purchase, and only updates from then on count. The median and
+    the 90th percentile are exact, over the delivered orders.
+    """
     return orders.delivery_times(read_table(spark, tables, "shop_events"))
 
 
 def delivery_curves(spark: SparkSession, tables: str) -> DataFrame:
-    """The share of each category's orders delivered by each hour, allowing for those still open."""
+    """The share of each category's orders delivered by each hour, allowing for those still open.
+
+    One row per category and whole `hour` since ordering in which any order arrived. Read it to
+    choose a delivery promise that a given share of orders will keep.
+    """
     return orders.delivery_curves(read_table(spark, tables, "shop_events"))
 
 
 def shipment_transitions(spark: SparkSession, tables: str) -> DataFrame:
-    """The moves between shipping statuses, to find where orders wait or go backwards."""
+    """The moves between shipping statuses, to find where orders wait or go backwards.
+
+    One row per pair of statuses that follow each other in event time: how often, in how many
+    orders, and the mean and longest wait in the first.
+    """
     return orders.status_transitions(read_table(spark, tables, "shop_events"))
 
 
 def daily_order_backlog(spark: SparkSession, tables: str) -> DataFrame:
-    """The orders in each shipping status at the end of every day, as known at the time."""
+    """The orders in each shipping status at the end of every day, as known at the time.
+
+    An order keeps its status until a newer update has arrived. So a late update never rewrites an
+    earlier day, and the rows match what the warehouse saw then.
+    """
     return orders.daily_backlog(read_table(spark, tables, "shop_events"))

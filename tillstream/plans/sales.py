@@ -7,47 +7,83 @@ from tillstream.sources.tables import read_table
 
 
 def category_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """The metrics by day and category, with subtotals and a grand total for dashboards."""
+    """The metrics by day and category, with subtotals and a grand total for dashboards.
+
+    `level` is 'day_category', 'day', 'category' or 'total'. Distinct products and conversion are
+    computed anew at each level, as they cannot be added up.
+    """
     return sales.category_rollup(read_table(spark, tables, "shop_events"))
 
 
 def category_leaders(spark: SparkSession, tables: str) -> DataFrame:
-    """Each category's three best sellers per week, and where they stood the week before."""
+    """Each category's three best sellers per week, and where they stood the week before.
+
+    Weeks start on Monday, and revenue decides. `previous_position` may be far down, and is null for
+    a product that sold nothing in that category then.
+    """
     return sales.category_leaders(read_table(spark, tables, "shop_events"))
 
 
 def rolling_product_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's sales and conversion over the last seven days, and its daily change."""
+    """Each product's sales and conversion over the last seven days, and its daily change.
+
+    One row per product and day on which it had any event. Days without events count as zero, so the
+    week is always seven calendar days.
+    """
     return sales.rolling_product_metrics(read_table(spark, tables, "shop_events"))
 
 
 def revenue_concentration(spark: SparkSession, tables: str) -> DataFrame:
-    """All products by revenue with their cumulative share, to see how few carry the shop."""
+    """All products by revenue with their cumulative share, to see how few carry the shop.
+
+    One row per product that earned anything over the whole history, numbered from the best.
+    """
     return sales.revenue_concentration(read_table(spark, tables, "shop_events"))
 
 
 def metrics_restatement(spark: SparkSession, tables: str) -> DataFrame:
-    """How sales change when redelivered purchases count once, and late ones on their own day."""
+    """How sales change when redelivered purchases count once, and late ones on their own day.
+
+    One row per day and product, as published (every copy, by ingest day) and as restated (the first
+    arrival of each event id, by its own time).
+    """
     return sales.restate_sales(read_table(spark, tables, "shop_events"))
 
 
 def price_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's price periods, from the prices that travel on carts and purchases."""
+    """Each product's price periods, from the prices that travel on carts and purchases.
+
+    A period lasts from the first event at a price to the first at another; the last one has no
+    `valid_to`. A price that comes back begins a new `version`.
+    """
     return products.price_periods(read_table(spark, tables, "shop_events"))
 
 
 def price_list_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Sales against the price list: unlisted products, wrong categories and discounts."""
+    """Sales against the price list: unlisted products, wrong categories and discounts.
+
+    One row per product that is sold or listed. `discount` is the money given away on the purchases
+    `below_list`. Unlisted products have nothing to compare with, and show only their purchases.
+    """
     return products.audit_price_list(
         read_table(spark, tables, "shop_events"), read_table(spark, tables, "price_list")
     )
 
 
 def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
-    """The pairs of products that share orders, with confidence and lift, for cross-selling."""
+    """The pairs of products that share orders, with confidence and lift, for cross-selling.
+
+    A pair needs two shared orders, and appears in both directions. `confidence` is the share of the
+    first product's orders that hold the other; `lift` divides that by the other's share of all
+    orders.
+    """
     return baskets.bought_together(read_table(spark, tables, "shop_events"))
 
 
 def frequent_product_sets(spark: SparkSession, tables: str) -> DataFrame:
-    """The sets of products that often go into one cart, as candidates for bundles."""
+    """The sets of products that often go into one cart, as candidates for bundles.
+
+    A basket is all that one session carted. One row per set, of any size, that is in at least three
+    baskets and one in a thousand; `support` is its share of them.
+    """
     return baskets.frequent_sets(read_table(spark, tables, "shop_events"))

@@ -7,35 +7,63 @@ from tillstream.sources.tables import read_table
 
 
 def session_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's funnel from click to cart to purchase, by sessions and in order."""
+    """Each product's funnel from click to cart to purchase, by sessions and in order.
+
+    Unlike the daily conversion rate, this counts a session once per stage, and only if it passed
+    the stages before. One row per clicked product.
+    """
     return shoppers.session_funnel(read_table(spark, tables, "shop_events"))
 
 
 def cart_abandonment(spark: SparkSession, tables: str) -> DataFrame:
-    """The items that sessions left in the cart, with the value not sold."""
+    """The items that sessions left in the cart, with the value not sold.
+
+    A cart is abandoned unless its session buys that product at the same time or later. One row per
+    session and product, adding up its abandoned carts.
+    """
     return shoppers.abandoned_carts(read_table(spark, tables, "shop_events"))
 
 
 def purchase_click_attribution(spark: SparkSession, tables: str) -> DataFrame:
-    """Each purchase with the shopper's last earlier click on that product, across sessions."""
+    """Each purchase with the shopper's last earlier click on that product, across sessions.
+
+    The click may be any time up to the purchase, and may serve several. `wait_ms` and
+    `same_session` show how long decisions take. Purchases without a click stay, with nulls.
+    """
     return shoppers.attribute_purchases(read_table(spark, tables, "shop_events"))
 
 
 def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
-    """How many of each week's new shoppers come back in later weeks, and how many buy."""
+    """How many of each week's new shoppers come back in later weeks, and how many buy.
+
+    One row per `cohort_week`, the Monday of a shopper's first activity, and `weeks_since` then.
+    `retention` is the share of the cohort that was active in that week.
+    """
     return shoppers.cohort_retention(read_table(spark, tables, "shop_events"))
 
 
 def shopper_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Guest and account ids grouped by shared sessions, so that a household counts once."""
+    """Guest and account ids grouped by shared sessions, so that a household counts once.
+
+    Links chain to any length. One row per user id, with the least id of its group as `group_id`,
+    and that group's size.
+    """
     return identity.identity_groups(read_table(spark, tables, "shop_events"))
 
 
 def product_navigation_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """How central each product is in shoppers' click paths."""
+    """How central each product is in shoppers' click paths.
+
+    The `score` is PageRank over the moves from one clicked product to the next within sessions, to
+    within 1%. Scores sum to 1, and high ones mark the pages that lead shoppers on.
+    """
     return journeys.navigation_rank(read_table(spark, tables, "shop_events"))
 
 
 def journey_purchase_probability(spark: SparkSession, tables: str) -> DataFrame:
-    """The worth of each product page: the chance that a path through it ends in a purchase."""
+    """The worth of each product page: the chance that a path through it ends in a purchase.
+
+    A purchase of anything counts, so a page that sells little itself can still be worth much. One
+    row per clicked product, to within 1%.
+    """
     return journeys.purchase_probability(read_table(spark, tables, "shop_events"))

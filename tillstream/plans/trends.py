@@ -9,44 +9,76 @@ from tillstream.sources.tables import read_table
 
 
 def trend_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every product's interactions in every sliding window that holds any."""
+    """Every product's interactions in every sliding window that holds any.
+
+    Windows last 20 seconds and start every 5, so each interaction counts in four. Unlike in the
+    live job, nothing is late and the last windows are included.
+    """
     return trends.trend_counts(_interactions(spark, tables))
 
 
 def trend_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """The alerts of the whole history under their row keys, as if nothing had been late."""
+    """The alerts of the whole history under their row keys, as if nothing had been late.
+
+    An alert is a window with at least three interactions. Its key is the product, a hyphen and the
+    window's end in epoch milliseconds.
+    """
     return trends.trend_alerts(trend_counts(spark, tables))
 
 
 def trend_late_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """What a live job would count and miss, replaying arrivals under the watermark."""
+    """What a live job would count and miss, replaying arrivals under the watermark.
+
+    One row per product and window. An interaction is `missed` there if one that arrived earlier, of
+    any product, had already closed the window; `count` holds the others.
+    """
     return lateness.replay_trends(_interactions(spark, tables))
 
 
 def watermark_loss_by_delay(
     spark: SparkSession, tables: str, delays: Sequence[int] = (0, 1, 5, 20, 60, 300, 3600)
 ) -> DataFrame:
-    """The events and alerts that each watermark delay would lose, to weigh speed against them."""
+    """The events and alerts that each watermark delay would lose, to weigh speed against them.
+
+    One row per delay in seconds. An interaction is `partly_late` if it misses some of its windows
+    and `fully_late` if it misses all. An alert is lost if too few arrive in time to raise it.
+    """
     return lateness.loss_by_delay(_interactions(spark, tables), delays)
 
 
 def alert_release_delays(spark: SparkSession, tables: str) -> DataFrame:
-    """How long each window's alerts wait for the later event that lets a live job raise them."""
+    """How long each window's alerts wait for the later event that lets a live job raise them.
+
+    One row per `window_end` that has alerts. Long waits mean that traffic was too thin, or ingest
+    was down, to move the watermark.
+    """
     return lateness.release_delays(_interactions(spark, tables))
 
 
 def ingest_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """The pauses in ingest of over a minute; held-back events tell an outage from a quiet spell."""
+    """The pauses in ingest of over a minute; held-back events tell an outage from a quiet spell.
+
+    One row per pause between two consecutive arrivals. `held_events` happened during the pause and
+    arrived after it: many in an outage, next to none when the shop was just idle.
+    """
     return lateness.ingest_gaps(read_table(spark, tables, "shop_events"))
 
 
 def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Each burst of a product as one episode, instead of an alert for every window it fills."""
+    """Each burst of a product as one episode, instead of an alert for every window it fills.
+
+    Alerts whose windows overlap or touch belong together, also across midnight. An episode's peak
+    is its highest count, in the earliest window that has it.
+    """
     return alert_review.alert_episodes(trend_alerts(spark, tables))
 
 
 def alert_sales_lift(spark: SparkSession, tables: str) -> DataFrame:
-    """Sales in the ten minutes before and after each alert: do alerts announce demand?"""
+    """Sales in the ten minutes before and after each alert: do alerts announce demand?
+
+    One row per alert, with its product's purchases and revenue up to the window's start and from
+    its end. The window's own sales are in neither.
+    """
     return alert_review.sales_around_alerts(_interactions(spark, tables))
 
 
@@ -56,14 +88,22 @@ def alert_threshold_sweep(
     window_lengths: Sequence[int] = (10, 20, 60),
     thresholds: Sequence[int] = (2, 3, 5, 10, 50),
 ) -> DataFrame:
-    """How many alerts each window length and threshold would have raised."""
+    """How many alerts each window length and threshold would have raised.
+
+    One row per combination, even if it never fires: the non-empty `windows`, the `alerts` among
+    them and the `products` they concern. Use it to fit the settings to real traffic.
+    """
     return alert_review.sweep_alert_settings(
         _interactions(spark, tables), window_lengths, thresholds
     )
 
 
 def product_demand_spikes(spark: SparkSession, tables: str) -> DataFrame:
-    """The hours in which a product is unusually busy by its own standard."""
+    """The hours in which a product is unusually busy by its own standard.
+
+    A fixed threshold always fires on best sellers. Here an hour needs at least ten interactions,
+    and must exceed the mean of the 24 hours before it by more than three standard deviations.
+    """
     return products.demand_spikes(_interactions(spark, tables))
 
 

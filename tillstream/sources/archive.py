@@ -22,7 +22,7 @@ from tillstream.scratch import materialize, materialize_observing
 from tillstream.sources.files import matching, no_rows, read_lines, replace_partitions
 from tillstream.sources.keyed_table import KeyedTable
 
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 _HOUR = ["archive_date", "archive_hour"]
 _UPLOADED_FILE = [*_HOUR, "file_name"]
@@ -38,6 +38,10 @@ _SOURCE_COLUMNS = {
     "text": "line STRING",
     "binaryFile": "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
 }
+# Any file name, even an empty one or one with slashes, must make a valid folder name. A tilde
+# stands in for the percent sign, which Spark would escape once more.
+_FOLDER_OF_FILE = "replace(url_encode(file_name), '%', '~') || '.d'"
+_FILE_OF_FOLDER = "url_decode(replace(left(file, length(file) - 2), '~', '%'))"
 _ROLL_FOLDER = re.compile(r"archive_date=([^/]+)/archive_hour=([^/]+)/roll=(-?\d+)$")
 
 
@@ -88,9 +92,8 @@ class RawArchive:
             .where("stored_load_id IS NULL OR load_id >= stored_load_id")
         )
         loads.upsert(latest)
-        # Any name, even an empty one or one with slashes, must make a valid folder name.
         files = lines.join(latest, [*_UPLOADED_FILE, "load_id"], "left_semi").selectExpr(
-            *_HOUR, "url_encode(file_name) || '.d' AS file", "line"
+            *_HOUR, f"{_FOLDER_OF_FILE} AS file", "line"
         )
         self._replace("backfill", files.hint("rebalance", *_HOUR, "file"))
 
@@ -181,7 +184,7 @@ class RawArchive:
             "'live' AS origin", *_HOUR, "string(NULL) AS file_name", "line", "roll"
         )
         uploaded = self._scan("backfill", days, "text").selectExpr(
-            "'backfill'", *_HOUR, "url_decode(left(file, length(file) - 2))", "line", "NULL"
+            "'backfill'", *_HOUR, _FILE_OF_FOLDER, "line", "NULL"
         )
         return live.union(uploaded)
 
