@@ -15,13 +15,15 @@ QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # No result may depend on the session's zone: this one is off by half an hour and has DST.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # A stage that does not compile would otherwise just run slowly.
+        .config("spark.sql.codegen.fallback", "false")
         # The tests run many tiny jobs, for which start-up costs are all that matters.
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JIT)

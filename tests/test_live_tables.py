@@ -143,16 +143,17 @@ def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, run,
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
-def test_a_hot_session_is_spread_and_stays_so_after_a_restart(spark, run, tmp_path):
-    carts = [event("add_to_cart")] * 400
-    batches = event_batches(spark, carts, [event("purchase", 1)] * 2)
-    histories = iter([batches[0], None])
+@pytest.mark.parametrize(("carts", "purchases"), [(400, 2), (2, 400), (100, 100)])
+def test_a_hot_session_is_spread_also_after_a_restart(spark, run, tmp_path, carts, purchases):
+    batches = event_batches(spark, [event("add_to_cart")] * carts, [event("purchase")] * purchases)
+    histories = iter([batches[0].union(batches[1]), None])
     folder = f"{tmp_path}/pairs"
     replay(batches, lambda stream: start_conversions(stream, folder, run, history=next(histories)))
     pairs = spark.read.parquet(folder)
-    expected = [(cart, purchase) for cart in range(400) for purchase in (1000, 1001)]
+    expected = [(cart, 1000 + purchase) for cart in range(carts) for purchase in range(purchases)]
     assert sorted(rows_of(pairs, "cart_arrival_id", "purchase_arrival_id")) == expected
-    assert max(rows_of(pairs.groupBy("_metadata.file_name").count(), "count")) < (250,)
+    per_task = rows_of(pairs.groupBy("_metadata.file_name").count(), "count")
+    assert max(per_task) < (0.3 * len(expected),)
 
 
 @pytest.mark.usefixtures("crash_after_first_upsert")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag_of, frame, rows_of
 from tillstream.operators.ordered import last_before, look_back, max_before, number_rows, sum_before
-from tillstream.operators.skew import HotKeys, salted_join
+from tillstream.operators.skew import HotKeys, count_up_to, salted_join
+from tillstream.session import SHUFFLE_PARTITIONS, overriding
 
 SCHEMA = "key STRING, time TIMESTAMP, name STRING, value BIGINT"
 
@@ -62,6 +63,13 @@ def test_sliced_lookbacks_equal_brute_force(spark, skewed_rows, keys):
     assert bag_of(result) == brute_force(skewed_rows, grouped=bool(keys))
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_thousands_of_slices_still_plan_and_compile(spark, skewed_rows):
+    with overriding(spark, {SHUFFLE_PARTITIONS: "2048"}):
+        result = all_lookbacks(frame(spark, SCHEMA, skewed_rows), [])
+        assert bag_of(result) == brute_force(skewed_rows, grouped=False)
+
+
 def test_unsliced_lookbacks_equal_brute_force(spark, skewed_rows):
     result = all_lookbacks(frame(spark, SCHEMA, skewed_rows), ["key"])
     assert bag_of(result) == brute_force(skewed_rows, grouped=True)
@@ -95,3 +103,10 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed_rows):
     assert largest_task_share(salted_join(rows, summary, ["key"])) < 0.25
     numbered = number_rows(rows, ["key"], ["time", "name"]).where("position > 0")
     assert largest_task_share(numbered) < 0.25
+
+
+def test_counting_up_gives_every_number_once_over_many_tasks(spark):
+    lasts = [-1, 0, 1, 10, 11, 5000]
+    counted = count_up_to(frame(spark, "last INT", zip(lasts)), "last", "number", per_task=10)
+    assert sorted(rows_of(counted)) == [(last, n) for last in lasts for n in range(1, last + 1)]
+    assert largest_task_share(counted) < 0.25

@@ -1,6 +1,5 @@
 """Iterative graph algorithms. Progress is written to shared storage after every pass."""
 
-import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from itertools import combinations_with_replacement
@@ -11,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.skew import HotKeys, min_hot_rows
 from tillstream.scratch import materialize_observing
-from tillstream.session import overriding, shuffle_partitions
+from tillstream.session import SHUFFLE_PARTITIONS, overriding, tasks_for
 
 _STEPS_PER_PASS = 6
 _PASSES_MIXED = 5
-_EDGES_PER_TASK = 20_000
 
 
 def solve_linear(
@@ -162,11 +160,10 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _fixed_plans(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
     """Size the shuffles once for all passes, so that each runs as one job without replanning."""
-    tasks = min(max(math.ceil(edges / _EDGES_PER_TASK), 2), shuffle_partitions(spark))
     return overriding(
         spark,
         {
-            "spark.sql.shuffle.partitions": str(tasks),
+            SHUFFLE_PARTITIONS: str(tasks_for(spark, edges)),
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             # All steps then share their generated code, instead of compiling it anew.

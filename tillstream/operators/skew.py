@@ -95,17 +95,17 @@ class HotKeys:
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if self else "false")
 
-    def deal_out(self, rows: DataFrame) -> DataFrame:
-        """Add `_salt`: any one of the salts for a hot row, and the first for the others.
+    def deal_out(self, rows: DataFrame, salt: str = "_salt") -> DataFrame:
+        """Add column `salt`: any one of the salts for a hot row, and the first for the others.
 
         It is a hash of the row's columns, so it survives task retries. Keep an id among the
         columns, or else identical rows stay together.
         """
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts_of_row()) + 1)
+        return rows.withColumn(salt, F.pmod(F.hash(*rows.columns), self._salts_of_row()) + 1)
 
-    def copy_to_all(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `_salt` that `deal_out` can give its key."""
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(1), self._salts_of_row())))
+    def copy_to_all(self, rows: DataFrame, salt: str = "_salt") -> DataFrame:
+        """Repeat each row for every `salt` that `deal_out` can give its key."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(1), self._salts_of_row())))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, dealing out the hot `rows` and copying their `lookup` rows to match."""

@@ -1,10 +1,16 @@
-"""Creating a Spark session, and changing its settings for a while."""
+"""Creating a Spark session, asking about its resources, and changing its settings for a while."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_LEAST_ROWS_PER_TASK = 15_000
+_MOST_ROWS_PER_TASK = 500_000
+
 
 def build_session(app_name: str, *, hive_catalog: bool = False) -> SparkSession:
     """A session for the command line; master, memory and the like come from `spark-submit`."""
@@ -28,7 +34,16 @@ def executor_heap_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks a shuffle of that size deserves, where adaptive execution cannot decide.
+
+    Small ones get no more than they keep busy, and none gets more than the session allows.
+    """
+    busy_cores = min(math.ceil(rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return min(max(busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK), 2), shuffle_partitions(spark))
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import millis_between, period_number
 from tillstream.functions.measures import IS_CART, IS_PURCHASE
 from tillstream.operators.skew import HotKeys
+from tillstream.session import SHUFFLE_PARTITIONS, overriding
 from tillstream.streaming.runner import StreamRun, decided_once
 
 CONVERSION_SCHEMA = """
@@ -33,21 +34,30 @@ def start_conversions(
     under a placeholder session id, are spread over tasks. The choice lays out the join's state,
     so that of the first start stays in force.
     """
+    spark = events.sparkSession
 
-    def find_hot_keys() -> str:
-        if history is None:
-            return HotKeys(_SESSION_PRODUCT).to_json()
-        return HotKeys.find(_actions(history, IS_CART), _SESSION_PRODUCT).to_json()
+    def hot_keys(condition: str, name: str) -> HotKeys:
+        def find() -> str:
+            if history is None:
+                return HotKeys(_SESSION_PRODUCT).to_json()
+            with overriding(spark, {SHUFFLE_PARTITIONS: str(run.tasks(spark))}):
+                return HotKeys.find(_actions(history, condition), _SESSION_PRODUCT).to_json()
 
-    spark = events.sparkSession
-    hot = HotKeys.from_json(decided_once(spark, run.checkpoint, "hot-keys", find_hot_keys))
-    matches = cart_conversions(events, within_seconds, lateness_seconds, hot)
+        return HotKeys.from_json(decided_once(spark, run.checkpoint, name, find))
+
+    in_carts, in_purchases = hot_keys(IS_CART, "hot-carts"), hot_keys(IS_PURCHASE, "hot-purchases")
+    matches = _cart_conversions(events, within_seconds, lateness_seconds, in_carts, in_purchases)
     writer = matches.writeStream.format("parquet").option("path", folder)
-    return run.start(spark, writer, state_rows_per_event=2 * hot.salts)
+    copies = max(2 * in_carts.salts, in_purchases.salts)
+    return run.start(spark, writer, state_rows_per_event=copies)
 
 
-def cart_conversions(
-    events: DataFrame, within_seconds: int, lateness_seconds: int, hot: HotKeys
+def _cart_conversions(
+    events: DataFrame,
+    within_seconds: int,
+    lateness_seconds: int,
+    hot_in_carts: HotKeys,
+    hot_in_purchases: HotKeys,
 ) -> DataFrame:
     """Every cart with every purchase of its session and product up to `within_seconds` later.
 
@@ -67,10 +77,18 @@ def cart_conversions(
             .withWatermark(f"{name}_time", f"{lateness_seconds} seconds")
         )
 
-    both_periods = F.expr("explode(array(period - 1, period))")
-    carts = hot.deal_out(side(IS_CART, "cart"))
-    purchases = hot.copy_to_all(side(IS_PURCHASE, "purchase").withColumn("period", both_periods))
-    same_key = [f"cart.{name} = purchase.{name}" for name in (*_SESSION_PRODUCT, "period", "_salt")]
+    carts = side(IS_CART, "cart")
+    purchases = side(IS_PURCHASE, "purchase").withColumn(
+        "period", F.expr("explode(array(period - 1, period))")
+    )
+    # Each side deals out its own hot keys, and follows those of the other side to all their salts.
+    carts = hot_in_carts.deal_out(carts, "cart_salt")
+    purchases = hot_in_purchases.deal_out(purchases, "purchase_salt")
+    carts = hot_in_purchases.copy_to_all(carts, "purchase_salt")
+    purchases = hot_in_carts.copy_to_all(purchases, "cart_salt")
+
+    keys = [*_SESSION_PRODUCT, "period", "cart_salt", "purchase_salt"]
+    same_key = [f"cart.{name} = purchase.{name}" for name in keys]
     in_time = [
         "purchase_time >= cart_time",
         f"purchase_time <= cart_time + INTERVAL {within_seconds} SECONDS",

@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import executor_heap_bytes, overriding, runs_in_one_process
+from tillstream.session import (
+    SHUFFLE_PARTITIONS,
+    executor_heap_bytes,
+    overriding,
+    runs_in_one_process,
+    shuffle_partitions,
+    tasks_for,
+)
 from tillstream.sources.files import exists, read_note, write_note
 
 # In place of a period in seconds: process what is there, then stop.
@@ -61,7 +68,7 @@ class StreamRun:
         state_rows_per_event: int = 1,
         watermark_releases_rows: bool = False,
     ) -> StreamingQuery:
-        """Start or resume the query. Settings that the session has itself are left alone.
+        """Start or resume the query. The session's own streaming settings take precedence.
 
         If the `watermark_releases_rows`, a batch without input follows each one that moves it.
         Other queries only drop state then, which can wait for their next input.
@@ -73,14 +80,20 @@ class StreamRun:
             writer = writer.trigger(processingTime=period)
         wanted = _ONE_WATERMARK | self._state_settings(spark, state_rows_per_event)
         wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = str(watermark_releases_rows)
-        if runs_in_one_process(spark):
-            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query takes a copy of the session's settings when it starts.
         with _starting:
             unset = {key: wanted[key] for key in wanted if spark.conf.get(key, None) is None}
-            with overriding(spark, unset):
+            with overriding(spark, unset | {SHUFFLE_PARTITIONS: str(self.tasks(spark))}):
                 return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def tasks(self, spark: SparkSession) -> int:
+        """Over how many tasks a first start spreads the state; each saves files in every batch."""
+        if self.max_events is not None:
+            return tasks_for(spark, self.max_events)
+        if runs_in_one_process(spark):
+            return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return shuffle_partitions(spark)
+
     def _state_settings(self, spark: SparkSession, rows_per_event: int) -> dict[str, str]:
         if self.max_events is None:
             return _STATE_ON_DISK
