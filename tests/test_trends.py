@@ -50,10 +50,6 @@ def system(spark, tmp_path):
     return ShopSystem(spark, str(tmp_path))
 
 
-def logged(system):
-    return read_folder(system.spark, system.trend_log_folder, TREND_LOG_SCHEMA)
-
-
 def test_windows_exclude_their_end_and_alerts_are_keyed_by_it(spark):
     journey = [event("click", 25), event("add_to_cart", 28), event("purchase", 35)]
     ignored = [event("CLICK", 25), event("click", 25, event_id=None), event("shipment_update", 25)]
@@ -110,7 +106,7 @@ def test_a_clock_in_the_far_future_can_be_kept_from_closing_windows(spark, tmp_p
 def test_only_interactions_close_windows_and_reruns_change_nothing(system, tmp_path):
     await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
     assert rows_of(system.alerts.read()) == []
-    assert rows_of(logged(system), "line") == [
+    assert rows_of(system.trend_log(), "line") == [
         (
             '{"product_id":"p","count":2,'
             '"window_start":"2025-03-10T12:00:10Z","window_end":"2025-03-10T12:00:30Z"}',
@@ -133,7 +129,7 @@ def test_a_crash_after_the_upsert_doubles_nothing(system, monkeypatch):
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         await_all(system.start_trends(settings, UNTIL_CAUGHT_UP))
     await_all(system.start_trends(settings, UNTIL_CAUGHT_UP))
-    assert rows_of(system.alerts.read(), "count") == rows_of(logged(system), "count") == [(2,)]
+    assert rows_of(system.alerts.read(), "count") == rows_of(system.trend_log(), "count") == [(2,)]
 
 
 def test_live_counts_lie_between_those_in_time_and_all(spark, awkward_tables):

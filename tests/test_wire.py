@@ -2,13 +2,15 @@
 
 import json
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag_of, event, events, frame, line, rows_of
+from tests.support import bag_of, event, events, frame, line, log_lines, rows_of
 from tillstream.functions.clock import parse_instant
+from tillstream.operators.quality import field_usage
 from tillstream.operators.trends import decode_interactions
 from tillstream.operators.wire import EVENT_FIELDS, decode_events, encode_events
 from tillstream.sources.tables import read_table
@@ -29,13 +31,8 @@ def test_only_one_whole_standard_object_is_an_event(spark):
     assert sorted(rows_of(decoded, "text")) == sorted((text,) for text in accepted)
 
 
-def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
-    def is_object(text):
-        try:
-            return isinstance(json.loads(text, parse_constant=int), dict)
-        except ValueError:
-            return False
-
+@pytest.fixture(scope="module")
+def damaged():
     rng = random.Random(4)
     whole = ["{}", '{"product_id":"a"}', '{"category":{"x":[1,null]},"quantity":[1,"2"]}', line()]
     damaged = set()
@@ -46,10 +43,33 @@ def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
             noise = rng.choice([*'"\\{}[],: \t\'0-.e', "", "\\u", "\\q", "\x01", "null", "é"])
             text = text[:place] + noise + text[place + rng.choice([0, 0, 1, 3]) :]
         damaged.add(text)
+    return damaged
+
+
+def is_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark, damaged):
     decoded = rows_of(decode_events(texts(spark, damaged)), "text")
     assert {text for (text,) in decoded} == set(filter(is_object, damaged))
 
 
+def test_damaged_lines_have_the_keys_and_types_that_a_strict_parser_finds(spark, damaged):
+    names = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    expected = Counter(
+        (key, names.get(type(value), "number"))
+        for text in filter(is_object, damaged)
+        for key, value in json.loads(text).items()
+    )
+    usage = field_usage(log_lines(spark, [(0, text) for text in damaged]))
+    found = rows_of(usage, "field", "json_type", "lines")
+    assert {(field, kind): count for field, kind, count in found} == expected
+
+
 def test_text_fields_are_read_from_the_last_top_level_key(spark):
     expected = {
         '{"product_id":" A\\"b\\\\ "}': ' A"b\\ ',

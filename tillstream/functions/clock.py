@@ -77,15 +77,5 @@ def parse_instant(text: str) -> Column:
 
 def iso_seconds(instant: str) -> Column:
     """The instant as YYYY-MM-DDTHH:MM:SSZ."""
-    return F.expr(f"{_wall_clock(instant)} || 'Z'")
-
-
-def iso_millis(instant: str) -> Column:
-    """The instant as YYYY-MM-DDTHH:MM:SS.mmmZ."""
-    millis = f"lpad(pmod(unix_millis({instant}), 1000), 3, '0')"
-    return F.expr(f"{_wall_clock(instant)} || '.' || {millis} || 'Z'")
-
-
-def _wall_clock(instant: str) -> str:
     zoneless = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
-    return f"replace(string({zoneless}), ' ', 'T')"
+    return F.expr(f"replace(string({zoneless}), ' ', 'T') || 'Z'")

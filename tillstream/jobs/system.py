@@ -10,7 +10,13 @@ from tillstream.functions.clock import utc_day
 from tillstream.functions.measures import TOTAL_TYPE, to_cents
 from tillstream.jobs.daily_metrics import publish_archive_days
 from tillstream.operators.alert_cells import current_cells
-from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, decode_interactions
+from tillstream.operators.trends import (
+    DEFAULT_TRENDS,
+    TREND_SCHEMA,
+    TrendSettings,
+    decode_interactions,
+    with_log_line,
+)
 from tillstream.sources.archive import RawArchive
 from tillstream.sources.cell_store import CellWriter
 from tillstream.sources.files import read_folder
@@ -27,7 +33,6 @@ from tillstream.streaming.ingest import (
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, StreamRun, await_all
 from tillstream.streaming.trends import (
     ALERT_TABLE_NAME,
-    TREND_LOG_SCHEMA,
     alert_table,
     start_alert_export,
     start_trend_alerts,
@@ -90,6 +95,10 @@ class ShopSystem:
             settings,
         )
 
+    def trend_log(self) -> DataFrame:
+        """Every window that the trend job has closed, as columns and as a JSON `line`."""
+        return with_log_line(read_folder(self.spark, self.trend_log_folder, TREND_SCHEMA))
+
     def catch_up(
         self,
         lines: DataFrame,
@@ -121,8 +130,7 @@ class ShopSystem:
         """Run SQL that may name the metrics table, `trend_alerts` and `trend_log`."""
         self.metrics.register()
         self.alerts.read().createOrReplaceTempView(ALERT_TABLE_NAME)
-        trend_log = read_folder(self.spark, self.trend_log_folder, TREND_LOG_SCHEMA)
-        trend_log.createOrReplaceTempView("trend_log")
+        self.trend_log().createOrReplaceTempView("trend_log")
         return self.spark.sql(statement)
 
     def alerts_beside_sales(self) -> DataFrame:

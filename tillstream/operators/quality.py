@@ -77,40 +77,47 @@ def _one_of(column: str, words: list[str]) -> str:
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """Per ingest day, top-level key and JSON type: how many `lines`, and is that `expected`?"""
-    members = F.from_json(_with_padded_strings("line"), "MAP<STRING, STRING>")
-    json_types = """transform(map_values(members), text -> CASE
-        WHEN text IS NULL THEN 'null'
-        WHEN endswith(text, ' ') THEN 'string'
-        WHEN startswith(text, '{') THEN 'object'
-        WHEN startswith(text, '[') THEN 'array'
-        WHEN text IN ('true', 'false') THEN 'boolean'
-        ELSE 'number' END)"""
-    # Lines come in few shapes, so they are counted by shape before being split into fields.
-    shapes = (
-        parse_lines(lines, fields=())
+    # Without their values, lines come in few shapes. So those are counted, and parsed only once.
+    shapes = lines.groupBy(
+        utc_day("ingest_time").alias("ingest_date"), _with_shortened_values("line").alias("line")
+    ).count()
+    as_map = F.from_json(_with_padded_strings("line"), "MAP<STRING, STRING>")
+    # Of a key that a line repeats, the last value counts.
+    members = (
+        parse_lines(shapes, fields=())
         .where("readable")
-        .withColumn("members", members)
-        .groupBy(
-            utc_day("ingest_time").alias("ingest_date"),
-            F.map_keys("members").alias("keys"),
-            F.expr(json_types).alias("types"),
-        )
-        .count()
+        .select("*", F.posexplode(as_map))
+        .groupBy(*shapes.columns, "key")
+        .agg(F.max_by("value", "pos").alias("text"))
     )
-    last_of_each_key = shapes.selectExpr("*", "posexplode(keys) AS (index, key)").where(
-        "NOT array_contains(slice(keys, index + 2, size(keys)), key)"
+    text = F.col("text")
+    json_type = (
+        F.when(text.isNull(), "null")
+        .when(text.endswith(" "), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
+    unpadded_key = F.expr("left(key, length(key) - 1)")
     return (
-        last_of_each_key.groupBy(
-            "ingest_date",
-            F.expr("left(key, length(key) - 1) AS field"),
-            F.expr("types[index] AS json_type"),
-        )
+        members.groupBy("ingest_date", unpadded_key.alias("field"), json_type.alias("json_type"))
         .agg(F.sum("count").alias("lines"))
         .withColumn("expected", _is_expected())
     )
 
 
+def _with_shortened_values(line: str) -> Column:
+    """The JSON text with most strings emptied, and most numbers cut to their first digit.
+
+    In valid JSON, a letter, a quote and a colon can only be the end of a key. So keys and types
+    stay as they are, and so does whether the text is valid.
+    """
+    plain_text = r'([a-z]":")[^"\\\x00-\x1f]++'
+    further_digits = r'([a-z]":[1-9])\d*+(?:\.\d++)?(?=[,}])'
+    return F.regexp_replace(F.regexp_replace(line, plain_text, "$1"), further_digits, "$1")
+
+
 def _with_padded_strings(line: str) -> Column:
     """The JSON text with a space before each of its quotes.
 

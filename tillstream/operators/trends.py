@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import iso_seconds, parse_instant
+from tillstream.functions.clock import parse_instant
 from tillstream.functions.measures import IS_SHOPPING
 from tillstream.operators.wire import decode_events, or_fail
 
@@ -98,5 +98,6 @@ def trend_alerts(trends: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) ->
 
 def with_log_line(trends: DataFrame) -> DataFrame:
     """Add `line`: the trend as compact JSON."""
-    bounds = [iso_seconds(bound).alias(bound) for bound in ("window_start", "window_end")]
-    return trends.withColumn("line", F.to_json(F.struct("product_id", "count", *bounds)))
+    trend = F.struct("product_id", "count", "window_start", "window_end")
+    in_utc = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
+    return trends.withColumn("line", F.to_json(trend, in_utc))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import iso_millis
 from tillstream.functions.numbers import finite_number, whole_number
 
 # The fields of an event, in the order in which they are written.
@@ -30,6 +29,11 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_broken",
 }
+_WIRE_FORMAT = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
+}
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -90,6 +94,5 @@ def or_fail(parsed: Column, field: str, required_when: str) -> Column:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Replace the event fields by `line`: compact JSON with explicit nulls and UTC times."""
-    with_text_time = events.withColumn("event_time", iso_millis("event_time"))
-    line = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
-    return with_text_time.withColumn("line", line).drop(*EVENT_FIELDS)
+    line = F.to_json(F.struct(*EVENT_FIELDS), _WIRE_FORMAT)
+    return events.withColumn("line", line).drop(*EVENT_FIELDS)

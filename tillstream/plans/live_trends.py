@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import midnight
-from tillstream.operators.trends import INTERACTION_FIELDS, interactions
+from tillstream.operators.trends import INTERACTION_FIELDS, TREND_SCHEMA, interactions
 from tillstream.plans._stores import scratch_run, scratch_system
 from tillstream.scratch import scratch_folder
 from tillstream.sources.cell_store import CellWriter, log_only_writer
@@ -78,12 +78,12 @@ def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: in
     late ones that came in the same batch as the event that outran them.
     """
     stored = _stored_events(spark, tables)
-    log, run = scratch_folder(spark, "log"), scratch_run(stored)
+    folder, run = scratch_folder(spark, "trends"), scratch_run(stored)
     replay(
         split_evenly(stored, batches),
-        lambda events: trends.start_trend_log(interactions(events), log, run),
+        lambda events: trends.start_trend_counts(interactions(events), folder, run),
     )
-    return read_folder(spark, log, trends.TREND_LOG_SCHEMA).drop("line")
+    return read_folder(spark, folder, TREND_SCHEMA)
 
 
 def stream_top_trending(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,12 +39,12 @@ ATTRIBUTED_PURCHASES = """
         CASE WHEN click.arrival_id IS NOT NULL
              THEN coalesce(click.session_id = purchase.session_id, false) END AS same_session
     FROM (FROM shop_events WHERE event_type = 'purchase') purchase
-    LEFT JOIN (FROM shop_events WHERE event_type = 'click') click
+    ASOF LEFT JOIN (
+        FROM shop_events WHERE event_type = 'click'
+        QUALIFY arrival_id = max(arrival_id) OVER (PARTITION BY user_id, product_id, event_time)
+    ) click
         ON click.user_id = purchase.user_id AND click.product_id = purchase.product_id
-        AND click.event_time <= purchase.event_time
-    QUALIFY row_number() OVER (
-        PARTITION BY purchase.arrival_id
-        ORDER BY click.event_time DESC, click.arrival_id DESC) = 1"""
+        AND click.event_time <= purchase.event_time"""
 
 COHORT_RETENTION = f"""
     WITH activity AS (

@@ -44,19 +44,33 @@ def start_trend_alerts(
     run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
 ) -> StreamingQuery:
-    """Log every closed window, and upsert those that reach the threshold into `alerts`."""
+    """Log every closed window, and upsert those that reach the threshold into `alerts`.
+
+    The log holds plain columns, which is far cheaper than JSON; `with_log_line` renders them.
+    """
 
     def log_and_alert(closed: DataFrame, batch_id: int) -> None:
         busiest = Observation()
-        lines = with_log_line(closed).observe(busiest, F.max("count").alias("count"))
+        observed = closed.observe(busiest, F.max("count").alias("count"))
         # Reading the log back spares a second pass over the state.
-        logged = append_batch(lines, batch_id, log_folder)
+        logged = append_batch(observed, batch_id, log_folder)
         if (busiest.get["count"] or 0) >= settings.threshold:
             alerts.upsert(trend_alerts(logged, settings))
 
     return _on_closed_windows(interactions, log_and_alert, run, settings)
 
 
+def start_trend_counts(
+    interactions: DataFrame, folder: str, run: StreamRun, settings: TrendSettings = DEFAULT_TRENDS
+) -> StreamingQuery:
+    """Append every closed window to a folder once."""
+
+    def append(closed: DataFrame, batch_id: int) -> None:
+        append_batch(closed, batch_id, folder)
+
+    return _on_closed_windows(interactions, append, run, settings)
+
+
 def start_trend_log(
     interactions: DataFrame,
     log_folder: str,
