@@ -83,6 +83,12 @@ def test_a_crawler_that_circles_between_two_pages_does_not_stall_the_solver(spar
     assert_exact_probabilities(events(spark, path_events(paths)))
 
 
+def test_a_crawler_that_tours_its_own_pages_does_not_stall_the_solver(spark):
+    tour = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    paths = ["a" + tour * 20 + "$", "ab", "ab$", "ba", "bca", "cb$"]
+    assert_exact_probabilities(events(spark, path_events(paths)))
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_identity_groups_follow_long_chains_and_crowded_sessions(spark):
     chain = [f"chain{number:03d}" for number in range(100)]

@@ -14,6 +14,7 @@ from tillstream.session import SHUFFLE_PARTITIONS, overriding, tasks_for
 
 _STEPS_PER_PASS = 6
 _PASSES_MIXED = 5
+_ROUNDING_NOISE = 1e-13
 
 
 def solve_linear(
@@ -22,7 +23,8 @@ def solve_linear(
     """Find each node's `value`, where divisor * value = constant + sum(weight * source's value).
 
     Args:
-        nodes: One row per `node`, with its `constant` and `divisor`.
+        nodes: One row per `node`, with its `constant`, its `divisor` and a first `guess`, which
+            must be 0 wherever the exact value is.
         edges: (`node`, `source`, `weight`) rows. No constant or weight may be negative.
         error: How far a value may be off, as a share of the exact one. Zeros are exact.
         max_passes: Fail after this many, instead of returning values that are further off.
@@ -36,17 +38,20 @@ def solve_linear(
     """
     spark = nodes.sparkSession
     # A node's own terms ride on an edge to itself, which keeps it in the result of every step.
-    own_terms = nodes.selectExpr("node", "node AS source", "0D AS weight", "constant", "divisor")
+    own_terms = nodes.selectExpr(
+        "node", "node AS source", "0D AS weight", "constant", "divisor", "guess"
+    )
     terms, size = materialize_observing(
         edges.unionByName(own_terms, allowMissingColumns=True), F.count("*").alias("edges")
     )
-    guesses = terms.where("divisor IS NOT NULL").selectExpr("node", "0D AS value", "0D AS floor")
+    guesses = terms.where("guess IS NOT NULL").selectExpr("node", "guess AS value", "0D AS floor")
     with _fixed_plans(spark, size["edges"]), _JacobiSteps(terms) as steps:
         for number in range(1, max_passes + 1):
             recent = range(max(number - _PASSES_MIXED, 0) + 1, number + 1)
             guesses = _mix_with_recent(steps.run_pass(guesses), guesses, recent)
-            if not guesses.where(f"abs(change) > {error / number}D * floor").count():
-                return guesses.selectExpr("node", "if(floor > 0, value, 0D) AS value")
+            allowed = error / number * F.col("floor") + _ROUNDING_NOISE * F.abs("value")
+            if not guesses.where(F.abs("change") > allowed).count():
+                return guesses.selectExpr("node", "abs(value) AS value")
     raise RuntimeError(f"the values have not settled after {max_passes} passes")
 
 

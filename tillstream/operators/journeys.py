@@ -5,18 +5,33 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_CLICK, IS_PURCHASE
 from tillstream.operators.graphs import solve_linear
-from tillstream.operators.ordered import last_before, look_back
+from tillstream.operators.ordered import last_before, look_back, max_before
 from tillstream.scratch import materialize
 
 
 def click_moves(events: DataFrame) -> DataFrame:
-    """The `count` of clicks on `to_product` by the click before them in the session, if any."""
-    in_order = ["event_time", "arrival_id"]
-    clicks = events.where(IS_CLICK).select("session_id", "product_id", *in_order).dropna()
+    """The `clicks` on `to_product`, by the `from_product` clicked before in the session, if any.
+
+    `buying_clicks` are those among them whose session has a purchase at any time.
+    """
+    actions = (
+        events.where(f"{IS_CLICK} OR {IS_PURCHASE}")
+        .withColumn("is_click", F.expr(IS_CLICK))
+        .select("session_id", "product_id", "is_click", "event_time", "arrival_id")
+        .dropna()
+    )
+    # Purchases sort before all clicks of their session, so that each click can look back at them.
+    followed = look_back(
+        actions,
+        ["session_id"],
+        ["is_click", "event_time", "arrival_id"],
+        from_product=last_before("if(is_click, product_id, NULL)"),
+        session_buys=max_before("NOT is_click"),
+    )
     return (
-        look_back(clicks, ["session_id"], in_order, from_product=last_before("product_id"))
+        followed.where("is_click")
         .groupBy("from_product", F.col("product_id").alias("to_product"))
-        .count()
+        .agg(F.count("*").alias("clicks"), F.count_if("session_buys").alias("buying_clicks"))
     )
 
 
@@ -26,16 +41,17 @@ def navigation_rank(events: DataFrame, damping: float = 0.85, error: float = 0.0
     Visits solve x = 1 + damping * inflow; scaling them to sum to 1 accounts for dead ends. The
     unknown is a product's visits per unit of outgoing weight, so edges need no normalising.
     """
-    moves = materialize(click_moves(events))
+    moves = materialize(click_moves(events.where(IS_CLICK)).drop("buying_clicks"))
     onward = moves.where("from_product != to_product")
     products = (
-        moves.selectExpr("to_product AS node", "0 AS count")
-        .union(onward.select("from_product", "count"))
+        moves.selectExpr("to_product AS node", "0 AS outgoing")
+        .union(onward.select("from_product", "clicks"))
         .groupBy("node")
-        .agg(F.lit(1).alias("constant"), F.expr("greatest(sum(count), 1) AS divisor"))
+        .agg(F.expr("greatest(sum(outgoing), 1) AS divisor"))
+        .selectExpr("*", "1 AS constant", "1 / divisor AS guess")
     )
     edges = onward.selectExpr(
-        "to_product AS node", "from_product AS source", f"{damping}D * count AS weight"
+        "to_product AS node", "from_product AS source", f"{damping}D * clicks AS weight"
     )
     # Dividing by the total, which is as uncertain as its parts, may double the error.
     solved = solve_linear(products, edges, error / (2 + error))
@@ -50,38 +66,31 @@ def purchase_probability(events: DataFrame, error: float = 0.01) -> DataFrame:
     """Per clicked product, the chance that a path from it ends in a session that buys anything.
 
     Paths follow the observed moves as a Markov chain. So a product's chance is the mean over its
-    exits: the next product's chance, or 1 or 0 where the session's clicks end.
+    exits: the next product's chance, or 1 or 0 where the session's clicks end. The search starts
+    from the share of its stays in buying sessions, which is exact for pages only a crawler sees.
     """
     moves = materialize(click_moves(events))
     # Staying on a product only puts off the next real move, so such steps are left out.
     onward = moves.where("from_product != to_product")
+    arrivals = moves.selectExpr(
+        "to_product AS node",
+        "clicks",
+        "if(from_product = to_product, 0, clicks) AS stays",
+        "if(from_product = to_product, 0, buying_clicks) AS buying_stays",
+    )
+    departures = onward.selectExpr("from_product AS node", "buying_clicks AS buying_departures")
+    # Each stay on a product has one exit. If that is not a move, the session's clicks end there.
     products = materialize(
-        moves.selectExpr("to_product AS node", "count AS clicks", "0 AS exits", "0 AS sales")
-        .union(onward.selectExpr("from_product", "0", "count", "0"))
-        .union(_session_endings(events).selectExpr("last_product", "0", "1", "int(bought)"))
+        arrivals.unionByName(departures, allowMissingColumns=True)
         .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("clicks", "exits", "sales")))
-    )
-    solved = solve_linear(
-        products.selectExpr("node", "sales AS constant", "exits AS divisor"),
-        onward.selectExpr("from_product AS node", "to_product AS source", "count AS weight"),
-        error,
-    )
-    return products.join(solved, "node").selectExpr(
-        "node AS product_id", "clicks", "least(value, 1) AS purchase_probability"
-    )
-
-
-def _session_endings(events: DataFrame) -> DataFrame:
-    """Per session with a click: the `last_product` clicked, and whether the session `bought`."""
-    last_click = f"max(struct(event_time, arrival_id, product_id)) FILTER (WHERE {IS_CLICK})"
-    return (
-        events.where(f"{IS_CLICK} OR {IS_PURCHASE}")
-        .dropna(subset=["session_id", "product_id", "event_time"])
-        .groupBy("session_id")
         .agg(
-            F.expr(f"({last_click}).product_id AS last_product"),
-            F.expr(f"any({IS_PURCHASE}) AS bought"),
+            F.expr("sum(clicks) AS clicks"),
+            F.expr("sum(stays) AS divisor"),
+            F.expr("sum(buying_stays) - coalesce(sum(buying_departures), 0) AS constant"),
+            F.expr("sum(buying_stays) / sum(stays) AS guess"),
         )
-        .where("last_product IS NOT NULL")
+    )
+    edges = onward.selectExpr("from_product AS node", "to_product AS source", "clicks AS weight")
+    return products.join(solve_linear(products, edges, error), "node").selectExpr(
+        "node AS product_id", "clicks", "least(value, 1) AS purchase_probability"
     )

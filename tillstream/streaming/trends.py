@@ -6,7 +6,7 @@ up products is plain batch work on closed windows, and the only state is one cou
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,12 +50,10 @@ def start_trend_alerts(
     """
 
     def log_and_alert(closed: DataFrame, batch_id: int) -> None:
-        busiest = Observation()
-        observed = closed.observe(busiest, F.max("count").alias("count"))
         # Reading the log back spares a second pass over the state.
-        logged = append_batch(observed, batch_id, log_folder)
-        if (busiest.get["count"] or 0) >= settings.threshold:
-            alerts.upsert(trend_alerts(logged, settings))
+        raised = trend_alerts(append_batch(closed, batch_id, log_folder), settings)
+        if not raised.isEmpty():
+            alerts.upsert(raised)
 
     return _on_closed_windows(interactions, log_and_alert, run, settings)
 
