@@ -8,7 +8,7 @@ from tests.awkward_tables import write_awkward_tables
 from tillstream.operators.skew import MIN_HOT_ROWS
 from tillstream.session import overriding
 
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.fallback", "false")
         # The tests run many tiny jobs, for which start-up costs are all that matters.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JIT)
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .getOrCreate()
