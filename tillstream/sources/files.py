@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -45,16 +46,40 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path).close()
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new small text file, which appears whole or not at all."""
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def last_numbered(spark: SparkSession, folder: str) -> int:
+    """The greatest of the files 1, 2, 3, ... in a folder, or 0; found by bisection, not listing."""
+    filesystem, path = resolve(spark, folder)
+
+    def holds(number: int) -> bool:
+        return filesystem.exists(path.suffix(f"/{number}"))
+
+    absent = 1
+    while holds(absent):
+        absent *= 2
+    return bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not holds(n)) - 1
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new file, which appears whole or not at all."""
     filesystem, path = resolve(spark, location)
     unfinished = path.suffix(".unfinished")
     with closing(filesystem.create(unfinished)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not filesystem.rename(unfinished, path):
         raise OSError(f"could not create {location}")
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """`write_file` for a small text."""
+    write_file(spark, location, text.encode())
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file."""
     filesystem, path = resolve(spark, location)
@@ -68,15 +93,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, schema: str, locations: Sequence[str]) -> DataFrame:
-    """The Parquet files at any number of locations, even none."""
-    return spark.read.schema(schema).parquet(*locations) if locations else no_rows(spark, schema)
+    """The Parquet files at any depth of any number of locations, even none."""
+    if not locations:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files at any depth of an output folder, which need not have been written yet."""
-    if not exists(spark, folder):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return read_parquet(spark, schema, [folder] if exists(spark, folder) else [])
 
 
 def read_lines(spark: SparkSession, *folders: str, file_pattern: str = "*") -> DataFrame:

@@ -1,35 +1,61 @@
 """Upserts by key on plain Parquet."""
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.sources.files import matching, read_parquet
+from tillstream.sources.files import (
+    exists,
+    last_numbered,
+    matching,
+    read_note,
+    read_parquet,
+    size_in_bytes,
+    touch,
+    write_note,
+)
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
+_MAX_BUCKETS = 4096
 
 
-class _Version(NamedTuple):
-    folder: str
-    label: str
+class _Part(NamedTuple):
+    """A subfolder with the changes up to a `version`, in a power of two of `buckets`."""
+
+    name: str
+    version: int
+    buckets: int
+    size: int
+
+
+class _Commit(NamedTuple):
+    """A version of the table, and the parts that make it up, oldest first."""
+
+    version: int = 0
+    label: str = ""
+    note: str = ""
+    parts: Sequence[_Part] = ()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder with one current row per key, for one writer at a time and any number of readers.
 
-    Every upsert adds a numbered subfolder with just its own rows, which counts once Spark has
-    marked it as a success. Readers take the newest row of each key. So an upsert happens entirely
-    or not at all, and its cost follows the change, not the table.
+    Every upsert adds a subfolder with just its own rows, and then a small numbered commit file
+    that names the subfolders in use. Readers take the newest row of each key from those. So an
+    upsert happens entirely or not at all, and nothing ever lists the table's past.
 
     To keep reads short, every `fold_every`-th version also takes in the versions since the last
-    such fold, every `fold_every`-th fold the folds before it, and so on.
+    such fold, every `fold_every`-th fold the folds before it, and so on. A fold is laid out by key
+    in buckets of about `bucket_bytes`, of which a lookup opens only those that it needs.
     """
 
     spark: SparkSession
@@ -37,6 +63,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     fold_every: int = 16
+    bucket_bytes: int = 16 << 20
 
     def read(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows; none if nothing was ever written.
@@ -44,70 +71,109 @@ class KeyedTable:
         `pick` narrows the rows before their versions are compared, which saves shuffling the
         rest. It must keep all versions of a key or none.
         """
-        versions = self._versions()
-        folders = self._folders_between(versions, 0, max(versions, default=0))
-        rows = pick(self._load(folders)) if pick else self._load(folders)
-        current = self._newest_per_key(rows) if len(folders) > 1 else rows
-        return current.where("NOT _withdrawn").selectExpr(*self._struct.names)
+        parts = self._latest().parts
+        rows = self._load([self._folder(part) for part in parts])
+        return self._current(pick(rows) if pick else rows, parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
-        return self.read(lambda rows: rows.join(keys, list(self.keys), "left_semi"))
+        parts = self._latest().parts
+        keys = keys.to(StructType([self._struct[name] for name in self.keys]))
+        finest = max((part.buckets for part in parts), default=1)
+        wanted = keys.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+        folders = []
+        for part in parts:
+            if part.buckets == 1:
+                folders.append(self._folder(part))
+                continue
+            names = {f"_bucket={bucket % part.buckets}" for (bucket,) in wanted}
+            stored = matching(self.spark, f"{self._folder(part)}/_bucket=*")
+            folders += [folder for folder in stored if folder.rpartition("/")[2] in names]
+        return self._current(self._load(folders).join(keys, list(self.keys), "left_semi"), parts)
 
     def upsert(
-        self, rows: DataFrame, *, withdrawing: DataFrame | None = None, label: str = ""
+        self,
+        rows: DataFrame,
+        *,
+        withdrawing: DataFrame | None = None,
+        label: str = "",
+        note: str = "",
     ) -> DataFrame:
         """Store `rows`, which are unique by key, in place of any rows with the same keys.
 
         The keys in `withdrawing` leave the table in the same step, unless `rows` has them too.
-        A `label` is recorded with the change, for `has_applied`. Returns `rows` as stored.
+        A `label` is recorded with the change for `has_applied`, and a `note` for `latest_note`.
+        Returns `rows` as stored.
         """
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label holds only letters, digits and _.-, got {label!r}")
-        versions = self._versions()
-        number = max(versions, default=0) + 1
+        applied = self._label_marker(label)
+        latest = self._latest()
+        number = latest.version + 1
+        kept = [part for part in latest.parts if part.version <= number - self._span(number)]
+        folded = latest.parts[len(kept) :]
         version = f"{number}L AS _version"
         change = rows.to(self._struct).selectExpr("*", "false AS _withdrawn", version)
-        last_unfolded = number - self._span(number)
         replaced = []
-        if withdrawing is not None and versions:
+        if withdrawing is not None and latest.parts:
             replaced.append(withdrawing.selectExpr(*self.keys, "true AS _withdrawn", version))
-        if folded := self._folders_between(versions, last_unfolded, number - 1):
-            replaced.append(self._load(folded))
+        if folded:
+            replaced.append(self._load([self._folder(part) for part in folded]))
         for others in replaced:
             change = change.unionByName(others, allowMissingColumns=True)
         if replaced:
             change = self._newest_per_key(change)
-        if last_unfolded == 0:
+        if not kept:
             # This version holds the whole table, so no older row is left to hide.
             change = change.where("NOT _withdrawn")
-        folder = f"{self.path}/v{number:010d}-{label}"
-        marking_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        change.write.mode("overwrite").options(**marking_success).parquet(folder)
-        stored = self._load([folder]).where(f"_version = {number} AND NOT _withdrawn")
+        part = self._store(change, number, sum(part.size for part in folded))
+        # The latest commit vouches for its own label. It gets a marker just before it is succeeded.
+        if latest.label and (marker := self._label_marker(latest.label)) != applied:
+            touch(self.spark, marker)
+        commit = _Commit(number, label, note, [*kept, part])
+        write_note(self.spark, f"{self._commits}/{number}", json.dumps(commit))
+        stored = self._load([self._folder(part)]).where(f"_version = {number} AND NOT _withdrawn")
         return stored.selectExpr(*self._struct.names)
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with this label was completed."""
-        return any(version.label == label for version in self._versions().values())
+        return self._latest().label == label or exists(self.spark, self._label_marker(label))
+
+    def latest_note(self) -> str:
+        """The `note` of the last completed upsert; empty if there was none."""
+        return self._latest().note
 
     def superseded_folders(self) -> list[str]:
-        """Folded versions, which a retention policy may expire along with their labels."""
-        versions = self._versions()
-        needed = set(self._folders_between(versions, 0, max(versions, default=0)))
-        return [version.folder for version in versions.values() if version.folder not in needed]
+        """Folded versions and failed attempts, which a retention policy may expire."""
+        latest = self._latest()
+        in_use = {part.name for part in latest.parts}
+        return [
+            folder
+            for folder in matching(self.spark, f"{self.path}/v[0-9]*-*")
+            if (name := folder.rpartition("/")[2]) not in in_use
+            if name < f"v{latest.version + 1:010d}"
+        ]
 
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _versions(self) -> dict[int, _Version]:
-        versions = {}
-        for marker in matching(self.spark, f"{self.path}/v[0-9]*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, _, label = folder.rpartition("/v")[2].partition("-")
-            versions[int(number)] = _Version(folder, label)
-        return versions
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _label_marker(self, label: str) -> str:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label holds only letters, digits and _.-, got {label!r}")
+        return f"{self.path}/_labels/label-{label}"
+
+    def _latest(self) -> _Commit:
+        number = last_numbered(self.spark, self._commits)
+        if not number:
+            return _Commit()
+        *fields, parts = json.loads(read_note(self.spark, f"{self._commits}/{number}"))
+        return _Commit(*fields, [_Part(*part) for part in parts])
 
     def _span(self, number: int) -> int:
         """How many versions, ending with this one, its folder holds."""
@@ -116,17 +182,27 @@ class KeyedTable:
             span *= self.fold_every
         return span
 
-    def _folders_between(self, versions: dict[int, _Version], after: int, last: int) -> list[str]:
-        folders = []
-        while last > after:
-            folders.append(versions[last].folder)
-            last -= self._span(last)
-        return folders
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), buckets)
+
+    def _store(self, rows: DataFrame, version: int, expected_bytes: int) -> _Part:
+        name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
+        buckets = min(1 << (expected_bytes // self.bucket_bytes).bit_length(), _MAX_BUCKETS)
+        writer = rows.write
+        if buckets > 1:
+            by_key = rows.withColumn("_bucket", self._bucket(buckets)).repartition("_bucket")
+            writer = by_key.write.partitionBy("_bucket")
+        writer.parquet(f"{self.path}/{name}")
+        return _Part(name, version, buckets, size_in_bytes(self.spark, f"{self.path}/{name}"))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         stored_schema = f"{self.schema}, _withdrawn BOOLEAN, _version BIGINT"
         return read_parquet(self.spark, stored_schema, folders)
 
+    def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        newest = self._newest_per_key(rows) if len(parts) > 1 else rows
+        return newest.where("NOT _withdrawn").selectExpr(*self._struct.names)
+
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_withdrawn")
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
