@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
