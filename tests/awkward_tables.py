@@ -24,6 +24,7 @@ STATUSES = ["processing", "shipped", "shipped", "delayed", "delivered", "DELAYED
 OFFSETS = [-1800, -620, -600, -25, -20, -5, -1e-6, 0, 0]
 OFFSETS += [4.9995, 5, 15, 20, 25, 60, 605, 1800, 1800.001]
 LAGS = [0, 0, 0, 1, 5, 5.001, 60, 60.000001, 4000, 90_000, -0.0005]
+LEADS = [0] * 20 + [5, 5.000001, 25, 30, 3000]
 
 BROKEN_LINES = [
     "",
@@ -76,6 +77,10 @@ def write_awkward_tables(folder):
             for product in ["hot", "", "a-1", "é", "🎁", "B", "never sold"]
         ],
     }
+    tables["promo_events"] = [
+        {**row, "ingest_time": row["ingest_time"] - timedelta(seconds=rng.choice(LEADS))}
+        for row in tables["shop_events"]
+    ]
     for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
 

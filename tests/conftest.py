@@ -3,9 +3,10 @@ import uuid
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_awkward_tables
-from tillstream.operators.skew import MIN_HOT_ROWS
+from tillstream.operators.skew import MIN_HOT_ROWS, HotKeys
 from tillstream.session import overriding
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -43,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -71,6 +74,21 @@ def plain_shuffles(spark):
         yield
 
 
+@pytest.fixture
+def join_shares(monkeypatch, small_keys_are_hot, plain_shuffles):
+    """By the keys of each skew-aware join that is made: the largest task's share of its rows."""
+    shares, join = {}, HotKeys.join
+
+    def measured(hot, *sides):
+        joined = join(hot, *sides)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares[" ".join(hot.keys)] = max(sizes) / sum(sizes)
+        return joined
+
+    monkeypatch.setattr(HotKeys, "join", measured)
+    return shares
+
+
 @pytest.fixture
 def database():
     """A database name that no other test uses."""

@@ -1,15 +1,19 @@
+import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag_of, event, events, frame, rows_of
+from tests.support import at, bag_of, event, events, frame, line, rows_of
 from tillstream.jobs.alert_store import merge_alerts, repair_store
+from tillstream.jobs.system import ShopSystem
 from tillstream.operators.alert_cells import current_cells, first_cells, to_alerts, to_cells
 from tillstream.operators.trends import ALERT_SCHEMA, trend_alerts, trend_counts
-from tillstream.sources.cell_store import put_with_retries
+from tillstream.sources.cell_store import FolderStore, put_with_retries
 from tillstream.sources.tables import SCHEMAS
 from tillstream.streaming.runner import StreamRun, await_all
 from tillstream.streaming.trends import alert_table, start_alert_export
@@ -112,3 +116,43 @@ def test_repair_adds_only_missing_cells_and_never_a_count(spark, tmp_path):
         ("a-b-20000", "info:window_start", "1970-01-01T00:00:00Z"),
         ("odd", "info:count", "4"),
     ]
+
+
+def test_a_cell_that_is_put_again_overwrites_the_stored_one(spark, tmp_path):
+    store = FolderStore(spark, f"{tmp_path}/the cells")
+    for cells in ([CELL, ("é", "info:count", b"1")], [], [(*CELL[:2], b"4")]):
+        with store.writer() as put:
+            for cell in cells:
+                put(*cell)
+    assert dict(rows_of(store.read(), "row_key", "value")) == {"key": "4", "é": "1"}
+
+
+def test_a_running_export_stores_cells_as_their_windows_close(spark, tmp_path):
+    system, rolled, stop = ShopSystem(spark, f"{tmp_path}/shop"), tmp_path / "rolled", Event()
+    rolled.mkdir()
+
+    def roll(number, *seconds):
+        (tmp_path / "open").write_text("".join(f"{line('click', s)}\n" for s in seconds))
+        os.utime(tmp_path / "open", (number, number))
+        (tmp_path / "open").rename(rolled / str(number))
+
+    def await_alerts(count):
+        deadline = time.monotonic() + 120
+        while system.cells.read().count() != 4 * count:
+            assert time.monotonic() < deadline and not job.done(), job.done() and job.exception()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as threads:
+        job = threads.submit(
+            system.export_from_folders, str(rolled), system.cells.writer, 0.2, stop=stop
+        )
+        try:
+            roll(1, 1, 2, 3, 10)
+            roll(2)
+            await_alerts(1)
+            roll(3, 99)
+            roll(4)
+            await_alerts(4)
+        finally:
+            stop.set()
+    assert job.result() is None and spark.streams.active == []

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date
 
@@ -7,16 +8,21 @@ from pyspark.sql import functions as F
 from tests.support import (
     HOUR,
     assert_same_table,
+    at,
     bag_of,
     data_files,
     frame,
+    line,
     log_lines,
     rows_of,
     run_sql,
 )
+from tillstream.jobs.erasure import erase_shoppers
+from tillstream.jobs.event_history import load_event_history
 from tillstream.plans.ingest import archive_compaction
 from tillstream.plans.ingest_sql import CONTENTS_PER_HOUR
-from tillstream.sources.archive import DatedTree, RawArchive
+from tillstream.sources.archive import DatedTree, RawArchive, read_uploads
+from tillstream.sources.tables import read_table
 
 
 @pytest.fixture
@@ -76,6 +82,7 @@ def test_compaction_keeps_every_line_also_when_rolls_follow(spark, archive, tmp_
     assert sorted(rows_of(archive.live_contents(), "files", "lines")) == [(1, 1), (3, 600)]
     assert bag_of(archive.read()) == before
     assert len(archive.superseded_folders("2025-03-10")) == 10
+    assert len(archive.read().inputFiles()) == 4
 
     files = data_files(tmp_path)
     archive.compact(file_bytes=2000)
@@ -133,3 +140,70 @@ def test_a_dated_tree_gives_the_finished_files_of_a_day(spark, tmp_path):
         ("2025-03-10", "23", "b"),
     ]
     assert rows_of(tree.read(["2025-03-12"])) == []
+
+
+def test_a_file_with_a_long_name_can_be_uploaded_and_then_emptied(spark, tmp_path):
+    archive = RawArchive(spark, f"{tmp_path}/archive")
+    long_name = "履歴" * 60
+    archive.backfill(uploads(spark, [(1, 0, long_name, "old")]))
+    for load_id, content in enumerate(["a\nb\n", ""]):
+        (tmp_path / "the file+1%").write_text(content)
+        archive.backfill(read_uploads(spark, [f"{tmp_path}/the file+1%"], "2025-03-10", 0, load_id))
+        expected = [("the file+1%", text) for text in content.split()] + [(long_name, "old")]
+        assert sorted(rows_of(archive.read(), "file_name", "line")) == expected
+    archive.backfill(uploads(spark, [(2, 0, long_name, None)]))
+    assert rows_of(archive.read()) == []
+
+
+def test_a_leading_byte_order_mark_survives_every_tier(spark, archive):
+    texts = ["\ufeff{}", "\ufeff\ufeff", "\ufffe", "\ufffe\ufeffx"]
+    archive.store(log_lines(spark, enumerate(texts)), roll=F.second("ingest_time"))
+    archive.backfill(uploads(spark, [(1, 0, text, text) for text in texts]))
+    assert bag_of(archive.read(), "line") == Counter(zip(texts * 2))
+    archive.compact()
+    assert bag_of(archive.read(), "line") == Counter(zip(texts * 2))
+
+
+def test_the_history_has_true_times_and_the_same_ids_under_any_file_split(spark, tmp_path):
+    archive, tables = RawArchive(spark, f"{tmp_path}/archive"), f"{tmp_path}/tables"
+    lines = [(second + 0.000123, line(event_id=str(second % 7))) for second in range(0, 4000, 100)]
+    archive.store(log_lines(spark, lines + lines[:2]), roll=F.minute("ingest_time") % 3)
+    load_event_history(archive, tables, ["2025-03-10"])
+    history = read_table(spark, tables, "shop_events").toArrow()
+    expected = [(at(second), str(int(second) % 7)) for second, _ in lines + lines[:2]]
+    assert bag_of(history, "ingest_time", "event_id") == Counter(expected)
+    assert len(bag_of(history, "arrival_id")) == len(expected)
+
+    archive.compact()
+    load_event_history(archive, tables, ["2025-03-10"])
+    assert bag_of(read_table(spark, tables, "shop_events")) == bag_of(history)
+
+
+@pytest.mark.parametrize("stops_midway", [False, True])
+def test_erasure_reaches_all_files_and_spares_other_lines(
+    spark, archive, tmp_path, monkeypatch, stops_midway
+):
+    # These shoppers and their broken lines are made up for the test.
+    theirs = [line(user_id="gone-1"), "{'user_id':'gone-1'}", '{"user_id":"gone-1']
+    others = ["", line(user_id="Gone-1"), line(), line(), '{"user_id":"u","cut']
+    lines = [*enumerate(theirs + others), (HOUR, "another hour")]
+    archive.store(log_lines(spark, lines), roll=F.second("ingest_time") % 2)
+    archive.compact()
+    archive.backfill(uploads(spark, [(1, 0, "only theirs", theirs[0])]))
+    untouched = data_files(tmp_path / "live/archive_date=2025-03-10/archive_hour=13")
+    requests = frame(spark, "user_id STRING", zip(["gone-1", "gone-1", "unknown", "", None]))
+
+    def lose_folders(self, tier, lines):
+        shutil.rmtree(tmp_path / "compacted")
+        raise ConnectionError
+
+    if stops_midway:
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(RawArchive, "_replace", lose_folders)
+            erase_shoppers(archive, requests)
+    else:
+        assert erase_shoppers(archive, requests) == 4
+    assert erase_shoppers(archive, requests) == 0
+    assert bag_of(archive.read(), "line") == Counter(zip([*others, "another hour"]))
+    assert not any(b"gone-1" in path.read_bytes() for path in data_files(tmp_path))
+    assert untouched and all(path.exists() for path in untouched)

@@ -12,6 +12,7 @@ from tillstream.jobs.monitors import MONITORS, Site
 from tillstream.operators.alert_cells import to_alerts
 from tillstream.plans import live_tables_sql, live_trends_sql
 from tillstream.plans.index import analyses
+from tillstream.sources.cell_store import FolderStore
 from tillstream.sources.tables import read_table
 
 JOURNEY = [
@@ -40,12 +41,15 @@ def write(path, lines, age=0):
     return path
 
 
-def test_the_jobs_one_by_one(run, tmp_path, database):
+def test_the_jobs_one_by_one(spark, run, tmp_path, database, monkeypatch):
     write(tmp_path / "landing/backlog", JOURNEY, age=60)
     for number, text in enumerate([JOURNEY[:2], JOURNEY[2:]]):
         write(tmp_path / f"landing/{number}", text)
         run("ingest", tmp_path / "landing", "--once", "--file-times", "--start-time", START)
-    run("trends", "--once")
+    store = FolderStore(spark, f"{tmp_path}/store")
+    monkeypatch.setattr(cli, "own_writer", store.writer, raising=False)
+    run("trends", "--once", "--writer", "tillstream.cli:own_writer")
+    assert store.read().count() == 8
     assert "|p-1741608040000|p|3|" in run("alerts", "--rows", 1)
     assert "|4|" in run("sql", "SELECT count(*) FROM trend_log")
 
@@ -55,7 +59,7 @@ def test_the_jobs_one_by_one(run, tmp_path, database):
     for clicks in (5, 3):
         upload = write(tmp_path / "history.jsonl", [line()] * clicks)
         run("backfill", upload, "--date", "2025-03-10")
-    run("daily", "--date", "2025-03-10")
+    assert run("refresh") == "2025-03-10\n"
     assert "|p|c|1|21.0|25.0|2025-03-10|" in run("report", "--date", "2025-03-10")
     assert "daily_product_metrics" in run("sql", f"SHOW TABLES IN {database}")
 
@@ -78,7 +82,8 @@ def test_the_daily_job_reads_a_dated_tree(run, tmp_path):
 def test_export_from_rolled_folders(spark, run, tmp_path):
     write(tmp_path / "rolled/roll-1", JOURNEY, age=5)
     write(tmp_path / "rolled/roll-2", JOURNEY)
-    run("export", tmp_path / "rolled", "--writer", "tillstream.sources.cell_store:log_only_writer")
+    run("export", tmp_path / "rolled", "--once")
+    assert FolderStore(spark, f"{tmp_path}/shop/cells").read().count() == 8
     puts = read_table(spark, f"{tmp_path}/shop", "alert_puts")
     assert rows_of(to_alerts(puts), "count") == [(3,), (3,)]
 

@@ -6,7 +6,13 @@ import pytest
 from tests.support import DAY, bag_of, data_files, event, events, frame, line, log_lines, rows_of
 from tillstream.functions.clock import utc_date
 from tillstream.functions.measures import percentage
-from tillstream.jobs.daily_metrics import EventCounts, publish_event_history, run_daily_metrics
+from tillstream.jobs.daily_metrics import (
+    EventCounts,
+    publish_event_history,
+    refresh_stale_days,
+    run_daily_metrics,
+)
+from tillstream.operators import sales
 from tillstream.operators.metrics import daily_product_metrics
 from tillstream.plans.metrics import catalog_listing
 from tillstream.sources.archive import RawArchive
@@ -85,8 +91,8 @@ def test_a_date_range_includes_both_of_its_ends(spark, table):
 
 def test_the_report_is_sorted_by_revenue(spark, table):
     prices = {"cheap": 1.0, "dear": 9.0, "fair": 5.0}
-    sales = [event("purchase", product_id=p, quantity=1, unit_price=prices[p]) for p in prices]
-    publish_event_history(events(spark, sales), table)
+    sold = [event("purchase", product_id=p, quantity=1, unit_price=prices[p]) for p in prices]
+    publish_event_history(events(spark, sold), table)
     report = rows_of(table.revenue_report("2025-03-10"), "product_id", "revenue")
     assert report == [("dear", 9.0), ("fair", 5.0), ("cheap", 1.0)]
 
@@ -136,6 +142,49 @@ def test_conversion_rounds_half_up(spark):
 
 def test_revenue_keeps_its_cents_beside_huge_amounts(spark):
     amounts = [(1, 1e17), (1, 1.005), (-1, 1e17), (None, 5.0), (2, None)]
-    sales = events(spark, [event("purchase", quantity=q, unit_price=p) for q, p in amounts])
-    metrics = daily_product_metrics(sales, utc_date("ingest_time"))
+    sold = events(spark, [event("purchase", quantity=q, unit_price=p) for q, p in amounts])
+    metrics = daily_product_metrics(sold, utc_date("ingest_time"))
     assert rows_of(metrics, "purchases", "units_sold", "revenue") == [(5, 3, 1.01)]
+
+
+@pytest.mark.parametrize(
+    ("report", "column"),
+    [
+        (lambda sold: daily_product_metrics(sold, utc_date("ingest_time")), "revenue"),
+        (sales.category_rollup, "revenue"),
+        (sales.rolling_product_metrics, "revenue_7d"),
+        (sales.revenue_concentration, "revenue"),
+        (sales.restate_sales, "published_revenue"),
+    ],
+)
+def test_amounts_beyond_any_decimal_still_count(spark, report, column):
+    sold = [event("purchase", quantity=1, unit_price=price) for price in (1e26, 5.0, 3e40, -2e40)]
+    (revenue,) = set(rows_of(report(events(spark, sold)), column))
+    assert revenue == pytest.approx((1e40,))
+    assert set(rows_of(report(events(spark, sold[:2])), column)) == {(1e26,)}
+
+
+def test_an_overflow_of_units_is_reported(spark):
+    sold = events(spark, [event("purchase", quantity=2**62)] * 2)
+    with pytest.raises(Exception, match="sum of quantities"):
+        daily_product_metrics(sold, utc_date("ingest_time")).collect()
+
+
+@pytest.mark.parametrize("bounds", [(), ("2025-03-02", "2025-03-03")])
+def test_a_day_of_the_range_without_product_events_loses_its_rows(spark, table, bounds):
+    days = [event(ingest_time=datetime(2025, 3, day, tzinfo=UTC)) for day in (1, 2, 3)]
+    publish_event_history(events(spark, days), table)
+    publish_event_history(events(spark, [days[1] | {"product_id": None}, days[2]]), table, *bounds)
+    assert sorted(rows_of(table.read(), "reference_date")) == [("2025-03-01",), ("2025-03-03",)]
+
+
+def test_only_changed_days_are_refreshed_also_after_a_stop(spark, archive, table, monkeypatch):
+    archive.store(log_lines(spark, [(0, line()), (DAY, line())]))
+    assert refresh_stale_days(archive, table) == ["2025-03-10", "2025-03-11"]
+    archive.store(log_lines(spark, [(DAY, line())]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MetricsTable, "publish", lambda *args, **settings: 1 / 0)
+        refresh_stale_days(archive, table)
+    assert refresh_stale_days(archive, table) == ["2025-03-11"]
+    assert refresh_stale_days(archive, table) == []
+    assert sorted(rows_of(table.read(), "clicks")) == [(1,), (2,)]

@@ -10,6 +10,7 @@ import pytest
 from tests.support import event, events, rows_of
 from tillstream.operators.identity import identity_groups
 from tillstream.operators.journeys import navigation_rank, purchase_probability
+from tillstream.scratch import Passes
 from tillstream.sources.tables import read_table
 
 
@@ -89,6 +90,16 @@ def test_a_crawler_that_tours_its_own_pages_does_not_stall_the_solver(spark):
     assert_exact_probabilities(events(spark, path_events(paths)))
 
 
+def test_a_trail_of_five_thousand_pages_takes_few_passes(spark, monkeypatch):
+    passes, store = [], Passes.store
+    monkeypatch.setattr(Passes, "store", lambda *args: passes.append(1) or store(*args))
+    trail = "".join(map(chr, range(0x4E00, 0x4E00 + 5000)))
+    result = purchase_probability(events(spark, path_events([trail + "a", "a$", "a$", "ba"])))
+    chances = dict(rows_of(result, "product_id", "purchase_probability"))
+    assert chances == pytest.approx(dict.fromkeys(trail + "ab", 0.5), rel=0.01)
+    assert len(passes) <= 20
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_identity_groups_follow_long_chains_and_crowded_sessions(spark):
     chain = [f"chain{number:03d}" for number in range(100)]

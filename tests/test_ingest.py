@@ -9,6 +9,7 @@ from tests.support import HOUR, at, bag_of, failing_once_after, frame, log_lines
 from tillstream.sources.archive import RawArchive
 from tillstream.sources.files import read_lines
 from tillstream.sources.handoff import deliver_finished_files, read_ready, read_rolled_folders
+from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.tables import SCHEMAS
 from tillstream.streaming.ingest import since_first_start, start_fanout, start_handoff, watch_lines
 from tillstream.streaming.replay import replay
@@ -96,3 +97,18 @@ def test_real_folders_are_read_by_modification_time(spark, tmp_path):
     deliver_finished_files(read_rolled_folders(spark, f"{tmp_path}/rolled"), f"{tmp_path}/ready")
     delivered = rows_of(read_ready(spark, f"{tmp_path}/ready"), "line")
     assert sorted(delivered) == [("é one/roll-11",), ("é one/roll-9",)]
+
+
+def test_an_empty_newest_file_releases_the_one_before_despite_a_crash(spark, tmp_path, monkeypatch):
+    (tmp_path / "rolled/a [b]").mkdir(parents=True)
+    for second, text in enumerate(["last\r\nlines", "", ""], 1):
+        path = tmp_path / f"rolled/a [b]/roll+{second}"
+        path.write_text(text)
+        os.utime(path, (second, second))
+    files, ready = read_rolled_folders(spark, f"{tmp_path}/rolled"), f"{tmp_path}/ready"
+    monkeypatch.setattr(KeyedTable, "upsert", failing_once_after(KeyedTable.upsert))
+    with pytest.raises(ConnectionError):
+        deliver_finished_files(files, ready)
+    deliver_finished_files(files, ready)
+    delivered = rows_of(read_ready(spark, ready), "file_name", "line")
+    assert delivered == [("roll+1", "last\r"), ("roll+1", "lines")]

@@ -1,10 +1,13 @@
+import json
 import random
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import frame, rows_of
+from tillstream.sources import keyed_table
 from tillstream.sources.keyed_table import KeyedTable
 
 SCHEMA = "key STRING, value INT"
@@ -63,3 +66,31 @@ def test_a_reader_keeps_its_snapshot_and_lookup_picks_keys(spark, table):
 def test_a_label_cannot_leave_the_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.upsert(frame(spark, SCHEMA, []), label="../elsewhere")
+
+
+def test_twenty_thousand_earlier_versions_are_never_listed(spark, table, monkeypatch):
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]), label="first")
+    table.upsert(frame(spark, SCHEMA, []))
+    # Made-up commits stand for a long life of upserts that changed nothing.
+    commits = Path(table.path, "_commits")
+    _, *unchanged = json.loads((commits / "2").read_text())
+    for number in range(3, 20_001):
+        (commits / str(number)).write_text(json.dumps([number, *unchanged]))
+        Path(table.path, f"v{number:010d}-old").mkdir()
+    monkeypatch.delattr(keyed_table, "matching")
+
+    table.upsert(frame(spark, SCHEMA, [("a", 2)]), label="latest")
+    assert (commits / "20001").exists()
+    assert dict(rows_of(table.read())) == {"a": 2, "b": 1}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert list(map(table.has_applied, ("first", "latest", "next"))) == [True, True, False]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=2, bucket_bytes=2000)
+    for value in (1, 2):
+        table.upsert(spark.range(3000 // value).selectExpr("string(id) key", f"{value} value"))
+    found = table.lookup(frame(spark, "key STRING", zip(["7", "2999", "absent"])))
+    assert dict(rows_of(found)) == {"7": 2, "2999": 1}
+    assert len(found.inputFiles()) <= 3 < 8 <= len(table.read().inputFiles())
+    assert table.read().count() == 3000

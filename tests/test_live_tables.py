@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     DAY,
     HOUR,
+    START,
     assert_same_table,
     at,
     event,
     event_batches,
+    events,
     failing_once_after,
     line,
     log_lines,
@@ -22,16 +24,11 @@ from tillstream.sources.files import read_folder
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.tables import SCHEMAS, read_table
 from tillstream.streaming import deduplication
-from tillstream.streaming.conversions import start_conversions
+from tillstream.streaming.conversions import CONVERSION_SCHEMA, start_conversions
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.replay import replay, split_evenly
 from tillstream.streaming.runner import StreamRun, await_all
-from tillstream.streaming.tables import (
-    live_metrics_table,
-    shipment_status_table,
-    start_live_metrics,
-    start_shipment_status,
-)
+from tillstream.streaming.tables import LiveMetrics, shipment_status_table, start_shipment_status
 from tillstream.streaming.visits import VisitTracker
 
 DEADLINE = 96 * HOUR
@@ -95,13 +92,22 @@ def test_visits_ignore_batch_order(spark, run, awkward_tables, shuffled_batches,
     assert_same_table(tracker.read().toArrow(), expected)
 
 
-def test_old_days_leave_the_state_of_the_live_metrics_but_not_the_table(spark, run, tmp_path):
-    table = live_metrics_table(spark, f"{tmp_path}/table")
-    batches = [log_lines(spark, [(days * DAY, line())]) for days in (0, 0, 3, 3)]
-    replay(batches, lambda lines: start_live_metrics(lines, table, run, open_days=1))
-    clicks = dict(rows_of(table.read(), "reference_date", "clicks"))
-    assert clicks == {"2025-03-10": 2, "2025-03-13": 2}
-    assert spark.read.format("statestore").load(run.checkpoint).count() == 1
+@pytest.mark.usefixtures("crash_after_first_upsert")
+def test_a_line_forty_days_behind_counts_once_in_the_live_metrics(spark, run, tmp_path):
+    metrics = LiveMetrics(spark, f"{tmp_path}/table")
+    sale = line("purchase", quantity=1, unit_price=0.004)
+    batches = [log_lines(spark, [(day * DAY, sale) for day in days]) for days in ([0, 40], [0, 0])]
+    replay(batches, restarting(lambda lines: metrics.start(lines, run)))
+    assert sorted(rows_of(metrics.read(), "reference_date", "purchases", "revenue")) == [
+        ("2025-03-10", 3, 0.01),
+        ("2025-04-19", 1, 0.0),
+    ]
+
+
+def test_tied_ingest_times_still_give_even_batches(spark):
+    batches = split_evenly(events(spark, [event(ingest_time=START)] * 40), 4)
+    ids = [sorted(n for (n,) in rows_of(batch, "arrival_id")) for batch in batches]
+    assert ids == [list(range(first, first + 10)) for first in (0, 10, 20, 30)]
 
 
 def test_a_late_event_joins_two_visits(spark, run, tmp_path):
@@ -138,19 +144,31 @@ def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, run,
         event_batches(spark, [*purchases, other_cart], carts),
         lambda stream: start_conversions(stream, f"{tmp_path}/pairs", run),
     )
-    pairs = rows_of(spark.read.parquet(f"{tmp_path}/pairs"), "cart_arrival_id", "wait_ms")
-    assert sorted(pairs) == [(1002, 1_800_000), (1003, 0)]
+    pairs = read_folder(spark, f"{tmp_path}/pairs", CONVERSION_SCHEMA)
+    assert sorted(rows_of(pairs, "cart_arrival_id", "wait_ms")) == [(1002, 1_800_000), (1003, 0)]
 
 
-@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.usefixtures("crash_after_first_upsert")
+def test_events_timed_at_or_before_the_epoch_pair_up_once(spark, run, tmp_path):
+    epoch = -START.timestamp()
+    first = [event("add_to_cart", epoch - 1), event("purchase", epoch)]
+    replay(
+        event_batches(spark, first, [event("add_to_cart", epoch)]),
+        restarting(lambda stream: start_conversions(stream, f"{tmp_path}/pairs", run)),
+    )
+    pairs = read_folder(spark, f"{tmp_path}/pairs", CONVERSION_SCHEMA)
+    assert sorted(rows_of(pairs, "cart_arrival_id", "wait_ms")) == [(0, 1000), (1000, 0)]
+
+
+@pytest.mark.usefixtures("small_keys_are_hot", "plain_shuffles")
 @pytest.mark.parametrize(("carts", "purchases"), [(400, 2), (2, 400), (100, 100)])
-def test_a_hot_session_is_spread_also_after_a_restart(spark, run, tmp_path, carts, purchases):
-    batches = event_batches(spark, [event("add_to_cart")] * carts, [event("purchase")] * purchases)
-    histories = iter([batches[0].union(batches[1]), None])
+def test_a_session_that_turns_hot_later_is_spread(spark, run, tmp_path, carts, purchases):
+    calm = [event("add_to_cart", session_id="other")]
+    hot = [event("add_to_cart")] * carts, [event("purchase")] * purchases
     folder = f"{tmp_path}/pairs"
-    replay(batches, lambda stream: start_conversions(stream, folder, run, history=next(histories)))
-    pairs = spark.read.parquet(folder)
-    expected = [(cart, 1000 + purchase) for cart in range(carts) for purchase in range(purchases)]
+    replay(event_batches(spark, calm, *hot), lambda stream: start_conversions(stream, folder, run))
+    pairs = read_folder(spark, folder, CONVERSION_SCHEMA)
+    expected = [(1000 + cart, 2000 + sale) for cart in range(carts) for sale in range(purchases)]
     assert sorted(rows_of(pairs, "cart_arrival_id", "purchase_arrival_id")) == expected
     per_task = rows_of(pairs.groupBy("_metadata.file_name").count(), "count")
     assert max(per_task) < (0.3 * len(expected),)
@@ -175,6 +193,14 @@ def test_deadlines_survive_restarts_and_alert_once(spark, run, tmp_path):
     ]
 
 
+def test_a_purchase_that_arrives_last_still_gets_its_alert_and_status(spark, run, tmp_path):
+    updates = [update("o", 10, "shipped"), update("o", 5 * DAY, "in_transit")]
+    batches = event_batches(spark, updates, [event("purchase", 0, order_id="o")])
+    watch = DeliveryWatch(spark, str(tmp_path))
+    replay(batches, lambda stream: watch.start(stream, run))
+    assert rows_of(watch.stalled_orders()) == [("o", at(0), at(DEADLINE), "shipped")]
+
+
 @pytest.mark.usefixtures("crash_after_first_upsert")
 def test_a_crash_while_settling_orders_changes_no_alert(spark, run, awkward_tables, tmp_path):
     watch = DeliveryWatch(spark, str(tmp_path))

@@ -17,6 +17,7 @@ from tillstream.models.forecast import forecast_week
 from tillstream.models.propensity import score_sessions
 from tillstream.models.recommendations import Hits, TasteModel
 from tillstream.models.similarity import similar_products
+from tillstream.operators.trends import interactions
 from tillstream.plans import learning, trends
 from tillstream.sources.tables import read_table
 from tillstream.streaming.replay import split_at
@@ -214,6 +215,43 @@ def test_human_figures_lack_just_the_automated_sessions(spark, data_dir):
     human_metrics = learning.human_daily_metrics(spark, tables)
     assert rows_of(human_metrics.agg(F.sum("clicks"))) == [(human_clicks,)]
 
-    everyone = dict(rows_of(trends.trend_alerts(spark, tables), "row_key", "count"))
+    windows = Counter()
+    shopping = interactions(read_table(spark, tables, "shop_events"))
+    for session, product, time in rows_of(shopping, "session_id", "product_id", "event_time"):
+        if (session,) not in automated:
+            ends = (int(time.timestamp()) // 5 * 5 + ahead for ahead in (5, 10, 15, 20))
+            windows.update(f"{product}-{end * 1000}" for end in ends)
     humans = dict(rows_of(learning.human_trend_alerts(spark, tables), "row_key", "count"))
-    assert humans and all(3 <= count <= everyone[key] for key, count in humans.items())
+    assert humans == {key: count for key, count in windows.items() if count >= 3}
+
+
+def test_a_script_with_short_sessions_is_found_and_raises_no_alert(spark, data_dir, tmp_path):
+    # A made-up script clicks once a second, and takes new ids after every seven clicks.
+    script = [
+        event(seconds=n, product_id="pushed", user_id=f"guest{n // 7}", session_id=f"short{n // 7}")
+        for n in range(70)
+    ]
+    stored = read_table(spark, f"{data_dir}/sf0.01", "shop_events")
+    stored.union(events(spark, script, -100)).write.parquet(f"{tmp_path}/shop_events.parquet")
+    verdicts = learning.automated_traffic_detection(spark, str(tmp_path))
+    assert rows_of(verdicts.where("session_id LIKE 'short%'"), "automated") == [(True,)] * 10
+    for plan, is_alerted in ((trends.trend_alerts, True), (learning.human_trend_alerts, False)):
+        assert (("pushed",) in rows_of(plan(spark, str(tmp_path)), "product_id")) == is_alerted
+
+
+def test_products_far_apart_in_the_same_sessions_rank_first_for_each_other(spark):
+    trips = [["A", *(f"rare {n} {step}" for step in range(20)), "Z"] for n in range(6)]
+    trips += [["b", "c"], ["c", "d"], ["d", "b"]] * 7
+    clicks = [
+        event(seconds=step, session_id=str(n), product_id=product)
+        for n, trip in enumerate(trips)
+        for step, product in enumerate(trip)
+    ]
+    best = similar_products(events(spark, clicks)).where("position = 1 AND product_id < 'b'")
+    assert sorted(rows_of(best)) == [(a, 1, b, pytest.approx(1)) for a, b in ("AZ", "ZA")]
+
+
+def test_recommendations_spread_the_ranks_that_everyone_asks_for(spark, join_shares):
+    clicks = [event(user_id=f"u{n}", product_id=f"p{n % 3}") for n in range(900)]
+    assert TasteModel(events(spark, clicks), limit=2).recommendations.count() == 1800
+    assert join_shares["overall_rank"] < 0.25 > join_shares["category category_rank"]

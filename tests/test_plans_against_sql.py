@@ -53,6 +53,7 @@ STATEMENTS = {
     trends.trend_late_replay: trends_sql.COUNTED_AND_MISSED,
     trends.watermark_loss_by_delay: trends_sql.LOSS_BY_DELAY,
     trends.alert_release_delays: trends_sql.RELEASE_DELAYS,
+    trends.future_clock_quarantine: trends_sql.HARM_OF_FUTURE_CLOCKS,
     trends.ingest_gaps: trends_sql.INGEST_GAPS,
     trends.alert_episodes: trends_sql.ALERT_EPISODES,
     trends.alert_sales_lift: trends_sql.SALES_AROUND_ALERTS,
@@ -66,6 +67,7 @@ STATEMENTS = {
     live_trends.trend_alert_job: live_trends_sql.ALERTS_FROM_LINES,
     live_trends.trend_alert_restart: live_trends_sql.ALERTS_ACROSS_RESTART,
     live_trends.handoff_to_alert_cells_job: live_trends_sql.EXPORTED_CELLS,
+    live_trends.live_alert_export_job: live_trends_sql.CELLS_BY_WAVE,
     live_trends.stream_trend_log: live_trends_sql.TREND_LOG,
     live_trends.stream_top_trending: live_trends_sql.LEADERBOARDS,
     live_trends.stream_category_trends: live_trends_sql.CATEGORY_TRENDS,

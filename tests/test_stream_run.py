@@ -1,6 +1,4 @@
-"""How a streaming query's resources follow from what is known about its input."""
-
-import pytest
+"""Where a streaming query keeps its state and its decisions."""
 
 from tests.support import event, event_batches, rows_of
 from tillstream.session import SHUFFLE_PARTITIONS, overriding
@@ -10,21 +8,13 @@ from tillstream.streaming.runner import StreamRun, decided_once
 from tillstream.streaming.trends import TREND_LOG_SCHEMA, start_trend_log
 
 
-@pytest.mark.parametrize(
-    ("max_events", "state_files"), [(2, "*.delta"), (10**12, "*.changelog"), (None, "*.changelog")]
-)
-def test_state_is_on_the_heap_only_if_known_to_fit(spark, tmp_path, max_events, state_files):
-    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state", max_events=max_events)
+def test_even_a_tiny_state_is_on_disk_in_the_sessions_partitions(spark, tmp_path):
+    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
     clicks = event_batches(spark, [event("click", 0), event("click", 60)])
-    replay(clicks, lambda stream: start_trend_log(stream, log, run))
+    with overriding(spark, {SHUFFLE_PARTITIONS: "3"}):
+        replay(clicks, lambda stream: start_trend_log(stream, log, run))
     assert rows_of(read_folder(spark, log, TREND_LOG_SCHEMA), "count") == [(1,)] * 4
-    assert len(list(tmp_path.rglob(state_files))) == 2 * run.tasks(spark)
-
-
-def test_tasks_grow_with_the_input_up_to_the_session_setting(spark):
-    with overriding(spark, {SHUFFLE_PARTITIONS: "1000"}):
-        tasks = [StreamRun("", max_events=n).tasks(spark) for n in (0, 10**6, 10**8, 10**12)]
-    assert tasks == [2, 8, 200, 1000]
+    assert len(list(tmp_path.rglob("*.changelog"))) == 2 * 3
 
 
 def test_the_first_decision_stands(spark, tmp_path):

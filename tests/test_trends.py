@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     DAY,
     START,
+    at,
     bag_of,
     event,
     event_batches,
@@ -16,7 +17,7 @@ from tests.support import (
     run_sql,
 )
 from tillstream.jobs.system import ShopSystem
-from tillstream.operators.lateness import replay_trends
+from tillstream.operators.lateness import losses_by_cause, release_delays, replay_trends
 from tillstream.operators.trends import (
     TrendSettings,
     decode_interactions,
@@ -141,3 +142,30 @@ def test_live_counts_lie_between_those_in_time_and_all(spark, awkward_tables):
     for product, end, in_time, late in bounds:
         assert in_time <= counts.pop((product, end), 0) <= in_time + late
     assert not counts
+
+
+def test_only_alerts_that_a_live_job_raises_have_a_release_time(spark):
+    def delays(*seconds):
+        return sorted(rows_of(release_delays(events(spark, [event("click", s) for s in seconds]))))
+
+    assert delays(1, 31, 2, 3) == []
+    assert delays(1, 2, 3, 21) == [
+        (at(5), 1, at(3), -2000),
+        (at(10), 1, at(3), -7000),
+        (at(15), 1, at(3), -12_000),
+        (at(20), 1, None, None),
+    ]
+
+
+def test_a_loss_is_blamed_on_the_first_arrival_with_the_greatest_time(spark):
+    clicks = events(spark, [event("click", second) for second in (25, 25, 4, 5, 90, 6)])
+    assert sorted(rows_of(losses_by_cause(clicks), "arrival_id", "blamed")) == [(2, 0), (5, 4)]
+
+
+def test_a_stream_keeps_the_windows_that_end_before_the_epoch(spark, tmp_path):
+    epoch = -START.timestamp()
+    clicks = event_batches(spark, [event("click", epoch - 9), event("click", 0)])
+    log, run = f"{tmp_path}/log", StreamRun(f"{tmp_path}/state")
+    replay(clicks, lambda stream: start_trend_log(stream, log, run))
+    counts = by_window_end(read_folder(spark, log, TREND_LOG_SCHEMA))
+    assert counts == {epoch + end: 1 for end in (-5, 0, 5, 10)}

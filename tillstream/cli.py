@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from tillstream.dates import checked_day, yesterday
 from tillstream.functions.clock import ingested_on
 from tillstream.jobs.active_users import ActiveUsers
-from tillstream.jobs.daily_metrics import PREVIEW_ROWS, publish_event_history, run_daily_metrics
+from tillstream.jobs.daily_metrics import (
+    PREVIEW_ROWS,
+    publish_event_history,
+    refresh_stale_days,
+    run_daily_metrics,
+)
+from tillstream.jobs.erasure import erase_shoppers
 from tillstream.jobs.event_history import load_event_history
 from tillstream.jobs.ledger import OrderLedger
 from tillstream.jobs.monitors import MONITORS, Site
@@ -22,8 +28,6 @@ from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings
 from tillstream.plans.index import analyses
 from tillstream.session import build_session
 from tillstream.sources.archive import DEFAULT_FILE_BYTES, DatedTree, read_uploads
-from tillstream.sources.cell_store import log_only_writer
-from tillstream.sources.handoff import read_rolled_folders
 from tillstream.sources.tables import read_table
 from tillstream.sources.warehouse import DEFAULT_DATABASE
 from tillstream.streaming.ingest import (
@@ -54,7 +58,7 @@ def _ingest(system: ShopSystem, args: Namespace) -> None:
 def _trends(system: ShopSystem, args: Namespace) -> None:
     """Raise trend alerts from the hand-off folder."""
     period = UNTIL_CAUGHT_UP if args.once else args.poll
-    await_all(system.start_trends(_trend_settings(args), period))
+    await_all(system.start_trends(_trend_settings(args), period, args.writer))
 
 
 def _daily(system: ShopSystem, args: Namespace) -> None:
@@ -64,14 +68,26 @@ def _daily(system: ShopSystem, args: Namespace) -> None:
 
 
 def _catch_up(system: ShopSystem, args: Namespace) -> None:
-    """Ingest what has arrived, raise its alerts and publish the archived days."""
+    """Ingest what has arrived, raise its alerts and publish the days that have changed."""
     system.catch_up(_arriving_lines(system, args), args.days, _trend_settings(args))
 
 
 def _export(system: ShopSystem, args: Namespace) -> None:
     """Raise alerts from the finished files of rolled folders, and send them to a cell store."""
-    files = read_rolled_folders(system.spark, args.rolled)
-    system.export_alerts(files, args.writer or log_only_writer, _trend_settings(args))
+    period = UNTIL_CAUGHT_UP if args.once else args.poll
+    writer = args.writer or system.cells.writer
+    system.export_from_folders(args.rolled, writer, period, _trend_settings(args))
+
+
+def _refresh(system: ShopSystem, args: Namespace) -> None:
+    """Publish the days whose archive has changed since the last refresh, and print them."""
+    for day in refresh_stale_days(system.archive, system.metrics):
+        print(day)
+
+
+def _erase(system: ShopSystem, args: Namespace) -> None:
+    """Erase the archived lines of the shoppers who asked for it, and print how many there were."""
+    print(erase_shoppers(system.archive, system.spark.read.parquet(args.requests)))
 
 
 def _backfill(system: ShopSystem, args: Namespace) -> None:
@@ -83,7 +99,8 @@ def _backfill(system: ShopSystem, args: Namespace) -> None:
 def _compact(system: ShopSystem, args: Namespace) -> None:
     """Merge the small files of one archive day, and print the folders no longer needed."""
     system.archive.compact([args.date], args.file_bytes)
-    for folder in system.archive.superseded_folders(args.date):
+    superseded = system.archive.superseded_folders(args.date) + system.alerts.superseded_folders()
+    for folder in superseded:
         print(folder)
 
 
@@ -189,6 +206,11 @@ def _trend_options(parser: ArgumentParser) -> None:
     parser.add_argument("--max-lead", type=int, help="skip events this many seconds in the future")
 
 
+def _alert_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--poll", type=float, default=POLL_SECONDS, help="seconds")
+    parser.add_argument("--writer", type=_importable, help="module:function that stores cells")
+
+
 def _once_option(parser: ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="stop when caught up")
 
@@ -207,7 +229,7 @@ def _tables_option(parser: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillstream", description=__doc__)
-    parser.add_argument("--root", default="shop", help="shared folder for all that the jobs store")
+    parser.add_argument("--root", required=True, help="shared folder for all that the jobs store")
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="database of the metrics")
     parser.add_argument("--hive", action="store_true", help="use the cluster's Hive metastore")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -228,8 +250,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--archive-roll", type=float, default=ARCHIVE_ROLL_SECONDS, help="seconds")
     sub.add_argument("--handoff-roll", type=float, default=HANDOFF_ROLL_SECONDS, help="seconds")
 
-    sub = command("trends", _trends, _trend_options, _once_option)
-    sub.add_argument("--poll", type=float, default=POLL_SECONDS, help="seconds")
+    command("trends", _trends, _trend_options, _once_option, _alert_options)
 
     sub = command("daily", _daily, _date_option, _rows_option)
     sub.add_argument("--dated-tree", help="read this YYYY/MM/DD/HH/*.jsonl archive instead")
@@ -237,9 +258,11 @@ def _parser() -> ArgumentParser:
     sub = command("catch-up", _catch_up, _landing_options, _trend_options)
     sub.add_argument("--days", type=checked_day, nargs="+", help="publish only these")
 
-    sub = command("export", _export, _trend_options)
+    sub = command("export", _export, _trend_options, _once_option, _alert_options)
     sub.add_argument("rolled", help="folder under which collectors roll their files")
-    sub.add_argument("--writer", type=_importable, help="module:function; else only log the cells")
+
+    command("refresh", _refresh)
+    command("erase", _erase).add_argument("requests", help="Parquet table with a column user_id")
 
     sub = command("backfill", _backfill, _date_option)
     sub.add_argument("files", nargs="+", help="files of JSON lines, or folders of them")

@@ -57,6 +57,13 @@ def ingested_on(first_day: str | None, last_day: str | None) -> Column:
     return within
 
 
+def shifted(instant: str, seconds: int) -> Column:
+    """The instant that many seconds later."""
+    if not seconds:
+        return F.expr(instant)
+    return F.expr(f"timestamp_micros(unix_micros({instant}) + {seconds * MICROS_PER_SECOND})")
+
+
 def millis_between(start: str, end: str) -> Column:
     """Milliseconds from `start` to `end`, rounded down also when negative."""
     return F.expr(f"unix_millis(timestamp_micros(unix_micros({end}) - unix_micros({start})))")

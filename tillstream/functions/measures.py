@@ -3,7 +3,7 @@
 Text arguments are column names or SQL expressions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 IS_CLICK = "event_type = 'click'"
@@ -12,9 +12,10 @@ IS_PURCHASE = "event_type = 'purchase'"
 IS_SHIPMENT = "event_type = 'shipment_update'"
 IS_SHOPPING = "event_type IN ('click', 'add_to_cart', 'purchase')"
 
-# Money is summed as decimals, so a total does not depend on the order of its rows.
-AMOUNT_TYPE = "DECIMAL(34, 9)"
-TOTAL_TYPE = "DECIMAL(38, 9)"
+# Money is summed as decimals, so that a total does not depend on the order of its rows. Amounts
+# that could overflow those have no cents anyway, and are summed as doubles beside them.
+MONEY_TYPE = "STRUCT<exact: DECIMAL(38, 9), huge: DOUBLE>"
+_LEAST_HUGE_AMOUNT = 1e18
 
 
 def category_or_unknown(category: str = "category") -> Column:
@@ -36,14 +37,37 @@ def event_type_counts() -> list[Column]:
     ]
 
 
+def money(value: Column) -> Column:
+    """A double as `MONEY_TYPE`. Null adds nothing to a total."""
+    is_huge = F.abs(value) >= _LEAST_HUGE_AMOUNT
+    return _money(F.when(~is_huge, value).cast("DECIMAL(28, 9)"), F.when(is_huge, value))
+
+
 def amount(price: str = "unit_price") -> Column:
-    """Quantity times price; null if either is, or if the product is beyond `AMOUNT_TYPE`."""
-    return F.expr(f"try_cast(quantity * ({price}) AS {AMOUNT_TYPE})")
+    """Quantity times price, as money."""
+    return money(F.expr(f"quantity * ({price})"))
 
 
 def amount_sold() -> Column:
-    """The amount of a purchase; null for other events, although carts carry prices too."""
-    return F.when(F.expr(IS_PURCHASE), amount())
+    """The amount of a purchase; nothing for other events, although carts carry prices too."""
+    return amount(f"if({IS_PURCHASE}, unit_price, NULL)")
+
+
+def total(amounts: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of amounts or of earlier totals, in a group or `over` a window."""
+    sums = (F.sum(part) for part in _parts(amounts))
+    return _money(*(F.zeroifnull(part.over(over) if over else part) for part in sums))
+
+
+def difference(larger: Column | str, smaller: Column | str) -> Column:
+    """One total less another."""
+    return _money(*(a - b for a, b in zip(_parts(larger), _parts(smaller))))
+
+
+def to_cents(amounts: Column | str) -> Column:
+    """A total as it is reported: a double, rounded half up to 2 places, 0 for null."""
+    exact, huge = _parts(amounts)
+    return F.zeroifnull(F.round(exact, 2).cast("double")) + F.zeroifnull(huge)
 
 
 def units_sold() -> Column:
@@ -51,9 +75,10 @@ def units_sold() -> Column:
     return F.expr(f"if({IS_PURCHASE}, coalesce(quantity, 0), 0)")
 
 
-def to_cents(total: Column | str) -> Column:
-    """A sum of amounts as it is reported: a double, rounded half up to 2 places, 0 for null."""
-    return F.coalesce(F.round(total, 2).cast("double"), F.lit(0.0))
+def total_units(units: Column | str) -> Column:
+    """Aggregate: the sum of quantities, with null as 0. One beyond BIGINT fails the job."""
+    overflow = F.raise_error("a sum of quantities is beyond the range of BIGINT")
+    return F.coalesce(F.try_sum(F.zeroifnull(units)), overflow)
 
 
 def percentage(part: str, whole: str) -> Column:
@@ -62,3 +87,12 @@ def percentage(part: str, whole: str) -> Column:
     The rounding is done on integers: as a double, 201 in 20,000 falls just short of 1.005.
     """
     return F.expr(f"if({whole} > 0, ({part} * 20000 + {whole}) div (2 * {whole}), 0) / 100")
+
+
+def _money(exact: Column, huge: Column) -> Column:
+    return F.struct(exact.alias("exact"), huge.alias("huge"))
+
+
+def _parts(amounts: Column | str) -> tuple[Column, Column]:
+    column = F.col(amounts) if isinstance(amounts, str) else amounts
+    return column["exact"], column["huge"]

@@ -16,11 +16,20 @@ def finite_number(text: str) -> Column:
 
 
 def whole_number(text: str) -> Column:
-    """The decimal number that the text spells, cut toward zero, if a BIGINT can hold it."""
+    """The decimal number that the text spells, cut toward zero, if a BIGINT can hold it.
+
+    The digits are cut as text, because a double would round 2.99999999999999999 up.
+    """
+    mantissa = f"regexp_extract({text}, '([0-9.]+)')"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE), 0)"
+    digits = f"trim(LEADING '0' FROM replace({mantissa}, '.'))"
+    decimals = f"length(regexp_extract({mantissa}, '[.](.*)'))"
+    before_point = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 20))"
+    cut = f"if(startswith(trim({text}), '-'), '-0', '0') || rpad({digits}, {before_point}, '0')"
     return F.expr(
         f"""CASE WHEN NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
             WHEN NOT {text} RLIKE '[.eE]' THEN try_cast({text} AS BIGINT)
-            WHEN abs(double({text})) < pow(2, 63) THEN bigint(double({text})) END"""
+            WHEN {text} IS NOT NULL THEN try_cast({cut} AS BIGINT) END"""
     )
 
 

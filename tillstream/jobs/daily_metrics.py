@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.dates import checked_day, yesterday
-from tillstream.functions.clock import ingested_on, utc_date
+from tillstream.functions.clock import ingested_on, utc_date, utc_day
 from tillstream.operators.metrics import (
     METRIC_FIELDS,
     best_earners_first,
@@ -17,7 +17,9 @@ from tillstream.operators.metrics import (
     metrics_from_totals,
 )
 from tillstream.operators.wire import decode_events
+from tillstream.scratch import materialize
 from tillstream.sources.archive import DatedTree, RawArchive
+from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.warehouse import MetricsTable
 
 PREVIEW_ROWS = 50
@@ -76,6 +78,32 @@ def publish_event_history(
     first_day: str | None = None,
     last_day: str | None = None,
 ) -> None:
-    """Publish typed events by their ingest day in one run: those in the range, or all."""
+    """Publish typed events by their ingest day in one run: those in the range, or all.
+
+    A day in the range that has no product events loses its earlier rows. Where the range is open,
+    it ends with the history, so that days from other sources stay.
+    """
     in_range = events.where(ingested_on(first_day, last_day))
-    table.publish(daily_product_metrics(in_range, utc_date("ingest_time")))
+    days = table.stored_days()
+    if days and not (first_day and last_day):
+        ends = utc_day("min(ingest_time)"), utc_day("max(ingest_time)")
+        first, last = in_range.select(*ends).first()
+        first_day, last_day = first_day or first or last_day, last_day or last or first_day
+    replacing = [day for day in days if first_day and first_day <= day <= last_day]
+    table.publish(daily_product_metrics(in_range, utc_date("ingest_time")), replacing)
+
+
+def refresh_stale_days(archive: RawArchive, table: MetricsTable) -> list[str]:
+    """Publish the days whose archive has changed since this last published them, and list them.
+
+    A day's version is noted only after its metrics are in place, so a stopped run can be repeated.
+    """
+    schema = "archive_date STRING, version BIGINT"
+    published = KeyedTable(table.spark, f"{table.path}_versions", schema, ["archive_date"])
+    stale = materialize(archive.versions().subtract(published.read()))
+    days = sorted(row.archive_date for row in stale.collect())
+    table.register()
+    if days:
+        publish_archive_days(archive, table, days)
+        published.upsert(stale)
+    return days

@@ -5,37 +5,32 @@ Parsing JSON costs many times more than scanning Parquet, so each archive day is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import parse_instant
+from tillstream.operators.ordered import number_rows
 from tillstream.operators.wire import EVENT_FIELDS, decode_events
+from tillstream.scratch import materialize
 from tillstream.sources.archive import RawArchive
 from tillstream.sources.files import replace_partitions
 from tillstream.sources.tables import table_path
 
-# An arrival id packs the event's row in its task, the task and the archive day into one number.
-_DAYS = 2**16
-_TASKS = 2**22
-# Spark's own row ids hold the row in this many low bits, and the task above them.
-_ROW_BITS = 33
+_IDS_PER_DAY = 10**12
 
 
 def load_event_history(archive: RawArchive, tables: str, days: Sequence[str]) -> None:
     """Write the readable lines of those archive days to `shop_events`, in place of earlier loads.
 
     Nothing is validated: repeats stay, and an unreadable time or number becomes null. An event's
-    `ingest_time` is that of its roll, so load a day before compacting it to keep that precise.
+    `arrival_id` is made of its day and its place in that day, by ingest time and then by content.
+    So it does not depend on how the lines lie in files, or on what other days are loaded.
     """
-    events = decode_events(archive.arrivals(days)).withColumns(
-        {"event_time": parse_instant("event_time"), "row_id": F.monotonically_increasing_id()}
+    lines = archive.arrivals(days).withColumn("digest", F.xxhash64("line"))
+    events = materialize(decode_events(lines).withColumn("event_time", parse_instant("event_time")))
+    history = number_rows(events, ["archive_date"], ["ingest_time", "digest", "copy"]).selectExpr(
+        f"unix_date(date(archive_date)) * {_IDS_PER_DAY}L + position AS arrival_id",
+        "ingest_time",
+        *EVENT_FIELDS,
+        "archive_date",
     )
-    history = events.select(_arrival_id(), "ingest_time", *EVENT_FIELDS, "archive_date")
     replace_partitions(history, table_path(tables, "shop_events"), "parquet", ["archive_date"])
-
-
-def _arrival_id() -> Column:
-    """Unique in the whole table without a shuffle, because one load writes all of a day."""
-    row, task = F.col("row_id") % 2**_ROW_BITS, F.shiftright("row_id", _ROW_BITS)
-    day = F.pmod(F.unix_date(F.to_date("archive_date")), F.lit(_DAYS))
-    return ((row * _TASKS + task) * _DAYS + day).alias("arrival_id")

@@ -73,9 +73,7 @@ MONITORS = {
         read=lambda site: read_folder(site.spark, site.output, trends.CATEGORY_TREND_SCHEMA),
     ),
     "conversions": Monitor(
-        start=lambda site: start_conversions(
-            site.events, site.output, site.run, history=site.stored("shop_events")
-        ),
+        start=lambda site: start_conversions(site.events, site.output, site.run),
         read=lambda site: read_folder(site.spark, site.output, CONVERSION_SCHEMA),
     ),
     "visits": Monitor(

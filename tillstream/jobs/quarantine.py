@@ -6,7 +6,9 @@ Each job checks its input once and writes a new folder with two Parquet tables,
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.clock import MICROS_PER_SECOND
 from tillstream.operators.quality import with_rejection, with_violations
+from tillstream.operators.trends import DEFAULT_TRENDS
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -19,6 +21,17 @@ def quarantine_events(events: DataFrame, folder: str) -> DataFrame:
     return _separate(with_violations(events), "size(violations) > 0", folder)
 
 
+def quarantine_future_events(
+    events: DataFrame, folder: str, allowed_lead_seconds: int = DEFAULT_TRENDS.delay_seconds
+) -> DataFrame:
+    """Separate the events timed further than that after their own arrival; return them.
+
+    Both parts keep the columns of `events`, so a trend job can follow the accepted ones.
+    """
+    lead = "unix_micros(event_time) - unix_micros(ingest_time)"
+    return _separate(events, f"{lead} > {allowed_lead_seconds * MICROS_PER_SECOND}", folder)
+
+
 def _separate(checked: DataFrame, faulty: str, folder: str) -> DataFrame:
     judged = checked.selectExpr("*", f"if({faulty}, 'quarantined', 'accepted') AS verdict")
     judged.write.partitionBy("verdict").parquet(folder)

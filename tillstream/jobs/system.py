@@ -1,15 +1,16 @@
 """Ingest, trend alerts and daily metrics as one system under one root folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import utc_day
-from tillstream.functions.measures import TOTAL_TYPE, to_cents
-from tillstream.jobs.daily_metrics import publish_archive_days
-from tillstream.operators.alert_cells import current_cells
+from tillstream.functions.measures import money, to_cents, total
+from tillstream.jobs.daily_metrics import publish_archive_days, refresh_stale_days
+from tillstream.operators.alert_cells import to_cells
 from tillstream.operators.trends import (
     DEFAULT_TRENDS,
     TREND_SCHEMA,
@@ -18,10 +19,10 @@ from tillstream.operators.trends import (
     with_log_line,
 )
 from tillstream.sources.archive import RawArchive
-from tillstream.sources.cell_store import CellWriter
+from tillstream.sources.cell_store import CellWriter, FolderStore, send_cells
 from tillstream.sources.files import read_folder
-from tillstream.sources.handoff import deliver_finished_files, stream_ready
-from tillstream.sources.tables import SCHEMAS, table_path
+from tillstream.sources.handoff import deliver_finished_files, read_rolled_folders, stream_ready
+from tillstream.sources.tables import table_path
 from tillstream.sources.warehouse import DEFAULT_DATABASE, MetricsTable
 from tillstream.streaming.ingest import (
     ARCHIVE_ROLL_SECONDS,
@@ -39,26 +40,18 @@ from tillstream.streaming.trends import (
 )
 
 POLL_SECONDS = 2
+_READY_POLL_SECONDS = 0.2
 
 
 class ShopSystem:
-    """The three jobs and their stores. They meet only in files, so each resumes on its own.
+    """The three jobs and their stores. They meet only in files, so each resumes on its own."""
 
-    `max_events` is for a system that only reprocesses stored data; see `StreamRun`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        database: str = DEFAULT_DATABASE,
-        max_events: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
-        self.max_events = max_events
         self.archive = RawArchive(spark, f"{root}/archive")
         self.metrics = MetricsTable(spark, f"{root}/warehouse", database)
         self.alerts = alert_table(spark, f"{root}/warehouse")
+        self.cells = FolderStore(spark, f"{root}/cells")
         self.handoff_folder = f"{root}/handoff"
         self.ready_folder = f"{root}/ready"
         self.trend_log_folder = f"{root}/trend_log"
@@ -84,15 +77,22 @@ class ShopSystem:
         )
 
     def start_trends(
-        self, settings: TrendSettings = DEFAULT_TRENDS, poll_seconds: float | None = POLL_SECONDS
+        self,
+        settings: TrendSettings = DEFAULT_TRENDS,
+        poll_seconds: float | None = POLL_SECONDS,
+        writer: CellWriter | None = None,
     ) -> StreamingQuery:
-        """Watch the hand-off folder, log every closed window and keep the alert table."""
+        """Watch the hand-off folder, log every closed window and keep the alert table.
+
+        With a `writer`, each alert also goes to a key-value store as its window closes.
+        """
         return start_trend_alerts(
             decode_interactions(watch_lines(self.spark, self.handoff_folder)),
             self.alerts,
             self.trend_log_folder,
-            StreamRun(self.trend_checkpoint, poll_seconds, self.max_events),
+            StreamRun(self.trend_checkpoint, poll_seconds),
             settings,
+            writer and (lambda alerts: send_cells(to_cells(alerts), writer, self.put_log)),
         )
 
     def trend_log(self) -> DataFrame:
@@ -105,26 +105,56 @@ class ShopSystem:
         days: Sequence[str] | None = None,
         settings: TrendSettings = DEFAULT_TRENDS,
     ) -> None:
-        """Ingest what has arrived, raise its alerts, and publish `days`, by default all."""
+        """Ingest what has arrived, raise its alerts, and publish `days` or all changed ones."""
         await_all(*self.start_ingest(lines, UNTIL_CAUGHT_UP, UNTIL_CAUGHT_UP))
         trends = self.start_trends(settings, UNTIL_CAUGHT_UP)
         try:
-            publish_archive_days(self.archive, self.metrics, days or self.archive.days())
+            if days:
+                publish_archive_days(self.archive, self.metrics, days)
+            else:
+                refresh_stale_days(self.archive, self.metrics)
         finally:
             await_all(trends)
 
     def export_alerts(
-        self, rolled_files: DataFrame, writer: CellWriter, settings: TrendSettings = DEFAULT_TRENDS
+        self,
+        listings: Iterable[DataFrame],
+        writer: CellWriter,
+        settings: TrendSettings = DEFAULT_TRENDS,
     ) -> None:
-        """Take in the newly finished files of other collectors, and send their alerts as cells."""
-        deliver_finished_files(rolled_files, self.ready_folder)
+        """Send the alerts of other collectors' files as cells, from one query that keeps running.
+
+        Each listing shows their folders at a later time. Its newly finished files form one batch,
+        and the cells of the windows which that closes are stored before the next is taken.
+        """
         stream = decode_interactions(stream_ready(self.spark, self.ready_folder))
-        run = StreamRun(self.export_checkpoint, UNTIL_CAUGHT_UP, self.max_events)
-        await_all(start_alert_export(stream, writer, self.put_log, run, settings))
+        run, query = StreamRun(self.export_checkpoint, _READY_POLL_SECONDS), None
+        try:
+            for files in listings:
+                deliver_finished_files(files, self.ready_folder)
+                query = query or start_alert_export(stream, writer, self.put_log, run, settings)
+                query.processAllAvailable()
+        finally:
+            if query:
+                query.stop()
+
+    def export_from_folders(
+        self,
+        rolled: str,
+        writer: CellWriter,
+        poll_seconds: float | None = POLL_SECONDS,
+        settings: TrendSettings = DEFAULT_TRENDS,
+        stop: Event | None = None,
+    ) -> None:
+        """`export_alerts` for the folders under `rolled`, until interrupted or `stop` is set."""
+        stop = stop or Event()
+
+        def listings() -> Iterator[DataFrame]:
+            yield read_rolled_folders(self.spark, rolled)
+            while poll_seconds is not UNTIL_CAUGHT_UP and not stop.wait(poll_seconds):
+                yield read_rolled_folders(self.spark, rolled)
 
-    def exported_cells(self) -> DataFrame:
-        """What the key-value store holds, by the log of the writes that it accepted."""
-        return current_cells(read_folder(self.spark, self.put_log, SCHEMAS["alert_puts"]))
+        self.export_alerts(listings(), writer, settings)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL that may name the metrics table, `trend_alerts` and `trend_log`."""
@@ -143,7 +173,7 @@ class ShopSystem:
             .agg(
                 F.expr("coalesce(sum(clicks), 0) AS clicks"),
                 F.expr("coalesce(sum(purchases), 0) AS purchases"),
-                to_cents(F.sum(F.col("revenue").cast(TOTAL_TYPE))).alias("revenue"),
+                to_cents(total(money(F.col("revenue")))).alias("revenue"),
                 F.count("count").alias("alerts"),
                 F.expr("coalesce(max(count), 0) AS peak_count"),
             )

@@ -1,44 +1,62 @@
 """Which sessions come from crawlers or scripts.
 
-Nobody labels sessions, so the model starts from the cases that speak for themselves: a session
-that buys is human, and an id that clicks on and on while hardly ever carting is a machine. From
-those it learns what machines look like in pace and breadth alone, which also gives away a crawler
-that takes a new id for every session.
+The model starts from the cases that speak for themselves: a session that buys is human, and an id
+that clicks on and on while hardly ever carting is a machine. From those it learns how long each
+kind pauses between actions. Every pause of a session is then evidence for one kind or the other,
+which also gives away a script that takes a new id after a few clicks.
 """
 
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_CLICK, IS_PURCHASE, IS_SHOPPING
-from tillstream.models.classifier import learn_probability
 from tillstream.operators.ordered import look_back, max_before
 from tillstream.operators.skew import salted_join
-from tillstream.scratch import materialize
-
-# A shorter session shows too little of its rhythm to be judged by it.
-MIN_ACTIONS = 8
+from tillstream.scratch import materialize, materialize_observing
 
-_FEATURES = ("ln(actions)", "ln(0.1 + pace_seconds)", "irregularity", "variety")
+# No rhythm is taken to be steadier than this variance of the logarithm, so one pause proves little.
+_LEAST_VARIANCE = 0.1
 
 # Even keen window shoppers cart about one product in fifteen.
 _TIRELESS = "{0}clicks >= 100 AND {0}clicks >= 0.99 * {0}actions"
 
 
+class _Rhythm(NamedTuple):
+    """A normal distribution of the logarithm of a pause."""
+
+    mean: float
+    variance: float
+
+    def log_likelihood(self, mean: Column) -> Column:
+        """That of all of a session's pauses, up to a constant."""
+        squares = F.pow("irregularity", 2) + F.pow(mean - self.mean, 2)
+        return -F.col("pauses") / 2 * (squares / self.variance + math.log(self.variance))
+
+
 def score_automation(events: DataFrame) -> DataFrame:
-    """Per session: its traits, a `score` from 0 to 1, and the verdict `automated`."""
+    """Per session: its traits, a `score` from 0 to 1, and the verdict `automated`.
+
+    A session of one action has no pause, so its score is the share of known machines.
+    """
     sessions = materialize(_session_traits(events))
     users = sessions.groupBy("user_id").agg(
         F.sum("clicks").alias("user_clicks"), F.sum("actions").alias("user_actions")
     )
     tireless = F.expr(f"({_TIRELESS.format('')} OR {_TIRELESS.format('user_')}) IS TRUE")
-    examples = materialize(
-        salted_join(sessions, users, ["user_id"], "left").withColumn("tireless", tireless)
+    examples, known = materialize_observing(
+        salted_join(sessions, users, ["user_id"], "left").withColumn("tireless", tireless),
+        F.expr("ln((count_if(tireless) + 1) / (count_if(NOT tireless) + 2)) AS log_odds"),
     )
-    judged = F.col("actions") >= MIN_ACTIONS
-    learned = learn_probability(
-        examples.where(judged).where("tireless OR purchases > 0"), _FEATURES, "tireless"
-    )
-    score = F.when(F.col("tireless"), 1.0).when(judged, learned).otherwise(0.0)
+    log_odds = F.lit(known["log_odds"])
+    rhythms = _learn_rhythms(examples.where("tireless OR purchases > 0"))
+    if len(rhythms) == 2:
+        # To be faster than the known machines is no sign of being human.
+        mean = F.greatest(F.ln("pace_seconds"), F.lit(min(rhythms.values()).mean))
+        log_odds += rhythms[True].log_likelihood(mean) - rhythms[False].log_likelihood(mean)
+    score = F.when(F.col("tireless"), 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
     return examples.withColumn("score", score).selectExpr(
         *sessions.columns, "score", "score > 0.5 AS automated"
     )
@@ -50,11 +68,28 @@ def without_automated(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     return salted_join(events, automated, ["session_id"], "left_anti")
 
 
+def _learn_rhythms(examples: DataFrame) -> dict[bool, _Rhythm]:
+    """The rhythm of all pauses of the `tireless` sessions, and that of the others."""
+    moments = (
+        examples.where("pauses > 0")
+        .withColumn("mean", F.ln("pace_seconds"))
+        .groupBy("tireless")
+        .agg(
+            F.expr("sum(pauses * mean) / sum(pauses)"),
+            F.expr("sum(pauses * (mean * mean + irregularity * irregularity)) / sum(pauses)"),
+        )
+    )
+    return {
+        tireless: _Rhythm(mean, max(squares - mean**2, _LEAST_VARIANCE))
+        for tireless, mean, squares in moments.collect()
+    }
+
+
 def _session_traits(events: DataFrame) -> DataFrame:
     """Pace is the geometric mean of the pauses, and irregularity the spread of their logarithms."""
     in_order = ["event_time", "arrival_id"]
     actions = events.where(f"{IS_SHOPPING} AND session_id != '' AND event_time IS NOT NULL").select(
-        "session_id", *in_order, "user_id", "event_type", "product_id"
+        "session_id", *in_order, "user_id", "event_type"
     )
     # A redelivered event makes a pause of zero, which has no logarithm and so is left out.
     log_pause = "ln((unix_micros(event_time) - unix_micros(previous_time)) / 1e6)"
@@ -67,8 +102,8 @@ def _session_traits(events: DataFrame) -> DataFrame:
             F.expr("count(*) AS actions"),
             F.expr(f"count_if({IS_CLICK}) AS clicks"),
             F.expr(f"count_if({IS_PURCHASE}) AS purchases"),
+            F.expr(f"count({log_pause}) AS pauses"),
             F.expr(f"coalesce(exp(avg({log_pause})), 0) AS pace_seconds"),
             F.expr(f"coalesce(stddev_pop({log_pause}), 0) AS irregularity"),
-            F.expr("least(approx_count_distinct(product_id, 0.1) / count(*), 1) AS variety"),
         )
     )

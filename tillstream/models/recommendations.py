@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_SHOPPING, category_or_unknown
 from tillstream.operators.ordered import number_rows
-from tillstream.operators.skew import count_up_to
+from tillstream.operators.skew import count_up_to, salted_join
 from tillstream.scratch import materialize
 
 
@@ -41,8 +41,7 @@ class TasteModel:
         )
         self._products = _ranked_products(self._seen)
         self._tastes = materialize(
-            self._seen.drop("category")
-            .join(self._products, "product_id")
+            salted_join(self._seen.drop("category"), self._products, ["product_id"])
             .groupBy("user_id", "category")
             .agg(F.count("*").alias("in_category"))
             .withColumn("seen", F.sum("in_category").over(Window.partitionBy("user_id")))
@@ -55,15 +54,14 @@ class TasteModel:
         categories = materialize(
             self._products.groupBy("category").agg(F.sum("users").alias("category_users"))
         )
-        tastes = self._tastes.join(categories, "category").withColumn(
+        tastes = salted_join(self._tastes, categories, ["category"]).withColumn(
             "own", F.col("in_category") / F.col("category_users")
         )
-        from_own_categories = (
-            count_up_to(tastes, f"in_category + {self._limit}", "category_rank")
-            .join(self._products, ["category", "category_rank"])
-            .select("user_id", "product_id", "seen", "users", "own")
-        )
-        from_anywhere = self._popular().selectExpr("user_id", "product_id", "seen", "users", "0D")
+        # Nearly every shopper asks for the same first few ranks.
+        ranks = materialize(count_up_to(tastes, f"in_category + {self._limit}", "category_rank"))
+        ranked = salted_join(ranks, self._products, ["category", "category_rank"])
+        from_own_categories = ranked.select("user_id", "product_id", "seen", "users", "own")
+        from_anywhere = self._popular.selectExpr("user_id", "product_id", "seen", "users", "0D")
         chance = F.col("users") * (F.col("own") + self._prior / everyone)
         scored = (
             from_own_categories.union(from_anywhere)
@@ -84,7 +82,7 @@ class TasteModel:
             .join(self._products, "product_id", "left_semi")
             .join(self._tastes, "user_id", "left_semi")
         )
-        popular = self._best_unseen(self._popular().withColumnRenamed("users", "score"))
+        popular = self._best_unseen(self._popular.withColumnRenamed("users", "score"))
         per_user = (
             new.join(self.recommendations.selectExpr(*pair, "1 AS model"), pair, "left")
             .join(popular.selectExpr(*pair, "1 AS popularity"), pair, "left")
@@ -93,11 +91,12 @@ class TasteModel:
         )
         return Hits(*per_user.selectExpr("count(*)", "count(model)", "count(popularity)").first())
 
+    @cached_property
     def _popular(self) -> DataFrame:
         """For each shopper, enough of the most popular products to fill a list with new ones."""
         shoppers = self._tastes.select("user_id", "seen").distinct()
-        ranks = count_up_to(shoppers, f"seen + {self._limit}", "overall_rank")
-        return ranks.join(self._products, "overall_rank")
+        ranks = materialize(count_up_to(shoppers, f"seen + {self._limit}", "overall_rank"))
+        return salted_join(ranks, self._products, ["overall_rank"])
 
     def _best_unseen(self, scored: DataFrame) -> DataFrame:
         best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")

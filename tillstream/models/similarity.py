@@ -1,72 +1,129 @@
-"""Which products are alike, judged only by being looked at close together in sessions."""
+"""Which products are alike, judged only by the sessions that they share."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_SHOPPING
 from tillstream.operators.ordered import number_rows
-from tillstream.scratch import materialize
+from tillstream.operators.skew import HotKeys, salted_join
+from tillstream.scratch import materialize, materialize_observing
+
+_AXES = [f"x{axis}" for axis in range(32)]
+_PASSES = 3
+# Unrelated vectors reach this cosine by chance: it is two standard deviations.
+_CHANCE_COSINE = 2 / math.sqrt(len(_AXES))
+_HASH_TABLES = 8
+_BUCKET_SIZE = 16
 
 
-def similar_products(
-    events: DataFrame, limit: int = 5, min_sessions: int = 5, context: int = 4
-) -> DataFrame:
+def similar_products(events: DataFrame, limit: int = 5, min_sessions: int = 5) -> DataFrame:
     """For each product of at least `min_sessions` sessions, the most similar other such products.
 
-    A session is the sequence of its products, in the order first touched. Two products meet when
-    they are at most `context` places apart in it, which keeps the work linear in the length of a
-    session. `similarity` is their meetings over the geometric mean of their sessions. A list that
-    is too short is filled up with the most popular products, at similarity 0.
+    `similarity` is the cosine of two `product_vectors`, or 0 if chance could explain it. A list
+    that is too short is filled up with the most popular products, at similarity 0.
     """
     touched = materialize(
-        events.where(f"{IS_SHOPPING} AND session_id IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy("session_id", "product_id")
-        .agg(F.expr("min(coalesce(event_time, ingest_time)) AS first_touch"))
+        events.where(IS_SHOPPING).select("session_id", "product_id").dropna().distinct()
     )
     eligible = materialize(
         touched.groupBy("product_id")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
-    placed = materialize(
-        number_rows(touched, ["session_id"], ["first_touch", "product_id"], "place")
-        .join(eligible, "product_id")
-        .select("session_id", "place", "product_id", "sessions")
-    )
-    others = placed.toDF("session_id", "place", "other", "other_sessions")
-    met = (
-        placed.withColumn("place", F.expr(f"explode(sequence(place + 1, place + {context}))"))
-        .join(others, ["session_id", "place"])
-        .selectExpr(
-            "stack(2, product_id, other, other, product_id) AS (product_id, similar_product_id)",
-            "1 / sqrt(double(sessions) * other_sessions) AS weight",
-        )
-    )
+    kept = salted_join(touched, eligible, ["product_id"], "left_semi")
+    alike = _neighbours(product_vectors(materialize(kept)))
     favourites = eligible.orderBy(F.desc("sessions"), "product_id").take(limit + 1)
     fillers = eligible.select(
         "product_id",
         F.explode(F.lit([row.product_id for row in favourites]).cast("array<string>")),
-        F.lit(None),
+        F.lit(0.0),
     )
     most_similar = Window.partitionBy("product_id").orderBy(
         F.desc("similarity"), "similar_product_id"
     )
     return (
-        met.union(fillers)
+        alike.union(fillers)
         .where("product_id != similar_product_id")
         .groupBy("product_id", "similar_product_id")
-        .agg(F.expr("coalesce(count(weight) * max(weight), 0) AS similarity"))
+        .agg(F.max("similarity").alias("similarity"))
         .withColumn("position", F.row_number().over(most_similar))
         .where(F.col("position") <= limit)
         .select("product_id", "position", "similar_product_id", "similarity")
     )
 
 
+def product_vectors(touched: DataFrame) -> DataFrame:
+    """A unit vector per product, from all distinct (`session_id`, `product_id`) rows.
+
+    Products start in random directions. In each pass a session takes the mean of its products, and
+    a product that of its sessions. That is a random projection of where short walks through shared
+    sessions lead, in time linear in the rows, however long a session is.
+    """
+    hot_products = HotKeys.find(touched, ["product_id"])
+    hot_sessions = HotKeys.find(touched, ["session_id"])
+    means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
+    spread = touched.withColumn("lot", F.xxhash64("product_id")).selectExpr(
+        "session_id", *(f"getbit(lot, {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(_AXES))
+    )
+    for _ in range(_PASSES):
+        sessions = spread.groupBy("session_id").agg(*means)
+        products = hot_sessions.join(touched, sessions).groupBy("product_id")
+        vectors, centre = materialize_observing(
+            _normalised(products.agg(F.count("*").alias("sessions"), *means), _AXES),
+            *(F.expr(f"sum(sessions * {axis}) / sum(sessions) AS {axis}") for axis in _AXES),
+        )
+        # All walks drift toward the best sellers, which says nothing about any one product.
+        vectors = _normalised(vectors, [f"({axis} - ({centre[axis] or 0}D))" for axis in _AXES])
+        spread = hot_products.join(touched, vectors)
+    return vectors.drop("sessions")
+
+
 def with_same_category(similar: DataFrame, price_list: DataFrame) -> DataFrame:
     """Add whether the price list puts both products in one category; null if it cannot tell."""
     listed = price_list.where("category != ''").select("product_id", "category")
+    own = materialize(similar.join(listed, "product_id", "left"))
+    others = listed.toDF("similar_product_id", "other_category")
+    return salted_join(own, others, ["similar_product_id"], "left").selectExpr(
+        *similar.columns, "category = other_category AS same_category"
+    )
+
+
+def _normalised(products: DataFrame, components: list[str]) -> DataFrame:
+    length = F.expr(f"sqrt({' + '.join(f'{part} * {part}' for part in components)})")
+    return products.withColumn("length", length).selectExpr(
+        "product_id",
+        "sessions",
+        *(f"{part} / greatest(length, 1e-9) AS {axis}" for part, axis in zip(components, _AXES)),
+    )
+
+
+def _neighbours(vectors: DataFrame) -> DataFrame:
+    """The products that share or adjoin a bucket in any hash table, with their cosine.
+
+    A table orders the products by the signs of their components, from a different axis on. Buckets
+    are runs of a fixed size in that order, so a crowd of like products is split, and not cut off.
+    """
+    signs = ", ".join(f"if({axis} > 0, '1', '0')" for axis in _AXES)
+    first_axes = f"sequence(1, {len(_AXES)}, {len(_AXES) // _HASH_TABLES})"
+    hashed = materialize(
+        vectors.selectExpr("product_id", f"array({', '.join(_AXES)}) v", f"concat({signs}) signs")
+    ).withColumn("axis", F.explode(F.expr(first_axes)))
+    order = ["substr(signs || signs, axis)", "v[axis - 1]", "product_id"]
+    placed = materialize(
+        number_rows(hashed, ["axis"], order, "place").selectExpr(
+            "axis", f"place div {_BUCKET_SIZE} AS bucket", "product_id", "v"
+        )
+    )
+    others = placed.toDF("axis", "bucket", "similar_product_id", "w")
     return (
-        similar.join(listed, "product_id", "left")
-        .join(listed.toDF("similar_product_id", "other_category"), "similar_product_id", "left")
-        .selectExpr(*similar.columns, "category = other_category AS same_category")
+        placed.withColumn("bucket", F.expr("explode(sequence(bucket - 1, bucket + 1))"))
+        .join(others, ["axis", "bucket"])
+        .select("product_id", "similar_product_id", _cosine().alias("similarity"))
+        .where(F.col("similarity") > _CHANCE_COSINE)
     )
+
+
+def _cosine() -> Column:
+    return F.expr(" + ".join(f"v[{axis}] * w[{axis}]" for axis in range(len(_AXES))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECONDS_PER_DAY, period_number
-from tillstream.functions.measures import IS_PURCHASE, amount, to_cents
+from tillstream.functions.measures import IS_PURCHASE, amount, difference, to_cents, total
 from tillstream.operators.intervals import merge_intervals
 from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, trend_alerts, trend_counts
 
@@ -60,26 +60,22 @@ def sales_around_alerts(
     sales = (
         interactions.where(IS_PURCHASE)
         .groupBy("product_id", F.unix_seconds("event_time").alias("second"))
-        .agg(F.count("*").alias("purchases"), F.sum(amount()).alias("revenue"))
+        .agg(F.count("*").alias("purchases"), total(amount()).alias("revenue"))
         .selectExpr("*", f"explode({days_reached}) AS day")
     )
-
-    def until(measure: str, offset: int) -> str:
-        bound = f"{offset - 1} FOLLOWING" if offset > 0 else f"{1 - offset} PRECEDING"
-        return f"""coalesce(sum({measure}) OVER (PARTITION BY product_id, day ORDER BY second
-                   RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}), 0)"""
-
+    timeline = Window.partitionBy("product_id", "day").orderBy("second")
     periods = {"before": (-reach, -settings.window_seconds), "after": (0, period_seconds)}
-    figures = [
-        f"{until(measure, end)} - {until(measure, start)} AS {measure}_{name}"
-        for measure in ("purchases", "revenue")
-        for name, (start, end) in periods.items()
-    ]
+    purchases, revenues = [], []
+    for name, bounds in periods.items():
+        start, end = (timeline.rangeBetween(Window.unboundedPreceding, at - 1) for at in bounds)
+        earlier, so_far = (F.zeroifnull(F.sum("purchases").over(until)) for until in (start, end))
+        purchases.append((so_far - earlier).alias(f"purchases_{name}"))
+        earned = difference(total("revenue", over=end), total("revenue", over=start))
+        revenues.append(to_cents(earned).alias(f"revenue_{name}"))
     return (
         alerts.unionByName(sales, allowMissingColumns=True)
-        .selectExpr("product_id", "window_end", *figures)
+        .select("product_id", "window_end", *purchases, *revenues)
         .where("window_end IS NOT NULL")
-        .withColumns({f"revenue_{name}": to_cents(f"revenue_{name}") for name in periods})
     )
 
 

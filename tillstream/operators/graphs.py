@@ -2,24 +2,22 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import HotKeys, min_hot_rows
-from tillstream.scratch import materialize_observing
-from tillstream.session import SHUFFLE_PARTITIONS, overriding, tasks_for
+from tillstream.scratch import Passes, materialize, materialize_observing
+from tillstream.session import SHUFFLE_PARTITIONS, side_session, tasks_for
 
 _STEPS_PER_PASS = 6
 _PASSES_MIXED = 5
 _ROUNDING_NOISE = 1e-13
 
 
-def solve_linear(
-    nodes: DataFrame, edges: DataFrame, error: float, max_passes: int = 500
-) -> DataFrame:
+def solve_linear(nodes: DataFrame, edges: DataFrame, error: float) -> DataFrame:
     """Find each node's `value`, where divisor * value = constant + sum(weight * source's value).
 
     Args:
@@ -27,7 +25,6 @@ def solve_linear(
             must be 0 wherever the exact value is.
         edges: (`node`, `source`, `weight`) rows. No constant or weight may be negative.
         error: How far a value may be off, as a share of the exact one. Zeros are exact.
-        max_passes: Fail after this many, instead of returning values that are further off.
 
     Each pass takes some Jacobi steps. The next starts from the mix of the last few results whose
     changes cancel best (Anderson acceleration), so that a loop that paths hardly ever leave does
@@ -44,15 +41,62 @@ def solve_linear(
     terms, size = materialize_observing(
         edges.unionByName(own_terms, allowMissingColumns=True), F.count("*").alias("edges")
     )
+    terms = materialize(terms, _with_fixed_plans(spark, size["edges"]))
     guesses = terms.where("guess IS NOT NULL").selectExpr("node", "guess AS value", "0D AS floor")
-    with _fixed_plans(spark, size["edges"]), _JacobiSteps(terms) as steps:
-        for number in range(1, max_passes + 1):
+    passes = Passes()
+    with _JacobiSteps(terms) as steps:
+        for number in count(1):
             recent = range(max(number - _PASSES_MIXED, 0) + 1, number + 1)
-            guesses = _mix_with_recent(steps.run_pass(guesses), guesses, recent)
+            guesses = _mix_with_recent(steps.run_pass(guesses), guesses, recent, passes)
             allowed = error / number * F.col("floor") + _ROUNDING_NOISE * F.abs("value")
             if not guesses.where(F.abs("change") > allowed).count():
-                return guesses.selectExpr("node", "abs(value) AS value")
-    raise RuntimeError(f"the values have not settled after {max_passes} passes")
+                return materialize(guesses.selectExpr("node", "abs(value) AS value"), spark)
+
+
+def contract_chains(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges for `solve_linear` with the same solution, but without chains.
+
+    A node with a single edge is a constant plus a multiple of its source. While that source has a
+    single edge too, its own equation is put in its place. Each such step doubles how far a node
+    looks ahead, so a chain of n nodes takes log n of them. On a closed loop, the multiple vanishes.
+    """
+    only_edges = (
+        edges.groupBy("node")
+        .agg(F.count("*"), F.max("source"), F.sum("weight"))
+        .toDF("node", "edges", "source", "weight")
+        .where("edges = 1")
+    )
+    links = materialize(
+        nodes.join(only_edges, "node").selectExpr(
+            "node", "guess", "constant / divisor constant", "weight / divisor weight", "source"
+        )
+    )
+    chained = links.selectExpr("node AS source", "true AS goes_on")
+    passes, unfinished = Passes(), F.expr("count_if(goes_on) AS nodes")
+    links, left = passes.store(links.join(chained, "source", "left"), unfinished)
+    while left["nodes"]:
+        links, left = passes.store(_look_twice_as_far(links), unfinished)
+    return (
+        nodes.join(links, "node", "left_anti")
+        .select("node", "constant", "divisor", "guess")
+        .union(links.selectExpr("node", "constant", "1", "guess")),
+        edges.join(links, "node", "left_anti").unionByName(
+            links.where("weight > 0").select("node", "source", "weight")
+        ),
+    )
+
+
+def _look_twice_as_far(links: DataFrame) -> DataFrame:
+    onward = links.selectExpr("node AS source", "struct(*) AS next")
+    joined = links.where("goes_on").join(onward, "source")
+    return joined.selectExpr(
+        "node",
+        "guess",
+        "constant + weight * next.constant AS constant",
+        "weight * next.weight AS weight",
+        "next.source AS source",
+        "next.goes_on AND weight * next.weight > 0 AS goes_on",
+    ).unionByName(links.where("goes_on IS NOT TRUE"))
 
 
 class _JacobiSteps(AbstractContextManager):
@@ -82,7 +126,9 @@ class _JacobiSteps(AbstractContextManager):
         return nodes
 
 
-def _mix_with_recent(results: DataFrame, guesses: DataFrame, recent: Sequence[int]) -> DataFrame:
+def _mix_with_recent(
+    results: DataFrame, guesses: DataFrame, recent: Sequence[int], passes: Passes
+) -> DataFrame:
     """Store the `results` of a pass from `guesses`, and make the next guesses.
 
     Columns `value_<n>` and `change_<n>` keep the result of each recent pass, and how far that was
@@ -101,7 +147,7 @@ def _mix_with_recent(results: DataFrame, guesses: DataFrame, recent: Sequence[in
         F.expr(f"sum(try_divide(change_{a}, floor) * try_divide(change_{b}, floor)) AS by_{a}_{b}")
         for a, b in combinations_with_replacement(recent, 2)
     ]
-    history, sums = materialize_observing(history, *products)
+    history, sums = passes.store(history, *products)
     gram = [[sums[f"by_{min(a, b)}_{max(a, b)}"] or 0.0 for b in recent] for a in recent]
     shares = _least_squares_mix(np.array(gram))
 
@@ -126,15 +172,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al. (2014), so a chain of n nodes takes about log n passes, not n.
     """
     spark = links.sparkSession
-    edges, size = materialize_observing(
-        links.select("high", "low").distinct(), F.count("*").alias("edges")
-    )
+    passes = Passes()
+    edges, size = passes.store(links.select("high", "low").distinct(), F.count("*").alias("edges"))
     while True:
         hubs = HotKeys(["node"])
         # Neither step adds edges, so the first size holds throughout.
         if size["edges"] >= min_hot_rows(spark):
             hubs = HotKeys.find(edges.selectExpr("explode(array(high, low)) node"), ["node"])
-        edges, found = materialize_observing(
+        edges, found = passes.store(
             _small_star(_large_star(edges, hubs), hubs), F.count_if("moved").alias("moved")
         )
         if not found["moved"]:
@@ -162,9 +207,9 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
 
 
-def _fixed_plans(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
+def _with_fixed_plans(spark: SparkSession, edges: int) -> SparkSession:
     """Size the shuffles once for all passes, so that each runs as one job without replanning."""
-    return overriding(
+    return side_session(
         spark,
         {
             SHUFFLE_PARTITIONS: str(tasks_for(spark, edges)),

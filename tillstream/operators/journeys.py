@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_CLICK, IS_PURCHASE
-from tillstream.operators.graphs import solve_linear
+from tillstream.operators.graphs import contract_chains, solve_linear
 from tillstream.operators.ordered import last_before, look_back, max_before
 from tillstream.scratch import materialize
 
@@ -91,6 +91,7 @@ def purchase_probability(events: DataFrame, error: float = 0.01) -> DataFrame:
         )
     )
     edges = onward.selectExpr("from_product AS node", "to_product AS source", "clicks AS weight")
-    return products.join(solve_linear(products, edges, error), "node").selectExpr(
+    chances = solve_linear(*contract_chains(products, edges), error)
+    return products.join(chances, "node").selectExpr(
         "node AS product_id", "clicks", "least(value, 1) AS purchase_probability"
     )

@@ -15,7 +15,7 @@ from tillstream.functions.clock import (
 from tillstream.functions.measures import count_where
 from tillstream.operators.ordered import look_back, max_before, min_before
 from tillstream.operators.skew import salted_join
-from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, trend_alerts, trend_counts
+from tillstream.operators.trends import DEFAULT_TRENDS, TrendSettings, trend_alerts
 from tillstream.scratch import materialize
 
 
@@ -105,17 +105,35 @@ def _arrivals_by_window(interactions: DataFrame, settings: TrendSettings) -> Dat
     )
 
 
+def losses_by_cause(interactions: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) -> DataFrame:
+    """The interactions that miss all their windows, each with the arrival that is `blamed`.
+
+    That is the one with the greatest event time before it; in a tie, the first to arrive.
+    """
+    clock = "struct(event_time, -unix_micros(ingest_time), ~arrival_id AS inverted_id)"
+    clocked = look_back(
+        interactions.select("ingest_time", "arrival_id", "event_time"),
+        keys=[],
+        order=["ingest_time", "arrival_id"],
+        clock=max_before(clock),
+    )
+    slide = settings.slide_seconds
+    last_end = period_number("event_time", slide) * slide + settings.window_seconds
+    lost = clocked.where(F.unix_seconds("clock.event_time") >= last_end + settings.delay_seconds)
+    return lost.selectExpr("arrival_id", "ingest_time", "~clock.inverted_id AS blamed")
+
+
 def release_delays(interactions: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) -> DataFrame:
     """Per window with `alerts`: when a live job could first have raised them, and the wait.
 
-    Only the arrival of a later interaction closes a window, so alerts wait through quiet spells
-    and outages. `released_at` is null for a window that is still open, and `wait_ms` is negative
-    if a producer's clock ran ahead and closed it early.
+    The alerts are those of `replay_trends`. Only the arrival of a later interaction closes a
+    window, so they wait through quiet spells and outages. `released_at` is null for a window that
+    is still open, and `wait_ms` is negative if a producer's clock ran ahead and closed it early.
     """
     arrivals = interactions.groupBy(F.unix_seconds("event_time").alias("second")).agg(
         F.min("ingest_time").alias("first_arrival")
     )
-    closings = trend_alerts(trend_counts(interactions, settings), settings).select(
+    closings = trend_alerts(replay_trends(interactions, settings), settings).select(
         (F.unix_seconds("window_end") + settings.delay_seconds).alias("second"), "row_key"
     )
     timeline = materialize(

@@ -9,6 +9,8 @@ from tillstream.functions.measures import (
     event_type_counts,
     percentage,
     to_cents,
+    total,
+    total_units,
     units_sold,
 )
 
@@ -26,11 +28,21 @@ def daily_totals(events: DataFrame, day: Column) -> DataFrame:
     ).agg(
         F.count("*").alias("events"),
         *event_type_counts(),
-        F.try_sum(units_sold()).alias("units_sold"),
-        F.sum(amount_sold()).alias("revenue"),
+        total_units(units_sold()).alias("units_sold"),
+        total(amount_sold()).alias("revenue"),
     )
 
 
+def summed_totals() -> list[Column]:
+    """Aggregates that add up rows of `daily_totals`."""
+    counts = ("events", "clicks", "add_to_cart", "purchases")
+    return [
+        *(F.sum(name).alias(name) for name in counts),
+        total_units("units_sold").alias("units_sold"),
+        total("revenue").alias("revenue"),
+    ]
+
+
 def metrics_from_totals(totals: DataFrame) -> DataFrame:
     """Turn `daily_totals` into the rows that are published."""
     return totals.where("product_id IS NOT NULL").select(

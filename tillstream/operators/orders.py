@@ -7,9 +7,10 @@ from tillstream.functions.clock import hours_between, utc_date
 from tillstream.functions.measures import (
     IS_PURCHASE,
     IS_SHIPMENT,
-    TOTAL_TYPE,
+    MONEY_TYPE,
     amount_sold,
     category_or_unknown,
+    total,
 )
 from tillstream.operators.ordered import last_before, look_back, number_rows
 from tillstream.operators.skew import salted_join
@@ -21,7 +22,7 @@ UPDATE_TYPE = "STRUCT<event_time: TIMESTAMP, arrival_id: BIGINT, shipping_status
 IS_UPDATE = f"{IS_SHIPMENT} AND event_time IS NOT NULL AND shipping_status IS NOT NULL"
 
 LEDGER_SCHEMA = f"""
-    order_id STRING, purchases BIGINT, ordered_at TIMESTAMP, order_value {TOTAL_TYPE},
+    order_id STRING, purchases BIGINT, ordered_at TIMESTAMP, order_value {MONEY_TYPE},
     last_update {UPDATE_TYPE}"""
 
 
@@ -51,7 +52,7 @@ def sum_ledger(entries: DataFrame) -> DataFrame:
     return entries.groupBy("order_id").agg(
         F.sum("purchases").alias("purchases"),
         F.min("ordered_at").alias("ordered_at"),
-        F.sum("order_value").alias("order_value"),
+        total("order_value").alias("order_value"),
         F.max("last_update").alias("last_update"),
     )
 

@@ -10,6 +10,7 @@ from tillstream.functions.measures import (
     amount,
     category_or_unknown,
     to_cents,
+    total,
 )
 from tillstream.operators.ordered import last_before, look_back, sum_before
 from tillstream.scratch import materialize
@@ -60,12 +61,12 @@ def audit_price_list(events: DataFrame, price_list: DataFrame) -> DataFrame:
     sold = (
         events.where(f"{IS_PURCHASE} AND product_id IS NOT NULL")
         .groupBy("product_id", category_or_unknown().alias("category"), "unit_price")
-        .agg(F.count("*").alias("purchases"), F.try_sum("quantity").alias("quantity"))
+        .agg(F.count("*").alias("purchases"), F.expr("sum(quantity :: DECIMAL(20)) AS quantity"))
     )
     listed = price_list.select(
         "product_id", category_or_unknown().alias("listed_category"), "list_price"
     )
-    given_away = F.when(F.expr("unit_price < list_price"), amount("list_price - unit_price"))
+    given_away = amount("if(unit_price < list_price, list_price - unit_price, NULL)")
     return (
         sold.join(listed, "product_id", "left")
         .unionByName(listed, allowMissingColumns=True)
@@ -75,7 +76,7 @@ def audit_price_list(events: DataFrame, price_list: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(purchases), 0) AS purchases"),
             F.expr("sum(if(category != listed_category, purchases, 0)) AS category_mismatches"),
             F.expr("sum(if(unit_price < list_price, purchases, 0)) AS below_list"),
-            to_cents(F.sum(given_away)).alias("discount"),
+            to_cents(total(given_away)).alias("discount"),
         )
     )
 

@@ -10,12 +10,15 @@ from tillstream.functions.measures import (
     amount_sold,
     category_or_unknown,
     count_where,
+    difference,
     event_type_counts,
     percentage,
     to_cents,
+    total,
 )
-from tillstream.operators.metrics import daily_totals
+from tillstream.operators.metrics import daily_totals, summed_totals
 from tillstream.operators.ordered import look_back, sum_before
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize
 
 
@@ -28,8 +31,7 @@ def category_rollup(events: DataFrame) -> DataFrame:
         .agg(
             F.expr("elt(int(grouping_id()) + 1, 'day_category', 'day', 'category', 'total') level"),
             F.count_distinct("product_id").alias("products"),
-            *(F.try_sum(name).alias(name) for name in counts),
-            to_cents(F.sum("revenue")).alias("revenue"),
+            *summed_totals(),
         )
         .select(
             "level",
@@ -37,7 +39,7 @@ def category_rollup(events: DataFrame) -> DataFrame:
             "category",
             "products",
             *counts,
-            "revenue",
+            to_cents("revenue").alias("revenue"),
             percentage("purchases", "clicks").alias("conversion_rate_pct"),
         )
     )
@@ -52,14 +54,14 @@ def category_leaders(events: DataFrame, limit: int = 3) -> DataFrame:
             category_or_unknown().alias("category"),
             "product_id",
         )
-        .agg(to_cents(F.sum(amount())).alias("revenue"))
+        .agg(to_cents(total(amount())).alias("revenue"))
     )
     contest = ["week_start", "category"]
     best_first = Window.partitionBy(*contest).orderBy(F.desc("revenue"), "product_id")
     week_before = weekly.selectExpr(
         "week_start + 7 AS week_start", "category", "product_id", "revenue AS earlier_revenue"
     )
-    leaders = (
+    leaders = materialize(
         weekly.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= limit)
         .join(week_before, [*contest, "product_id"], "left")
@@ -71,12 +73,12 @@ def category_leaders(events: DataFrame, limit: int = 3) -> DataFrame:
     )
     ahead = """rival_revenue > earlier_revenue
                OR rival_revenue = earlier_revenue AND rival_id < product_id"""
-    previous_position = F.when(F.count("earlier_revenue") > 0, count_where(ahead) + 1)
-    return (
-        leaders.join(rivals, contest, "left")
-        .groupBy(*contest, "position", "product_id", "revenue")
-        .agg(previous_position.cast("int").alias("previous_position"))
+    previous_positions = (
+        salted_join(rivals, leaders.where("earlier_revenue IS NOT NULL"), contest)
+        .groupBy(*contest, "position")
+        .agg((count_where(ahead) + 1).cast("int").alias("previous_position"))
     )
+    return leaders.drop("earlier_revenue").join(previous_positions, [*contest, "position"], "left")
 
 
 def rolling_product_metrics(events: DataFrame) -> DataFrame:
@@ -84,11 +86,11 @@ def rolling_product_metrics(events: DataFrame) -> DataFrame:
     daily = (
         events.where("product_id IS NOT NULL")
         .groupBy("product_id", utc_date("ingest_time").alias("day"))
-        .agg(*event_type_counts(), F.zeroifnull(F.sum(amount_sold())).alias("revenue"))
+        .agg(*event_type_counts(), total(amount_sold()).alias("revenue"))
     )
     by_day = Window.partitionBy("product_id").orderBy("day_number")
     week, day_before = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-1, -1)
-    change = F.col("revenue") - F.coalesce(F.sum("revenue").over(day_before), F.lit(0))
+    change = difference("revenue", total("revenue", over=day_before))
     return (
         daily.withColumn("day_number", F.unix_date("day"))
         .select(
@@ -98,7 +100,7 @@ def rolling_product_metrics(events: DataFrame) -> DataFrame:
             to_cents(change).alias("revenue_change"),
             F.sum("clicks").over(week).alias("clicks_7d"),
             F.sum("purchases").over(week).alias("purchases_7d"),
-            to_cents(F.sum("revenue").over(week)).alias("revenue_7d"),
+            to_cents(total("revenue", over=week)).alias("revenue_7d"),
         )
         .withColumn("conversion_7d_pct", percentage("purchases_7d", "clicks_7d"))
     )
@@ -109,23 +111,27 @@ def revenue_concentration(events: DataFrame) -> DataFrame:
     earners = materialize(
         _purchases(events)
         .groupBy("product_id")
-        .agg(F.round(F.sum(amount()), 2).alias("earned"))
-        .where("earned > 0")
+        .agg(total(amount()).alias("earned"))
+        .select("product_id", to_cents("earned").alias("revenue"), "earned.*")
+        .withColumn("exact", F.round("exact", 2))
+        .where("revenue > 0")
     )
-    total = earners.select(F.sum("earned").cast("double")).scalar()
+    overall = earners.selectExpr("double(sum(exact)) + sum(huge)").scalar()
     ranked = look_back(
         earners,
         keys=[],
-        order=["-double(earned)", "product_id"],
+        order=["-revenue", "product_id"],
         ahead=sum_before("1"),
-        earned_ahead=sum_before("earned"),
+        exact_ahead=sum_before("exact"),
+        huge_ahead=sum_before("huge"),
     )
-    return ranked.withColumn("total", total).selectExpr(
+    so_far = "double(coalesce(exact_ahead, 0) + exact) + (coalesce(huge_ahead, 0) + huge)"
+    return ranked.withColumn("overall", overall).selectExpr(
         "product_id",
-        "double(earned) AS revenue",
+        "revenue",
         "coalesce(ahead, 0) + 1 AS position",
-        "double(earned) / total AS share",
-        "double(coalesce(earned_ahead, 0) + earned) / total AS cumulative_share",
+        "revenue / overall AS share",
+        f"({so_far}) / overall AS cumulative_share",
     )
 
 
@@ -145,9 +151,7 @@ def restate_sales(events: DataFrame) -> DataFrame:
     )
 
     def entries(rows: DataFrame, instant: str, view: str) -> DataFrame:
-        return rows.select(
-            utc_date(instant).alias("day"), "product_id", F.zeroifnull(amount()).alias(view)
-        )
+        return rows.select(utc_date(instant).alias("day"), "product_id", amount().alias(view))
 
     published = entries(purchases, "ingest_time", "published")
     restated = entries(first_arrivals, "coalesce(event_time, ingest_time)", "restated")
@@ -157,7 +161,7 @@ def restate_sales(events: DataFrame) -> DataFrame:
         .groupBy("day", "product_id")
         .agg(
             *(F.count(view).alias(f"{view}_purchases") for view in views),
-            *(to_cents(F.sum(view)).alias(f"{view}_revenue") for view in views),
+            *(to_cents(total(view)).alias(f"{view}_revenue") for view in views),
         )
     )
 

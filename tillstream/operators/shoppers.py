@@ -13,6 +13,8 @@ from tillstream.functions.measures import (
     amount_sold,
     count_where,
     to_cents,
+    total,
+    total_units,
 )
 from tillstream.operators.intervals import merge_intervals
 from tillstream.operators.ordered import last_before, look_back
@@ -69,8 +71,8 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
         .groupBy(*_SESSION_PRODUCT)
         .agg(
             F.count("*").alias("carts"),
-            F.try_sum(F.zeroifnull("quantity")).alias("units"),
-            to_cents(F.sum(amount())).alias("cart_value"),
+            total_units("quantity").alias("units"),
+            to_cents(total(amount())).alias("cart_value"),
             F.max("event_time").alias("last_cart_time"),
         )
     )
@@ -133,7 +135,7 @@ def visit_pieces(events: DataFrame, idle_seconds: int) -> DataFrame:
             F.max("event_time").alias("end"),
             F.count("*").alias("events"),
             count_where(IS_PURCHASE).alias("purchases"),
-            F.sum(amount_sold()).alias("revenue"),
+            total(amount_sold()).alias("revenue"),
         )
         .drop("period")
     )
@@ -141,5 +143,6 @@ def visit_pieces(events: DataFrame, idle_seconds: int) -> DataFrame:
 
 def join_visits(pieces: DataFrame, idle_seconds: int) -> DataFrame:
     """Join `visit_pieces`, or visits joined earlier, that are at most `idle_seconds` apart."""
-    totals = [F.sum(name).alias(name) for name in ("events", "purchases", "revenue")]
+    totals = [F.sum(name).alias(name) for name in ("events", "purchases")]
+    totals.append(total("revenue").alias("revenue"))
     return merge_intervals(pieces, ["user_id"], totals, idle_seconds)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import parse_instant
+from tillstream.functions.clock import SECONDS_PER_DAY, parse_instant, shifted
 from tillstream.functions.measures import IS_SHOPPING
 from tillstream.operators.wire import decode_events, or_fail
 
@@ -15,6 +15,8 @@ INTERACTION_FIELDS = ("event_id", "event_type", "event_time", "product_id")
 TREND_SCHEMA = "product_id STRING, count BIGINT, window_start TIMESTAMP, window_end TIMESTAMP"
 ALERT_SCHEMA = f"row_key STRING, {TREND_SCHEMA}"
 
+_SECONDS_BEFORE_EPOCH = 1970 * 366 * SECONDS_PER_DAY
+
 _IS_INTERACTION = f"""
     {IS_SHOPPING} AND event_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL"""
 
@@ -75,19 +77,27 @@ def trend_counts(interactions: DataFrame, settings: TrendSettings = DEFAULT_TREN
 
     A stream gets its watermark here, after the filters, so that only interactions advance time.
     """
+    shift = 0
     if interactions.isStreaming:
-        interactions = _with_watermark(interactions, settings)
+        # Spark's first watermark is the epoch, so a stream counts as if it were millennia later.
+        slides = (_SECONDS_BEFORE_EPOCH + settings.delay_seconds) // settings.slide_seconds + 1
+        shift = slides * settings.slide_seconds
+        interactions = _with_watermark(interactions, settings, shift)
     counted = interactions.groupBy("product_id", settings.windows()).count()
-    return counted.selectExpr(
-        "product_id", "count", "window.start AS window_start", "window.end AS window_end"
+    return counted.select(
+        "product_id",
+        "count",
+        shifted("window.start", -shift).alias("window_start"),
+        shifted("window.end", -shift).alias("window_end"),
     )
 
 
-def _with_watermark(interactions: DataFrame, settings: TrendSettings) -> DataFrame:
+def _with_watermark(interactions: DataFrame, settings: TrendSettings, shift: int) -> DataFrame:
     if settings.max_lead_seconds is not None:
         latest_credible = f"current_timestamp() + INTERVAL {settings.max_lead_seconds} SECONDS"
         interactions = interactions.where(f"event_time <= {latest_credible}")
-    return interactions.withWatermark("event_time", f"{settings.delay_seconds} seconds")
+    later = interactions.withColumn("event_time", shifted("event_time", shift))
+    return later.withWatermark("event_time", f"{settings.delay_seconds} seconds")
 
 
 def trend_alerts(trends: DataFrame, settings: TrendSettings = DEFAULT_TRENDS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillstream.jobs.system import ShopSystem
 from tillstream.scratch import scratch_folder
@@ -10,14 +10,12 @@ from tillstream.sources.warehouse import DEFAULT_DATABASE
 from tillstream.streaming.runner import StreamRun
 
 
-def scratch_system(
-    spark: SparkSession, database: str | None = None, max_events: int | None = None
-) -> ShopSystem:
+def scratch_system(spark: SparkSession, database: str | None = None) -> ShopSystem:
     """An empty system in a scratch folder, by default with a database of its own."""
     database = database or f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}"
-    return ShopSystem(spark, scratch_folder(spark, "shop"), database, max_events)
+    return ShopSystem(spark, scratch_folder(spark, "shop"), database)
 
 
-def scratch_run(stored: DataFrame) -> StreamRun:
-    """A run without earlier progress, for a stream that brings the `stored` rows and no more."""
-    return StreamRun(scratch_folder(stored.sparkSession, "checkpoint"), max_events=stored.count())
+def scratch_run(spark: SparkSession) -> StreamRun:
+    """A run without earlier progress, which stops when it has caught up."""
+    return StreamRun(scratch_folder(spark, "checkpoint"))

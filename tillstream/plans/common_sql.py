@@ -130,6 +130,16 @@ def cells(raised: str) -> str:
         FROM ({raised})"""
 
 
+def finished_lines(files: str) -> str:
+    """The lines of all files but the newest of each folder."""
+    return rf"""
+        SELECT folder, file_name,
+            rtrim(unnest(regexp_extract_all(file_text, '[^\n]*\n|[^\n]+')), chr(10)) AS line
+        FROM (SELECT * FROM ({files})
+              QUALIFY row_number() OVER (
+                  PARTITION BY folder ORDER BY modified_at DESC, file_id DESC) > 1)"""
+
+
 MEASURES = f"""
     {tally("event_type = 'click'")} AS clicks,
     {tally("event_type = 'add_to_cart'")} AS add_to_cart,
@@ -150,12 +160,7 @@ UPLOADED_LINES = """
     FROM history_lines
     QUALIFY load_id = max(load_id) OVER (PARTITION BY archive_date, archive_hour, file_name)"""
 
-FINISHED_LINES = r"""
-    SELECT folder, file_name,
-        rtrim(unnest(regexp_extract_all(file_text, '[^\n]*\n|[^\n]+')), chr(10)) AS line
-    FROM (SELECT * FROM handoff_files
-          QUALIFY row_number() OVER (
-              PARTITION BY folder ORDER BY modified_at DESC, file_id DESC) > 1)"""
+FINISHED_LINES = finished_lines("SELECT * FROM handoff_files")
 
 INTERACTIONS = interactions("SELECT * FROM shop_events")
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.clock import period_number, utc_day, utc_hour
+from tillstream.functions.clock import period_number
 from tillstream.jobs.event_history import load_event_history
 from tillstream.operators.wire import EVENT_FIELDS
 from tillstream.plans._stores import scratch_system
@@ -111,15 +111,11 @@ def archive_compaction(
 def archive_to_event_history_job(spark: SparkSession, tables: str) -> DataFrame:
     """Archive live and uploaded lines, parse them once into a typed history, and read that.
 
-    One row per readable line, under the day and hour of the archive folder that held it. The
-    history has the schema of `shop_events`, so every other analysis can run on it.
+    One row per readable line, with its exact ingest time, or for an upload the start of its hour.
+    The history has the schema of `shop_events`, so every other analysis can run on it.
     """
     archive, history = scratch_system(spark).archive, scratch_folder(spark, "tables")
     archive.store(read_table(spark, tables, "event_log"))
     archive.backfill(read_table(spark, tables, "history_lines"))
     load_event_history(archive, history, archive.days())
-    return read_table(spark, history, "shop_events").select(
-        utc_day("ingest_time").alias("ingest_date"),
-        utc_hour("ingest_time").alias("ingest_hour"),
-        *EVENT_FIELDS,
-    )
+    return read_table(spark, history, "shop_events").select("ingest_time", *EVENT_FIELDS)

@@ -22,8 +22,9 @@ LINES_OF_ONE_DAY = f"""
     WHERE archive_date = '2025-04-04'"""
 
 _ARCHIVED_LINES = f"""
-    SELECT archive_date AS ingest_date, archive_hour AS ingest_hour, line FROM ({LIVE_LINES})
-    UNION ALL SELECT archive_date, archive_hour, line FROM ({UPLOADED_LINES})"""
+    SELECT ingest_time, line FROM event_log
+    UNION ALL SELECT (archive_date || ' ' || archive_hour || ':00:00+00')::TIMESTAMPTZ, line
+    FROM ({UPLOADED_LINES})"""
 
 ARCHIVED_EVENTS = f"""
     SELECT * REPLACE ({instant("event_time")} AS event_time) FROM ({decoded(_ARCHIVED_LINES)})"""

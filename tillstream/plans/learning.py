@@ -88,7 +88,7 @@ def automated_traffic_detection(spark: SparkSession, tables: str) -> DataFrame:
     """Every session with the verdict on whether a crawler or script made it.
 
     One row per session, with the traits that it was judged by, a `score` from 0 to 1 and
-    `automated`. Short sessions are automated only if their user id gives them away.
+    `automated`. The fewer pauses a session has, the less they move its score.
     """
     return automation.score_automation(read_table(spark, tables, "shop_events"))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.measures import IS_CART, IS_PURCHASE
 from tillstream.operators.orders import status_updates
 from tillstream.plans._stores import scratch_run
 from tillstream.scratch import scratch_folder
@@ -12,13 +11,8 @@ from tillstream.streaming.conversions import CONVERSION_SCHEMA, start_conversion
 from tillstream.streaming.deadlines import DeliveryWatch
 from tillstream.streaming.deduplication import start_deduplication
 from tillstream.streaming.replay import replay, split_evenly
-from tillstream.streaming.runner import StreamRun, await_all
-from tillstream.streaming.tables import (
-    live_metrics_table,
-    shipment_status_table,
-    start_live_metrics,
-    start_shipment_status,
-)
+from tillstream.streaming.runner import await_all
+from tillstream.streaming.tables import LiveMetrics, shipment_status_table, start_shipment_status
 from tillstream.streaming.visits import VisitTracker
 
 
@@ -28,10 +22,10 @@ def stream_daily_metrics(spark: SparkSession, tables: str, batches: int = 3) ->
     Every batch upserts the rows that it changes, so dashboards need not wait for the nightly job.
     In the end each day equals what that job publishes.
     """
-    stored = read_table(spark, tables, "event_log")
-    table, run = live_metrics_table(spark, scratch_folder(spark, "metrics")), scratch_run(stored)
-    replay(split_evenly(stored, batches), lambda lines: start_live_metrics(lines, table, run))
-    return table.read()
+    parts = split_evenly(read_table(spark, tables, "event_log"), batches, "line_id")
+    metrics, run = LiveMetrics(spark, scratch_folder(spark, "metrics")), scratch_run(spark)
+    replay(parts, lambda lines: metrics.start(lines, run))
+    return metrics.read()
 
 
 def stream_shipment_status(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
@@ -41,7 +35,7 @@ def stream_shipment_status(spark: SparkSession, tables: str, batches: int = 3) -
     also counts the order's `updates` and tells whether it was `ever_delayed`.
     """
     stored = status_updates(read_table(spark, tables, "shop_events"))
-    table, run = shipment_status_table(spark, scratch_folder(spark, "status")), scratch_run(stored)
+    table, run = shipment_status_table(spark, scratch_folder(spark, "status")), scratch_run(spark)
     replay(split_evenly(stored, batches), lambda events: start_shipment_status(events, table, run))
     return table.read()
 
@@ -53,7 +47,7 @@ def stream_deduplicate(spark: SparkSession, tables: str, batches: int = 3) -> Da
     Events without an id cannot be matched, so they all pass.
     """
     stored = read_table(spark, tables, "shop_events")
-    folder, run = scratch_folder(spark, "events"), scratch_run(stored)
+    folder, run = scratch_folder(spark, "events"), scratch_run(spark)
     replay(split_evenly(stored, batches), lambda events: start_deduplication(events, folder, run))
     passed = read_folder(spark, folder, SCHEMAS["shop_events"])
     return passed.select("arrival_id", "event_id", "event_type", "event_time", "product_id")
@@ -65,9 +59,8 @@ def stream_cart_to_purchase(spark: SparkSession, tables: str) -> DataFrame:
     One row per pair, with the wait between the two. It is written when the second of them arrives,
     which may be the cart.
     """
-    stored = read_table(spark, tables, "shop_events").where(f"{IS_CART} OR {IS_PURCHASE}")
     events, folder = stream_table(spark, tables, "shop_events"), scratch_folder(spark, "matches")
-    await_all(start_conversions(events, folder, scratch_run(stored), history=stored))
+    await_all(start_conversions(events, folder, scratch_run(spark)))
     return read_folder(spark, folder, CONVERSION_SCHEMA)
 
 
@@ -78,8 +71,7 @@ def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
     still go on are included, and no event is dropped for being late.
     """
     tracker = VisitTracker(spark, scratch_folder(spark, "visits"))
-    run = StreamRun(scratch_folder(spark, "checkpoint"))
-    await_all(tracker.start(stream_table(spark, tables, "shop_events"), run))
+    await_all(tracker.start(stream_table(spark, tables, "shop_events"), scratch_run(spark)))
     return tracker.read()
 
 
@@ -90,6 +82,5 @@ def stream_stalled_orders(spark: SparkSession, tables: str) -> DataFrame:
     order. It holds the status at that time, and a later delivery does not withdraw it.
     """
     watch = DeliveryWatch(spark, scratch_folder(spark, "deadlines"))
-    run = StreamRun(scratch_folder(spark, "checkpoint"))
-    await_all(watch.start(stream_table(spark, tables, "shop_events"), run))
+    await_all(watch.start(stream_table(spark, tables, "shop_events"), scratch_run(spark)))
     return watch.stalled_orders()

@@ -1,19 +1,26 @@
 """The live trend jobs, run over stored data. Windows still open at its end give no rows."""
 
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.clock import midnight
 from tillstream.operators.trends import INTERACTION_FIELDS, TREND_SCHEMA, interactions
 from tillstream.plans._stores import scratch_run, scratch_system
 from tillstream.scratch import scratch_folder
-from tillstream.sources.cell_store import CellWriter, log_only_writer
 from tillstream.sources.files import read_folder, write_lines
-from tillstream.sources.handoff import file_lines
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming import trends
 from tillstream.streaming.replay import replay, split_at, split_evenly
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, await_all
 
+_WAVE_STARTS = tuple(
+    datetime(2025, 4, 6, 18, *time, tzinfo=UTC) for time in ((0, 45), (3, 0), (20, 45))
+)
+
 
 def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Hand the event log to the trend job as JSON-line files, and read its alert table.
@@ -21,9 +28,8 @@ def trend_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     The files form one batch, so no event is late. One row per product and closed window with at
     least three interactions; the job also logs the windows with fewer.
     """
-    lines = read_table(spark, tables, "event_log")
-    system = scratch_system(spark, max_events=lines.count())
-    write_lines(lines, system.handoff_folder)
+    system = scratch_system(spark)
+    write_lines(read_table(spark, tables, "event_log"), system.handoff_folder)
     await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
     return system.alerts.read()
 
@@ -38,7 +44,7 @@ def trend_alert_restart(
     """
     stored = _stored_events(spark, tables)
     alerts = trends.alert_table(spark, scratch_folder(spark, "warehouse"))
-    log, run = scratch_folder(spark, "log"), scratch_run(stored)
+    log, run = scratch_folder(spark, "log"), scratch_run(spark)
     replay(
         split_at(stored, midnight(stop_day)),
         lambda events: trends.start_trend_alerts(interactions(events), alerts, log, run),
@@ -46,18 +52,37 @@ def trend_alert_restart(
     return alerts.read()
 
 
-def handoff_to_alert_cells_job(
-    spark: SparkSession, tables: str, writer: CellWriter = log_only_writer
-) -> DataFrame:
+def handoff_to_alert_cells_job(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the finished rolled files into alerts, export those as cells, and read the store.
 
-    Each alert goes to `writer` as four text cells, with retries. One row per cell, with the last
-    value that the store accepted.
+    Each alert goes to the store's writer as four text cells, with retries. One row per cell, with
+    the value that the store holds.
+    """
+    system = scratch_system(spark)
+    system.export_alerts([read_table(spark, tables, "handoff_files")], system.cells.writer)
+    return system.cells.read()
+
+
+def live_alert_export_job(
+    spark: SparkSession, tables: str, wave_starts: Sequence[datetime] = _WAVE_STARTS
+) -> DataFrame:
+    """Let the rolled files arrive in waves at one running export, and note when each cell lands.
+
+    The first wave holds the files last written before the first of the `wave_starts`. One row per
+    stored cell; `wave`, from 1, is the one after which the store first held it.
     """
-    files = read_table(spark, tables, "handoff_files")
-    system = scratch_system(spark, max_events=file_lines(files).count())
-    system.export_alerts(files, writer)
-    return system.exported_cells().selectExpr("row_key", "column_name", "cell_value AS value")
+    system, files = scratch_system(spark), read_table(spark, tables, "handoff_files")
+    held = []
+
+    def listings() -> Iterator[DataFrame]:
+        earlier = [files.where(F.col("modified_at") < start) for start in wave_starts]
+        for wave, so_far in enumerate([*earlier, files], 1):
+            yield so_far
+            held.append(system.cells.read().withColumn("wave", F.lit(wave)))
+
+    system.export_alerts(listings(), system.cells.writer)
+    cells = reduce(DataFrame.union, held).groupBy("row_key", "column_name")
+    return cells.agg(F.max_by("value", "wave").alias("value"), F.min("wave").alias("wave"))
 
 
 def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +90,7 @@ def stream_trend_log(spark: SparkSession, tables: str) -> DataFrame:
 
     One row per product and window, written once. The log shows why an alert did not fire.
     """
-    log, run = scratch_folder(spark, "log"), scratch_run(_stored_events(spark, tables))
+    log, run = scratch_folder(spark, "log"), scratch_run(spark)
     await_all(trends.start_trend_log(_interaction_stream(spark, tables), log, run))
     logged = read_folder(spark, log, trends.TREND_LOG_SCHEMA)
     return logged.select("product_id", "window_end", "line")
@@ -78,7 +103,7 @@ def stream_trends_with_late_events(spark: SparkSession, tables: str, batches: in
     late ones that came in the same batch as the event that outran them.
     """
     stored = _stored_events(spark, tables)
-    folder, run = scratch_folder(spark, "trends"), scratch_run(stored)
+    folder, run = scratch_folder(spark, "trends"), scratch_run(spark)
     replay(
         split_evenly(stored, batches),
         lambda events: trends.start_trend_counts(interactions(events), folder, run),
@@ -91,7 +116,7 @@ def stream_top_trending(spark: SparkSession, tables: str) -> DataFrame:
 
     Ties go by product id. A window with fewer alerting products has fewer rows.
     """
-    board, run = scratch_folder(spark, "board"), scratch_run(_stored_events(spark, tables))
+    board, run = scratch_folder(spark, "board"), scratch_run(spark)
     await_all(trends.start_leaderboard(_interaction_stream(spark, tables), board, run))
     return read_folder(spark, board, trends.LEADERBOARD_SCHEMA)
 
@@ -102,7 +127,7 @@ def stream_category_trends(spark: SparkSession, tables: str) -> DataFrame:
     One row per category and closed window with at least three interactions, with the number of
     different `products` among them. Products without a listed category count as 'unknown'.
     """
-    folder, run = scratch_folder(spark, "categories"), scratch_run(_stored_events(spark, tables))
+    folder, run = scratch_folder(spark, "categories"), scratch_run(spark)
     stream, price_list = _interaction_stream(spark, tables), read_table(spark, tables, "price_list")
     await_all(trends.start_category_trends(stream, price_list, folder, run))
     return read_folder(spark, folder, trends.CATEGORY_TREND_SCHEMA)
@@ -113,4 +138,5 @@ def _interaction_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _stored_events(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "shop_events").select("ingest_time", *INTERACTION_FIELDS)
+    stored = read_table(spark, tables, "shop_events")
+    return stored.select("ingest_time", "arrival_id", *INTERACTION_FIELDS)

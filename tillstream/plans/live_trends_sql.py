@@ -8,6 +8,7 @@ from tillstream.plans.common_sql import (
     alerts,
     cells,
     closed_trends,
+    finished_lines,
     in_windows,
     is_closed,
     iso,
@@ -28,6 +29,28 @@ ALERTS_ACROSS_RESTART = alerts(
 
 EXPORTED_CELLS = cells(alerts(closed_trends(line_interactions(FINISHED_LINES))))
 
+_WAVE_ENDS = ["2025-04-06 18:00:45Z", "2025-04-06 18:03:00Z", "2025-04-06 18:20:45Z", "infinity"]
+# A window is decided in the first wave that closes it, by all that has been delivered by then.
+_SO_FAR = " UNION ALL ".join(
+    f"""SELECT {wave} AS wave, line
+        FROM ({finished_lines(f"SELECT * FROM handoff_files WHERE modified_at < '{end}'")})"""
+    for wave, end in enumerate(_WAVE_ENDS, 1)
+)
+_NEWLY_CLOSED = f"""
+    SELECT wave, product_id, count(*) AS count, window_start, window_end
+    FROM ({in_windows("FROM delivered")}) JOIN clocks USING (wave)
+    WHERE window_end <= clock AND (window_end <= earlier_clock) IS NOT TRUE GROUP BY ALL"""
+
+CELLS_BY_WAVE = f"""
+    WITH delivered AS MATERIALIZED ({line_interactions(_SO_FAR)}),
+    clocks AS (
+        SELECT *, lag(clock) OVER (ORDER BY wave) AS earlier_clock
+        FROM (SELECT wave, max(event_time) - INTERVAL 5 SECONDS AS clock
+              FROM delivered GROUP BY wave)),
+    raised AS ({alerts(_NEWLY_CLOSED)})
+    SELECT row_key, column_name, value, wave
+    FROM ({cells("FROM raised")}) JOIN raised USING (row_key)"""
+
 TREND_LOG = f"""
     SELECT product_id, window_end,
         json_object('product_id', product_id, 'count', count, 'window_start', {iso("window_start")},

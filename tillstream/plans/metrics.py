@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import midnight, utc_date
-from tillstream.functions.measures import TOTAL_TYPE, to_cents
+from tillstream.functions.measures import money, to_cents, total
 from tillstream.jobs.daily_metrics import (
     publish_archive_days,
     publish_event_history,
@@ -66,7 +66,7 @@ def ingest_to_alerts_and_metrics_job(spark: SparkSession, tables: str) -> DataFr
     One row per `day` and product in either stored table, with zeros for the side it lacks. Sales
     belong to their ingest day, and alerts to the day on which their window starts.
     """
-    system = scratch_system(spark, max_events=read_table(spark, tables, "event_log").count())
+    system = scratch_system(spark)
     system.catch_up(stream_table(spark, tables, "event_log"))
     return system.alerts_beside_sales()
 
@@ -124,5 +124,5 @@ def catalog_partition_recovery(
     return days.agg(
         F.count("*").alias("metric_rows"),
         F.sum("purchases").alias("purchases"),
-        to_cents(F.sum(F.col("revenue").cast(TOTAL_TYPE))).alias("revenue"),
+        to_cents(total(money(F.col("revenue")))).alias("revenue"),
     )

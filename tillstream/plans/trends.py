@@ -3,8 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.clock import millis_between
+from tillstream.jobs.quarantine import quarantine_future_events
 from tillstream.operators import alert_review, lateness, products, trends
+from tillstream.scratch import scratch_folder
 from tillstream.sources.tables import read_table
 
 
@@ -55,6 +59,33 @@ def alert_release_delays(spark: SparkSession, tables: str) -> DataFrame:
     return lateness.release_delays(_interactions(spark, tables))
 
 
+def future_clock_quarantine(
+    spark: SparkSession, tables: str, allowed_lead_seconds: int = 5
+) -> DataFrame:
+    """Set aside the events whose clock runs ahead, and show what each would cost the trend job.
+
+    Such an event moves the watermark, and so closes windows before their time. One row per event
+    in quarantine: its lead, and how many accepted interactions would miss all their windows
+    because of it, with the arrival of the last.
+    """
+    events = read_table(spark, tables, "promo_events")
+    ahead = quarantine_future_events(
+        events, f"{scratch_folder(spark, 'clocks')}/events", allowed_lead_seconds
+    )
+    harm = (
+        lateness.losses_by_cause(trends.interactions(events))
+        .join(ahead, "arrival_id", "left_anti")
+        .groupBy(F.col("blamed").alias("arrival_id"))
+        .agg(F.count("*").alias("losses"), F.max("ingest_time").alias("last_loss_at"))
+    )
+    return ahead.join(harm, "arrival_id", "left").select(
+        "arrival_id",
+        millis_between("ingest_time", "event_time").alias("lead_ms"),
+        F.zeroifnull("losses").alias("lost_interactions"),
+        "last_loss_at",
+    )
+
+
 def ingest_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The pauses in ingest of over a minute; held-back events tell an outage from a quiet spell.
 

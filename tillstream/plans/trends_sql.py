@@ -6,6 +6,7 @@ from tillstream.plans.common_sql import (
     alerts,
     cents,
     in_windows,
+    interactions,
     tally,
     trends,
 )
@@ -47,7 +48,7 @@ LOSS_BY_DELAY = f"""
 RELEASE_DELAYS = f"""
     WITH windows AS (
         SELECT window_end, count(*) AS alerts, window_end + INTERVAL 5 SECONDS AS closes_at
-        FROM ({TREND_ALERTS}) GROUP BY window_end),
+        FROM ({alerts(COUNTED_AND_MISSED)}) GROUP BY window_end),
     arrivals AS (
         SELECT event_time, min(ingest_time) OVER (ORDER BY event_time DESC) AS released_at
         FROM ({INTERACTIONS}))
@@ -55,6 +56,25 @@ RELEASE_DELAYS = f"""
         floor((epoch_us(released_at) - epoch_us(window_end)) / 1000)::BIGINT AS wait_ms
     FROM windows ASOF LEFT JOIN arrivals ON closes_at <= event_time"""
 
+HARM_OF_FUTURE_CLOCKS = f"""
+    WITH clocked AS (
+        SELECT *, max(event_time) OVER earlier AS clock,
+            arg_min(arrival_id, (-epoch_us(event_time), ingest_time, arrival_id))
+                OVER earlier AS blamed
+        FROM ({interactions("FROM promo_events")})
+        WINDOW earlier AS (
+            ORDER BY ingest_time, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    harm AS (
+        SELECT blamed AS arrival_id, count(*) AS losses, max(ingest_time) AS last_loss_at
+        FROM clocked
+        WHERE event_time <= ingest_time + INTERVAL 5 SECONDS
+            AND clock >= time_bucket(INTERVAL 5 SECONDS, event_time) + INTERVAL 25 SECONDS
+        GROUP BY blamed)
+    SELECT arrival_id, (epoch_us(event_time) - epoch_us(ingest_time)) // 1000 AS lead_ms,
+        coalesce(losses, 0) AS lost_interactions, last_loss_at
+    FROM promo_events LEFT JOIN harm USING (arrival_id)
+    WHERE event_time > ingest_time + INTERVAL 5 SECONDS"""
+
 INGEST_GAPS = """
     WITH gaps AS (
         SELECT lag(ingest_time) OVER (ORDER BY ingest_time) AS gap_start, ingest_time AS gap_end

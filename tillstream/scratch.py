@@ -29,18 +29,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path.toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read it back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and read it back, in their session or another.
 
     This cuts the lineage, and lets the optimizer choose joins from the table's real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"), reader)
 
 
 def materialize_observing(rows: DataFrame, *figures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return named aggregates taken during the same write."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *figures)), observation.get
+    return Passes().store(rows, *figures)
+
+
+class Passes:
+    """The results of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder = None
+
+    def store(self, rows: DataFrame, *figures: Column) -> tuple[DataFrame, dict]:
+        """`materialize_observing`, which then removes the table that the call before it made."""
+        spark, observation = rows.sparkSession, Observation()
+        outdated, self._folder = self._folder, scratch_folder(spark, "stage")
+        stored = _stored(rows.observe(observation, *figures), self._folder)
+        if outdated:
+            filesystem, path = resolve(spark, outdated)
+            filesystem.delete(path, True)
+        return stored, observation.get
+
+
+def _stored(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, compression="zstd")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)

@@ -25,13 +25,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def executor_heap_bytes(spark: SparkSession) -> int:
-    """The size of the heap in which one executor runs its tasks."""
-    if runs_in_one_process(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return spark._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -46,6 +39,16 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(max(busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK), 2), shuffle_partitions(spark))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other threads' queries never see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block, and restore the earlier ones after it."""

@@ -2,24 +2,39 @@
 
     <root>/live/archive_date=D/archive_hour=H/roll=N/        what ingest wrote in one go
     <root>/compacted/archive_date=D/archive_hour=H/roll=N/   that hour's rolls up to N, merged
-    <root>/backfill/archive_date=D/archive_hour=H/file=F/    one uploaded history file
-    <root>/uploads/                                          the latest load of each such file
+    <root>/backfill/archive_date=D/archive_hour=H/file=F/    an uploaded file, by its name's hash
+    <root>/uploads/                                          the name and latest load of each
+    <root>/arrivals/archive_date=D/roll=N/                   the ingest times of a roll's lines
 
 Each innermost folder is written aside and moved into place whole, so readers see only finished
 files and any write can be repeated. Reading a day lists and opens that day's folders alone.
 """
 
-import re
-from collections.abc import Sequence
+import time
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.dates import checked_day
-from tillstream.functions.clock import SECONDS_PER_HOUR, utc_day, utc_hour
+from tillstream.functions.clock import utc_day, utc_hour
+from tillstream.operators.ordered import number_rows
+from tillstream.operators.skew import count_up_to
 from tillstream.scratch import materialize, materialize_observing
-from tillstream.sources.files import matching, no_rows, read_lines, replace_partitions
+from tillstream.sources.files import (
+    escaped,
+    exists,
+    list_files,
+    matching,
+    no_rows,
+    read_lines,
+    read_parquet,
+    replace_partitions,
+    unescaped,
+)
 from tillstream.sources.keyed_table import KeyedTable
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -38,11 +53,9 @@ _SOURCE_COLUMNS = {
     "text": "line STRING",
     "binaryFile": "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
 }
-# Any file name, even an empty one or one with slashes, must make a valid folder name. A tilde
-# stands in for the percent sign, which Spark would escape once more.
-_FOLDER_OF_FILE = "replace(url_encode(file_name), '%', '~') || '.d'"
-_FILE_OF_FOLDER = "url_decode(replace(left(file, length(file) - 2), '~', '%'))"
-_ROLL_FOLDER = re.compile(r"archive_date=([^/]+)/archive_hour=([^/]+)/roll=(-?\d+)$")
+# Any file name, even an empty or a very long one, must make a valid folder name.
+_FOLDER_OF_FILE = "sha2(file_name, 224)"
+_SURVIVOR_SCHEMA = f"tier STRING, {_HOUR_SCHEMA}, part STRING, line STRING"
 
 
 @dataclass(frozen=True)
@@ -57,19 +70,24 @@ class RawArchive:
 
         Roll numbers must rise from one write to the next, as a clock in milliseconds does.
         """
-        self._replace("live", _placed(lines).select(*_HOUR, "roll", "line"))
+        rolls = _placed(lines)
+        self._record_arrivals(rolls)
+        self._replace("live", rolls.select(*_HOUR, "roll", "line"))
 
     def store(self, lines: DataFrame, roll: Column | None = None) -> None:
         """Store a backlog of (`ingest_time`, `line`) rows, by default as one new roll."""
-        roll = F.unix_millis(F.current_timestamp()) if roll is None else roll
-        rolls = _placed(lines).select(*_HOUR, roll.alias("roll"), "line")
-        self._replace("live", rolls.hint("rebalance", *_HOUR, "roll"))
+        roll = F.lit(time.time_ns() // 1_000_000) if roll is None else roll
+        rolls = _placed(lines).withColumn("roll", roll)
+        self._record_arrivals(rolls)
+        folder = [*_HOUR, "roll"]
+        self._replace("live", rolls.select(*folder, "line").hint("rebalance", *folder))
 
     def backfill(self, uploads: DataFrame) -> None:
         """Store history files under the date and hour chosen for them.
 
         `uploads` has `load_id`, `archive_date`, `archive_hour`, `file_name` and `line`. A file
-        keeps only the lines of its greatest `load_id`, over this call and all earlier ones.
+        keeps only the lines of its greatest `load_id`, over this call and all earlier ones. A null
+        `line` adds nothing, so an empty file is one such row.
         """
         lines = uploads.selectExpr(
             "string(archive_date) AS archive_date",
@@ -78,27 +96,21 @@ class RawArchive:
             "load_id",
             "line",
         )
-        loads = KeyedTable(
-            self.spark,
-            f"{self.root}/uploads",
-            f"{_HOUR_SCHEMA}, file_name STRING, load_id BIGINT",
-            _UPLOADED_FILE,
-        )
-        stored = loads.read().withColumnRenamed("load_id", "stored_load_id")
+        stored = self._loads.read().withColumnRenamed("load_id", "stored_load_id")
         latest = materialize(
             lines.groupBy(*_UPLOADED_FILE)
             .agg(F.max("load_id").alias("load_id"))
             .join(stored, _UPLOADED_FILE, "left")
             .where("stored_load_id IS NULL OR load_id >= stored_load_id")
         )
-        loads.upsert(latest)
+        self._loads.upsert(latest)
         files = lines.join(latest, [*_UPLOADED_FILE, "load_id"], "left_semi").selectExpr(
             *_HOUR, f"{_FOLDER_OF_FILE} AS file", "line"
         )
         self._replace("backfill", files.hint("rebalance", *_HOUR, "file"))
 
     def days(self) -> list[str]:
-        """The days that hold any line."""
+        """The days that were ever written to."""
         folders = matching(self.spark, f"{self.root}/{{live,compacted,backfill}}/archive_date=*")
         return sorted({folder.rpartition("=")[2] for folder in folders})
 
@@ -108,21 +120,43 @@ class RawArchive:
         Columns: `origin` ('live' or 'backfill'), `archive_date`, `archive_hour`, `file_name`
         (of an upload) and `line`.
         """
-        return self._all_lines(days).drop("roll")
+        live = self._live(days, "text").selectExpr(
+            "'live' AS origin", *_HOUR, "string(NULL) AS file_name", "line"
+        )
+        if not (folders := self._day_folders("backfill", days)):
+            return live
+        # There is one name per folder, so Spark drops this join for readers that need no names.
+        names = self._loads.read().groupBy(F.expr(f"{_FOLDER_OF_FILE} AS file"))
+        names = names.agg(F.max("file_name").alias("file_name"))
+        uploaded = self._scan("backfill", folders, "text").join(names, "file", "left")
+        return live.union(uploaded.selectExpr("'backfill'", *_HOUR, "file_name", "line"))
 
     def arrivals(self, days: Sequence[str] | None = None) -> DataFrame:
-        """`archive_date`, `line`, and `ingest_time` as closely as the archive knows it.
+        """`archive_date`, `line`, its `ingest_time`, and a number for each `copy` in an hour.
 
-        That is the time of the line's roll, kept within its hour; for uploads, the hour's start.
+        An uploaded line has no time of its own, and gets the start of its hour.
         """
-        hour_start = "unix_millis(timestamp(archive_date || 'T' || archive_hour || ':00:00Z'))"
-        within_hour = f"least(greatest(roll, start), start + {SECONDS_PER_HOUR * 1000 - 1})"
+        # Recorded times find their lines by content, so that they outlast compaction.
+        recorded = read_parquet(
+            self.spark, "ingest_time TIMESTAMP, digest BIGINT", self._day_folders("arrivals", days)
+        )
+        times = number_rows(_placed(recorded), [*_HOUR, "digest"], ["ingest_time"], "copy")
+        lines = count_up_to(self.read(days).groupBy(*_HOUR, "line").count(), "count", "copy")
+        hour_start = "timestamp(archive_date || 'T' || archive_hour || ':00:00Z')"
         return (
-            self._all_lines(days)
-            .withColumn("start", F.expr(hour_start))
-            .selectExpr("archive_date", f"timestamp_millis({within_hour}) AS ingest_time", "line")
+            lines.withColumn("digest", F.xxhash64("line"))
+            .join(times, [*_HOUR, "digest", "copy"], "left")
+            .withColumn("ingest_time", F.expr(f"coalesce(ingest_time, {hour_start})"))
+            .select("archive_date", "line", "ingest_time", "copy")
         )
 
+    def versions(self) -> DataFrame:
+        """Per `archive_date`, a `version` that any write to that day changes; no file is opened."""
+        uploaded = self._scan("backfill", self._day_folders("backfill", None), "binaryFile")
+        files = self._live(None, "binaryFile").unionByName(uploaded, allowMissingColumns=True)
+        # Every write gives its files new names.
+        return files.groupBy("archive_date").agg(F.expr("bit_xor(xxhash64(path)) AS version"))
+
     def live_contents(self, days: Sequence[str] | None = None) -> DataFrame:
         """Per hour of live lines: `files`, `lines`, `distinct_lines` and `line_bytes`."""
         texts = (
@@ -166,27 +200,66 @@ class RawArchive:
 
     def superseded_folders(self, day: str) -> list[str]:
         """The day's folders that compaction has replaced, for a retention policy to expire."""
-        through = self._compacted_through([day])
-        merged_rolls = [
-            folder
-            for folder, hour, roll in self._roll_folders("live", [day])
-            if hour in through and roll <= through[hour]
-        ]
-        merged_again = [
-            folder
-            for folder, hour, roll in self._roll_folders("compacted", [day])
-            if roll < through[hour]
-        ]
-        return merged_rolls + merged_again
-
-    def _all_lines(self, days: Sequence[str] | None) -> DataFrame:
-        live = self._live(days, "text").selectExpr(
-            "'live' AS origin", *_HOUR, "string(NULL) AS file_name", "line", "roll"
+        through, superseded = self._compacted_through([day]), []
+        for hour, last in through.items():
+            superseded += [f for f in self._rolls("live", hour) if _roll_of(f) <= last]
+            superseded += [f for f in self._rolls("compacted", hour) if _roll_of(f) < last]
+        return superseded
+
+    def erase(self, pick: Callable[[DataFrame], DataFrame]) -> int:
+        """Take lines out of all files, superseded ones too; return how many readers saw of them.
+
+        `pick` keeps the rows whose `line` must go. Only their folders are written again. The other
+        lines of those are saved first, so after a stop, a rerun restores whatever was under way.
+        Run it again before anything else writes to those hours.
+        """
+        self._finish_erasure()
+        folder = ["tier", *_HOUR, "part"]
+        tiers = (
+            self._scan(tier, self._day_folders(tier, None), "text").selectExpr(
+                f"'{tier}' AS tier", *_HOUR, f"string({innermost}) AS part", "line"
+            )
+            for tier, (innermost, _) in _INNERMOST_FOLDER.items()
         )
-        uploaded = self._scan("backfill", days, "text").selectExpr(
-            "'backfill'", *_HOUR, _FILE_OF_FOLDER, "line", "NULL"
+        lines = reduce(DataFrame.union, tiers)
+        unwanted = materialize(pick(lines).distinct())
+        days = [day for (day,) in unwanted.select("archive_date").distinct().collect()]
+        if not days:
+            return 0
+        erased = self.read(days).join(unwanted, [*_HOUR, "line"], "left_semi").count()
+        touched = unwanted.select(folder).distinct()
+        kept = materialize(
+            lines.where(F.col("archive_date").isin(days))
+            .join(touched, folder, "left_semi")
+            .join(unwanted, [*folder, "line"], "left_anti")
         )
-        return live.union(uploaded)
+        emptied = touched.join(kept.select(folder).distinct(), folder, "left_anti")
+        self._save_survivors(kept.unionByName(emptied, allowMissingColumns=True))
+        self._finish_erasure()
+        return erased
+
+    @property
+    def _loads(self) -> KeyedTable:
+        schema = f"{_HOUR_SCHEMA}, file_name STRING, load_id BIGINT"
+        return KeyedTable(self.spark, f"{self.root}/uploads", schema, _UPLOADED_FILE)
+
+    def _record_arrivals(self, rolls: DataFrame) -> None:
+        times = rolls.selectExpr("archive_date", "roll", "ingest_time", "xxhash64(line) AS digest")
+        replace_partitions(times, f"{self.root}/arrivals", "parquet", ["archive_date", "roll"])
+
+    def _save_survivors(self, lines: DataFrame) -> None:
+        marking_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        lines.write.mode("overwrite").options(**marking_success).parquet(f"{self.root}/survivors")
+
+    def _finish_erasure(self) -> None:
+        if not exists(self.spark, f"{self.root}/survivors/_SUCCESS"):
+            return
+        survivors = read_parquet(self.spark, _SURVIVOR_SCHEMA, [f"{self.root}/survivors"])
+        for (tier,) in survivors.select("tier").distinct().collect():
+            lines = survivors.where(F.col("tier") == tier).hint("rebalance", *_HOUR, "part")
+            innermost, _ = _INNERMOST_FOLDER[tier]
+            self._replace(tier, lines.selectExpr(*_HOUR, f"part AS {innermost}", "line"))
+        self._save_survivors(no_rows(self.spark, _SURVIVOR_SCHEMA))
 
     def _files_per_hour(self, days: Sequence[str] | None) -> DataFrame:
         """Each hour's live `files`, their `bytes` and its `last_roll`, from listings alone."""
@@ -203,47 +276,48 @@ class RawArchive:
     def _live(self, days: Sequence[str] | None, source: str) -> DataFrame:
         """Each hour's latest compaction, and the rolls that came after it."""
         through = self._compacted_through(days)
-        rolls = self._scan("live", days, source)
-        if not through:
-            return rolls
-        # These filters name partition columns only, so the folders they exclude are not opened.
-        entries = ", ".join(f"'{hour}', {roll}L" for hour, roll in through.items())
-        last_merged = f"try_element_at(map({entries}), archive_date || ' ' || archive_hour)"
-        merged = self._scan("compacted", days, source).where(f"roll = {last_merged}")
-        return merged.union(rolls.where(f"coalesce(roll > {last_merged}, true)"))
+        merged = [f"{self.root}/compacted/{hour}/roll={last}" for hour, last in through.items()]
+        unmerged = []
+        for day in self._day_folders("live", days):
+            if not any(hour.startswith(day.rpartition("/")[2]) for hour in through):
+                unmerged.append(day)
+                continue
+            for folder in matching(self.spark, f"{day}/archive_hour=*"):
+                if (hour := _hour_of(folder)) in through:
+                    rolls = self._rolls("live", hour)
+                    unmerged += [roll for roll in rolls if _roll_of(roll) > through[hour]]
+                else:
+                    unmerged.append(folder)
+        return self._scan("live", unmerged, source).union(self._scan("compacted", merged, source))
 
     def _compacted_through(self, days: Sequence[str] | None) -> dict[str, int]:
-        through: dict[str, int] = {}
-        for _, hour, roll in self._roll_folders("compacted", days):
-            through[hour] = max(roll, through.get(hour, roll))
-        return through
-
-    def _roll_folders(self, tier: str, days: Sequence[str] | None) -> list[tuple[str, str, int]]:
-        """(folder, 'YYYY-MM-DD HH', roll number) for each roll of a tier."""
-        found = []
-        for day_folder in self._day_folders(tier, days):
-            for folder in matching(self.spark, f"{day_folder}/archive_hour=*/roll=*"):
-                day, hour, roll = _ROLL_FOLDER.search(folder).groups()
-                found.append((folder, f"{day} {hour}", int(roll)))
-        return found
+        """The last merged roll of each hour, by the hour's folder within a tier."""
+        merges = defaultdict(list)
+        for day in self._day_folders("compacted", days):
+            for folder in matching(self.spark, f"{day}/archive_hour=*/roll=*"):
+                merges[_hour_of(folder.rpartition("/")[0])].append(_roll_of(folder))
+        return {hour: max(rolls) for hour, rolls in merges.items()}
+
+    def _rolls(self, tier: str, hour: str) -> list[str]:
+        return matching(self.spark, f"{self.root}/{tier}/{hour}/roll=*")
 
     def _day_folders(self, tier: str, days: Sequence[str] | None) -> list[str]:
         wanted = "*" if days is None else "{" + ",".join(map(checked_day, days)) + "}"
         return matching(self.spark, f"{self.root}/{tier}/archive_date={wanted}")
 
-    def _scan(self, tier: str, days: Sequence[str] | None, source: str) -> DataFrame:
-        """A tier's lines or files, with their partition values and their `file_path`."""
+    def _scan(self, tier: str, folders: list[str], source: str) -> DataFrame:
+        """The lines or files in folders of a tier, with their partition values and `file_path`."""
         innermost = " ".join(_INNERMOST_FOLDER[tier])
         schema = f"{_SOURCE_COLUMNS[source]}, {_HOUR_SCHEMA}, {innermost}"
-        folders = self._day_folders(tier, days)
         if not folders:
             return no_rows(self.spark, f"{schema}, file_path STRING")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{tier}")
-        return reader.load(folders, source).select("*", "_metadata.file_path")
+        rows = reader.load(folders, source).select("*", "_metadata.file_path")
+        return unescaped(rows) if source == "text" else rows
 
     def _replace(self, tier: str, lines: DataFrame) -> None:
         innermost, _ = _INNERMOST_FOLDER[tier]
-        replace_partitions(lines, f"{self.root}/{tier}", "text", [*_HOUR, innermost])
+        replace_partitions(escaped(lines), f"{self.root}/{tier}", "text", [*_HOUR, innermost])
 
 
 @dataclass(frozen=True)
@@ -284,11 +358,15 @@ def read_uploads(
     spark: SparkSession, files: Sequence[str], day: str, hour: int, load_id: int
 ) -> DataFrame:
     """Text files as one load for `RawArchive.backfill`, all bound for the same day and hour."""
-    return read_lines(spark, *files).select(
+    texts = spark.read.schema("line STRING").text(list(files), recursiveFileLookup=True)
+    empty = list_files(spark, files).where("length = 0").selectExpr("file_name", "NULL")
+    # The reader gives names as they are spelled in a URI, where a plus sign is no space.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return texts.selectExpr(name, "line").union(empty).select(
         F.lit(load_id).cast("long").alias("load_id"),
         F.lit(checked_day(day)).alias("archive_date"),
         F.lit(hour).alias("archive_hour"),
-        "_metadata.file_name",
+        "file_name",
         "line",
     )
 
@@ -299,10 +377,9 @@ def _placed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files_per_hour(lines: DataFrame) -> DataFrame:
-    files = lines.select(*_HOUR, "roll", "file_path", "file_size").distinct()
-    return files.groupBy(*_HOUR).agg(
-        F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.max("roll").alias("last_roll"),
-    )
+def _hour_of(hour_folder: str) -> str:
+    return "/".join(hour_folder.split("/")[-2:])
+
+
+def _roll_of(roll_folder: str) -> int:
+    return int(roll_folder.rpartition("=")[2])

@@ -3,12 +3,20 @@
 import logging
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.sources.files import make_folder, qualified, read_folder
 
 # put(row_key, column_name, value) stores one cell in place of any earlier value, or raises.
 Put = Callable[[str, str, bytes], None]
@@ -18,9 +26,12 @@ CellWriter = Callable[[], AbstractContextManager[Put]]
 # Seconds to wait before the second and the third attempt at a cell.
 RETRY_WAITS = (1.0, 2.0)
 
+_WRITE_SCHEMA = "row_key STRING, column_name STRING, value BINARY, micros BIGINT"
+_CELLS_PER_FILE = 200_000
+
 log = logging.getLogger(__name__)
 
-# This is the only module that runs on executors. Sending it along spares installing the package.
+# These functions run on executors. Sending them along spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -42,7 +53,7 @@ def send_cells(
                 yield batch.append_column("micros", pa.repeat(time.time_ns() // 1_000, len(batch)))
 
     encoded = cells.selectExpr("row_key", "column_name", "binary(value) AS value")
-    sent = encoded.mapInArrow(send, "row_key STRING, column_name STRING, value BINARY, micros LONG")
+    sent = encoded.mapInArrow(send, _WRITE_SCHEMA)
     sent.selectExpr(
         "xxhash64(row_key, column_name, micros) AS put_id",
         "timestamp_micros(micros) AS written_at",
@@ -66,7 +77,47 @@ def put_with_retries(
     put(*cell)
 
 
+@dataclass(frozen=True)
+class FolderStore:
+    """A cell store for a shop without a key-value server: Parquet files in a shared folder.
+
+    Tasks write them through Arrow, so the folder must be on a file system that Arrow knows.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def writer(self) -> CellWriter:
+        """The writer that puts cells here."""
+        make_folder(self.spark, self.folder)
+        return partial(_folder_writer, qualified(self.spark, self.folder))
+
+    def read(self) -> DataFrame:
+        """The cells as they are now: `row_key`, `column_name` and the `value` last put."""
+        writes = read_folder(self.spark, self.folder, _WRITE_SCHEMA)
+        latest = F.expr("string(max(struct(micros, value)).value) AS value")
+        return writes.groupBy("row_key", "column_name").agg(latest)
+
+
 @contextmanager
-def log_only_writer() -> Iterator[Put]:
-    """The writer for a shop without a key-value server: the put log is its only store."""
-    yield lambda row_key, column_name, value: None
+def _folder_writer(folder: str) -> Iterator[Put]:
+    filesystem, path = FileSystem.from_uri(folder.removeprefix("file:"))
+    writes = []
+
+    def flush() -> None:
+        name = f"{uuid.uuid4().hex}.parquet"
+        columns = dict(zip(("row_key", "column_name", "value", "micros"), zip(*writes)))
+        # Readers skip the file for as long as its name is hidden.
+        pq.write_table(pa.table(columns), f"{path}/.{name}", filesystem=filesystem)
+        filesystem.move(f"{path}/.{name}", f"{path}/{name}")
+        writes.clear()
+
+    def put(row_key: str, column_name: str, value: bytes) -> None:
+        if len(writes) >= _CELLS_PER_FILE:
+            flush()
+        writes.append((row_key, column_name, value, time.time_ns() // 1_000))
+
+    yield put
+    if writes:
+        flush()

@@ -1,13 +1,20 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.session import overriding
+# Spark's text reader drops a byte order mark at the start of a file. So in the text files of this
+# library, a line that begins with one, or with this noncharacter, is stored behind the latter. By
+# itself it stands for no line, which lets a write replace a folder by an empty one.
+_ESCAPE = "\ufffe"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -28,6 +35,41 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def literal_pattern(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The `path`, `file_name`, `modified_at` and `length` of the files at or under the patterns.
+
+    Unlike Spark's readers, this includes empty files. Like them, it skips hidden names.
+    """
+
+    def empty_files(filesystem: JavaObject, statuses: Sequence[JavaObject]) -> Iterator[dict]:
+        for status in statuses:
+            is_folder = status.isDirectory()
+            if (is_folder or not status.getLen()) and status.getPath().getName()[0] not in "._":
+                if is_folder:
+                    yield from empty_files(filesystem, filesystem.listStatus(status.getPath()))
+                else:
+                    path, time = status.getPath().toString(), status.getModificationTime()
+                    yield {"path": path, "modified_at": 1000 * time, "length": 0}
+
+    empty = []
+    for filesystem, path in (resolve(spark, pattern) for pattern in patterns):
+        empty += empty_files(filesystem, filesystem.globStatus(path) or [])
+    schema = {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
+    others = spark.read.load(list(patterns), "binaryFile", recursiveFileLookup=True)
+    return (
+        others.selectExpr("path", "modificationTime AS modified_at", "length")
+        .union(spark.createDataFrame(pa.Table.from_pylist(empty, pa.schema(schema))))
+        # A file that got its first line between the two listings is in both.
+        .groupBy("path", F.substring_index("path", "/", -1).alias("file_name"))
+        .agg(F.max("modified_at").alias("modified_at"), F.max("length").alias("length"))
+    )
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = resolve(spark, location)
@@ -104,14 +146,28 @@ def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return read_parquet(spark, schema, [folder] if exists(spark, folder) else [])
 
 
+def escaped(lines: DataFrame) -> DataFrame:
+    """The rows with `line` as text files hold it. A null line will be read back as no row."""
+    needs_escape = f"startswith(line, '{_BYTE_ORDER_MARK}') OR startswith(line, '{_ESCAPE}')"
+    stored = f"coalesce(if({needs_escape}, '{_ESCAPE}' || line, line), '{_ESCAPE}')"
+    return lines.withColumn("line", F.expr(stored))
+
+
+def unescaped(lines: DataFrame) -> DataFrame:
+    """The inverse of `escaped`."""
+    original = F.expr(f"if(startswith(line, '{_ESCAPE}'), substr(line, 2), line)")
+    return lines.where(F.col("line") != _ESCAPE).withColumn("line", original)
+
+
 def read_lines(spark: SparkSession, *folders: str, file_pattern: str = "*") -> DataFrame:
     """The text files in the folders, as a `line` column."""
-    return spark.read.schema("line STRING").text(list(folders), pathGlobFilter=file_pattern)
+    reader = spark.read.schema("line STRING")
+    return unescaped(reader.text(list(folders), pathGlobFilter=file_pattern))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add the `line` column to a folder as UTF-8 text files."""
-    lines.select("line").write.mode("append").text(folder)
+    escaped(lines.select("line")).write.mode("append").text(folder)
 
 
 def replace_partitions(
@@ -119,7 +175,4 @@ def replace_partitions(
 ) -> None:
     """Write the partitions that occur in `rows` aside, then move each in place of its old self."""
     writer = rows.write.format(file_format).partitionBy(*partition_by)
-    # Every file takes time to create, so even little data is worth spreading over all cores.
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-    with overriding(rows.sparkSession, spread):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)

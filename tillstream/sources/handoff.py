@@ -1,34 +1,45 @@
-"""Folders in which collectors roll files in place, so that the newest one may still be open."""
+"""Folders in which collectors roll files in place, so that the newest one may still be open.
+
+    <ready>/lines/P/    the lines that one pass delivered
+    <ready>/staged/P/   the same, until their files are on record
+    <ready>/files/      one record per delivered file
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.files import make_folder, read_folder
+from tillstream.sources.files import (
+    list_files,
+    literal_pattern,
+    make_folder,
+    read_folder,
+    resolve,
+)
+from tillstream.sources.keyed_table import KeyedTable
 
-READY_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING, line STRING"
+READY_SCHEMA = "folder STRING, file_name STRING, line STRING"
 
 _FILE = ["file_id", "folder", "file_name"]
+_RECORD_SCHEMA = "file_id BIGINT, folder STRING, file_name STRING"
+_FOLDER_OF_PATH = "left(path, length(path) - length(file_name) - 1) AS folder"
 
 
 def read_rolled_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files under `root`, with the columns of the `handoff_files` table.
-
-    Spark skips empty files, so a file counts as finished once a newer one has any content.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
-    return named.selectExpr(
+    """The files under `root` like the `handoff_files` table, with a `path` in place of the text."""
+    return list_files(spark, [root]).selectExpr(
         # Collectors count their files; that number settles ties in modification time.
         r"coalesce(try_cast(regexp_extract(file_name, r'(\d+)\D*$') AS BIGINT), 0) AS file_id",
-        "left(path, length(path) - length(file_name) - 1) AS folder",
+        _FOLDER_OF_PATH,
         "file_name",
-        "modificationTime AS modified_at",
-        "string(content) AS file_text",
+        "modified_at",
+        "path",
     )
 
 
 def finished_files(files: DataFrame) -> DataFrame:
-    """All files but the newest of each folder."""
+    """All files but the newest of each folder, which may be an empty one."""
     newest = (
         files.groupBy("folder")
         .agg(F.max(F.struct("modified_at", "file_id", "file_name")).alias("file"))
@@ -37,35 +48,67 @@ def finished_files(files: DataFrame) -> DataFrame:
     return files.join(newest, _FILE, "left_anti")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file. Blank lines count; a final line feed starts no new one."""
-    body = r"if(endswith(file_text, '\n'), left(file_text, length(file_text) - 1), file_text)"
-    with_text = files.where("file_text != ''")
-    return with_text.selectExpr(*_FILE, rf"explode(split({body}, r'\n')) AS line")
-
-
 def deliver_finished_files(files: DataFrame, ready: str) -> None:
     """Add to the `ready` folder the lines of the finished files that it does not hold yet.
 
-    The folder is its own record of what was delivered. All lines of a file land in one Parquet
-    file, so an interrupted pass has delivered each file wholly or not at all.
+    A pass stages its lines, puts their files on record, and then shows all the lines at once. If it
+    is stopped before that last step, the next pass takes it.
     """
-    delivered = read_ready(files.sparkSession, ready).select(_FILE).distinct()
-    pending = finished_files(files).join(delivered, _FILE, "left_anti")
-    oldest = pending.select(F.unix_micros(F.min("modified_at"))).first()[0]
-    if oldest is None:
-        return
-    # This bound reaches the scan, so a pass does not read the text of all earlier files again.
-    lines = file_lines(pending.where(f"modified_at >= timestamp_micros({oldest})"))
-    lines.write.mode("append").option("maxRecordsPerFile", 0).parquet(ready)
+    spark = files.sparkSession
+    delivered = KeyedTable(spark, f"{ready}/files", _RECORD_SCHEMA, _FILE)
+    _show_staged(spark, ready, delivered.latest_note())
+    finished = finished_files(files.drop("file_text"))
+    pending = finished.join(delivered.lookup(finished), _FILE, "left_anti").persist()
+    try:
+        oldest = pending.select(F.unix_micros(F.min("modified_at"))).first()[0]
+        if oldest is None:
+            return
+        if "path" in files.columns:
+            lines = _lines_of_paths(pending)
+        else:
+            # This bound reaches the scan, so a pass does not read the text of all earlier files.
+            recent = files.where(f"modified_at >= timestamp_micros({oldest})")
+            lines = _lines_of_texts(recent.join(pending, _FILE, "left_semi"))
+        name = uuid.uuid4().hex
+        lines.write.parquet(f"{ready}/staged/{name}")
+        delivered.upsert(pending, note=name)
+        _show_staged(spark, ready, name)
+    finally:
+        pending.unpersist()
 
 
 def read_ready(spark: SparkSession, ready: str) -> DataFrame:
     """The lines delivered so far."""
-    return read_folder(spark, ready, READY_SCHEMA)
+    return read_folder(spark, f"{ready}/lines", READY_SCHEMA)
 
 
 def stream_ready(spark: SparkSession, ready: str) -> DataFrame:
-    """The delivered lines as a stream."""
-    make_folder(spark, ready)
-    return spark.readStream.schema(READY_SCHEMA).parquet(ready)
+    """The delivered lines as a stream, in which no pass is split over batches."""
+    make_folder(spark, f"{ready}/lines")
+    return spark.readStream.schema(READY_SCHEMA).parquet(f"{ready}/lines", recursiveFileLookup=True)
+
+
+def _lines_of_texts(files: DataFrame) -> DataFrame:
+    """Blank lines count; a final line feed starts no new one."""
+    body = r"if(endswith(file_text, '\n'), left(file_text, length(file_text) - 1), file_text)"
+    with_text = files.where("file_text != ''")
+    return with_text.selectExpr("folder", "file_name", rf"explode(split({body}, r'\n')) AS line")
+
+
+def _lines_of_paths(files: DataFrame) -> DataFrame:
+    """Files are read in splits, so they may have any size. Their list came from this process."""
+    paths = [literal_pattern(path) for (path,) in files.select("path").collect()]
+    lines = files.sparkSession.read.schema("line STRING").text(paths, lineSep="\n")
+    return (
+        lines.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS path", "line")
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .selectExpr(_FOLDER_OF_PATH, "file_name", "line")
+    )
+
+
+def _show_staged(spark: SparkSession, ready: str, name: str) -> None:
+    filesystem, staged = resolve(spark, f"{ready}/staged/{name}")
+    if name and filesystem.exists(staged):
+        make_folder(spark, f"{ready}/lines")
+        if not filesystem.rename(staged, resolve(spark, f"{ready}/lines/{name}")[1]):
+            raise OSError(f"could not deliver {staged.toString()}")

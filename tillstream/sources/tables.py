@@ -26,6 +26,8 @@ SCHEMAS = {
     # The products on offer, unique by product_id.
     "price_list": "product_id STRING, category STRING, list_price DOUBLE",
 }
+# A later week of the same shop, in which scripts mix with shoppers and some clocks run ahead.
+SCHEMAS["promo_events"] = SCHEMAS["shop_events"]
 
 
 def table_path(folder: str, name: str) -> str:

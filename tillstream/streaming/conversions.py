@@ -1,20 +1,31 @@
-"""Matching carts with the purchases that follow them, as both arrive."""
+"""Matching carts with the purchases that follow them, as both arrive.
+
+A join of two streams fixes the layout of its state at the first start, so a session that turns hot
+later would stay in one task. Here the events that can still match are a stored table, and every
+batch spreads whichever keys are hot in it.
+"""
+
+import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import millis_between, period_number
+from tillstream.functions.clock import MICROS_PER_SECOND
 from tillstream.functions.measures import IS_CART, IS_PURCHASE
 from tillstream.operators.skew import HotKeys
-from tillstream.session import SHUFFLE_PARTITIONS, overriding
-from tillstream.streaming.runner import StreamRun, decided_once
+from tillstream.sources.keyed_table import KeyedTable
+from tillstream.streaming.runner import StreamRun, append_batch, batch_label
 
 CONVERSION_SCHEMA = """
     cart_arrival_id BIGINT, purchase_arrival_id BIGINT, session_id STRING, product_id STRING,
     wait_ms BIGINT"""
 
 _SESSION_PRODUCT = ["session_id", "product_id"]
+_ACTION_KEYS = [*_SESSION_PRODUCT, "arrival_id"]
+_ACTION_SCHEMA = """
+    arrival_id BIGINT, session_id STRING, product_id STRING, is_cart BOOLEAN, micros BIGINT"""
 
 
 def start_conversions(
@@ -23,88 +34,85 @@ def start_conversions(
     run: StreamRun,
     within_seconds: int = 30 * 60,
     lateness_seconds: int = 60 * 60,
-    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append each match to a Parquet folder once, whichever of its two events arrives first.
 
-    An event is forgotten once a partner would be more than `lateness_seconds` behind both the
-    latest cart and the latest purchase.
-
-    `history` holds stored events like those to come. A session and product that dominate it, as
-    under a placeholder session id, are spread over tasks. The choice lays out the join's state,
-    so that of the first start stays in force.
+    An event is too late if it is more than `lateness_seconds` behind both the latest cart and the
+    latest purchase of earlier batches. One is forgotten once all its partners would be.
     """
     spark = events.sparkSession
-
-    def hot_keys(condition: str, name: str) -> HotKeys:
-        def find() -> str:
-            if history is None:
-                return HotKeys(_SESSION_PRODUCT).to_json()
-            with overriding(spark, {SHUFFLE_PARTITIONS: str(run.tasks(spark))}):
-                return HotKeys.find(_actions(history, condition), _SESSION_PRODUCT).to_json()
-
-        return HotKeys.from_json(decided_once(spark, run.checkpoint, name, find))
-
-    in_carts, in_purchases = hot_keys(IS_CART, "hot-carts"), hot_keys(IS_PURCHASE, "hot-purchases")
-    matches = _cart_conversions(events, within_seconds, lateness_seconds, in_carts, in_purchases)
-    writer = matches.writeStream.format("parquet").option("path", folder)
-    copies = max(2 * in_carts.salts, in_purchases.salts)
-    return run.start(spark, writer, state_rows_per_event=copies)
-
-
-def _cart_conversions(
-    events: DataFrame,
-    within_seconds: int,
-    lateness_seconds: int,
-    hot_in_carts: HotKeys,
-    hot_in_purchases: HotKeys,
-) -> DataFrame:
-    """Every cart with every purchase of its session and product up to `within_seconds` later.
-
-    The join key also holds the cart's period of that length, so that a long session is spread
-    over tasks and a purchase is compared only with the carts of its own and the previous period.
-    """
-
-    def side(condition: str, name: str) -> DataFrame:
+    waiting = KeyedTable(spark, f"{run.checkpoint}/waiting", _ACTION_SCHEMA, _ACTION_KEYS)
+    matcher = _Matcher(
+        waiting, folder, within_seconds * MICROS_PER_SECOND, lateness_seconds * MICROS_PER_SECOND
+    )
+    actions = events.where(f"{IS_CART} OR {IS_PURCHASE}").selectExpr(
+        "arrival_id", *_SESSION_PRODUCT, f"{IS_CART} AS is_cart", "unix_micros(event_time) micros"
+    )
+    return run.start(spark, actions.dropna().writeStream.foreachBatch(matcher.advance))
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    waiting: KeyedTable
+    folder: str
+    within: int
+    lateness: int
+
+    def advance(self, actions: DataFrame, batch_id: int) -> None:
+        label = batch_label(actions, batch_id)
+        if self.waiting.has_applied(label):
+            return
+        # The latest time of a cart and of a purchase, by `is_cart`.
+        clocks = dict(json.loads(self.waiting.latest_note() or "[]"))
+        new = actions.where(self._in_time("micros", clocks)).persist()
+        try:
+            partners = self.waiting.read(lambda rows: rows.join(new, _SESSION_PRODUCT, "left_semi"))
+            known = new.withColumn("is_new", F.lit(True)).unionByName(partners, True)
+            append_batch(self._new_pairs(known), batch_id, self.folder)
+            for is_cart, latest in new.groupBy("is_cart").max("micros").collect():
+                clocks[is_cart] = max(latest, clocks.get(is_cart, latest))
+            can_match = self._in_time(f"micros + if(is_cart, {self.within}, 0)", clocks)
+            self.waiting.upsert(
+                new.where(can_match),
+                withdrawing=self.waiting.read().where(f"NOT ({can_match})"),
+                label=label,
+                note=json.dumps(list(clocks.items())),
+            )
+        finally:
+            new.unpersist()
+
+    def _in_time(self, micros: str, clocks: dict[bool, int]) -> str:
+        return f"{micros} >= {min(clocks.values()) - self.lateness}" if len(clocks) == 2 else "true"
+
+    def _new_pairs(self, actions: DataFrame) -> DataFrame:
+        """Every cart with every purchase that follows it closely enough, unless neither `is_new`.
+
+        The join key holds the cart's period of that length, so that a purchase is compared only
+        with the carts of its own and the previous period.
+        """
+        keys = [*_SESSION_PRODUCT, "period"]
+        placed = actions.selectExpr(
+            *_SESSION_PRODUCT,
+            f"(micros - pmod(micros, {self.within})) div {self.within} AS period",
+            "struct(arrival_id, micros, is_new) AS action",
+        )
+        carts = placed.where("is_cart").withColumnRenamed("action", "cart")
+        purchases = placed.where("NOT is_cart").withColumnRenamed("action", "purchase")
+        purchases = purchases.withColumn("period", F.expr("explode(array(period - 1, period))"))
+        # Each side deals out its own hot keys, and follows those of the other to all their salts.
+        hot_in_carts, hot_in_purchases = HotKeys.find(carts, keys), HotKeys.find(purchases, keys)
+        carts = hot_in_carts.deal_out(carts, "cart_salt")
+        purchases = hot_in_purchases.deal_out(purchases, "purchase_salt")
+        carts = hot_in_purchases.copy_to_all(carts, "purchase_salt")
+        purchases = hot_in_carts.copy_to_all(purchases, "cart_salt")
         return (
-            _actions(events, condition)
-            .select(
+            carts.join(purchases, [*keys, "cart_salt", "purchase_salt"])
+            .where(f"purchase.micros - cart.micros BETWEEN 0 AND {self.within}")
+            .where("cart.is_new OR purchase.is_new")
+            .selectExpr(
+                "cart.arrival_id AS cart_arrival_id",
+                "purchase.arrival_id AS purchase_arrival_id",
                 *_SESSION_PRODUCT,
-                period_number("event_time", within_seconds).alias("period"),
-                F.col("arrival_id").alias(f"{name}_arrival_id"),
-                F.col("event_time").alias(f"{name}_time"),
+                "(purchase.micros - cart.micros) div 1000 AS wait_ms",
             )
-            .withWatermark(f"{name}_time", f"{lateness_seconds} seconds")
         )
-
-    carts = side(IS_CART, "cart")
-    purchases = side(IS_PURCHASE, "purchase").withColumn(
-        "period", F.expr("explode(array(period - 1, period))")
-    )
-    # Each side deals out its own hot keys, and follows those of the other side to all their salts.
-    carts = hot_in_carts.deal_out(carts, "cart_salt")
-    purchases = hot_in_purchases.deal_out(purchases, "purchase_salt")
-    carts = hot_in_purchases.copy_to_all(carts, "purchase_salt")
-    purchases = hot_in_carts.copy_to_all(purchases, "cart_salt")
-
-    keys = [*_SESSION_PRODUCT, "period", "cart_salt", "purchase_salt"]
-    same_key = [f"cart.{name} = purchase.{name}" for name in keys]
-    in_time = [
-        "purchase_time >= cart_time",
-        f"purchase_time <= cart_time + INTERVAL {within_seconds} SECONDS",
-    ]
-    return (
-        carts.alias("cart")
-        .join(purchases.alias("purchase"), F.expr(" AND ".join(same_key + in_time)))
-        .select(
-            "cart_arrival_id",
-            "purchase_arrival_id",
-            "cart.session_id",
-            "cart.product_id",
-            millis_between("cart_time", "purchase_time").alias("wait_ms"),
-        )
-    )
-
-
-def _actions(events: DataFrame, condition: str) -> DataFrame:
-    return events.where(condition).dropna(subset=[*_SESSION_PRODUCT, "event_time"])

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from tillstream.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, shifted
 from tillstream.functions.measures import IS_PURCHASE
-from tillstream.operators.orders import IS_UPDATE, UPDATE, UPDATE_TYPE, order_events
+from tillstream.operators.orders import UPDATE, order_events
 from tillstream.operators.skew import HotKeys
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.runner import StreamRun
 
-_PENDING_SCHEMA = f"""
-    order_id STRING, ordered_at TIMESTAMP, delivered_at TIMESTAMP, last_update {UPDATE_TYPE}"""
+_FACT_SCHEMA = """
+    order_id STRING, arrival_id BIGINT, event_time TIMESTAMP, is_purchase BOOLEAN,
+    shipping_status STRING"""
 _SETTLED_SCHEMA = """
     order_id STRING, ordered_at TIMESTAMP, deadline TIMESTAMP, last_status STRING,
     stalled BOOLEAN"""
@@ -21,22 +22,21 @@ _SETTLED_SCHEMA = """
 class DeliveryWatch:
     """Gives every order a deadline, and settles it for good once event time has passed that.
 
-    Until then an order is one row of a `pending` table, however many events it has. That row keeps
-    only the latest update within the deadline. So if a purchase arrives after its own deadline,
-    the alert is still right, but may lack the last status.
+    Until then, its purchases and updates wait in a `pending` table: a purchase that is still to
+    come decides which of them were in time. The greatest event time so far is stored with them.
 
     Spark's timers could do the waiting, but would pass all events of an order through one Python
-    task. Here they are aggregated first, and a batch shuffles only the orders that it names or
-    that fall due.
+    task. Here a hot order is spread over tasks.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, deadline_hours: int = 96, delay_seconds: int = 5
     ) -> None:
-        self._pending = KeyedTable(spark, f"{folder}/pending", _PENDING_SCHEMA, ["order_id"])
+        fact_keys = ["order_id", "arrival_id", "event_time"]
+        self._pending = KeyedTable(spark, f"{folder}/pending", _FACT_SCHEMA, fact_keys)
         self._settled = KeyedTable(spark, f"{folder}/settled", _SETTLED_SCHEMA, ["order_id"])
-        self._allowed_micros = deadline_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
-        self._delay_micros = delay_seconds * MICROS_PER_SECOND
+        self._allowed_seconds = deadline_hours * SECONDS_PER_HOUR
+        self._delay_seconds = delay_seconds
 
     def start(self, events: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start or resume following a stream of events."""
@@ -48,67 +48,58 @@ class DeliveryWatch:
         return self._settled.read().where("stalled").drop("stalled")
 
     def _advance(self, facts: DataFrame, _: int) -> None:
-        """Safe to replay: facts combine by least and greatest, and settled orders stay as is."""
-        clock = facts.select(F.unix_micros(F.max("event_time"))).first()[0]
-        if clock is None:
+        """Safe to replay: facts are stored by key, and settled orders stay as they are."""
+        latest = facts.select(F.unix_micros(F.max("event_time"))).first()[0]
+        if latest is None:
             return
-        cutoff = clock - self._delay_micros - self._allowed_micros
-        placed_long_ago = f"ordered_at < timestamp_micros({cutoff})"
-        named = facts.select("order_id").distinct()
-
-        def named_or_due(pending: DataFrame) -> DataFrame:
-            due = pending.where(placed_long_ago).select("order_id")
-            return pending.join(named.union(due), "order_id", "left_semi")
-
-        settled = self._settled.lookup(named).selectExpr("order_id", "true AS settled")
-        orders = (
-            self._combine(self._pending.read(named_or_due), facts)
-            .join(settled, "order_id", "left")
-            .withColumn("done", F.expr(f"({placed_long_ago} OR settled) IS TRUE"))
+        clock = max(latest, int(self._pending.latest_note() or latest))
+        cutoff = clock - (self._delay_seconds + self._allowed_seconds) * MICROS_PER_SECOND
+        long_ago = f"event_time < timestamp_micros({cutoff})"
+        due = (
+            self._pending.read(lambda rows: rows.where(long_ago))
+            .unionByName(facts.where(long_ago))
+            .where("is_purchase")
+            .groupBy("order_id")
+            .agg(F.min("event_time").alias("ordered_at"))
+            .withColumn("deadline", shifted("ordered_at", self._allowed_seconds))
             .persist()
         )
         try:
-            verdicts = orders.where("done AND settled IS NULL").selectExpr(
-                "*",
-                "last_update.shipping_status AS last_status",
-                "(delivered_at <= deadline) IS NOT TRUE AS stalled",
-            )
-            self._settled.upsert(verdicts)
-            waiting = orders.where("NOT done")
-            self._pending.upsert(waiting, withdrawing=orders.where("done"))
+            concerned = facts.select("order_id").union(due.select("order_id")).distinct()
+            settled = self._settled.lookup(concerned).select("order_id")
+            waiting = self._pending.read(lambda rows: rows.join(due, "order_id", "left_semi"))
+            known = waiting.unionByName(facts)
+            hot = HotKeys.find(known, ["order_id"])
+            unsettled = due.join(settled, "order_id", "left_anti")
+            self._settled.upsert(_verdicts(hot.join(known, unsettled)))
+            still_open = hot.join(facts, settled.union(due.select("order_id")), "left_anti")
+            self._pending.upsert(still_open, withdrawing=waiting, note=str(clock))
         finally:
-            orders.unpersist()
+            due.unpersist()
 
-    def _combine(self, pending: DataFrame, facts: DataFrame) -> DataFrame:
-        """One row per order, from its pending row and its new facts, with its `deadline`."""
-        known = pending.unionByName(facts, allowMissingColumns=True)
-        deadline = f"timestamp_micros(unix_micros(min(ordered_at)) + {self._allowed_micros})"
-        deadlines = known.groupBy("order_id").agg(F.expr(deadline).alias("deadline"))
-        in_time = "deadline IS NULL OR last_update.event_time <= deadline"
-        return (
-            HotKeys.find(facts, ["order_id"])
-            .join(known, deadlines)
-            .groupBy("order_id", "deadline")
-            .agg(
-                F.min("ordered_at").alias("ordered_at"),
-                F.min("delivered_at").alias("delivered_at"),
-                F.expr(f"max(last_update) FILTER (WHERE {in_time}) AS last_update"),
-            )
+
+def _verdicts(facts: DataFrame) -> DataFrame:
+    """One row per order, from all its facts with its `ordered_at` and `deadline`."""
+    last_update = f"max({UPDATE}) FILTER (WHERE shipping_status IS NOT NULL)"
+    return (
+        facts.where("event_time <= deadline")
+        .groupBy("order_id", "ordered_at", "deadline")
+        .agg(
+            F.expr(f"({last_update}).shipping_status AS last_status"),
+            F.expr("count_if(shipping_status = 'delivered') = 0 AS stalled"),
         )
+    )
 
 
 def _order_facts(events: DataFrame) -> DataFrame:
-    """What each event tells about its order, in the shape of a pending row."""
-    is_delivery = f"{IS_UPDATE} AND shipping_status = 'delivered'"
     return (
         order_events(events)
         .where("event_time IS NOT NULL")
         .selectExpr(
             "order_id",
-            f"if({IS_PURCHASE}, event_time, NULL) AS ordered_at",
-            f"if({is_delivery}, event_time, NULL) AS delivered_at",
-            f"if({IS_UPDATE}, {UPDATE}, NULL) AS last_update",
-            "event_time",
             "arrival_id",
+            "event_time",
+            f"{IS_PURCHASE} AS is_purchase",
+            f"if({IS_PURCHASE}, NULL, shipping_status) AS shipping_status",
         )
     )

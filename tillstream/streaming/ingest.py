@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.archive import RawArchive
-from tillstream.sources.files import make_folder
+from tillstream.sources.files import escaped, make_folder, unescaped
 from tillstream.streaming.runner import StreamRun, decided_once
 
 ARCHIVE_ROLL_SECONDS = 10
@@ -37,7 +37,8 @@ def watch_lines(
     reader = spark.readStream.schema("line STRING").option("pathGlobFilter", file_pattern)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.text(folder).selectExpr("_metadata.file_modification_time AS ingest_time", "line")
+    timed = reader.text(folder).selectExpr("_metadata.file_modification_time ingest_time", "line")
+    return unescaped(timed)
 
 
 def stamped_on_arrival(lines: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def start_handoff(
     rows: DataFrame, folder: str, run: StreamRun, file_format: str = "text"
 ) -> StreamingQuery:
     """Roll the rows into one flat folder, whose log shows readers only the finished files."""
-    writer = rows.writeStream.format(file_format).option("path", folder)
+    stored = escaped(rows) if file_format == "text" else rows
+    writer = stored.writeStream.format(file_format).option("path", folder)
     return run.start(rows.sparkSession, writer)
 
 

@@ -10,21 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.scratch import scratch_folder
 from tillstream.streaming.runner import await_all
 
+_SAMPLES_PER_PART = 500
+
 
 def split_at(rows: DataFrame, *instants: Column) -> list[DataFrame]:
     """Split rows by `ingest_time`; each of the ascending instants begins a new part."""
-    parts = []
-    for start, end in pairwise([None, *instants, None]):
-        part = rows if start is None else rows.where(F.col("ingest_time") >= start)
-        parts.append(part if end is None else part.where(F.col("ingest_time") < end))
-    return parts
+    return _split(rows, F.col("ingest_time"), instants)
 
 
-def split_evenly(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Split rows by `ingest_time` into consecutive parts of about equal size."""
-    shares = [part / parts for part in range(parts)]
-    starts = rows.select(F.percentile_approx(F.unix_micros("ingest_time"), shares, 100)).first()[0]
-    return split_at(rows, *(F.timestamp_micros(F.lit(start)) for start in (starts or [])[1:]))
+def split_evenly(rows: DataFrame, parts: int, row_id: str = "arrival_id") -> list[DataFrame]:
+    """Split rows by `ingest_time`, then by their id, into consecutive parts of about equal size."""
+    arrival = F.expr(f"array(unix_micros(ingest_time), {row_id})")
+    drawn = rows.select(arrival.alias("arrival")).orderBy(F.xxhash64("arrival"))
+    sample = sorted(row.arrival for row in drawn.take(parts * _SAMPLES_PER_PART))
+    starts = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
+    return _split(rows, arrival, [F.lit(start).cast("array<bigint>") for start in starts])
 
 
 def replay(
@@ -41,3 +41,11 @@ def replay(
         batch.write.mode("append").parquet(landing)
         started = start_job(spark.readStream.schema(batch.schema).parquet(landing))
         await_all(*(started if isinstance(started, Sequence) else [started]))
+
+
+def _split(rows: DataFrame, position: Column, starts: Sequence[Column]) -> list[DataFrame]:
+    parts = []
+    for start, end in pairwise([None, *starts, None]):
+        part = rows if start is None else rows.where(position >= start)
+        parts.append(part if end is None else part.where(position < end))
+    return parts

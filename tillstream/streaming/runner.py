@@ -7,14 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import (
-    SHUFFLE_PARTITIONS,
-    executor_heap_bytes,
-    overriding,
-    runs_in_one_process,
-    shuffle_partitions,
-    tasks_for,
-)
+from tillstream.session import overriding
 from tillstream.sources.files import exists, read_note, write_note
 
 # In place of a period in seconds: process what is there, then stop.
@@ -31,11 +24,6 @@ _STATE_ON_DISK = {
     # Counting the state's rows, for progress reports only, would cost a read for every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Spark's default store, without its spare copy of the previous batch's state.
-_STATE_ON_HEAP = {"spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
-
-# A row of state takes about 300 bytes, and all of them may fill at most a quarter of the heap.
-_HEAP_BYTES_PER_STATE_ROW = 4 * 300
 
 # Otherwise a closed window still takes late events in the next batch, but not if an idle moment or
 # a restart comes between. No query here has more than one stateful operator.
@@ -51,21 +39,16 @@ class StreamRun:
     Attributes:
         checkpoint: Shared folder for its progress and state. A new start resumes from there.
         period_seconds: How often it looks for new input, or `UNTIL_CAUGHT_UP`.
-        max_events: The most events that it will ever see, which is known when stored data is
-            reprocessed. If even one executor could hold all their state, that is kept on the heap,
-            which is about three times as fast. In all other cases it is kept in RocksDB.
     """
 
     checkpoint: str
     period_seconds: float | None = UNTIL_CAUGHT_UP
-    max_events: int | None = None
 
     def start(
         self,
         spark: SparkSession,
         writer: DataStreamWriter,
         *,
-        state_rows_per_event: int = 1,
         watermark_releases_rows: bool = False,
     ) -> StreamingQuery:
         """Start or resume the query. The session's own streaming settings take precedence.
@@ -78,28 +61,14 @@ class StreamRun:
         else:
             period = f"{round(self.period_seconds * 1000)} milliseconds"
             writer = writer.trigger(processingTime=period)
-        wanted = _ONE_WATERMARK | self._state_settings(spark, state_rows_per_event)
+        wanted = _ONE_WATERMARK | _STATE_ON_DISK
         wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = str(watermark_releases_rows)
         # A query takes a copy of the session's settings when it starts.
         with _starting:
             unset = {key: wanted[key] for key in wanted if spark.conf.get(key, None) is None}
-            with overriding(spark, unset | {SHUFFLE_PARTITIONS: str(self.tasks(spark))}):
+            with overriding(spark, unset):
                 return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def tasks(self, spark: SparkSession) -> int:
-        """Over how many tasks a first start spreads the state; each saves files in every batch."""
-        if self.max_events is not None:
-            return tasks_for(spark, self.max_events)
-        if runs_in_one_process(spark):
-            return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return shuffle_partitions(spark)
-
-    def _state_settings(self, spark: SparkSession, rows_per_event: int) -> dict[str, str]:
-        if self.max_events is None:
-            return _STATE_ON_DISK
-        needed = self.max_events * rows_per_event * _HEAP_BYTES_PER_STATE_ROW
-        return _STATE_ON_HEAP if needed <= executor_heap_bytes(spark) else _STATE_ON_DISK
-
 
 def decided_once(spark: SparkSession, checkpoint: str, name: str, decide: Callable[[], str]) -> str:
     """A choice that must not change when a job restarts: made now, or read from its checkpoint."""

@@ -1,42 +1,56 @@
 """Tables that a stream keeps current: daily metrics and shipping statuses.
 
-Totals live in the query's state, and each batch upserts the new totals of the keys it touched.
-A replayed batch arrives at the same totals, so nothing counts twice. An event counts however
-late it arrives.
+Each batch upserts the keys that it touches, and a replayed batch changes nothing. An event counts
+however late it arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import utc_date
-from tillstream.operators.metrics import METRIC_FIELDS, daily_totals, metrics_from_totals
+from tillstream.functions.measures import MONEY_TYPE
+from tillstream.operators.metrics import (
+    METRIC_FIELDS,
+    daily_totals,
+    metrics_from_totals,
+    summed_totals,
+)
 from tillstream.operators.orders import shipment_status
 from tillstream.operators.wire import decode_events
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.warehouse import METRIC_COLUMNS
-from tillstream.streaming.runner import StreamRun
+from tillstream.streaming.runner import StreamRun, batch_label
 
+_METRIC_KEYS = ["reference_date", "product_id", "category"]
+_TOTALS_SCHEMA = f"""
+    reference_date DATE, product_id STRING, category STRING, events BIGINT, clicks BIGINT,
+    add_to_cart BIGINT, purchases BIGINT, units_sold BIGINT, revenue {MONEY_TYPE}"""
 
-def live_metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_live_metrics` writes."""
-    columns = ", ".join(f"{name} {kind}" for name, kind in METRIC_COLUMNS.items())
-    keys = ["reference_date", "product_id", "category"]
-    return KeyedTable(spark, folder, f"{columns}, reference_date STRING", keys)
 
+class LiveMetrics:
+    """The daily product metrics as stored, unrounded totals, to which each batch adds its own."""
 
-def start_live_metrics(
-    lines: DataFrame, table: KeyedTable, run: StreamRun, open_days: int = 31
-) -> StreamingQuery:
-    """Keep the daily product metrics current from a stream of (`ingest_time`, `line`) rows.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._totals = KeyedTable(spark, folder, _TOTALS_SCHEMA, _METRIC_KEYS)
 
-    A line's day is that of the collector's clock, so old days get no more lines. Their totals
-    leave the state, but not the table, once ingest has moved on by more than `open_days`.
-    """
-    events = decode_events(lines, METRIC_FIELDS).withWatermark("ingest_time", f"{open_days} days")
-    totals = daily_totals(events, F.window("ingest_time", "1 day"))
-    dated = totals.withColumn("reference_date", utc_date("reference_date.start"))
-    return _upsert_changes(metrics_from_totals(dated), table, run)
+    def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start or resume following a stream of (`ingest_time`, `line`) rows."""
+        return run.start(lines.sparkSession, lines.writeStream.foreachBatch(self._add))
+
+    def read(self) -> DataFrame:
+        """The metrics so far, with the columns of the published table."""
+        return metrics_from_totals(self._totals.read())
+
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        label = batch_label(lines, batch_id)
+        if self._totals.has_applied(label):
+            return
+        events = decode_events(lines, METRIC_FIELDS).where("product_id IS NOT NULL")
+        added = daily_totals(events, utc_date("ingest_time")).persist()
+        try:
+            both = added.unionByName(self._totals.lookup(added))
+            self._totals.upsert(both.groupBy(_METRIC_KEYS).agg(*summed_totals()), label=label)
+        finally:
+            added.unpersist()
 
 
 def shipment_status_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -48,12 +62,9 @@ def shipment_status_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_shipment_status(events: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep every order's latest shipping status current, in whatever order its updates come."""
-    return _upsert_changes(shipment_status(events), table, run)
-
 
-def _upsert_changes(totals: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return run.start(totals.sparkSession, writer)
+    writer = shipment_status(events).writeStream.outputMode("update").foreachBatch(upsert)
+    return run.start(events.sparkSession, writer)

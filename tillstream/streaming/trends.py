@@ -43,17 +43,21 @@ def start_trend_alerts(
     log_folder: str,
     run: StreamRun,
     settings: TrendSettings = DEFAULT_TRENDS,
+    announce: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Log every closed window, and upsert those that reach the threshold into `alerts`.
 
     The log holds plain columns, which is far cheaper than JSON; `with_log_line` renders them.
+    `announce` gets each batch's alerts once they are stored, and again if the batch is replayed.
     """
 
     def log_and_alert(closed: DataFrame, batch_id: int) -> None:
         # Reading the log back spares a second pass over the state.
         raised = trend_alerts(append_batch(closed, batch_id, log_folder), settings)
         if not raised.isEmpty():
-            alerts.upsert(raised)
+            stored = alerts.upsert(raised)
+            if announce:
+                announce(stored)
 
     return _on_closed_windows(interactions, log_and_alert, run, settings)
 
@@ -150,9 +154,4 @@ def _on_closed_windows(
 ) -> StreamingQuery:
     counts = trend_counts(interactions, settings)
     writer = counts.writeStream.outputMode("append").foreachBatch(handle)
-    return run.start(
-        interactions.sparkSession,
-        writer,
-        state_rows_per_event=settings.windows_per_event,
-        watermark_releases_rows=True,
-    )
+    return run.start(interactions.sparkSession, writer, watermark_releases_rows=True)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.measures import TOTAL_TYPE, to_cents
+from tillstream.functions.measures import MONEY_TYPE, to_cents
 from tillstream.operators.shoppers import join_visits, visit_pieces
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.runner import StreamRun, batch_label
 
 _VISIT_SCHEMA = f"""
     user_id STRING, start TIMESTAMP, end TIMESTAMP, events BIGINT, purchases BIGINT,
-    revenue {TOTAL_TYPE}"""
+    revenue {MONEY_TYPE}"""
 
 
 class VisitTracker:
