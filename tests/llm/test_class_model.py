@@ -33,8 +33,8 @@ def tokens_of(text):
 
 def unigram_figures(text, counts):
     tokens, divisor = tokens_of(text), counts.total() + len(counts) + 1
-    base = sum(math.log10((counts[token] + 1) / divisor) for token in tokens)
-    return len(tokens), sum(token in counts for token in tokens), counts.total(), pytest.approx(base)
+    base = pytest.approx(sum(math.log10((counts[token] + 1) / divisor) for token in tokens))
+    return len(tokens), sum(token in counts for token in tokens), counts.total(), base
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,8 @@ def test_odd_rows_get_the_scores_of_the_formula(spark, model):
     for doc_id, text, *_ in rows:
         tokens = tokens_of(text)
         steps = zip(tokens, pairwise(classes_of(model, [END, *tokens])))
-        score = sum(math.log10(transitions[a, b] * (counts[t] + 1) / totals[b]) for t, (a, b) in steps)
+        chances = (transitions[a, b] * (counts[token] + 1) / totals[b] for token, (a, b) in steps)
+        score = sum(map(math.log10, chances))
         perplexity = pytest.approx(10 ** (-score / len(tokens)))
         assert by_id[doc_id] == [*unigram_figures(text, counts), pytest.approx(score), perplexity]
 
@@ -104,9 +105,10 @@ def test_the_best_move_is_that_of_a_full_recount(seed):
         return WordClasses(assignment, bigrams)
 
     for term in set(stream) - {0}:
-        sides = [2 * np.roll(stream, 1)[stream == term], 2 * np.roll(stream, -1)[stream == term] + 1]
+        sides = np.array([2 * np.roll(stream, 1), 2 * np.roll(stream, -1) + 1])[:, stream == term]
         chosen = best_class(term, *np.unique(sides, return_counts=True), evaluated(of_term))
-        fits = [evaluated(np.where(np.arange(9) == term, c, of_term)).log_likelihood for c in (1, 2, 3)]
+        moves = (np.where(np.arange(9) == term, target, of_term) for target in (1, 2, 3))
+        fits = [evaluated(moved).log_likelihood for moved in moves]
         assert fits[chosen - 1] == pytest.approx(max(fits))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -40,7 +41,7 @@ def tile_by_brute_force(item, text, min_match):
         return length
 
     while item and text:
-        i, j = max(((i, j) for i in range(len(item)) for j in range(len(text))), key=lambda p: run_at(*p))
+        i, j = max(product(range(len(item)), range(len(text))), key=lambda pair: run_at(*pair))
         if (length := run_at(i, j)) < min_match:
             break
         item[i : i + length] = text[j : j + length] = [None] * length
@@ -74,12 +75,13 @@ def test_pairs_are_those_of_brute_force_despite_templates(
     for number in range(40):
         words = rng.choice(items)[1].split()
         cut = rng.randrange(len(words))
-        pieces = [words[cut + rng.randrange(3) :], [prose(-number, 4)], words[rng.randrange(4) : cut]]
-        rows.append((number, " ".join(word for piece in pieces for word in piece)))
+        first, second = words[cut + rng.randrange(3) :], words[rng.randrange(4) : cut]
+        rows.append((number, " ".join([*first, prose(-number, 4), *second])))
     expected = {}
     for doc_id, text in rows:
         for item_id, item in items:
-            covered = sum(tile[2] for tile in tile_by_brute_force(words_of(item), words_of(text), 4))
+            tiles = tile_by_brute_force(words_of(item), words_of(text), 4)
+            covered = sum(length for _, _, length in tiles)
             if 2 * covered >= len(words_of(item)):
                 expected[doc_id, item_id, covered / len(words_of(item))] = 1
     found = benchmark_overlaps(documents(spark, rows), benchmark(spark, items), min_match=4)

@@ -53,6 +53,23 @@ def test_furniture_goes_whether_around_or_within_the_article(spark):
     assert extracted(spark, layouts) == [f"Big news {FIRST} {SECOND} {FIRST} End."] * len(layouts)
 
 
+def test_the_shape_of_a_page_is_enough_where_its_names_say_nothing(spark):
+    paragraphs = [prose(n, 45) for n in range(6)]
+    halves = paragraphs[:3], paragraphs[3:]
+    first, second = ("".join(f"<p>{p}</p>" for p in part) for part in halves)
+    comment = f"<div><div><a>Sam</a> <span>today</span></div><p>{prose(9, 30)}</p></div>"
+    before = f"<div><div>{prose(7, 18)} <a>OK</a></div></div><div>{LINKS}</div>"
+    after = f"<div><h3>Replies</h3>{comment * 5}</div><div><p>{prose(8, 15)}</p>{LINKS}</div>"
+    articles = [
+        f"<div><h1>Big news of today</h1>{first}<div>{LINKS}</div>{second}</div>",
+        f"<div><h1>Big news of today</h1><div>{first}{second}</div></div>",
+        f"<div><h1>Big news of today</h1><section>{first}</section><div>{second}</div></div>",
+        f"<div><b>Big news of today</b><br>{'<br><br>'.join(paragraphs)}</div>",
+    ]
+    pages = [f"<body>{before}{article}{after}</body>" for article in articles]
+    assert extracted(spark, pages) == [" ".join(["Big news of today", *paragraphs])] * 4
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     page = """<title>Tab</title><SCRIPT>if (a<b) "</p>"</SCRIPT><article><header><h1>T</h1></header>
         <p title="a > b">W<b>or</b>d &amp;amp; &#233;&eacute;&#x1F600; 1 < 2<br>next<!-- <p>no -->

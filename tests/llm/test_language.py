@@ -31,7 +31,8 @@ def labelled(languages):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "aa"), (2, "no label", None), (None, "123", "aa")]
-    return fit_language_codes(with_clashing_columns(documents(spark, labelled(LANGUAGES) + unusable)))
+    docs = documents(spark, labelled(LANGUAGES) + unusable)
+    return fit_language_codes(with_clashing_columns(docs))
 
 
 @pytest.mark.parametrize("languages, distance", [(2, 1), (3, 2), (4, 4), (5, 8), (12, 7), (200, 8)])
@@ -51,7 +52,11 @@ def test_any_one_wrong_bit_is_corrected():
 
 
 def test_unseen_short_texts_are_recognised(spark, model):
-    rows = [(n, prose(-n, 4, LANGUAGES[lang]).upper(), lang) for lang in LANGUAGES for n in range(50, 80)]
+    rows = [
+        (n, prose(n, 4, syllables).upper(), lang)
+        for lang, syllables in LANGUAGES.items()
+        for n in range(50, 80)
+    ]
     found = rows_of(identify_languages(documents(spark, rows), model), "lang", "lang_pred")
     assert np.mean([truth == guess for truth, guess in found]) > 0.97
 
@@ -62,7 +67,7 @@ def test_odd_rows_get_defined_verdicts(spark, model):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     found = rows_of(identify_languages(docs, model), "lang_pred", "score", "ambiguous")
     assert found[:3] == [("und", 0.0, False)] * 3
-    assert [(lang, score > 0.9) for lang, score, _ in found[3:]] == [("cc", True)] + [("aa", True)] * 2
+    assert [lang for lang, score, _ in found[3:] if score > 0.9] == ["cc", "aa", "aa"]
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs)[3:]
 

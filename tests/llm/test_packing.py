@@ -67,7 +67,8 @@ def test_the_schedule_is_exact_after_trillions_of_tokens():
 
 def test_odd_rows_round_trip_through_sequences(spark):
     rows = odd_rows()
-    packed = pack_mixture(with_clashing_columns(documents(spark, rows)), tokenizer_file(), window=64)
+    docs = with_clashing_columns(documents(spark, rows))
+    packed = pack_mixture(docs, tokenizer_file(), window=64)
     pieces = in_stream_order(packed, 64)
     ids = [np.frombuffer(piece["ids"], "<u4").tolist() for piece in pieces]
     found = Counter(
@@ -75,7 +76,8 @@ def test_odd_rows_round_trip_through_sequences(spark):
         for piece, some in zip(pieces, ids)
         for placed in enumerate(some, piece["start"])
     )
-    assert found == Counter((row[0], *placed) for row in rows for placed in enumerate(ids_of(row[1])))
+    expected = ((row[0], *placed) for row in rows for placed in enumerate(ids_of(row[1])))
+    assert found == Counter(expected)
 
     sequences = assemble_sequences(packed, window=64, pad_id=7).orderBy("sequence_id")
     stream = [token for some in ids for token in some]

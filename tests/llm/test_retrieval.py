@@ -49,7 +49,8 @@ def test_odd_rows_take_no_part_or_are_padded(spark):
     odd = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [math.inf]), (None, [1.0])]
     repeats = [usable[0], (1, [9.0, 9.0])]
     rows = with_clashing_columns(vectors(spark, usable + odd + repeats, "DOUBLE"))
-    assert sorted(rows_of(top_inner_products(rows, rows, k=9))) == list(brute_force(usable, usable, 9))
+    found = top_inner_products(rows, rows, k=9)
+    assert sorted(rows_of(found)) == list(brute_force(usable, usable, 9))
 
 
 def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):

@@ -89,7 +89,7 @@ def test_odd_rows_match_brute_force(spark):
     assert sorted(unsigned, key=repr) == sorted(expected_rows(rows), key=repr)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, small_keys_are_hot, plain_shuffles):
+def test_one_whole_row_of_each_group_stays(spark, small_keys_are_hot, plain_shuffles):
     text = prose(1, 2000)
     copies = [(200 + n, text.upper() if n % 2 else f"{text} end", "xx", "web") for n in range(40)]
     docs = with_clashing_columns(documents(spark, odd_rows(50) + copies))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from tokenizers import Tokenizer
@@ -66,8 +67,8 @@ def test_odd_rows_are_counted_under_each_tokenizer_version(spark, rollup):
     rollup.commit("odd", count_tokens(with_clashing_columns(documents(spark, odd_rows())), files))
     expected = set()
     for name, path in files.items():
-        encode = Tokenizer.from_file(path).encode
-        expected |= recount(set(odd_rows()), name, lambda text: encode(text, add_special_tokens=False))
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+        expected |= recount(set(odd_rows()), name, encode)
     assert set(rows_of(rollup.totals())) == expected
 
 

@@ -33,7 +33,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(seed):
     transitions, evidence = rng.normal(size=(4, 3)), rng.normal(size=(6, 3))
 
     def score(path):
-        return sum(transitions[step] for step in pairwise([-1, *path])) + evidence[range(6), path].sum()
+        moves = sum(transitions[step] for step in pairwise([-1, *path]))
+        return moves + evidence[range(6), path].sum()
 
     assert tuple(viterbi(transitions, evidence)) == max(product(range(3), repeat=6), key=score)
 

@@ -71,7 +71,8 @@ def test_untidy_rules_are_repaired_or_ignored(spark):
     rules = [("A.b", None, "block"), ("c", "x", "allow"), (None, "/", "block"), ("d", "/", None)]
     pages = frame(spark, "url STRING", zip(["h://a.b", "h://c/xy", "h://d/"]))
     found = judge_urls(pages, build_rule_index(frame(spark, RULES, rules)), default="block")
-    assert rows_of(found, "rule", "verdict") == [("a.b", "block"), ("c/x", "allow"), (None, "block")]
+    expected = [("a.b", "block"), ("c/x", "allow"), (None, "block")]
+    assert rows_of(found, "rule", "verdict") == expected
 
 
 def test_empty_tables(spark):

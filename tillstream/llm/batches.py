@@ -1,6 +1,7 @@
 """Running NumPy code over Arrow batches inside Spark tasks."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -29,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    location = f"{scratch_folder(spark, 'library')}/{package.name}-tasks.zip"
+    location = f"{scratch_folder(spark, 'library')}/{package.name}-{uuid.uuid4().hex}.zip"
     write_file(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_contexts.add(spark.sparkContext)

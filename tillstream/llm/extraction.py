@@ -21,7 +21,7 @@ _WORDS_PER_TAG = 3.25
 # The built-in chances count like this many labelled tokens.
 _PRIOR_TOKENS = 20
 # A page that marks nothing may keep its text where no labelled page did.
-_LEAST_PLAIN_WORD = 0.25
+_LEAST_UNMARKED_WORD = 0.25
 _HARDLY = 1e-6
 
 
@@ -37,11 +37,11 @@ class TokenWeights:
         chance = (inside + _PRIOR_TOKENS * _prior_chance(setting, name)) / (seen + _PRIOR_TOKENS)
         if not name.startswith("#"):
             return _WORDS_PER_TAG * (chance - 1)
-        return max(chance, _LEAST_PLAIN_WORD) if setting == "plain" else chance
+        return max(chance, _LEAST_UNMARKED_WORD) if setting in ("core", "margin") else chance
 
 
 def label_by_markup(pages: DataFrame, *, sample_pages: int = 3000) -> DataFrame:
-    """Labelled (`html`, `text`) rows for free, from pages that mark their own main content.
+    """Labelled (`html`, `text`) rows for free, from pages that mark their article as such.
 
     About `sample_pages` pages are drawn by a hash of their HTML, and copies count once.
     """
@@ -49,7 +49,7 @@ def label_by_markup(pages: DataFrame, *, sample_pages: int = 3000) -> DataFrame:
     def label(batches: Batches) -> Batches:
         for batch in batches:
             whole = (tokenize(html.as_py()) for html in batch["html"])
-            marked = ([token for token in page if token.setting == "main"] for page in whole)
+            marked = ([token for token in page if token.setting == "article"] for page in whole)
             yield batch.append_column("text", pa.array(map(render, marked), pa.string()))
 
     rate = sample_pages / max(pages.count(), 1)
@@ -70,7 +70,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
         for batch in batches:
             for html, text in zip(*batch.columns):
                 for token, is_inside in _align(tokenize(html.as_py()), text.as_py()):
-                    for setting in {token.setting, "plain"}:
+                    for setting in {token.setting, token.zone}:
                         seen[setting, token.name] += _size(token)
                         inside[setting, token.name] += _size(token) * is_inside
         if seen:
@@ -127,11 +127,11 @@ def _size(token: Token) -> int:
 
 
 def _prior_chance(setting: str, name: str) -> float:
-    if setting != "plain":
-        return 1 - _HARDLY if setting == "main" else _HARDLY
-    if name.removeprefix("#") in PROSE_BLOCKS | EMPHASIS:
-        return 0.95
-    return 0.6 if name.startswith("#") and name != "#link" else 0.3
+    if setting == "core":
+        return 0.95 if name.removeprefix("#") in PROSE_BLOCKS | EMPHASIS else 0.9
+    if setting == "margin":
+        return 0.7 if name in PROSE_BLOCKS | EMPHASIS else 0.1
+    return 1 - _HARDLY if setting == "article" else _HARDLY
 
 
 def _align(tokens: list[Token], text: str) -> Iterator[tuple[Token, bool]]:

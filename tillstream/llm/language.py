@@ -28,7 +28,8 @@ _CHARACTERS_AT_ONCE = 1 << 16
 
 # Training texts are cut into passages of so many words in turn, which prepares for short texts.
 _PASSAGE_WORDS = (1, 2, 3, 6, 12)
-_LONGEST_PASSAGE = 256
+# A script without spaces gets words of this length, so no passage has more than 252 characters.
+_PASSAGE_WORD = r"\S{1,20}\s?"
 # A text with more characters than this is judged like its average stretch of that length.
 _FULL_EVIDENCE = 80
 
@@ -86,7 +87,7 @@ def fit_language_codes(
     Args:
         sample_documents: About how many rows to draw, in equal numbers per language. They are
             drawn by a hash of the text, and copies count once.
-        max_passages: The most passages of those texts to train on, each of at most 256 characters.
+        max_passages: The most passages of those texts to train on, each of at most 252 characters.
 
     Without any labelled text, the model knows no language.
     """
@@ -175,13 +176,15 @@ def _sample_passages(docs: DataFrame, sample_documents: int, max_passages: int)
     drawn = labelled.where(lot < rates[F.col("lang")]).distinct()
     cycle = sum(_PASSAGE_WORDS)
     cuts = zip(np.cumsum([1, *_PASSAGE_WORDS]).tolist(), _PASSAGE_WORDS)
-    runs = F.regexp_extract_all("text", F.lit(rf"(?:\S{{1,20}}\s*){{1,{cycle}}}"), 0)
-    joined = [F.array_join(F.slice("words", first, count), " ") for first, count in cuts]
+    spaced = F.regexp_replace("text", r"\s\s+", " ")
+    runs = F.regexp_extract_all(spaced, F.lit(f"(?:{_PASSAGE_WORD}){{1,{cycle}}}"), 0)
+    words = F.regexp_extract_all("run", F.lit(_PASSAGE_WORD), 0)
+    joined = [F.array_join(F.slice("words", first, count), "") for first, count in cuts]
     passages = (
         drawn.select("lang", F.explode(runs).alias("run"))
-        .select("lang", F.xxhash64("run").alias("origin"), F.split("run", r"\s+").alias("words"))
+        .select("lang", F.xxhash64("run").alias("origin"), words.alias("words"))
         .select("lang", "origin", F.explode(F.array(*joined)).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}") & (F.length("passage") <= _LONGEST_PASSAGE))
+        .where(F.col("passage").rlike(r"\p{L}"))
         .select("lang", "passage", F.xxhash64("origin", "passage").alias("lot"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "passage"))

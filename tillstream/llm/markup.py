@@ -1,8 +1,9 @@
 """HTML as a sequence of tags and runs of text, each of a kind that can be given a weight.
 
-A kind names a setting and a tag, as in `main p`; for text, `#` and its block or `#link`. The
-setting is `aside` within page furniture, `main` within the page's article or main element, `rest`
-outside it, and `plain` in a page that has no such element.
+A kind is a setting and a name: that of the tag, or for text `#` and its block or `#link`. Markup
+gives the settings `aside` within page furniture, `article` within the page's article, and `rest`
+outside that or its main element. Where it says nothing, the setting is the token's zone: `core`
+within the element that holds most of the prose, and `margin` elsewhere.
 """
 
 import re
@@ -24,6 +25,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _FURNITURE = frozenset(
     "nav aside header footer form menu dialog button select svg template object video audio".split()
 )
+_CONTAINERS = frozenset("body main article section div center td".split())
 _NAMED = _BLOCKS | EMPHASIS | {"a", "span", "img"}
 
 # ARIA roles, and words in classes and ids, that mark page furniture.
@@ -35,6 +37,10 @@ _FURNITURE_WORDS = frozenset(
     sponsored promo comment comments reply replies""".split()
 )
 
+# An element with this many links and hardly any other words is a menu.
+_MENU_LINKS = 3
+_HEADING_WORDS = 40
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | [!?][^>]*+>?
@@ -52,6 +58,7 @@ class Token(NamedTuple):
     """A run of decoded `text` with `words` words, or a tag: a space if it ends a block."""
 
     setting: str
+    zone: str
     name: str
     text: str
     words: int
@@ -61,13 +68,25 @@ class Token(NamedTuple):
 class _Element:
     name: str
     parent: "_Element | None"
+    # The nearest element above that groups blocks, unless this is one itself.
+    container: "_Element | None" = None
     # The kind of the text directly within it.
     text_kind: str = "#body"
     furniture: frozenset[str] = frozenset()
-    is_landmark: bool = False
+    # 'article' or 'main' if it says that it is the content.
+    landmark: str | None = None
     has_headline: bool = False
     words: int = 0
-    setting: str = "plain"
+    linked_words: int = 0
+    links: int = 0
+    # The unlinked words of its own blocks, and a third of those one level further down.
+    prose: float = 0
+    setting: str | None = None
+    zone: str = "margin"
+
+
+# A tag of an element, or a run of text in it with its number of words.
+_Part = tuple[_Element, str | None, int]
 
 
 def tokenize(html: str) -> list[Token]:
@@ -76,15 +95,18 @@ def tokenize(html: str) -> list[Token]:
     A piece of furniture keeps only its outer tags, so that one in mid-article costs little.
     """
     elements, parts = _parse(html)
-    _assign_settings(elements)
+    _find_furniture(elements)
+    _assign_settings(elements, parts)
     tokens = []
     for element, text, words in parts:
+        around = element.parent if text is None else element
+        place = around.setting or around.zone, around.zone
         if text is not None:
-            tokens.append(Token(element.setting, element.text_kind, text, words))
-        elif (setting := element.parent.setting) != "aside":
+            tokens.append(Token(*place, element.text_kind, text, words))
+        elif around.setting != "aside":
             name = element.name if element.name in _NAMED else "other"
             name = "aside" if element.setting == "aside" else name
-            tokens.append(Token(setting, name, " " * (element.name in _BLOCKS), 0))
+            tokens.append(Token(*place, name, " " * (element.name in _BLOCKS), 0))
     return tokens
 
 
@@ -93,7 +115,7 @@ def render(tokens: list[Token]) -> str:
     return " ".join("".join(token.text for token in tokens if token.setting != "aside").split())
 
 
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, int]]]:
+def _parse(html: str) -> tuple[list[_Element], list[_Part]]:
     """All elements, parents first; and in page order, the element of each tag or run of text."""
     current = _Element("", None)
     elements, parts, still_open, position = [current], [], Counter(), 0
@@ -143,57 +165,87 @@ def _decode(text: str) -> str:
 
 
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
-    hints, declared_main = _read_attributes(attributes) if attributes else (frozenset(), False)
+    hints, landmark = _read_attributes(attributes) if attributes else (frozenset(), None)
     if name in _FURNITURE:
         hints |= {name}
     text_kind = parent.text_kind
     if name == "a" or name in _BLOCKS:
         text_kind = "#link" if name == "a" else f"#{name}"
     furniture = frozenset() if name in ("html", "body", "main") else hints
-    is_landmark = declared_main or name in ("article", "main")
-    return _Element(name, parent, text_kind, furniture, is_landmark, name == "h1")
+    landmark = name if name in ("article", "main") else landmark
+    container = None if name in _CONTAINERS else parent.container or parent
+    return _Element(name, parent, container, text_kind, furniture, landmark, name == "h1")
 
 
 @lru_cache(maxsize=256)
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The signs that an element is furniture, and whether it calls itself the main content."""
+def _read_attributes(attributes: str) -> tuple[frozenset[str], str | None]:
+    """The signs that an element is furniture, and the landmark that its role makes it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     names = " ".join(label for label in labels if not _DESCRIPTION.search(label))
     hints = _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
         hints |= {"hidden"}
-    return hints, values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    return hints, role if (role := values.get("role")) in ("article", "main") else None
 
 
-def _assign_settings(elements: list[_Element]) -> None:
-    root, *others = elements
+def _find_furniture(elements: list[_Element]) -> None:
+    """Settle from the leaves up what is furniture, and add up the words outside it."""
     wrappers = set()
-    for element in reversed(others):
+    for element in elements:
+        element.linked_words = element.words * (element.text_kind == "#link")
+    for element in reversed(elements[1:]):
+        parent = element.parent
         # Whatever its name, an element around the main content is no furniture.
-        is_content = element.is_landmark and (element.has_headline or element.name == "main")
+        is_content = element.landmark == "main" or (element.landmark and element.has_headline)
         if is_content or element in wrappers:
             element.furniture = frozenset()
-            wrappers.add(element.parent)
-        # Nor is the header that holds an article's own headline.
-        if element.furniture == {"header"} and element.has_headline and element.parent.is_landmark:
+            wrappers.add(parent)
+        elif element.furniture == {"header"} and element.has_headline and parent.landmark:
             element.furniture = frozenset()
+        elif element.links >= _MENU_LINKS and element.linked_words > 0.8 * element.words:
+            element.furniture |= {"menu"}
         if not element.furniture:
-            element.parent.words += element.words
-            element.parent.has_headline |= element.has_headline
+            parent.words += element.words
+            parent.linked_words += element.linked_words
+            parent.links += element.links + (element.name == "a")
+            parent.has_headline |= element.has_headline
+
+
+def _assign_settings(elements: list[_Element], parts: list[_Part]) -> None:
+    root, *others = elements
     for element in others:
-        if element.furniture or element.parent.setting == "aside":
+        if element.furniture or element.parent.setting:
+            element.setting = "aside"
+    visible = [element for element in elements if not element.setting]
+    _find_core(visible, parts).zone = "core"
+    # A small article without the headline is a teaser for another page, or a comment.
+    content = max(
+        (e for e in visible if e.landmark and (e.has_headline or 3 * e.words > root.words)),
+        key=lambda e: (e.has_headline, e.landmark == "article", e.words),
+        default=None,
+    )
+    root.setting = content and "rest"
+    for element in visible[1:]:
+        if element.parent.zone == "core" or element.name == "h1":
+            element.zone = "core"
+        element.setting = element.parent.setting
+        if element is content:
+            element.setting = "article" if element.landmark == "article" else None
+        elif element.name == element.setting == "article" and 2 * element.words < content.words:
             element.setting = "aside"
-    # A small article without the headline is a teaser for another page.
-    landmarks = [
-        element
-        for element in others
-        if element.is_landmark and element.setting != "aside"
-        if element.has_headline or 3 * element.words > root.words
-    ]
-    if landmarks:
-        main = max(landmarks, key=lambda e: (e.has_headline, e.name == "article", e.words))
-        root.setting = "rest"
-        for element in others:
-            if element.setting != "aside":
-                element.setting = "main" if element is main else element.parent.setting
+
+
+def _find_core(visible: list[_Element], parts: list[_Part]) -> _Element:
+    """The element with the most prose, or one around it that adds little but the headline."""
+    for element, _, words in parts:
+        if words and not element.setting and element.text_kind != "#link":
+            container = element.container or element
+            container.prose += words
+            if container.parent:
+                (container.parent.container or container.parent).prose += words / 3
+    core = wider = max(visible, key=lambda element: element.prose * (1 + element.has_headline))
+    while wider.parent and not wider.has_headline:
+        wider = wider.parent
+    is_tight = wider.name not in ("", "html", "body") and wider.words <= core.words + _HEADING_WORDS
+    return wider if is_tight else core

@@ -68,12 +68,13 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius: int
     Rows that share an id, be it null, are one document, of which the first by text stays.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, radius=radius)
-    kept = groups.where("doc_id <=> component_id").selectExpr("doc_id AS kept_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
+    # Within a struct, null equals null, so the window and the join can share one shuffle.
+    key = F.struct(F.expr("bigint(doc_id) AS doc_id")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("row.text")))
     unique = rows.withColumn("copy", copy).where("copy = 1")
-    found = unique.join(kept.distinct(), F.col("doc_id") == F.col("kept_id"), "left")
-    return found.where("doc_id <=> kept_id").select("row.*")
+    kept = groups.where("doc_id <=> component_id").select(key)
+    return unique.join(kept, "key", "left_semi").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
