@@ -101,7 +101,7 @@ def fit_language_codes(
     return LanguageCodes(languages.tolist(), codewords, weights, reliability)
 
 
-def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float = 0.1) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float = 0.5) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1 and `ambiguous`, from each row's whole `text`.
 
     A text is ambiguous if the best language leads the second by less than `min_lead`. In a tie, the
@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "ambiguous")})
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageCodes, min_lead: float = 0.1) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageCodes, min_lead: float = 0.5) -> DataFrame:
     """Keep the rows, with all their columns, whose text has letters and is not ambiguous."""
     return docs.where(_verdict(docs.sparkSession, model, min_lead)["accepted"])
 
