@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, plain_words, stored_rows, with_clashing_columns
 from tests.support import rows_of
+from tillstream.llm import word_classes
 from tillstream.llm.class_model import classes_of_words, fit_class_model, score_documents
 from tillstream.llm.plans import class_model_scores
 from tillstream.llm.word_classes import WordClasses, best_class
@@ -53,7 +54,11 @@ def test_clustering_finds_the_kinds_of_word(model):
     assert all(a.isdisjoint(b) for a, b in pairwise([*classes, classes[0]]))
 
 
-def test_the_class_bigrams_are_those_of_all_training_texts(model):
+@pytest.mark.parametrize("merged_in_two_steps", [False, True])
+def test_the_class_bigrams_are_those_of_all_texts(spark, model, monkeypatch, merged_in_two_steps):
+    if merged_in_two_steps:
+        monkeypatch.setattr(word_classes, "_TOKENS_PER_MERGE", 500)
+        model = fit_class_model(documents(spark, TRAINING).repartition(4), classes=6, passes=0)
     expected = np.zeros((6, 6))
     for _, text, *_ in TRAINING:
         for pair in pairwise(classes_of(model, [END, *tokens_of(text)])):

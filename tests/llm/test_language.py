@@ -72,6 +72,12 @@ def test_odd_rows_get_defined_verdicts(spark, model):
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs)[3:]
 
 
+def test_each_text_is_judged_once_and_never_shuffled(spark, model, capsys):
+    identify_languages(documents(spark, [(1, "kalo")]), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("language_of(") == 1 and "Exchange" not in plan
+
+
 def test_a_verdict_does_not_depend_on_neighbouring_rows(model):
     texts = [prose(n, 5000, LANGUAGES["bb"]) for n in range(5)] + ["", "ra"]
     alone = np.vstack([model.margins([text])[0] for text in texts])

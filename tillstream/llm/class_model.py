@@ -127,7 +127,8 @@ def fit_class_model(
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             yield lexicon.value.look_up(ended_words(chunk["text"])[0])[1]
 
-    clustering = exchange(count_neighbours(texts, terms_of), lexicon.value.terms, classes, passes)
+    neighbours = count_neighbours(texts, terms_of, int(counts.sum()))
+    clustering = exchange(neighbours, lexicon.value.terms, classes, passes)
     class_words = np.zeros(classes)
     sizes = _classify(vocabulary, lexicon, clustering.of_term).groupBy("word_class").count()
     for word_class, size in sizes.collect():

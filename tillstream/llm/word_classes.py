@@ -14,6 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches, map_batches, pack, unpack
 from tillstream.scratch import materialize
@@ -26,6 +27,7 @@ BOUNDARY = 0
 # A neighbour is stored as twice its term, plus one if it comes after the row's own term.
 _NEIGHBOURS = "term INT, neighbours BINARY, counts BINARY"
 _PENDING_BIGRAMS = 1 << 22
+_TOKENS_PER_MERGE = 1000 * _PENDING_BIGRAMS
 _LEAST_GAIN_PER_TOKEN = 1e-3
 
 
@@ -43,12 +45,13 @@ class WordClasses:
 
 
 def count_neighbours(
-    texts: DataFrame, terms_of: Callable[[Batches], Iterator[np.ndarray]]
+    texts: DataFrame, terms_of: Callable[[Batches], Iterator[np.ndarray]], tokens: int
 ) -> DataFrame:
     """One row per term, with the counts of all terms that directly precede or follow it.
 
     `terms_of` turns batches of `texts` into arrays of terms in which `BOUNDARY` ends each text.
     Tasks add up their own bigrams first, so the commonest word makes no more rows than any other.
+    From the rough number of `tokens` follows how many tasks must share the merging of those rows.
     """
 
     def count(batches: Batches) -> Batches:
@@ -62,23 +65,11 @@ def count_neighbours(
         if pending:
             yield from _neighbour_rows(np.concatenate(pending))
 
-    def merge(batches: Batches) -> Batches:
-        merged = []
-        for term, parts in groupby(_rows(batches, "<u4"), itemgetter(0)):
-            totals = np.zeros(2 * MAX_TERMS, "<i8")
-            for _, neighbours, counts in parts:
-                totals[neighbours] += counts
-            seen = np.flatnonzero(totals > 0)
-            merged.append((term, seen.astype("<u2").tobytes(), totals[seen].tobytes()))
-            if len(merged) == 32:
-                yield _neighbour_batch(*zip(*merged))
-                merged = []
-        if merged:
-            yield _neighbour_batch(*zip(*merged))
-
-    partial = map_batches(texts, count, _NEIGHBOURS)
-    by_term = partial.repartition("term").sortWithinPartitions("term")
-    return materialize(map_batches(by_term, merge, _NEIGHBOURS))
+    rows, count_type = map_batches(texts, count, _NEIGHBOURS), "<u4"
+    if (salts := tokens // _TOKENS_PER_MERGE) > 1:
+        salt = F.pmod(F.hash("neighbours", "counts"), salts)
+        rows, count_type = _merge(rows.repartition("term", salt), count_type), "<i8"
+    return materialize(_merge(rows.repartition("term"), count_type))
 
 
 def exchange(neighbours: DataFrame, terms: int, classes: int, passes: int) -> WordClasses:
@@ -155,6 +146,26 @@ def _evaluate(neighbours: DataFrame, of_term: np.ndarray, classes: int) -> WordC
     return WordClasses(of_term, total.reshape(classes, classes))
 
 
+def _merge(rows: DataFrame, count_type: str) -> DataFrame:
+    """Add up each task's rows of the same term, holding one term's counts at a time."""
+
+    def merge(batches: Batches) -> Batches:
+        merged = []
+        for term, parts in groupby(_rows(batches, count_type), itemgetter(0)):
+            totals = np.zeros(2 * MAX_TERMS, "<i8")
+            for _, neighbours, counts in parts:
+                totals[neighbours] += counts
+            seen = np.flatnonzero(totals > 0)
+            merged.append((term, seen.astype("<u2").tobytes(), totals[seen].tobytes()))
+            if len(merged) == 32:
+                yield _neighbour_batch(*zip(*merged))
+                merged = []
+        if merged:
+            yield _neighbour_batch(*zip(*merged))
+
+    return map_batches(rows.sortWithinPartitions("term"), merge, _NEIGHBOURS)
+
+
 def _neighbour_rows(terms: np.ndarray) -> Batches:
     """Every text ends in the boundary, so rotating the array also puts one before the first."""
     for side, neighbours in enumerate((np.roll(terms, 1), np.roll(terms, -1))):
