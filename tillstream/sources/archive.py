@@ -30,7 +30,6 @@ from tillstream.sources.files import (
     list_files,
     matching,
     no_rows,
-    read_lines,
     read_parquet,
     replace_partitions,
     unescaped,
@@ -71,14 +70,14 @@ class RawArchive:
         Roll numbers must rise from one write to the next, as a clock in milliseconds does.
         """
         rolls = _placed(lines)
-        self._record_arrivals(rolls)
+        self._record(_arrival_times(rolls))
         self._replace("live", rolls.select(*_HOUR, "roll", "line"))
 
     def store(self, lines: DataFrame, roll: Column | None = None) -> None:
         """Store a backlog of (`ingest_time`, `line`) rows, by default as one new roll."""
         roll = F.lit(time.time_ns() // 1_000_000) if roll is None else roll
         rolls = _placed(lines).withColumn("roll", roll)
-        self._record_arrivals(rolls)
+        self._record(_arrival_times(rolls).hint("rebalance", "archive_date", "roll"))
         folder = [*_HOUR, "roll"]
         self._replace("live", rolls.select(*folder, "line").hint("rebalance", *folder))
 
@@ -243,8 +242,7 @@ class RawArchive:
         schema = f"{_HOUR_SCHEMA}, file_name STRING, load_id BIGINT"
         return KeyedTable(self.spark, f"{self.root}/uploads", schema, _UPLOADED_FILE)
 
-    def _record_arrivals(self, rolls: DataFrame) -> None:
-        times = rolls.selectExpr("archive_date", "roll", "ingest_time", "xxhash64(line) AS digest")
+    def _record(self, times: DataFrame) -> None:
         replace_partitions(times, f"{self.root}/arrivals", "parquet", ["archive_date", "roll"])
 
     def _save_survivors(self, lines: DataFrame) -> None:
@@ -346,7 +344,7 @@ class DatedTree:
                 self.spark, f"{self.root}/{checked_day(day).replace('-', '/')}/[0-2][0-9]"
             )
         ]
-        lines = read_lines(self.spark, *hours, file_pattern=self.file_pattern)
+        lines = self.spark.read.schema("line STRING").text(hours, pathGlobFilter=self.file_pattern)
         return lines.selectExpr("split(_metadata.file_path, '/') AS path", "line").selectExpr(
             "array_join(slice(path, -5, 3), '-') AS archive_date",
             "element_at(path, -2) AS archive_hour",
@@ -377,6 +375,10 @@ def _placed(lines: DataFrame) -> DataFrame:
     )
 
 
+def _arrival_times(rolls: DataFrame) -> DataFrame:
+    return rolls.selectExpr("archive_date", "roll", "ingest_time", "xxhash64(line) AS digest")
+
+
 def _hour_of(hour_folder: str) -> str:
     return "/".join(hour_folder.split("/")[-2:])
 

@@ -159,10 +159,9 @@ def unescaped(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != _ESCAPE).withColumn("line", original)
 
 
-def read_lines(spark: SparkSession, *folders: str, file_pattern: str = "*") -> DataFrame:
-    """The text files in the folders, as a `line` column."""
-    reader = spark.read.schema("line STRING")
-    return unescaped(reader.text(list(folders), pathGlobFilter=file_pattern))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files that this library has written to a folder, as a `line` column."""
+    return unescaped(spark.read.schema("line STRING").text(folder))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

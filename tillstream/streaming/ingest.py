@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.archive import RawArchive
-from tillstream.sources.files import escaped, make_folder, unescaped
+from tillstream.sources.files import escaped, make_folder
 from tillstream.streaming.runner import StreamRun, decided_once
 
 ARCHIVE_ROLL_SECONDS = 10
@@ -37,8 +37,7 @@ def watch_lines(
     reader = spark.readStream.schema("line STRING").option("pathGlobFilter", file_pattern)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    timed = reader.text(folder).selectExpr("_metadata.file_modification_time ingest_time", "line")
-    return unescaped(timed)
+    return reader.text(folder).selectExpr("_metadata.file_modification_time AS ingest_time", "line")
 
 
 def stamped_on_arrival(lines: DataFrame) -> DataFrame:
