@@ -48,6 +48,7 @@ def test_furniture_goes_whether_around_or_within_the_article(spark):
         f'<div class="page has-sidebar"><main>{body}{comments}</main><div>{prose(4, 50)}</div>',
         f'<form class="sidebar-layout"><div>{LINKS}</div><article>{body}</article></form>',
         f"<div>{LINKS}</div><div>{body}</div>{comments}<div><div>{LINKS}</div>All rights</div>",
+        f'<form><div class="left-sidebar"><div>{body}</div>{comments}</div></form>',
         f"<table><tr><td>{LINKS}<td>{body}</table><div><article><a>Read next</a></article></div>",
     ]
     assert extracted(spark, layouts) == [f"Big news {FIRST} {SECOND} {FIRST} End."] * len(layouts)

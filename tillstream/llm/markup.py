@@ -8,6 +8,7 @@ within the element that holds most of the prose, and `margin` elsewhere.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -39,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
 
 # An element with this many links and hardly any other words is a menu.
 _MENU_LINKS = 3
+# A headline with its byline and the like has no more words than this.
 _HEADING_WORDS = 40
 
 _MARKUP = re.compile(
@@ -191,13 +193,18 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], str | None]:
 
 def _find_furniture(elements: list[_Element]) -> None:
     """Settle from the leaves up what is furniture, and add up the words outside it."""
-    wrappers = set()
+    wrappers, page_words = set(), sum(element.words for element in elements)
     for element in elements:
         element.linked_words = element.words * (element.text_kind == "#link")
     for element in reversed(elements[1:]):
         parent = element.parent
         # Whatever its name, an element around the main content is no furniture.
-        is_content = element.landmark == "main" or (element.landmark and element.has_headline)
+        has_body = element.landmark or element.words - element.linked_words > _HEADING_WORDS
+        is_content = (
+            element.landmark == "main"
+            or (element.has_headline and has_body)
+            or (element.name == "form" and has_body and 2 * element.words > page_words)
+        )
         if is_content or element in wrappers:
             element.furniture = frozenset()
             wrappers.add(parent)
@@ -218,10 +225,12 @@ def _assign_settings(elements: list[_Element], parts: list[_Part]) -> None:
         if element.furniture or element.parent.setting:
             element.setting = "aside"
     visible = [element for element in elements if not element.setting]
-    _find_core(visible, parts).zone = "core"
-    # A small article without the headline is a teaser for another page, or a comment.
+    core = _find_core(visible, parts)
+    core.zone = "core"
+    around_core = set(_lineage(core))
+    # An article with neither the headline nor the core is a teaser for another page, or a comment.
     content = max(
-        (e for e in visible if e.landmark and (e.has_headline or 3 * e.words > root.words)),
+        (e for e in visible if e.landmark and (e.has_headline or e in around_core)),
         key=lambda e: (e.has_headline, e.landmark == "article", e.words),
         default=None,
     )
@@ -244,8 +253,13 @@ def _find_core(visible: list[_Element], parts: list[_Part]) -> _Element:
             container.prose += words
             if container.parent:
                 (container.parent.container or container.parent).prose += words / 3
-    core = wider = max(visible, key=lambda element: element.prose * (1 + element.has_headline))
-    while wider.parent and not wider.has_headline:
-        wider = wider.parent
+    core = max(visible, key=lambda element: element.prose * (1 + element.has_headline))
+    wider = next((element for element in _lineage(core) if element.has_headline), core)
     is_tight = wider.name not in ("", "html", "body") and wider.words <= core.words + _HEADING_WORDS
     return wider if is_tight else core
+
+
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
