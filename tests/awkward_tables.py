@@ -81,6 +81,7 @@ def write_awkward_tables(folder):
         {**row, "ingest_time": row["ingest_time"] - timedelta(seconds=rng.choice(LEADS))}
         for row in tables["shop_events"]
     ]
+    tables["session_labels"] = [(n, f"s{n % 20}", [True, False, None][n % 3]) for n in range(30)]
     for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
 

@@ -204,6 +204,17 @@ def test_a_crawler_is_found_also_where_it_takes_new_ids(spark, tables):
     assert len(flagged & crawled) >= 0.9 * len(flagged)
 
 
+def test_labelled_sessions_teach_the_scripts_of_other_paces(spark, tables):
+    labels = read_table(spark, tables, "session_labels")
+    stored = read_table(spark, tables, "promo_events")
+    verdicts = score_automation(stored, labels.where("NOT held_out"))
+    truth = labels.where("held_out").selectExpr("session_id", "automated AS truth").dropna()
+    judged = verdicts.join(truth, "session_id").toArrow().to_pandas()
+    assert area_under_roc(judged.score, judged.truth) >= 0.9
+    assert judged.truth[judged.automated].mean() >= 0.85
+    assert judged.automated[judged.truth].mean() >= 0.7
+
+
 def test_human_figures_lack_just_the_automated_sessions(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     verdicts = learning.automated_traffic_detection(spark, tables)

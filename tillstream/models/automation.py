@@ -1,9 +1,9 @@
 """Which sessions come from crawlers or scripts.
 
 The model starts from the cases that speak for themselves: a session that buys is human, and an id
-that clicks on and on while hardly ever carting is a machine. From those it learns how long each
-kind pauses between actions. Every pause of a session is then evidence for one kind or the other,
-which also gives away a script that takes a new id after a few clicks.
+that clicks on and on while hardly ever carting is a machine. From those, or from labelled sessions,
+it learns how long and how steadily each kind pauses between actions. Every pause of a session is
+then evidence, which also gives away a script that takes a new id after a few clicks.
 """
 
 import math
@@ -19,43 +19,54 @@ from tillstream.scratch import materialize, materialize_observing
 
 # No rhythm is taken to be steadier than this variance of the logarithm, so one pause proves little.
 _LEAST_VARIANCE = 0.1
+# Other scripts may run several times faster or slower than the known ones.
+_LEAST_VARIANCE_BETWEEN_MACHINES = 2.0
 
 # Even keen window shoppers cart about one product in fifteen.
 _TIRELESS = "{0}clicks >= 100 AND {0}clicks >= 0.99 * {0}actions"
 
 
 class _Rhythm(NamedTuple):
-    """A normal distribution of the logarithm of a pause."""
+    """The logarithms of pauses are normal around their session's mean, and so are those means."""
 
     mean: float
-    variance: float
+    between_sessions: float
+    within_sessions: float
 
-    def log_likelihood(self, mean: Column) -> Column:
+    def log_likelihood(self) -> Column:
         """That of all of a session's pauses, up to a constant."""
-        squares = F.pow("irregularity", 2) + F.pow(mean - self.mean, 2)
-        return -F.col("pauses") / 2 * (squares / self.variance + math.log(self.variance))
+        pauses, within = F.col("pauses"), self.within_sessions
+        steadiness = (pauses - 1) * math.log(within) + pauses * F.pow("irregularity", 2) / within
+        leeway = self.between_sessions + within / pauses
+        pace = F.ln(leeway) + F.pow(F.ln("pace_seconds") - self.mean, 2) / leeway
+        return F.when(pauses > 0, -(steadiness + pace) / 2).otherwise(0)
 
 
-def score_automation(events: DataFrame) -> DataFrame:
+def score_automation(events: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per session: its traits, a `score` from 0 to 1, and the verdict `automated`.
 
-    A session of one action has no pause, so its score is the share of known machines.
+    `labels` are rows of `session_labels` to learn from; a session's latest opinion counts. A
+    session of one action has no pause, so its score is the share of known machines.
     """
     sessions = materialize(_session_traits(events))
     users = sessions.groupBy("user_id").agg(
         F.sum("clicks").alias("user_clicks"), F.sum("actions").alias("user_actions")
     )
     tireless = F.expr(f"({_TIRELESS.format('')} OR {_TIRELESS.format('user_')}) IS TRUE")
+    examples = salted_join(sessions, users, ["user_id"], "left").withColumn("tireless", tireless)
+    if labels is None:
+        examples, trusted = examples.withColumn("machine", tireless), "machine OR purchases > 0"
+    else:
+        opinions = labels.dropna(subset="automated").groupBy("session_id")
+        latest = opinions.agg(F.max_by("automated", "label_id").alias("machine"))
+        examples, trusted = examples.join(latest, "session_id", "left"), "machine IS NOT NULL"
     examples, known = materialize_observing(
-        salted_join(sessions, users, ["user_id"], "left").withColumn("tireless", tireless),
-        F.expr("ln((count_if(tireless) + 1) / (count_if(NOT tireless) + 2)) AS log_odds"),
+        examples, F.expr("ln((count_if(machine) + 1) / (count_if(NOT machine) + 2)) AS log_odds")
     )
     log_odds = F.lit(known["log_odds"])
-    rhythms = _learn_rhythms(examples.where("tireless OR purchases > 0"))
+    rhythms = _learn_rhythms(examples.where(trusted))
     if len(rhythms) == 2:
-        # To be faster than the known machines is no sign of being human.
-        mean = F.greatest(F.ln("pace_seconds"), F.lit(min(rhythms.values()).mean))
-        log_odds += rhythms[True].log_likelihood(mean) - rhythms[False].log_likelihood(mean)
+        log_odds += rhythms[True].log_likelihood() - rhythms[False].log_likelihood()
     score = F.when(F.col("tireless"), 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
     return examples.withColumn("score", score).selectExpr(
         *sessions.columns, "score", "score > 0.5 AS automated"
@@ -69,20 +80,22 @@ def without_automated(events: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _learn_rhythms(examples: DataFrame) -> dict[bool, _Rhythm]:
-    """The rhythm of all pauses of the `tireless` sessions, and that of the others."""
+    """The rhythm of the `machine` sessions, and that of the others."""
     moments = (
-        examples.where("pauses > 0")
-        .withColumn("mean", F.ln("pace_seconds"))
-        .groupBy("tireless")
+        examples.where("pauses > 1")
+        .groupBy("machine")
         .agg(
-            F.expr("sum(pauses * mean) / sum(pauses)"),
-            F.expr("sum(pauses * (mean * mean + irregularity * irregularity)) / sum(pauses)"),
+            F.expr("avg(ln(pace_seconds))"),
+            F.expr("var_pop(ln(pace_seconds))"),
+            F.expr("sum(pauses * irregularity * irregularity) / sum(pauses - 1)"),
+            F.expr("avg(1 / pauses)"),
         )
     )
-    return {
-        tireless: _Rhythm(mean, max(squares - mean**2, _LEAST_VARIANCE))
-        for tireless, mean, squares in moments.collect()
-    }
+    rhythms = {}
+    for machine, mean, of_means, within, noise_share in moments.collect():
+        between = max(of_means - within * noise_share, _LEAST_VARIANCE_BETWEEN_MACHINES * machine)
+        rhythms[machine] = _Rhythm(mean, between, max(within, _LEAST_VARIANCE))
+    return rhythms
 
 
 def _session_traits(events: DataFrame) -> DataFrame:

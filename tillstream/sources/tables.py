@@ -25,6 +25,8 @@ SCHEMAS = {
         cell_value STRING""",
     # The products on offer, unique by product_id.
     "price_list": "product_id STRING, category STRING, list_price DOUBLE",
+    # Opinions on whether sessions are automated; a later one has a greater label_id.
+    "session_labels": "label_id BIGINT, session_id STRING, automated BOOLEAN, held_out BOOLEAN",
 }
 # A later week of the same shop, in which scripts mix with shoppers and some clocks run ahead.
 SCHEMAS["promo_events"] = SCHEMAS["shop_events"]
