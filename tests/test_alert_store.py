@@ -8,11 +8,23 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, bag_of, event, events, frame, line, rows_of
+from tests.support import (
+    assert_same_table,
+    at,
+    bag_of,
+    event,
+    events,
+    frame,
+    line,
+    rows_of,
+    run_sql,
+)
 from tillstream.jobs.alert_store import merge_alerts, repair_store
 from tillstream.jobs.system import ShopSystem
 from tillstream.operators.alert_cells import current_cells, first_cells, to_alerts, to_cells
 from tillstream.operators.trends import ALERT_SCHEMA, trend_alerts, trend_counts
+from tillstream.plans.live_trends import live_alert_export_job
+from tillstream.plans.live_trends_sql import CELLS_BY_WAVE
 from tillstream.sources.cell_store import FolderStore, put_with_retries
 from tillstream.sources.tables import SCHEMAS
 from tillstream.streaming.runner import StreamRun, await_all
@@ -156,3 +168,9 @@ def test_a_running_export_stores_cells_as_their_windows_close(spark, tmp_path):
         finally:
             stop.set()
     assert job.result() is None and spark.streams.active == []
+
+
+def test_each_wave_stores_its_cells_before_the_next(spark, data_dir):
+    cells = live_alert_export_job(spark, f"{data_dir}/sf0.01").toArrow()
+    assert_same_table(cells, run_sql(f"{data_dir}/sf0.01", CELLS_BY_WAVE))
+    assert len(bag_of(cells, "wave")) >= 3

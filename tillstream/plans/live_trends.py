@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import midnight
 from tillstream.operators.trends import INTERACTION_FIELDS, TREND_SCHEMA, interactions
 from tillstream.plans._stores import scratch_run, scratch_system
-from tillstream.scratch import scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sources.files import read_folder, write_lines
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming import trends
@@ -78,7 +78,7 @@ def live_alert_export_job(
         earlier = [files.where(F.col("modified_at") < start) for start in wave_starts]
         for wave, so_far in enumerate([*earlier, files], 1):
             yield so_far
-            held.append(system.cells.read().withColumn("wave", F.lit(wave)))
+            held.append(materialize(system.cells.read().withColumn("wave", F.lit(wave))))
 
     system.export_alerts(listings(), system.cells.writer)
     cells = reduce(DataFrame.union, held).groupBy("row_key", "column_name")
