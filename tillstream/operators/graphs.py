@@ -14,6 +14,7 @@ from tillstream.session import SHUFFLE_PARTITIONS, side_session, tasks_for
 
 _STEPS_PER_PASS = 6
 _PASSES_MIXED = 5
+_FADED_WEIGHT = 0.1
 _ROUNDING_NOISE = 1e-13
 
 
@@ -58,7 +59,7 @@ def contract_chains(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, Data
 
     A node with a single edge is a constant plus a multiple of its source. While that source has a
     single edge too, its own equation is put in its place. Each such step doubles how far a node
-    looks ahead, so a chain of n nodes takes log n of them. On a closed loop, the multiple vanishes.
+    looks ahead, so a chain of n nodes takes log n of them. On a closed loop, the multiple fades.
     """
     only_edges = (
         edges.groupBy("node")
@@ -72,10 +73,13 @@ def contract_chains(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, Data
         )
     )
     chained = links.selectExpr("node AS source", "true AS goes_on")
-    passes, unfinished = Passes(), F.expr("count_if(goes_on) AS nodes")
-    links, left = passes.store(links.join(chained, "source", "left"), unfinished)
-    while left["nodes"]:
-        links, left = passes.store(_look_twice_as_far(links), unfinished)
+    passes, reach = Passes(), 1
+    unfinished = F.expr("count_if(goes_on) nodes"), F.expr("max(if(goes_on, weight, 0)) weight")
+    links, left = passes.store(links.join(chained, "source", "left"), *unfinished)
+    # Nodes that look further ahead than there are nodes left have gone all around a closed loop.
+    while left["nodes"] and (reach < left["nodes"] or left["weight"] > _FADED_WEIGHT):
+        links, left = passes.store(_look_twice_as_far(links), *unfinished)
+        reach *= 2
     return (
         nodes.join(links, "node", "left_anti")
         .select("node", "constant", "divisor", "guess")
