@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from tillstream.llm.batches import offsets_of, pack, ranges, unpack
 
 # Bytes of text to encode at once.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 
-_MAX_REMEMBERED_WORDS = 800_000
+_MAX_REMEMBERED_WORDS = 500_000
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 64
 
@@ -62,9 +62,11 @@ def _is_plain_word(token: dict) -> bool:
 
 
 class Encoder:
-    """Encodes whole texts, without truncation, padding or added special tokens."""
+    """Encodes whole texts without padding. A special token occurs only where a text spells it."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
