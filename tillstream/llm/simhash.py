@@ -58,7 +58,8 @@ def near_duplicate_groups(
     roots = connected_components(spanning_links(distinct, radius, bucket_size))
     rooted = salted_join(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Once stored, the names also let Spark split a group that is too small to be salted.
+    names = materialize(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return salted_join(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
