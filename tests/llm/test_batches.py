@@ -11,7 +11,7 @@ from tillstream.llm.batches import pack, ranges, runs_of_size, unpack
 from tillstream.llm.tokenizing import load_encoder, tokenizer_file
 from tillstream.llm.words import END, ended_words
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000<'.1aBé漢😀\x00", "'s", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000<'.|1alBé漢😀\x00", "'s", "\n\n", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 

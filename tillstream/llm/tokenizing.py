@@ -2,12 +2,14 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -88,7 +90,8 @@ class _WordCachingEncoder(Encoder):
     """Runs a byte-level BPE tokenizer once per distinct word, not once per occurrence.
 
     Its split pattern always cuts before the last character of white space that precedes a word,
-    and never looks back. So a text's ids are those of the words between such cuts, joined.
+    and between a letter and punctuation. It never looks back. So a text's ids are those of the
+    words between such cuts, joined.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -98,9 +101,13 @@ class _WordCachingEncoder(Encoder):
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         # An added token ends the white space before it, as the end of the text would.
-        added = [ord(token.content[0]) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[[*_WHITE_SPACE_LEADS, *added]] = False
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        begins_word = np.ones(256, bool)
+        begins_word[[*_WHITE_SPACE_LEADS, *(ord(token[0]) for token in added)]] = False
+        marks = [ord(mark) for mark in string.punctuation if mark not in "".join(added)]
+        self._cuts_between = np.zeros((256, 256), bool)
+        self._cuts_between[list(b" \n")] = begins_word
+        self._cuts_between[np.ix_(list(string.ascii_letters.encode()), marks)] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,11 +117,8 @@ class _WordCachingEncoder(Encoder):
         is_cut = self._safe_cuts(data, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        words = numbered.indices.to_numpy()[known:]
+        occurring = pack(data, cuts).dictionary_encode()
+        words = self._numbers_of(occurring.dictionary)[occurring.indices.to_numpy()]
         starts = self._id_offsets[words]
         lengths = self._id_offsets[words + 1] - starts
         id_offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
@@ -125,12 +129,26 @@ class _WordCachingEncoder(Encoder):
         self._ids = np.empty(0, np.uint32)
         self._id_offsets = np.zeros(1, np.int64)
 
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the remembered ones, to which the new ones are added."""
+        # Hashing the few words of this chunk is cheaper than hashing all that are remembered.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per position, whether a space or line feed stands there before a word of its text."""
+        """Per position, whether it lies before a blank and a word, or after a word's letters."""
         is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[blanks] = self._begins_word[data[blanks + 1]]
+        pairs = np.flatnonzero(self._cuts_between.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        is_blank = data[pairs] <= ord(" ")
+        is_cut[pairs[is_blank]] = True
+        # The word after a text's last blank belongs to the next text.
         is_cut[offsets - 1] = False
+        is_cut[pairs[~is_blank] + 1] = True
         return is_cut
 
     def _learn(self, words: pa.Array) -> None:
@@ -142,3 +160,4 @@ class _WordCachingEncoder(Encoder):
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._id_offsets = np.concatenate([self._id_offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, words])
