@@ -89,6 +89,24 @@ def test_pairs_are_those_of_brute_force_despite_templates(
     assert len(expected) > 30
 
 
+def test_a_document_that_holds_the_whole_benchmark_yields_every_item(spark):
+    items = [(n, prose(n, 20)) for n in range(1100)]
+    text = "\n".join(item for _, item in items)
+    found = benchmark_overlaps(documents(spark, [(1, text)]), benchmark(spark, items)).collect()
+    quoted = [(row.item_id, text[tile.start : tile.end]) for row in found for tile in row.tiles]
+    assert sorted(quoted) == items
+
+
+def test_copies_of_a_leak_and_a_much_quoted_item_are_spread(spark, join_shares):
+    items = [(n, prose(n, 12)) for n in range(301)]
+    copies = [(1000 + n, items[0][1]) for n in range(300)]
+    quotes = [(n, f"{items[0][1]} and {text}") for n, text in items[1:]]
+    found = benchmark_overlaps(documents(spark, copies + quotes), benchmark(spark, items))
+    expected = [(n, 0) for n, _ in copies + quotes] + [(n, n) for n, _ in quotes]
+    assert sorted(rows_of(found, "doc_id", "item_id")) == sorted(expected)
+    assert max(join_shares[key] for key in ("seed", "item", "suspect")) < 0.25
+
+
 def test_odd_rows_get_defined_verdicts(spark):
     item, unspaced = " ".join(PARTS), "太陽系で最も多くの衛星を持つ惑星"
     items = [(5, item), (5, item), (4, item), (None, unspaced), (6, None), (7, ""), (8, "one")]

@@ -7,20 +7,20 @@ how much of the item each pair really covers. Only excerpts are shuffled, never
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import Batches, map_batches, offsets_of, ranges, text_chunks
+from tillstream.llm.batches import Batches, map_batches, offsets_of, owners, ranges, text_chunks
 from tillstream.llm.tiling import greedy_tiles
 from tillstream.llm.words import MIXER, all_characters, code_points, lower_case_table
-from tillstream.operators.skew import salted_join
+from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.scratch import materialize, materialize_observing
 
 # The filter has at most 2^29 bits, or 64 MB. A fuller one lets more through, and loses nothing.
@@ -28,6 +28,8 @@ _MOST_FILTER_BITS = 29
 _FILTER_BITS_PER_SEED = 512
 # A seed of more items than this is part of a template, such as "which of the following is".
 _COMMON_SEED_ITEMS = 8
+# A document's excerpts are read and indexed once for this many of its candidate items.
+_ITEMS_PER_BLOCK = 1024
 
 # Kana and the Han ideographs, which are written without spaces: each counts as a word.
 _UNSPACED_SCRIPTS = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF))
@@ -61,16 +63,13 @@ def benchmark_overlaps(
     )
     # All documents with the same excerpts, such as copies, are tiled once.
     distinct = materialize(suspects.select("suspect", "excerpts", "seeds").distinct())
-    pairs = (
-        _candidates(distinct, items, min_match)
-        .join(distinct.select("suspect", "excerpts"), "suspect")
-        .join(items.select("item", "item_id", "text", "needed"), "item")
-    )
+    blocks = _item_blocks(materialize(_candidates(distinct, items, min_match)), items)
+    tiled = _tile(blocks.join(distinct.select("suspect", "excerpts"), "suspect"), min_match)
     rows = suspects.select("doc_id", "text_hash", "suspect", "starts").distinct()
     in_document = """transform(tiles, tile -> named_struct(
         'item_word', tile.item_word, 'words', tile.words,
         'start', starts[tile.excerpt] + tile.start, 'end', starts[tile.excerpt] + tile.end))"""
-    return rows.join(_tile(pairs, min_match), "suspect").selectExpr(
+    return HotKeys.find(suspects, ["suspect"]).join(rows, tiled).selectExpr(
         "doc_id", "text_hash", "item_id", "coverage", f"CAST({in_document} AS {_TILES}) AS tiles"
     )
 
@@ -283,39 +282,80 @@ def _candidates(suspects: DataFrame, items: DataFrame, min_match: int) -> DataFr
     )
 
 
-def _tile(pairs: DataFrame, min_match: int) -> DataFrame:
+def _item_blocks(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each `suspect` with its candidate `items`, in as many rows as keeps those lists short."""
+    pairs = salted_join(candidates, items.drop("seeds"), ["item"])
+    place = F.row_number().over(Window.partitionBy("suspect").orderBy("item"))
+    return (
+        pairs.withColumn("block", F.ceil(place / _ITEMS_PER_BLOCK))
+        .groupBy("suspect", "block")
+        .agg(F.collect_list(F.struct("item_id", "text", "needed")).alias("items"))
+        .drop("block")
+    )
+
+
+def _tile(blocks: DataFrame, min_match: int) -> DataFrame:
     """Tile each pair, and keep it if it has the words needed. Places are within the excerpts."""
     tile_fields = ("item_word", "words", "excerpt", "start", "end")
-    tiles_type = pa.list_(pa.struct([(name, pa.int32()) for name in tile_fields]))
+    columns = {
+        "suspect": pa.binary(),
+        "item_id": pa.int64(),
+        "coverage": pa.float64(),
+        "tiles": pa.list_(pa.struct([(name, pa.int32()) for name in tile_fields])),
+    }
+
+    def overlaps(block: dict) -> Iterator[dict]:
+        excerpts = _IndexedExcerpts(block["excerpts"], min_match)
+        for item in block["items"]:
+            words = _Words.of([item["text"]])
+            tiles = excerpts.tiles(words)
+            if (covered := sum(tile[1] for tile in tiles)) >= item["needed"]:
+                coverage = covered / len(words.starts)
+                yield dict(zip(columns, (block["suspect"], item["item_id"], coverage, tiles)))
 
     def tile(batches: Batches) -> Batches:
         for batch in batches:
-            texts = zip(batch["text"].to_pylist(), batch["excerpts"].to_pylist())
-            lengths, tiles = zip(*(_tile_pair(*pair, min_match) for pair in texts))
-            covered = np.array([sum(tile[1] for tile in some) for some in tiles])
-            result = batch.select(["suspect", "item_id"])
-            result = result.append_column("coverage", pa.array(covered / lengths))
-            result = result.append_column("tiles", pa.array(tiles, tiles_type))
-            yield result.filter(covered >= batch["needed"].to_numpy())
+            found = [overlap for block in batch.to_pylist() for overlap in overlaps(block)]
+            yield pa.RecordBatch.from_pylist(found, pa.schema(columns))
 
     fields = ", ".join(f"{name}: INT" for name in tile_fields)
     schema = f"suspect BINARY, item_id LONG, coverage DOUBLE, tiles ARRAY<STRUCT<{fields}>>"
-    return map_batches(pairs, tile, schema)
-
-
-def _tile_pair(item: str, excerpts: list[str], min_match: int) -> tuple[int, list[tuple]]:
-    """The number of words in the item, and its tiles."""
-    item_words = _Words.of([item]).spelled()
-    words = _Words.of(excerpts)
-    spelled = words.spelled()
-    # A gap follows each excerpt, so that no tile spans two.
-    numbers = [n for a, b in pairwise(words.first_words.data) for n in (*range(a, b), None)]
-    text = [None if number is None else spelled[number] for number in numbers]
-    tiles = []
-    for item_word, text_word, length in greedy_tiles(item_words, text, min_match):
-        first = numbers[text_word]
-        excerpt = np.searchsorted(words.first_words, first, "right") - 1
-        origin = words.text_starts[excerpt]
-        start, end = words.starts[first] - origin, words.ends[first + length - 1] - origin
-        tiles.append((item_word, length, excerpt, start, end))
-    return len(item_words), tiles
+    return map_batches(blocks, tile, schema)
+
+
+class _IndexedExcerpts:
+    """A document's excerpts, sorted by seed, so that each item is tiled only where it can match.
+
+    Without that, a document that holds a whole benchmark would be scanned in full for every item.
+    """
+
+    def __init__(self, excerpts: list[str], min_match: int) -> None:
+        self._min_match = min_match
+        self._words = _Words.of(excerpts)
+        self._spelled = self._words.spelled()
+        self._excerpt_of = owners(self._words.first_words)
+        firsts, seeds = self._words.seeds(min_match)
+        order = np.argsort(seeds)
+        self._firsts, self._seeds = firsts[order], seeds[order]
+
+    def tiles(self, item: _Words) -> list[tuple]:
+        """Each tile's first word in the item, its length, its excerpt and its span there."""
+        words, numbers = self._words, self._under_seeds_of(item)
+        text = [self._spelled[number] if number >= 0 else None for number in numbers]
+        tiles = []
+        for item_word, text_word, length in greedy_tiles(item.spelled(), text, self._min_match):
+            first = numbers[text_word]
+            excerpt = self._excerpt_of[first]
+            origin = words.text_starts[excerpt]
+            start, end = words.starts[first] - origin, words.ends[first + length - 1] - origin
+            tiles.append((item_word, length, excerpt, start, end))
+        return tiles
+
+    def _under_seeds_of(self, item: _Words) -> list[int]:
+        """The numbers of those words in order, with -1 wherever no tile may run on."""
+        wanted = np.unique(item.seeds(self._min_match)[1])
+        low, high = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        firsts = self._firsts[ranges(low, high - low)]
+        numbers = np.unique(firsts[:, None] + np.arange(self._min_match))
+        apart = (np.diff(numbers) > 1) | (np.diff(self._excerpt_of[numbers]) > 0)
+        return np.insert(numbers, np.flatnonzero(apart) + 1, -1).tolist()
