@@ -91,6 +91,17 @@ def test_odd_rows_get_the_scores_of_the_formula(spark, model):
         assert by_id[doc_id] == [*unigram_figures(text, counts), pytest.approx(score), perplexity]
 
 
+def test_a_frequent_word_too_long_for_the_lexicon_is_spread(spark, join_shares):
+    texts = [f"word{n} other{n} {'=' * 80}" for n in range(600)]
+    docs, counts = documents(spark, enumerate(texts)), Counter(tokens_of(" ".join(texts)))
+    counts[END] = len(texts)
+    scores = score_documents(docs, fit_class_model(docs, passes=0, max_own_terms=1, lexicon_size=1))
+    assert {row[0]: row[1:5] for row in rows_of(scores)} == {
+        n: unigram_figures(text, counts) for n, text in enumerate(texts)
+    }
+    assert join_shares["word"] < 0.25
+
+
 def test_word_order_matters_to_the_class_model_alone(spark, model):
     text = sentences(2, 5)
     docs = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])

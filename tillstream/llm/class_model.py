@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import Batches, map_batches, offsets_of, text_chunks, unpack
 from tillstream.llm.word_classes import MAX_TERMS, WordClasses, count_neighbours, exchange
 from tillstream.llm.words import END, MIXER, ended_words
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize
 
 _ENDING_BYTES = 3
@@ -155,9 +156,10 @@ def score_documents(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     tallies = _tally_frequent_words(docs, model).withColumn("row", F.monotonically_increasing_id())
     # The row numbers become stable by being stored.
     tallies = materialize(tallies)
+    # A word outside the lexicon can still be common: if it is long, or was rare only in training.
+    occurrences = tallies.select("row", F.explode("rare_words").alias("word"))
     rare = (
-        tallies.select("row", F.explode("rare_words").alias("word"))
-        .join(model.vocabulary, "word")
+        salted_join(occurrences, model.vocabulary, ["word"])
         .groupBy("row")
         .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_counts"))
     )
