@@ -35,6 +35,21 @@ def test_the_pairs_of_one_giant_order_are_never_formed(spark):
     assert sorted(rows_of(pairs)) == [("p1", "p2", 2, 1.0, 1.5), ("p2", "p1", 2, 1.0, 1.5)]
 
 
+def test_a_product_that_is_in_every_order_is_spread(spark, join_shares):
+    orders = [["m", f"{letter}{number}"] for letter in "az" for number in range(300)] * 2
+    pairs = bought_together(basket_events(spark, "purchase", orders))
+    expected = {(*pair, 2) for order in orders for pair in permutations(order)}
+    found = rows_of(pairs, "product_id", "other_product_id", "shared_orders")
+    assert sorted(found) == sorted(expected)
+    assert max(join_shares[key] for key in ("product_id", "a", "b")) < 0.25
+
+
+def test_a_product_that_is_in_every_cart_is_spread(spark, join_shares):
+    carts = [["m", f"p{number}"] for number in range(200)] * 3
+    assert frequent_sets(basket_events(spark, "add_to_cart", carts)).count() == 1 + 200 + 200
+    assert join_shares["product_id"] < 0.25
+
+
 def test_frequent_sets_equal_brute_force_at_the_threshold(spark):
     rng = random.Random(9)
     baskets = [rng.choices("abcdefg", k=rng.randint(1, 7)) for _ in range(90)]

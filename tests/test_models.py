@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import event, events, frame, rows_of
+from tests.support import HOUR, event, events, frame, rows_of
 from tillstream.functions.clock import midnight
 from tillstream.functions.measures import IS_SHOPPING
 from tillstream.models.automation import score_automation
@@ -105,6 +105,16 @@ def test_orders_are_scored_from_their_first_moment_and_the_past(spark):
     assert dict(rows_of(scored, "order_id", "delayed")) == {"x": False, "y": True, "z": False}
 
 
+def test_a_category_with_a_third_of_all_orders_is_spread(spark, join_shares):
+    categories = [f"c{n % 150}" if n % 3 else "hot" for n in range(900)]
+    orders = [
+        event("purchase", 100 * n, order_id=f"o{n}", category=category)
+        for n, category in enumerate(categories)
+    ]
+    assert score_orders(events(spark, orders), "2025-03-11").count() == 900 - 12 * HOUR // 100
+    assert join_shares["category"] < 0.25
+
+
 def products_by_user(rows):
     touched = defaultdict(set)
     for user, product in rows_of(rows.where(IS_SHOPPING).select("user_id", "product_id").dropna()):

@@ -7,6 +7,7 @@ from tillstream.functions.clock import SECONDS_PER_DAY, midnight
 from tillstream.functions.measures import IS_PURCHASE, category_or_unknown
 from tillstream.models.classifier import learn_probability, overall_rate, smoothed_log_odds
 from tillstream.operators.orders import status_updates
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize
 
 # Delays take some days to be reported, so the last orders before the cut look safer than they
@@ -27,7 +28,7 @@ def score_orders(events: DataFrame, cut_day: str) -> DataFrame:
     )
     category_odds = smoothed_log_odds("delays", "orders", "rate", 30)
     orders = materialize(
-        contents.join(categories, "category", "left")
+        salted_join(contents, categories, ["category"], "left")
         .withColumn("rate", overall_rate(training, "known_delayed"))
         .groupBy("order_id", "ordered_at", "delayed", "known_delayed", "trains", "unobserved")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_SHOPPING, category_or_unknown
 from tillstream.operators.ordered import number_rows
-from tillstream.operators.skew import count_up_to, salted_join
+from tillstream.operators.skew import HotKeys, count_up_to, salted_join
 from tillstream.scratch import materialize
 
 
@@ -74,14 +74,10 @@ class TasteModel:
     def hits(self, later_events: DataFrame) -> Hits:
         """Test the lists on later events, beside lists of simply the most popular products."""
         pair = ["user_id", "product_id"]
-        new = (
-            _shopping(later_events)
-            .select(pair)
-            .distinct()
-            .join(self._seen, pair, "left_anti")
-            .join(self._products, "product_id", "left_semi")
-            .join(self._tastes, "user_id", "left_semi")
-        )
+        touched = _shopping(later_events).select(pair).distinct()
+        unseen = materialize(touched.join(self._seen, pair, "left_anti"))
+        known = salted_join(unseen, self._products, ["product_id"], "left_semi")
+        new = HotKeys.find(unseen, ["user_id"]).join(known, self._tastes, "left_semi")
         popular = self._best_unseen(self._popular.withColumnRenamed("users", "score"))
         per_user = (
             new.join(self.recommendations.selectExpr(*pair, "1 AS model"), pair, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_CART, IS_PURCHASE
-from tillstream.operators.skew import HotKeys
+from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.scratch import materialize
 
 # An order with more products than this is paired up in several tasks.
@@ -28,14 +28,11 @@ def bought_together(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest"))
         .where("orders >= 2")
     )
-    remaining = (
-        items.where("size >= 2").join(products, "product_id").where("order_id != largest.order_id")
-    )
-    candidates = (
-        _count_pairs(remaining)
-        .join(products.toDF("a", "orders_a", "largest_a"), "a")
-        .join(products.toDF("b", "orders_b", "largest_b"), "b")
-    )
+    pairable = salted_join(items.where("size >= 2"), products, ["product_id"])
+    candidates = counted = materialize(_count_pairs(pairable.where("order_id != largest.order_id")))
+    for side in "ab":
+        of_side = products.toDF(side, f"orders_{side}", f"largest_{side}")
+        candidates = HotKeys.find(counted, [side]).join(candidates, of_side)
     # The order that may have escaped is the lesser of the two largest: is the other product in it?
     pairs = (
         candidates.selectExpr(
@@ -94,7 +91,7 @@ def frequent_sets(events: DataFrame, min_baskets: int = 3, one_in: int = 1000) -
     # Rare products are in no frequent set. Without them, even a crawler's basket is short.
     frequent = materialize(carted.groupBy("product_id").count().where(F.col("count") >= needed))
     baskets = (
-        carted.join(frequent, "product_id", "left_semi")
+        salted_join(carted, frequent, ["product_id"], "left_semi")
         .groupBy("session_id")
         .agg(F.collect_list("product_id").alias("items"))
         .select("items")
