@@ -71,6 +71,45 @@ def test_the_shape_of_a_page_is_enough_where_its_names_say_nothing(spark):
     assert extracted(spark, pages) == [" ".join(["Big news of today", *paragraphs])] * 4
 
 
+def test_a_headline_stays_in_whatever_wraps_it(spark):
+    body = f"<p>{FIRST}</p><p>{SECOND}</p>"
+    comments = f'<div class="comments"><header><h1>Replies</h1></header>{prose(3, 90)}</div>'
+    layouts = [
+        f"<article><header><h2>Big news of today</h2></header>{body}</article>",
+        f"<article><div><header><h1>Big news of today</h1></header>{body}</div>{comments}",
+        f'<div><div class="entry-header"><h1>Big news of today</h1></div><div>{body}</div></div>',
+        f"<div><h2>Big news of today</h2><div>{body}</div></div>",
+    ]
+    pages = [f"<header><h1>Site</h1>{LINKS}</header>{layout}" for layout in layouts]
+    assert extracted(spark, pages) == [f"Big news of today {FIRST} {SECOND}"] * len(pages)
+
+
+def test_unnamed_snippets_after_an_article_go_but_its_sequel_stays(spark):
+    article = f"<div><h1>Big news</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
+    comment = f"<div><p>Sam wrote:</p><p>{prose(3, 60)}</p></div>"
+    tails = [f"<div>{prose(4, 60)}</div>", f"<div><h3>Replies</h3>{comment * 5}</div>"]
+    sequel = f"<div><p>{FIRST}</p><p>{FIRST}</p></div>"
+    text = f"Big news {FIRST} {SECOND}"
+    pages = [f"<body>{article}{tail}</body>" for tail in (*tails, sequel)]
+    assert extracted(spark, pages) == [text, text, f"{text} {FIRST} {FIRST}"]
+
+
+def test_a_lede_and_a_short_last_section_stay(spark):
+    bulk = prose(3, 400)
+    pages = [
+        f"<div><h1>Big news</h1><p>{FIRST}</p><div><h2>More</h2><p>{bulk}</p></div></div>",
+        f"<main><section><h1>Big news</h1><p>{bulk}</section><section><p>{FIRST}</section></main>",
+    ]
+    assert extracted(spark, pages) == [f"Big news {FIRST} More {bulk}", f"Big news {bulk} {FIRST}"]
+
+
+def test_furniture_is_also_known_by_microdata_accessible_names_and_styles(spark):
+    signs = ['itemprop="comment"', 'aria-label="Advertisement"', 'style="Visibility: hidden"']
+    kept = f'<p>{FIRST} <a aria-label="the share price">rose</a></p>'
+    pages = [f"<article>{kept}<div {sign}>{SECOND}</div></article>" for sign in signs]
+    assert extracted(spark, pages) == [f"{FIRST} rose"] * len(signs)
+
+
 def test_markup_is_read_as_a_browser_would(spark):
     page = """<title>Tab</title><SCRIPT>if (a<b) "</p>"</SCRIPT><article><header><h1>T</h1></header>
         <p title="a > b">W<b>or</b>d &amp;amp; &#233;&eacute;&#x1F600; 1 < 2<br>next<!-- <p>no -->

@@ -3,7 +3,8 @@
 A kind is a setting and a name: that of the tag, or for text `#` and its block or `#link`. Markup
 gives the settings `aside` within page furniture, `article` within the page's article, and `rest`
 outside that or its main element. Where it says nothing, the setting is the token's zone: `core`
-within the element that holds most of the prose, and `margin` elsewhere.
+within the element that holds most of the prose, and `margin` elsewhere. Around a core with a
+heading of its own, only running text counts as margin, and scattered snippets are `rest` too.
 """
 
 import re
@@ -42,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
 _MENU_LINKS = 3
 # A headline with its byline and the like has no more words than this.
 _HEADING_WORDS = 40
+# A block with no more words than this is a label, such as a commenter's name, and no paragraph.
+_LABEL_WORDS = 6
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -52,8 +55,11 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A class such as has-sidebar or tag-social describes the content, and does not name furniture.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+# A class such as has-sidebar or entry-header describes the content, and does not name furniture.
+_DESCRIPTION = re.compile(
+    r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|^(?:article|entry|post|story)[-_]*[hH]eader$"
+)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -78,6 +84,10 @@ class _Element:
     # 'article' or 'main' if it says that it is the content.
     landmark: str | None = None
     has_headline: bool = False
+    # Like `has_headline`, but a second-level heading counts too.
+    has_heading: bool = False
+    # Whether it is a landmark, or lies in one with no furniture between them.
+    in_landmark: bool = False
     words: int = 0
     linked_words: int = 0
     links: int = 0
@@ -176,17 +186,22 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
     furniture = frozenset() if name in ("html", "body", "main") else hints
     landmark = name if name in ("article", "main") else landmark
     container = None if name in _CONTAINERS else parent.container or parent
-    return _Element(name, parent, container, text_kind, furniture, landmark, name == "h1")
+    headings = name == "h1", name in ("h1", "h2")
+    in_landmark = bool(landmark) or (parent.in_landmark and not furniture)
+    return _Element(name, parent, container, text_kind, furniture, landmark, *headings, in_landmark)
 
 
 @lru_cache(maxsize=256)
 def _read_attributes(attributes: str) -> tuple[frozenset[str], str | None]:
     """The signs that an element is furniture, and the landmark that its role makes it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    # A longer accessible name is free text, in which any word may occur.
+    if len(spoken := values.get("aria-label", "").split()) == 1:
+        labels += spoken
     names = " ".join(label for label in labels if not _DESCRIPTION.search(label))
     hints = _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
-    if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         hints |= {"hidden"}
     return hints, role if (role := values.get("role")) in ("article", "main") else None
 
@@ -208,7 +223,7 @@ def _find_furniture(elements: list[_Element]) -> None:
         if is_content or element in wrappers:
             element.furniture = frozenset()
             wrappers.add(parent)
-        elif element.furniture == {"header"} and element.has_headline and parent.landmark:
+        elif element.furniture == {"header"} and element.has_heading and parent.in_landmark:
             element.furniture = frozenset()
         elif element.links >= _MENU_LINKS and element.linked_words > 0.8 * element.words:
             element.furniture |= {"menu"}
@@ -217,6 +232,7 @@ def _find_furniture(elements: list[_Element]) -> None:
             parent.linked_words += element.linked_words
             parent.links += element.links + (element.name == "a")
             parent.has_headline |= element.has_headline
+            parent.has_heading |= element.has_heading
 
 
 def _assign_settings(elements: list[_Element], parts: list[_Part]) -> None:
@@ -243,10 +259,27 @@ def _assign_settings(elements: list[_Element], parts: list[_Part]) -> None:
             element.setting = "article" if element.landmark == "article" else None
         elif element.name == element.setting == "article" and 2 * element.words < content.words:
             element.setting = "aside"
+    if core.has_heading:
+        _set_snippets_apart(visible, core)
+
+
+def _set_snippets_apart(visible: list[_Element], core: _Element) -> None:
+    """An article may go on outside its core: in a like section, or in paragraphs that adjoin."""
+    paragraphs = Counter(
+        element.container
+        for element in visible
+        if element.name == "h2" or (element.name == "p" and element.words > _LABEL_WORDS)
+    )
+    # Unless the core holds the headline, what comes before it may be the lede.
+    for element in visible if core.has_headline else visible[visible.index(core) :]:
+        group = element.container or element
+        is_next_section = group.name == core.name == "section" and group.parent is core.parent
+        if element.zone == "margin" and paragraphs[group] < 2 and not is_next_section:
+            element.setting = element.setting or "rest"
 
 
 def _find_core(visible: list[_Element], parts: list[_Part]) -> _Element:
-    """The element with the most prose, or one around it that adds little but the headline."""
+    """The element with the most prose, or one around it that adds little but headline and lede."""
     for element, _, words in parts:
         if words and not element.setting and element.text_kind != "#link":
             container = element.container or element
@@ -254,9 +287,11 @@ def _find_core(visible: list[_Element], parts: list[_Part]) -> _Element:
             if container.parent:
                 (container.parent.container or container.parent).prose += words / 3
     core = max(visible, key=lambda element: element.prose * (1 + element.has_headline))
-    wider = next((element for element in _lineage(core) if element.has_headline), core)
-    is_tight = wider.name not in ("", "html", "body") and wider.words <= core.words + _HEADING_WORDS
-    return wider if is_tight else core
+    earlier = visible[: visible.index(core)]
+    lede = sum(e.words for e in earlier if e.name == "p" and e.parent is core.parent)
+    most = core.words + lede + _HEADING_WORDS
+    tight = [e for e in _lineage(core) if e.name not in ("", "html", "body") and e.words <= most]
+    return max([core, *tight], key=lambda element: (element.has_headline, element.has_heading))
 
 
 def _lineage(element: _Element | None) -> Iterator[_Element]:
