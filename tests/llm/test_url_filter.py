@@ -58,6 +58,13 @@ def test_verdicts_match_brute_force_however_the_rules_are_held(spark, settings):
     assert (index.shard_files is None) == ("max_shipped_bytes" in settings)
 
 
+def test_a_joined_list_spreads_the_domain_of_all_urls(spark, join_shares):
+    index = build_rule_index(frame(spark, RULES, [("b", "/", "block")]), max_shipped_bytes=0)
+    pages = frame(spark, "url STRING", [(f"h://a{number}.b/x",) for number in range(600)])
+    assert bag_of(judge_urls(pages, index), "rule", "verdict") == {("b/", "block"): 600}
+    assert join_shares["rule"] < 0.25
+
+
 def test_equal_digests_are_told_apart_by_their_text(tmp_path):
     rules = pa.table({"digest": [7, -3, 7, 7], "rule": list("abcd"), "blocks": [True] * 4})
     (tmp_path / "shard").write_bytes(DigestArray.file_content(rules))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.batches import ship_library
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize, materialize_observing, scratch_folder
 from tillstream.sources.files import write_file
 
@@ -231,5 +232,7 @@ def _join_rules(parts: DataFrame, index: RuleIndex) -> DataFrame:
     places = parts.select("host", "path").distinct()
     possible = places.select("*", F.posexplode(rule_texts("host", "path")).alias("order", "rule"))
     first = F.min_by(F.struct("rule", "blocks"), "order").alias("found")
-    winners = possible.join(index.rules, "rule").groupBy("host", "path").agg(first)
+    # Every URL asks for its top-level domain, so a few texts make up much of this table.
+    listed = salted_join(materialize(possible), index.rules, ["rule"])
+    winners = listed.groupBy("host", "path").agg(first)
     return parts.join(materialize(winners), ["host", "path"], "left")
