@@ -46,6 +46,13 @@ def test_usual_and_unknown_speakers_get_their_roles(model, marker, names, gap):
     assert model.turns(written(marker, names, gap)) == CHAT
 
 
+@pytest.mark.parametrize(
+    "template", ["<|{}|>\n{}</s>", "<|{}|>\n{}\n<|end|>", "<start_of_turn>{}\n{}<end_of_turn>"]
+)
+def test_the_closing_tokens_of_other_templates_are_no_content(model, template):
+    assert model.turns("\n".join(template.format(*turn) for turn in CHAT)) == CHAT
+
+
 def test_a_lost_marker_is_restored(model):
     transcript = written("{}: ", ("User", "Assistant"), "\n\n").replace("Assistant: Heat", "Heat")
     assert model.turns(transcript) == CHAT

@@ -36,6 +36,7 @@ _USUAL_NAMES = (
 _NAME = r"([^\W\d_]\w{0,19}(?: \w{1,20})?)"
 _MARKER_STYLES = (
     rf"<\|im_start\|>{_NAME}",
+    rf"<start_of_turn>{_NAME}",
     rf"<\|{_NAME}\|>",
     rf"<{_NAME}>",
     rf"\[{_NAME}\]:?",
@@ -45,6 +46,8 @@ _MARKER_STYLES = (
 )
 _MARKER = re.compile(rf"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?(?:{'|'.join(_MARKER_STYLES)}) ?")
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
+# The tokens with which common chat templates close a turn.
+_CLOSERS = (_TURN_END, "<|end|>", "<end_of_turn>", "</s>")
 
 # State 2 * role opens a turn, and the next state continues it.
 _STATES = 2 * len(ROLES)
@@ -76,7 +79,7 @@ class RoleModel:
     emissions: np.ndarray
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """The role and the content of each turn, without its marker and outer white space."""
+        """The role and the content of each turn, without its markers and outer white space."""
         if not transcript.strip():
             return []
         lines = transcript.strip().split("\n")
@@ -88,7 +91,7 @@ class RoleModel:
                 turns[-1][1].append(line)
             else:
                 turns.append((ROLES[state // 2], [line[content_start:]]))
-        contents = ("\n".join(lines).strip().removesuffix(_TURN_END) for _, lines in turns)
+        contents = (_without_closer("\n".join(lines).strip()) for _, lines in turns)
         return [(role, content.rstrip()) for (role, _), content in zip(turns, contents)]
 
 
@@ -179,7 +182,7 @@ def _line_features(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
             echo = 1 if speaker == last_speaker else 2 if mentions[speaker] > 1 else 3
             name = 1 + zlib.crc32(speaker.encode()) % (_NAME_HASHES - 1)
             last_speaker = speaker
-        content = line[content_starts[number] :].rstrip().removesuffix(_TURN_END)
+        content = _without_closer(line[content_starts[number] :].rstrip())
         shape = 4 if in_code[number] else {"": 0, "?": 1, ".": 2}.get(content[-1:], 3)
         length = min(len(content).bit_length() // 3, 3)
         features.append((style, gap, shape, length, number == len(lines) - 1, echo, name))
@@ -187,13 +190,17 @@ def _line_features(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
     return np.array(features) + _FEATURE_STARTS[:-1], content_starts
 
 
+def _without_closer(content: str) -> str:
+    return content.rpartition("<")[0] if content.endswith(_CLOSERS) else content
+
+
 def _find_markers(lines: Sequence[str]) -> tuple[list[re.Match | None], list[bool]]:
     """Each line's marker, and whether it lies in a fenced block of code, which has no markers."""
     fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
     in_code = [False] * len(lines)
     for first, last in zip(fences[::2], fences[1::2]):
         in_code[first + 1 : last + 1] = [True] * (last - first)
-    closed = (code or line.startswith(_TURN_END) for line, code in zip(lines, in_code))
+    closed = (code or line.startswith(_CLOSERS) for line, code in zip(lines, in_code))
     return [None if skip else _MARKER.match(line) for line, skip in zip(lines, closed)], in_code
 
 
