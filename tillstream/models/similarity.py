@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import IS_SHOPPING
-from tillstream.operators.ordered import number_rows
+from tillstream.models.neighbours import nearest_neighbours
 from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.scratch import materialize, materialize_observing
 
@@ -14,15 +14,14 @@ _AXES = [f"x{axis}" for axis in range(32)]
 _PASSES = 3
 # Unrelated vectors reach this cosine by chance: it is two standard deviations.
 _CHANCE_COSINE = 2 / math.sqrt(len(_AXES))
-_HASH_TABLES = 8
-_BUCKET_SIZE = 16
 
 
 def similar_products(events: DataFrame, limit: int = 5, min_sessions: int = 5) -> DataFrame:
     """For each product of at least `min_sessions` sessions, the most similar other such products.
 
     `similarity` is the cosine of two `product_vectors`, or 0 if chance could explain it. A list
-    that is too short is filled up with the most popular products, at similarity 0.
+    that is too short is filled up with the most popular products, at similarity 0. The search is
+    approximate: it widens until it finds 99% of the true best partners of a sample of products.
     """
     touched = materialize(
         events.where(IS_SHOPPING).select("session_id", "product_id").dropna().distinct()
@@ -33,7 +32,7 @@ def similar_products(events: DataFrame, limit: int = 5, min_sessions: int = 5) -
         .where(F.col("sessions") >= min_sessions)
     )
     kept = salted_join(touched, eligible, ["product_id"], "left_semi")
-    alike = _neighbours(product_vectors(materialize(kept)))
+    alike = _neighbours(product_vectors(materialize(kept)), limit)
     favourites = eligible.orderBy(F.desc("sessions"), "product_id").take(limit + 1)
     fillers = eligible.select(
         "product_id",
@@ -99,31 +98,7 @@ def _normalised(products: DataFrame, components: list[str]) -> DataFrame:
     )
 
 
-def _neighbours(vectors: DataFrame) -> DataFrame:
-    """The products that share or adjoin a bucket in any hash table, with their cosine.
-
-    A table orders the products by the signs of their components, from a different axis on. Buckets
-    are runs of a fixed size in that order, so a crowd of like products is split, and not cut off.
-    """
-    signs = ", ".join(f"if({axis} > 0, '1', '0')" for axis in _AXES)
-    first_axes = f"sequence(1, {len(_AXES)}, {len(_AXES) // _HASH_TABLES})"
-    hashed = materialize(
-        vectors.selectExpr("product_id", f"array({', '.join(_AXES)}) v", f"concat({signs}) signs")
-    ).withColumn("axis", F.explode(F.expr(first_axes)))
-    order = ["substr(signs || signs, axis)", "v[axis - 1]", "product_id"]
-    placed = materialize(
-        number_rows(hashed, ["axis"], order, "place").selectExpr(
-            "axis", f"place div {_BUCKET_SIZE} AS bucket", "product_id", "v"
-        )
-    )
-    others = placed.toDF("axis", "bucket", "similar_product_id", "w")
-    return (
-        placed.withColumn("bucket", F.expr("explode(sequence(bucket - 1, bucket + 1))"))
-        .join(others, ["axis", "bucket"])
-        .select("product_id", "similar_product_id", _cosine().alias("similarity"))
-        .where(F.col("similarity") > _CHANCE_COSINE)
-    )
-
-
-def _cosine() -> Column:
-    return F.expr(" + ".join(f"v[{axis}] * w[{axis}]" for axis in range(len(_AXES))))
+def _neighbours(vectors: DataFrame, limit: int) -> DataFrame:
+    points = vectors.selectExpr("product_id AS id", f"array({', '.join(_AXES)}) AS vector")
+    pairs = nearest_neighbours(points, limit, _CHANCE_COSINE)
+    return pairs.toDF("product_id", "similar_product_id", "similarity")
