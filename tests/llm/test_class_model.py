@@ -102,6 +102,38 @@ def test_a_frequent_word_too_long_for_the_lexicon_is_spread(spark, join_shares):
     assert join_shares["word"] < 0.25
 
 
+def test_every_word_that_reaches_the_least_count_is_a_term_of_its_own(spark):
+    text = " ".join(f"{n}ing" for n in range(70_000))
+    model = fit_class_model(documents(spark, enumerate([text] * 10 + ["seldom"])), passes=0)
+    assert model.lexicon.value.own_terms == 1 + 70_000
+    found = dict(rows_of(classes_of_words(model), "word", "word_class"))
+    expected = np.zeros((64, 64))
+    for some, copies in ((text, 10), ("seldom", 1)):
+        for pair in pairwise(found[token] for token in [END, *tokens_of(some)]):
+            expected[pair] += copies
+    assert (model.classes.bigrams == expected).all()
+
+
+def test_words_outside_the_lexicon_are_classed_and_scored_by_their_own_contexts(spark):
+    # All words of this made-up text end alike, and two are too long for any lexicon.
+    spelling = {word: f"{word}ing" for kind in KINDS for word in kind}
+    spelling |= {word: f"{word * 30}ing" for word in ("cat", "runs")}
+    texts = [" ".join(map(spelling.get, sentences(n, 10).split())) + f" odd{n}" for n in range(60)]
+    docs = documents(spark, enumerate([*texts, "", "odd1"])).repartition(3)
+    few, many = (fit_class_model(docs, classes=6, lexicon_size=size) for size in (2, 1000))
+    found = dict(rows_of(classes_of_words(few), "word", "word_class"))
+    assert found == dict(rows_of(classes_of_words(many), "word", "word_class"))
+    classes = [{found[spelling[word]] for word in kind} for kind in KINDS]
+    assert all(a.isdisjoint(b) for a, b in pairwise([*classes, classes[0]]))
+
+    counts, steps = dict(rows_of(few.vocabulary)), few.transitions() / few.emission_totals()
+    scores = dict(rows_of(score_documents(docs, few), "doc_id", "score"))
+    for n, text in enumerate(texts):
+        pairs = pairwise([END, *tokens_of(text)])
+        chances = (steps[found[a], found[b]] * (counts[b] + 1) for a, b in pairs)
+        assert scores[n] == pytest.approx(sum(map(math.log10, chances)))
+
+
 def test_word_order_matters_to_the_class_model_alone(spark, model):
     text = sentences(2, 5)
     docs = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])

@@ -91,3 +91,16 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     byte_offsets = offsets.astype(np.int64) * values.itemsize
     buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def compress(values: np.ndarray, dtype: str) -> bytes:
+    """Mostly small numbers in few bytes: their first bytes are stored together, then the second."""
+    planes = values.astype(dtype, copy=False).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T
+    return planes.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(data: bytes, dtype: str) -> np.ndarray:
+    """The inverse of `compress`."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(list(planes), axis=1).view(dtype).ravel()

@@ -5,7 +5,8 @@
 Every word of the training texts keeps its exact count, in a table of any size. What exchange
 clustering moves between classes are terms: a frequent word is a term of its own, and rarer words,
 whose few contexts would only be memorised, form one term with all that end alike. So any word has
-a class, even one that training never saw.
+a class, even one that training never saw. Tasks hold only the commonest words; the terms and counts
+of all others come from joins.
 """
 
 from collections.abc import Iterator
@@ -18,27 +19,44 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import Batches, map_batches, offsets_of, text_chunks, unpack
-from tillstream.llm.word_classes import MAX_TERMS, WordClasses, count_neighbours, exchange
+from tillstream.llm.batches import (
+    Batches,
+    compress,
+    decompress,
+    map_batches,
+    offsets_of,
+    pack,
+    runs_of_size,
+    text_chunks,
+    unpack,
+)
+from tillstream.llm.word_classes import WordClasses, count_neighbours, exchange
 from tillstream.llm.words import END, MIXER, ended_words
+from tillstream.operators.ordered import number_rows
 from tillstream.operators.skew import salted_join
-from tillstream.scratch import materialize
+from tillstream.scratch import materialize, materialize_observing
 
 _ENDING_BYTES = 3
 _ENDING_BITS = 11
 _LONGEST_FREQUENT_WORD = 64
 _CHUNK_BYTES = 1 << 22
+_TOKENS_AT_ONCE = 1 << 20
+
+# Among the words of a row that the lexicon lacks, the places and terms of those with their own.
+_OWN_TERMS = "collect_list(struct(place, term)) FILTER (WHERE term IS NOT NULL) AS own"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """`END` and the most frequent words in descending order, with their training counts.
 
-    The first `own_terms` are terms of their own. The terms of the endings are numbered after them.
+    The first `held_terms` are terms of their own, of `own_terms` in the whole vocabulary. The terms
+    of the endings are numbered after all those.
     """
 
     words: pa.Array
     counts: np.ndarray
+    held_terms: int
     own_terms: int
 
     @property
@@ -47,9 +65,9 @@ class Lexicon:
         return self.own_terms + (1 << _ENDING_BITS)
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon, or -1, and its term."""
+        """Each word's place in the lexicon, or -1, and its term, or else that of its ending."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        tied = np.flatnonzero((places < 0) | (places >= self.own_terms))
+        tied = np.flatnonzero((places < 0) | (places >= self.held_terms))
         data, offsets = unpack(words)
         starts, ends = offsets[tied], offsets[tied + 1]
         ending = np.zeros(len(tied), np.uint64)
@@ -66,12 +84,14 @@ class ClassBigramModel:
 
     Attributes:
         vocabulary: Every training `word` with its `count`.
+        own_words: Every `word` that is a term of its own, with that `term`.
         lexicon: The `Lexicon` that tasks hold, which spares its words any shuffle.
         classes: The result of exchange clustering.
         class_words: The number of distinct training words in each class.
     """
 
     vocabulary: DataFrame
+    own_words: DataFrame
     lexicon: Broadcast
     classes: WordClasses
     class_words: np.ndarray
@@ -99,7 +119,7 @@ def fit_class_model(
     classes: int = 64,
     passes: int = 8,
     min_count: int = 10,
-    max_own_terms: int = 8192,
+    max_own_terms: int | None = None,
     lexicon_size: int = 1 << 18,
 ) -> ClassBigramModel:
     """Count the words and bigrams of every `text`, and cluster the words into classes.
@@ -107,40 +127,39 @@ def fit_class_model(
     Args:
         classes: How many classes to form, that of the end of a text included.
         passes: The most passes of exchange clustering.
-        min_count: A word needs this many occurrences to be a term of its own.
-        max_own_terms: Only the most frequent of those words are. The rest move with their ending.
+        min_count: Every word with this many occurrences is a term of its own.
+        max_own_terms: For a deliberately coarser model: only so many of those words are.
         lexicon_size: How many words of up to 64 bytes are broadcast with their counts. The others
             are looked up by a join, so this changes no result.
 
     A null or empty text is just an end token, and repeated rows count again. Words of equal count
     rank by their text. With no documents, all words are unknown and equally likely.
     """
-    if max_own_terms + (1 << _ENDING_BITS) >= MAX_TERMS:
-        raise ValueError(f"there is room for fewer than {MAX_TERMS - (1 << _ENDING_BITS)} terms")
     texts = docs.selectExpr("string(text)")
     partial_counts = map_batches(texts, _count_words, "word STRING, count BIGINT")
-    vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    words, counts = _most_frequent(vocabulary, max(lexicon_size, max_own_terms))
-    own_terms = 1 + min(np.count_nonzero(counts[1:] >= min_count), max_own_terms)
-    lexicon = docs.sparkSession.sparkContext.broadcast(Lexicon(words, counts, int(own_terms)))
-
-    def terms_of(batches: Batches) -> Iterator[np.ndarray]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield lexicon.value.look_up(ended_words(chunk["text"])[0])[1]
-
-    neighbours = count_neighbours(texts, terms_of, int(counts.sum()))
+    vocabulary, corpus = materialize_observing(
+        partial_counts.groupBy("word").agg(F.sum("count").alias("count")),
+        F.expr("coalesce(sum(count), 0) AS tokens"),
+    )
+    own_words, own_terms = _number_own_words(vocabulary, min_count, max_own_terms)
+    words, counts = _most_frequent(vocabulary, lexicon_size)
+    held_terms = min(1 + int(np.count_nonzero(counts[1:] >= min_count)), own_terms)
+    context = docs.sparkSession.sparkContext
+    lexicon = context.broadcast(Lexicon(words, counts, held_terms, own_terms))
+    neighbours = _count_bigrams(texts, own_words, lexicon, corpus["tokens"])
     clustering = exchange(neighbours, lexicon.value.terms, classes, passes)
     class_words = np.zeros(classes)
-    sizes = _classify(vocabulary, lexicon, clustering.of_term).groupBy("word_class").count()
+    classified = _classify(vocabulary, own_words, lexicon, clustering.of_term)
+    sizes = classified.groupBy("word_class").count()
     for word_class, size in sizes.collect():
         class_words[word_class] = size
     class_words[clustering.of_term[0]] = 1
-    return ClassBigramModel(vocabulary, lexicon, clustering, class_words)
+    return ClassBigramModel(vocabulary, own_words, lexicon, clustering, class_words)
 
 
 def classes_of_words(model: ClassBigramModel) -> DataFrame:
     """Every training `word` with its `count` and its `word_class`."""
-    return _classify(model.vocabulary, model.lexicon, model.classes.of_term)
+    return _classify(model.vocabulary, model.own_words, model.lexicon, model.classes.of_term)
 
 
 def score_documents(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
@@ -157,21 +176,34 @@ def score_documents(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     # The row numbers become stable by being stored.
     tallies = materialize(tallies)
     # A word outside the lexicon can still be common: if it is long, or was rare only in training.
-    occurrences = tallies.select("row", F.explode("rare_words").alias("word"))
+    occurrences = tallies.select("row", F.posexplode("rare_words").alias("place", "word"))
     rare = (
-        salted_join(occurrences, model.vocabulary, ["word"])
+        salted_join(occurrences, model.vocabulary.join(model.own_words, "word", "left"), ["word"])
         .groupBy("row")
-        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_counts"))
+        .agg(
+            F.expr("count(*) AS rare_known"),
+            F.expr("sum(log10(count + 1)) AS rare_counts"),
+            F.expr(_OWN_TERMS),
+        )
+    )
+    completed = tallies.join(rare, "row", "left").selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_known + zeroifnull(rare_known) AS n_known",
+        "log_counts + zeroifnull(rare_counts) AS log_counts",
+        "classes",
+        "rare_positions",
+        "own",
     )
     train_tokens = int(model.classes.bigrams.sum())
     distinct_tokens = int(model.class_words.sum()) if train_tokens else 0
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_counts")
+    log_counts = F.col("log_counts")
     base_cost = F.col("n_tokens") * float(np.log10(train_tokens + distinct_tokens + 1))
     score = log_counts + F.col("log_classes")
-    return tallies.join(rare, "row", "left").select(
+    return _with_log_classes(completed, model).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (log_counts - base_cost).alias("base_score"),
         score.alias("score"),
@@ -201,23 +233,97 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarr
     return top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy()
 
 
-def _classify(vocabulary: DataFrame, lexicon: Broadcast, of_term: np.ndarray) -> DataFrame:
+def _number_own_words(
+    vocabulary: DataFrame, min_count: int, most: int | None
+) -> tuple[DataFrame, int]:
+    """The table of `word` and own `term`, and the number of own terms with that of `END`.
+
+    The order is that of `_most_frequent`, so a word's place in the lexicon is also its term.
+    """
+    frequent = vocabulary.where((F.col("count") >= min_count) & (F.col("word") != END))
+    order = [f"int(octet_length(word) > {_LONGEST_FREQUENT_WORD})", "-count", "word"]
+    numbered = number_rows(materialize(frequent), [], order, "term")
+    if most is not None:
+        numbered = numbered.where(F.col("term") <= most)
+    own_words, found = materialize_observing(
+        numbered.selectExpr("word", "int(term)"), F.expr("count(*) AS words")
+    )
+    return own_words, 1 + found["words"]
+
+
+def _count_bigrams(
+    texts: DataFrame, own_words: DataFrame, lexicon: Broadcast, tokens: int
+) -> DataFrame:
+    """`count_neighbours` for all texts, in chunks that wait for the terms the lexicon lacks.
+
+    Until then such a word is coded by its place in the chunk's list of them, after all terms.
+    """
+    first_code = lexicon.value.terms
+
+    def code(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            words, _ = ended_words(chunk["text"])
+            places, codes = lexicon.value.look_up(words)
+            rare = words.filter(places < 0).dictionary_encode()
+            endings = np.zeros(len(rare.dictionary), np.int32)
+            endings[rare.indices.to_numpy()] = codes[places < 0]
+            codes[places < 0] = first_code + rare.indices.to_numpy()
+            yield pa.record_batch(
+                {
+                    "codes": [compress(codes, "<i4")],
+                    "endings": [compress(endings, "<i4")],
+                    "rare_words": pa.ListArray.from_arrays([0, len(endings)], rare.dictionary),
+                }
+            )
+
+    def terms_of(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for codes, endings, own in zip(*batch.columns):
+                terms, rare_terms = (decompress(data.as_py(), "<i4") for data in (codes, endings))
+                if own.is_valid:
+                    places, own_terms = (field.to_numpy() for field in own.values.flatten())
+                    rare_terms[places] = own_terms
+                is_rare = terms >= first_code
+                terms[is_rare] = rare_terms[terms[is_rare] - first_code]
+                yield terms
+
+    chunks = map_batches(texts, code, "codes BINARY, endings BINARY, rare_words ARRAY<STRING>")
+    chunks = materialize(chunks.withColumn("row", F.monotonically_increasing_id()))
+    # A chunk lists each word once, so none is hot.
+    found = (
+        chunks.select("row", F.posexplode("rare_words").alias("place", "word"))
+        .join(own_words.where(F.col("term") >= lexicon.value.held_terms), "word")
+        .groupBy("row")
+        .agg(F.expr(_OWN_TERMS))
+    )
+    completed = chunks.join(found, "row", "left").select("codes", "endings", "own")
+    return count_neighbours(completed, terms_of, tokens)
+
+
+def _classify(
+    vocabulary: DataFrame, own_words: DataFrame, lexicon: Broadcast, of_term: np.ndarray
+) -> DataFrame:
+    classes = vocabulary.sparkSession.sparkContext.broadcast(of_term)
+    endings = Lexicon(pa.array([END]), np.zeros(1, np.int64), 1, lexicon.value.own_terms)
+
     def classify(batches: Batches) -> Batches:
-        whole = lexicon.value
-        own_words = Lexicon(whole.words[: whole.own_terms], whole.counts, whole.own_terms)
         for batch in batches:
-            _, terms = own_words.look_up(batch["word"].cast(pa.string()))
-            yield batch.append_column("word_class", pa.array(of_term[terms], pa.int32()))
+            _, tied = endings.look_up(batch["word"].cast(pa.string()))
+            terms = pc.coalesce(batch["term"], pa.array(tied)).to_numpy()
+            found = pa.array(classes.value[terms], pa.int32())
+            yield batch.drop_columns("term").append_column("word_class", found)
 
-    return map_batches(vocabulary, classify, "word STRING, count BIGINT, word_class INT")
+    words = vocabulary.join(own_words, "word", "left")
+    return map_batches(words, classify, "word STRING, count BIGINT, word_class INT")
 
 
 def _tally_frequent_words(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
-    """All of a score that needs no shuffle, and the `rare_words` whose counts are still missing."""
-    lexicon, of_term = model.lexicon, model.classes.of_term
-    # Only a class without any term has probability zero, and no word leads there.
-    steps = model.transitions() / np.maximum(model.emission_totals(), 1)
-    log_steps = np.log10(np.where(steps > 0, steps, 1))
+    """All of a score that needs no shuffle, and the `rare_words` whose counts are still missing.
+
+    In the `classes` of a text's tokens, those words have the class of their ending for now.
+    """
+    lexicon = model.lexicon
+    of_term = docs.sparkSession.sparkContext.broadcast(model.classes.of_term)
 
     def tally(batches: Batches) -> Batches:
         counts = np.append(lexicon.value.counts, 0)
@@ -225,19 +331,46 @@ def _tally_frequent_words(docs: DataFrame, model: ClassBigramModel) -> DataFrame
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             words, offsets = ended_words(chunk["text"])
             places, terms = lexicon.value.look_up(words)
-            classes, starts = of_term[terms], offsets[:-1]
-            rare_offsets = offsets_of(places < 0)[offsets].astype(np.int32)
+            starts, rare_offsets = offsets[:-1], offsets_of(places < 0)[offsets].astype(np.int32)
+            rare_positions = np.flatnonzero(places < 0) - np.repeat(starts, np.diff(rare_offsets))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": np.diff(offsets),
                     "n_known": np.add.reduceat(counts[places] > 0, starts),
                     "log_counts": np.add.reduceat(log_counts[places], starts),
-                    "log_classes": np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
+                    "classes": pack(of_term.value[terms], offsets),
+                    "rare_positions": pack(rare_positions.astype("<i4"), rare_offsets),
                     "rare_words": pa.ListArray.from_arrays(rare_offsets, words.filter(places < 0)),
                 }
             )
 
     schema = """doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE,
-        log_classes DOUBLE, rare_words ARRAY<STRING>"""
+        classes BINARY, rare_positions BINARY, rare_words ARRAY<STRING>"""
     return map_batches(docs.selectExpr("bigint(doc_id)", "string(text)"), tally, schema)
+
+
+def _with_log_classes(tallies: DataFrame, model: ClassBigramModel) -> DataFrame:
+    """Give the rare words with `own` terms their classes, and add up each text's class steps."""
+    of_term = tallies.sparkSession.sparkContext.broadcast(model.classes.of_term)
+    # Only a class without any term has probability zero, and no word leads there.
+    steps = model.transitions() / np.maximum(model.emission_totals(), 1)
+    log_steps = np.log10(np.where(steps > 0, steps, 1))
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs_of_size(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
+                texts = batch[run]
+                classes, offsets = unpack(texts["classes"], of_term.value.dtype.str)
+                positions, rare_offsets = unpack(texts["rare_positions"], "<i4")
+                found = pc.list_value_length(texts["own"]).fill_null(0).to_numpy()
+                text = np.repeat(np.arange(len(texts)), found)
+                place, term = (field.to_numpy() for field in texts["own"].flatten().flatten())
+                classes = classes.copy()
+                classes[offsets[text] + positions[rare_offsets[text] + place]] = of_term.value[term]
+                sums = np.add.reduceat(log_steps[np.roll(classes, 1), classes], offsets[:-1])
+                figures = texts.drop_columns(["classes", "rare_positions", "own"])
+                yield figures.append_column("log_classes", pa.array(sums))
+
+    schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_classes DOUBLE"
+    return map_batches(tallies, add_up, schema)

@@ -1,12 +1,12 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-The bigram counts stay in Spark, as one row of neighbours per term. In each pass the tasks work out
+The bigram counts stay in Spark, as one row per block of terms. In each pass the tasks work out
 which class would raise the likelihood most for each of their terms, and the moves are applied
 together (Uszkoreit and Brants, 2008). A pass that lowers the likelihood is taken back, and fewer
-terms move in the next.
+terms move in the next. Tasks share only the assignment: a byte per term, for up to 256 classes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -16,16 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import Batches, map_batches, pack, unpack
+from tillstream.llm.batches import Batches, compress, decompress, map_batches
 from tillstream.scratch import materialize
+from tillstream.session import shuffle_partitions
 
-# Terms are numbered below this, so that a neighbour and its side fit 16 bits.
-MAX_TERMS = 1 << 15
 # The term between texts. It is alone in the class of the same number.
 BOUNDARY = 0
 
-# A neighbour is stored as twice its term, plus one if it comes after the row's own term.
-_NEIGHBOURS = "term INT, neighbours BINARY, counts BINARY"
+# Ascending pairs, each a term in the high 32 bits and its neighbour in the low, and their counts.
+_Pairs = tuple[np.ndarray, np.ndarray]
+_NEIGHBOURS = "block INT, before BINARY, after BINARY"
+_TOKENS_PER_BLOCK = 1 << 18
+_BLOCKS_PER_TASK = 4
+_TERMS_AT_ONCE = 1 << 11
 _PENDING_BIGRAMS = 1 << 22
 _TOKENS_PER_MERGE = 1000 * _PENDING_BIGRAMS
 _LEAST_GAIN_PER_TOKEN = 1e-3
@@ -47,29 +50,25 @@ class WordClasses:
 def count_neighbours(
     texts: DataFrame, terms_of: Callable[[Batches], Iterator[np.ndarray]], tokens: int
 ) -> DataFrame:
-    """One row per term, with the counts of all terms that directly precede or follow it.
+    """One row per block of terms, with the counts of all that directly precede or follow each.
 
     `terms_of` turns batches of `texts` into arrays of terms in which `BOUNDARY` ends each text.
     Tasks add up their own bigrams first, so the commonest word makes no more rows than any other.
-    From the rough number of `tokens` follows how many tasks must share the merging of those rows.
+    From the number of `tokens` follow that of the blocks, and how many tasks merge each block.
     """
+    tasks = shuffle_partitions(texts.sparkSession)
+    blocks = max(_BLOCKS_PER_TASK * tasks, tokens // _TOKENS_PER_BLOCK)
 
     def count(batches: Batches) -> Batches:
-        pending, size = [], 0
-        for terms in terms_of(batches):
-            pending.append(terms.astype(np.uint16))
-            size += len(terms)
-            if size >= _PENDING_BIGRAMS:
-                yield from _neighbour_rows(np.concatenate(pending))
-                pending, size = [], 0
-        if pending:
-            yield from _neighbour_rows(np.concatenate(pending))
-
-    rows, count_type = map_batches(texts, count, _NEIGHBOURS), "<u4"
+        for terms in _gathered(terms_of(batches), _PENDING_BIGRAMS):
+            # Every text ends in the boundary, so rotating the array also puts one before the first.
+            before, after = (_count_pairs(terms, np.roll(terms, by), blocks) for by in (1, -1))
+            yield _neighbour_batch(list(before), list(before.values()), list(after.values()))
+
+    rows = map_batches(texts, count, _NEIGHBOURS)
     if (salts := tokens // _TOKENS_PER_MERGE) > 1:
-        salt = F.pmod(F.hash("neighbours", "counts"), salts)
-        rows, count_type = _merge(rows.repartition("term", salt), count_type), "<i8"
-    return materialize(_merge(rows.repartition("term"), count_type))
+        rows = _merge(rows.repartition("block", F.pmod(F.hash("before", "after"), salts)))
+    return materialize(_merge(rows.repartition("block")))
 
 
 def exchange(neighbours: DataFrame, terms: int, classes: int, passes: int) -> WordClasses:
@@ -77,7 +76,7 @@ def exchange(neighbours: DataFrame, terms: int, classes: int, passes: int) -> Wo
     if classes < 2:
         raise ValueError(f"the boundary and the words need two classes, got {classes}")
     dealt_in_turn = np.concatenate([[BOUNDARY], 1 + np.arange(terms - 1) % (classes - 1)])
-    best = _evaluate(neighbours, dealt_in_turn, classes)
+    best = _evaluate(neighbours, dealt_in_turn.astype(np.min_scalar_type(classes - 1)), classes)
     random, moving_share = np.random.default_rng(0), 0.7
     for _ in range(passes):
         moving = random.random(terms) < moving_share
@@ -93,102 +92,172 @@ def exchange(neighbours: DataFrame, terms: int, classes: int, passes: int) -> Wo
 
 
 def best_class(term: int, neighbours: np.ndarray, counts: np.ndarray, now: WordClasses) -> int:
-    """The class in which one term gives the greatest likelihood, if all others stay."""
-    own, classes = now.of_term[term], len(now.bigrams)
-    others = neighbours >> 1 != term
-    repeats = counts[~others].sum() / 2
-    cells = 2 * now.of_term[neighbours >> 1] + (neighbours & 1)
-    before, after = np.bincount(cells, counts * others, 2 * classes).reshape(classes, 2).T
-    rest = now.bigrams.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= repeats
-    occurrences = after.sum() + repeats
-    sizes = now.bigrams.sum(axis=1)
-    sizes[own] -= occurrences
-
-    without = _x_log_x(rest)
-    changes = _x_log_x(rest + after) - without + _x_log_x(rest.T + before) - without.T
-    within = _x_log_x(rest.diagonal() + after + before + repeats) - without.diagonal()
-    np.fill_diagonal(changes, within)
-    gains = changes.sum(axis=1) - 2 * (_x_log_x(sizes + occurrences) - _x_log_x(sizes))
-    gains[BOUNDARY] = -np.inf
-    return int(gains.argmax()) if gains.max() > gains[own] + 1e-6 else int(own)
+    """The class in which one term gives the greatest likelihood, if all others stay.
+
+    A neighbour is given as twice its term, plus one if it comes after `term`.
+    """
+    pairs = _paired(np.full(len(neighbours), term), neighbours >> 1)
+    sides = ((pairs[neighbours & 1 == side], counts[neighbours & 1 == side]) for side in (0, 1))
+    return int(_best_classes(_contexts(*sides, now), now)[0])
+
+
+def _contexts(before: _Pairs, after: _Pairs, now: WordClasses) -> np.ndarray:
+    """A row per term: itself, how often it follows itself, and the classes before and after it."""
+    classes, by_class = len(now.bigrams), []
+    for pairs, counts in (before, after):
+        terms, neighbours = _unpaired(pairs)
+        is_first, is_repeat = _starts_run(terms), terms == neighbours
+        row = np.cumsum(is_first) - 1
+        rows, cells = row[-1] + 1, row * classes + now.of_term[neighbours]
+        by_class.append(np.bincount(cells, counts * ~is_repeat, rows * classes).reshape(rows, -1))
+    repeats = np.bincount(row[is_repeat], counts[is_repeat], rows)
+    return np.column_stack([terms[is_first], repeats, *by_class])
+
+
+def _best_classes(contexts: np.ndarray, now: WordClasses) -> np.ndarray:
+    """`best_class` for each row of `_contexts`: what the term adds to each class that lacks it."""
+    bigrams, sizes = now.bigrams, now.bigrams.sum(axis=1)
+    rows, own = np.arange(len(contexts)), now.of_term[contexts[:, 0].astype(np.int64)]
+    repeats, (before, after) = contexts[:, 1:2], np.hsplit(contexts[:, 2:], 2)
+    occurrences, within = after.sum(axis=1, keepdims=True) + repeats, before + after + repeats
+
+    gains = _growth(bigrams.diagonal(), within) - 2 * _growth(sizes, occurrences)
+    staying = 2 * _growth(sizes[own], -occurrences[:, 0])
+    staying -= _growth(bigrams[own, own], -within[rows, own])
+    for cells, near, far in ((bigrams, after, before), (bigrams.T, before, after)):
+        # The cells that a class shares with the term's own already hold the term's other side.
+        gains += _growth(cells.T[own] - far, near[rows, own][:, None])
+        near = near.copy()
+        near[rows, own] = 0
+        staying -= _growth(cells[own], -near).sum(axis=1)
+        for other in range(len(bigrams)):
+            counts, which = np.unique(near[:, other], return_inverse=True)
+            growth = _growth(cells[:, other], counts[:, None])
+            growth[:, other] = 0
+            gains += growth[which]
+    gains[rows, own] = staying
+    gains[:, BOUNDARY] = -np.inf
+    return np.where(gains.max(axis=1) > staying + 1e-6, gains.argmax(axis=1), own)
 
 
 def _best_moves(neighbours: DataFrame, now: WordClasses, moving: np.ndarray) -> np.ndarray:
+    shared = neighbours.sparkSession.sparkContext.broadcast((now, np.packbits(moving)))
+
     def choose(batches: Batches) -> Batches:
-        moves = {
-            row[0]: best_class(*row, now)
-            for row in _rows(batches, "<i8")
-            if moving[row[0]] and row[0] != BOUNDARY
-        }
-        terms, classes = (pa.array(list(side), pa.int32()) for side in (moves, moves.values()))
-        yield pa.record_batch({"term": terms, "class": classes})
+        state, bits = shared.value
+        may_move = np.unpackbits(bits).view(bool)
+        may_move[BOUNDARY] = False
+        blocks = (_contexts(before, after, state) for _, before, after in _rows(batches))
+        movers = (contexts[may_move[contexts[:, 0].astype(np.int64)]] for contexts in blocks)
+        for contexts in _gathered(movers, _TERMS_AT_ONCE):
+            terms, best = contexts[:, 0].astype(np.int32), _best_classes(contexts, state)
+            moved = best != state.of_term[terms]
+            yield pa.record_batch({"term": terms[moved], "class": best[moved].astype(np.int32)})
 
     moves = map_batches(neighbours, choose, "term INT, class INT").toArrow()
+    shared.destroy()
     of_term = now.of_term.copy()
     of_term[moves["term"].to_numpy()] = moves["class"].to_numpy()
     return of_term
 
 
 def _evaluate(neighbours: DataFrame, of_term: np.ndarray, classes: int) -> WordClasses:
+    shared = neighbours.sparkSession.sparkContext.broadcast(of_term)
+
     def count(batches: Batches) -> Batches:
-        cell_of = (2 * of_term[:, None] + np.arange(2)).ravel()
-        bigrams = np.zeros((classes, classes))
-        for term, others, counts in _rows(batches, "<i8"):
-            bigrams[of_term[term]] += np.bincount(cell_of[others], counts, 2 * classes)[1::2]
-        yield pa.record_batch({"bigrams": [bigrams.tobytes()]})
-
-    # One small matrix per task; `MAX_TERMS` bounds the table, and so the number of tasks.
-    parts = map_batches(neighbours, count, "bigrams BINARY").collect()
-    total = sum((np.frombuffer(part.bigrams) for part in parts), np.zeros(classes * classes))
+        bigrams = np.zeros(classes * classes)
+        for _, (pairs, counts) in _rows(batches):
+            first, second = (shared.value[terms] for terms in _unpaired(pairs))
+            bigrams += np.bincount(first.astype(np.int64) * classes + second, counts, len(bigrams))
+        cells = np.flatnonzero(bigrams)
+        yield pa.record_batch({"cell": cells, "count": bigrams[cells]})
+
+    parts = map_batches(neighbours.drop("before"), count, "cell BIGINT, count DOUBLE")
+    total = np.zeros(classes * classes)
+    for cell, bigrams in parts.groupBy("cell").sum("count").collect():
+        total[cell] = bigrams
+    shared.destroy()
     return WordClasses(of_term, total.reshape(classes, classes))
 
 
-def _merge(rows: DataFrame, count_type: str) -> DataFrame:
-    """Add up each task's rows of the same term, holding one term's counts at a time."""
+def _merge(rows: DataFrame) -> DataFrame:
+    """Add up each task's rows of the same block, holding one block's counts at a time."""
 
     def merge(batches: Batches) -> Batches:
-        merged = []
-        for term, parts in groupby(_rows(batches, count_type), itemgetter(0)):
-            totals = np.zeros(2 * MAX_TERMS, "<i8")
-            for _, neighbours, counts in parts:
-                totals[neighbours] += counts
-            seen = np.flatnonzero(totals > 0)
-            merged.append((term, seen.astype("<u2").tobytes(), totals[seen].tobytes()))
-            if len(merged) == 32:
-                yield _neighbour_batch(*zip(*merged))
-                merged = []
-        if merged:
-            yield _neighbour_batch(*zip(*merged))
-
-    return map_batches(rows.sortWithinPartitions("term"), merge, _NEIGHBOURS)
-
-
-def _neighbour_rows(terms: np.ndarray) -> Batches:
-    """Every text ends in the boundary, so rotating the array also puts one before the first."""
-    for side, neighbours in enumerate((np.roll(terms, 1), np.roll(terms, -1))):
-        pairs = terms.astype(np.uint32) << 16 | (2 * neighbours + side)
-        pairs, counts = np.unique(pairs, return_counts=True)
-        present, starts = np.unique(pairs >> 16, return_index=True)
-        offsets = np.append(starts, len(pairs))
-        yield _neighbour_batch(
-            present, pack(pairs.astype("<u2"), offsets), pack(counts.astype("<u4"), offsets)
-        )
-
-
-def _neighbour_batch(terms, neighbours, counts) -> pa.RecordBatch:
-    terms = np.asarray(terms, np.int32)
-    return pa.record_batch({"term": terms, "neighbours": neighbours, "counts": counts})
-
-
-def _rows(batches: Batches, count_type: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for block, parts in groupby(_rows(batches), itemgetter(0)):
+            pending, size = [], 0
+            for _, before, after in parts:
+                pending.append((before, after))
+                if (size := size + len(before[0]) + len(after[0])) >= _PENDING_BIGRAMS:
+                    pending, size = [tuple(map(_added, zip(*pending)))], 0
+            yield _neighbour_batch([block], *([_encode(*_added(side))] for side in zip(*pending)))
+
+    return map_batches(rows.sortWithinPartitions("block"), merge, _NEIGHBOURS)
+
+
+def _added(parts: Iterable[_Pairs]) -> _Pairs:
+    pairs, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(pairs, kind="stable")
+    starts = np.flatnonzero(_starts_run(pairs[order]))
+    return pairs[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _count_pairs(terms: np.ndarray, neighbours: np.ndarray, blocks: int) -> dict[int, bytes]:
+    """The encoded pairs of each block that has any, in the order of the blocks."""
+    pairs, counts = np.unique(_paired(terms, neighbours), return_counts=True)
+    block = (_unpaired(pairs)[0] % blocks).astype(np.min_scalar_type(blocks))
+    order = np.argsort(block, kind="stable")
+    parts = np.split(order, np.flatnonzero(_starts_run(block[order]))[1:])
+    return {int(block[part[0]]): _encode(pairs[part], counts[part]) for part in parts}
+
+
+def _gathered(arrays: Iterable[np.ndarray], least: int) -> Iterator[np.ndarray]:
+    """The arrays joined into runs of at least so many rows, and then the rest."""
+    pending, size = [], 0
+    for array in arrays:
+        pending.append(array)
+        if (size := size + len(array)) >= least:
+            yield np.concatenate(pending)
+            pending, size = [], 0
+    if size:
+        yield np.concatenate(pending)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _paired(terms: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    return terms.astype("<i8") << 32 | neighbours
+
+
+def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _encode(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    return compress(np.concatenate([pairs[:1], np.diff(pairs), counts]), "<i8")
+
+
+def _decode(data: bytes) -> _Pairs:
+    steps, counts = decompress(data, "<i8").reshape(2, -1)
+    return np.cumsum(steps), counts
+
+
+def _neighbour_batch(blocks, before, after) -> pa.RecordBatch:
+    blocks = np.asarray(blocks, np.int32)
+    return pa.record_batch({"block": blocks, "before": before, "after": after})
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    """Each row's block, and the pairs of each side that the batches hold."""
     for batch in batches:
-        neighbours, offsets = unpack(batch["neighbours"], "<u2")
-        counts, _ = unpack(batch["counts"], count_type)
-        for term, start, end in zip(batch["term"].to_numpy().data, offsets.data, offsets[1:].data):
-            yield term, neighbours[start:end], counts[start:end]
+        for block, *sides in zip(*batch.columns):
+            yield block.as_py(), *(_decode(side.as_py()) for side in sides)
+
+
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
