@@ -57,6 +57,26 @@ def test_partitions_together_give_the_sequential_schedule(spark, weights):
     assert ["abc".index(p["source"]) for p in pieces for _ in range(p["length"])] == expected
 
 
+@pytest.mark.parametrize("small_sources", [100, 200])
+def test_every_small_source_has_its_own_deficit(spark, small_keys_are_hot, small_sources):
+    rows = [(n, prose(n, 5 + n % 9), "xx", f"s{n % small_sources:03}") for n in range(400)]
+    rows += [(n, prose(n, 300), "xx", "hot") for n in range(400, 420)] + [(420, "a b", "xx", None)]
+    ids, backlog = {row[0]: ids_of(row[1]) for row in rows}, Counter()
+    for doc_id, _, _, source in rows:
+        backlog[source] += len(ids[doc_id])
+    sources = [*sorted(backlog.keys() - {None}), None]
+    sizes = [backlog[source] for source in sources]
+    served = serve_one_by_one(DeficitRoundRobin.sharing(256, sizes, sizes).quanta, sizes)
+    docs = documents(spark, rows).repartition(5)
+    pieces = in_stream_order(pack_mixture(docs, tokenizer_file(), window=256), 256)
+    assert [sources.index(p["source"]) for p in pieces for _ in range(p["length"])] == served
+    found = defaultdict(list)
+    for piece in pieces:
+        assert piece["start"] == len(found[piece["doc_id"]])
+        found[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+    assert found == ids
+
+
 def test_the_schedule_is_exact_after_trillions_of_tokens():
     schedule = DeficitRoundRobin.sharing(2048, [1, 2], [10**13, 2 * 10**13])
     queue, token = np.array([1]), np.array([19 * 10**12 + 7])

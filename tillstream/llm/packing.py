@@ -5,7 +5,8 @@ serves the queues in turn. A queue is credited its share of one window per round
 tokens of its credit, and carries the rest as its deficit. The served stream is cut into windows.
 
 A deficit depends on the number of the round alone. So every task resumes the schedule exactly
-where the tokens before its documents left it, and the result is that of one sequential run.
+where the tokens before its documents left it, and the result is that of one sequential run. With
+many sources the queues are a table, and a running sum over their turns gives the same schedule.
 """
 
 import math
@@ -30,19 +31,22 @@ from tillstream.llm.batches import (
     unpack,
 )
 from tillstream.llm.tokenizing import CHUNK_BYTES, shared_encoder
-from tillstream.operators.ordered import look_back, sum_before
+from tillstream.operators.ordered import look_back, number_rows, sum_before
+from tillstream.operators.skew import salted_join
 from tillstream.scratch import materialize, materialize_observing
 
 # Credit is counted in this many parts of a token, so that all arithmetic is exact.
 UNIT = 1 << 20
 
-# Without given weights, the sources below one part in this many of all tokens share a queue.
-_MOST_NATURAL_QUEUES = 128
+# Tasks hold the schedule of so many sources, and more are joined. No token's place depends on it.
+_MOST_HELD_QUEUES = 128
 _TOKENS_PER_SLOT = 1 << 15
 _TOKENS_AT_ONCE = 1 << 20
 
 _PIECES = """doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT,
     sequence_id BIGINT, offset BIGINT, ids BINARY"""
+_TURNS = """doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT,
+    round BIGINT, queue BIGINT, ahead BIGINT, ids BINARY"""
 
 
 def pack_mixture(
@@ -62,8 +66,8 @@ def pack_mixture(
         end_id: The id that follows each document.
         weights: The share of every window that each named source should get. All other sources
             form one queue with the share that is left. When a queue has run dry, the others fill
-            its place in proportion. By default each source gets its share of all tokens, so that
-            the mixture holds to the end.
+            its place in proportion. By default each source, however small, has its own queue with
+            its share of all tokens, so that the mixture holds to the end.
         seed: Chooses the order of the documents in their queues.
 
     Returns one row per piece: `doc_id`, `source`, `start` and `length` among the `doc_tokens` ids
@@ -92,7 +96,11 @@ def pack_mixture(
         map_batches(texts, tokenize, "doc_id LONG, source STRING, doc_tokens LONG, ids BINARY"),
         F.expr("coalesce(sum(doc_tokens), 0) AS tokens"),
     )
-    queues = _plan_queues(tokenized, corpus["tokens"], weights)
+    sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    queues = _plan_queues(sizes, corpus["tokens"], weights)
+    if queues is None:
+        lined_up = _line_up(_join_queues(tokenized, sizes), seed)
+        return _serve_joined_queues(lined_up, corpus["tokens"], window, stored_type)
     schedule = DeficitRoundRobin.sharing(
         window, [queue.weight for queue in queues], [queue.tokens for queue in queues]
     )
@@ -100,9 +108,10 @@ def pack_mixture(
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for run in runs_of_size(batch["doc_tokens"].to_numpy(), _TOKENS_AT_ONCE):
-                yield _cut_pieces(batch[run], schedule, window, stored_type)
+                served = _served_runs(batch[run], schedule)
+                yield _cut_pieces(batch[run], served, window, stored_type)
 
-    return map_batches(_line_up(tokenized, queues, seed), cut, _PIECES)
+    return map_batches(_line_up(_name_queues(tokenized, queues), seed), cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -150,7 +159,7 @@ class DeficitRoundRobin:
     @classmethod
     def sharing(cls, window: int, weights: Sequence[float], backlog: Sequence[int]) -> Self:
         """The schedule in which one round fills one window."""
-        quanta = [math.ceil(window * UNIT * weight / sum(weights)) for weight in weights]
+        quanta = [_quantum(window, weight, sum(weights)) for weight in weights]
         return cls(np.array(quanta, np.int64), np.array(backlog, np.int64))
 
     def carried_into(self, queue: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,13 +194,18 @@ class _Queue(NamedTuple):
     tokens: int
 
 
+def _quantum(window: int, weight: float, all_weights: float) -> int:
+    return math.ceil(window * UNIT * weight / all_weights)
+
+
 def _plan_queues(
-    tokenized: DataFrame, total: int, weights: Mapping[str, float] | None
-) -> list[_Queue]:
-    """The queues that hold tokens. The shared one, which has no source, comes last."""
-    sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")).dropna()
+    sizes: DataFrame, total: int, weights: Mapping[str, float] | None
+) -> list[_Queue] | None:
+    """The queues with tokens, unless too many to hold. The shared one, of no source, comes last."""
     if weights is None:
-        own = dict(sizes.where(F.col("tokens") * _MOST_NATURAL_QUEUES >= total).collect())
+        own = dict(sizes.dropna().take(_MOST_HELD_QUEUES + 1))
+        if len(own) > _MOST_HELD_QUEUES:
+            return None
         weights, shared_weight = own, total - sum(own.values())
     else:
         own = dict(sizes.where(F.col("source").isin(*weights)).collect())
@@ -205,11 +219,8 @@ def _plan_queues(
     return queues
 
 
-def _line_up(tokenized: DataFrame, queues: Sequence[_Queue], seed: int) -> DataFrame:
-    """Add each document's `queue`, and the number of tokens `ahead` of it there.
-
-    Hashing deals a queue into slots of a fixed size, so that no task sorts a whole source.
-    """
+def _name_queues(tokenized: DataFrame, queues: Sequence[_Queue]) -> DataFrame:
+    """Add each document's `queue`, and the `tokens` of that queue."""
 
     def by_source(values: list[int]) -> Column:
         sources = F.lit([queue.source for queue in queues]).cast("array<string>")
@@ -217,11 +228,27 @@ def _line_up(tokenized: DataFrame, queues: Sequence[_Queue], seed: int) -> DataF
         choices = F.lit(values).cast("array<bigint>")
         return F.coalesce(F.get(choices, found), F.get(choices, len(values) - 1))
 
-    slots = by_source([math.ceil(queue.tokens / _TOKENS_PER_SLOT) for queue in queues])
+    numbers, tokens = list(range(len(queues))), [queue.tokens for queue in queues]
+    return tokenized.withColumns({"queue": by_source(numbers), "tokens": by_source(tokens)})
+
+
+def _join_queues(tokenized: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`_name_queues` with a queue for every row of `sizes`."""
+    # Never null, and in the order of `_plan_queues`.
+    name = F.expr("coalesce('0' || source, '1')")
+    named = materialize(sizes.select(name.alias("name"), "tokens"))
+    queues = materialize(number_rows(named, [], ["name"], "queue"))
+    return salted_join(tokenized.withColumn("name", name), queues, ["name"]).drop("name")
+
+
+def _line_up(queued: DataFrame, seed: int) -> DataFrame:
+    """Add the number of tokens `ahead` of each document in its `queue`.
+
+    Hashing deals a queue into slots of a fixed size, so that no task sorts a whole source.
+    """
     lot = F.xxhash64(F.lit(seed), "doc_id", "doc_tokens")
-    dealt = tokenized.withColumns(
-        {"queue": by_source(list(range(len(queues)))), "slot": F.pmod(lot, slots)}
-    )
+    slots = F.ceil(F.col("tokens") / _TOKENS_PER_SLOT)
+    dealt = queued.withColumn("slot", F.pmod(lot, slots))
     slot_sizes = materialize(dealt.groupBy("queue", "slot").agg(F.sum("doc_tokens").alias("size")))
     slot_starts = look_back(slot_sizes, ["queue"], ["slot"], ahead=sum_before("size"))
     in_slot = (
@@ -233,12 +260,54 @@ def _line_up(tokenized: DataFrame, queues: Sequence[_Queue], seed: int) -> DataF
     return dealt.join(slot_starts, ["queue", "slot"]).withColumn("ahead", ahead)
 
 
+def _serve_joined_queues(docs: DataFrame, total: int, window: int, stored_type: str) -> DataFrame:
+    """Split documents by the turns of their own queue, and place each after all earlier turns."""
+
+    def split(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs_of_size(batch["doc_tokens"].to_numpy(), _TOKENS_PER_SLOT):
+                yield _split_into_turns(batch[run], total, window, stored_type)
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs_of_size(batch["length"].to_numpy(), _TOKENS_AT_ONCE):
+                turns = batch[run]
+                figures = (turns[name].to_numpy() for name in ("start", "length", "position"))
+                yield _cut_pieces(turns, (np.arange(len(turns)), *figures), window, stored_type)
+
+    turns = materialize(map_batches(docs, split, _TURNS))
+    placed = look_back(turns, [], ["round", "queue", "ahead"], position=sum_before("length"))
+    return map_batches(placed.fillna(0, "position"), cut, _PIECES)
+
+
+def _split_into_turns(
+    docs: pa.RecordBatch, total: int, window: int, stored_type: str
+) -> pa.RecordBatch:
+    backlog = docs["tokens"].to_numpy()
+    quanta = np.array([_quantum(window, tokens, total) for tokens in backlog.tolist()])
+    own_queues = DeficitRoundRobin(quanta, backlog)
+    doc, rounds, begin, length = _turns(docs, np.arange(len(docs)), own_queues)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(doc),
+            "source": docs["source"].take(doc),
+            "start": begin - docs["ahead"].to_numpy()[doc],
+            "length": length,
+            "doc_tokens": docs["doc_tokens"].take(doc),
+            "round": rounds,
+            "queue": docs["queue"].take(doc),
+            "ahead": begin,
+            "ids": pack(unpack(docs["ids"], stored_type)[0], offsets_of(length)),
+        }
+    )
+
+
 def _cut_pieces(
-    docs: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, stored_type: str
+    docs: pa.RecordBatch, served: tuple[np.ndarray, ...], window: int, stored_type: str
 ) -> pa.RecordBatch:
     """Cut documents wherever another queue takes over, and wherever a window ends."""
-    ids, doc_offsets = unpack(docs["ids"], stored_type)
-    doc, length, position = _served_runs(docs, schedule)
+    ids, _ = unpack(docs["ids"], stored_type)
+    doc, start, length, position = served
     first_window = position // window
     windows = (position + length - 1) // window - first_window + 1
     run = owners(offsets_of(windows))
@@ -250,7 +319,7 @@ def _cut_pieces(
         {
             "doc_id": docs["doc_id"].take(doc),
             "source": docs["source"].take(doc),
-            "start": piece_offsets[:-1] - doc_offsets[doc],
+            "start": start[run] + begin - position[run],
             "length": end - begin,
             "doc_tokens": docs["doc_tokens"].take(doc),
             "sequence_id": sequence,
@@ -260,9 +329,11 @@ def _cut_pieces(
     )
 
 
-def _served_runs(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
-    """The unbroken runs in which documents are served: their document, length and position."""
-    queue, ahead, size = (docs[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+def _turns(
+    docs: pa.RecordBatch, queue: np.ndarray, schedule: DeficitRoundRobin
+) -> tuple[np.ndarray, ...]:
+    """What is sent of a document in a round: document, round, place in the queue and length."""
+    ahead, size = docs["ahead"].to_numpy(), docs["doc_tokens"].to_numpy()
     first_round = schedule.round_of(queue, ahead)
     turns = np.minimum(schedule.round_of(queue, ahead + size - 1) - first_round + 1, size)
     doc = owners(offsets_of(turns))
@@ -271,8 +342,15 @@ def _served_runs(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.
     rounds = np.maximum(ranges(first_round, turns), schedule.round_of(queue, ranges(ahead, turns)))
     sent, sending = schedule.turn(queue, rounds)
     begin = np.maximum(sent, ahead[doc])
-    length = np.minimum(sent + sending, (ahead + size)[doc]) - begin
+    return doc, rounds, begin, np.minimum(sent + sending, (ahead + size)[doc]) - begin
+
+
+def _served_runs(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
+    """The unbroken runs in which documents are served: document, start, length and position."""
+    doc, rounds, begin, length = _turns(docs, docs["queue"].to_numpy(), schedule)
+    queue, start = docs["queue"].to_numpy()[doc], begin - docs["ahead"].to_numpy()[doc]
+    sent, _ = schedule.carried_into(queue, rounds)
     position = schedule.served_before(queue, rounds) + begin - sent
     follows_on = (doc[1:] == doc[:-1]) & (position[1:] == (position + length)[:-1])
     starts = np.flatnonzero(np.concatenate([[True], ~follows_on]))
-    return doc[starts], np.add.reduceat(length, starts), position[starts]
+    return doc[starts], start[starts], np.add.reduceat(length, starts), position[starts]
