@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tests.support import rows_of
-from tillstream.models import similarity
+from tillstream.models import neighbours, similarity
 from tillstream.models.neighbours import nearest_neighbours
+from tillstream.session import overriding
 from tillstream.sources.tables import read_table
 
 CHANCE = 2 / math.sqrt(32)
@@ -37,6 +38,12 @@ def searched(spark, points):
     return zip(found["id"].to_numpy(), found["neighbour"].to_numpy()), ids
 
 
+def shuffled_bytes(plan):
+    children, written = plan.children(), plan.metrics().get("shuffleBytesWritten")
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_stored_products_get_their_true_best_partners(spark, data_dir, monkeypatch, size):
     learned, learn = [], similarity.product_vectors
@@ -63,6 +70,36 @@ def test_all_blocks_of_a_crowded_bucket_are_compared(spark, monkeypatch):
     assert recall(*searched(spark, points), points) == 1
 
 
+@pytest.mark.parametrize("rows", [2000, 12000])
+def test_comparing_shuffles_less_than_two_copies_of_the_vectors(spark, rows):
+    points = made_up_vectors(rows, crowds=rows, noise=0)
+    vectors = pa.table({"id": [str(n) for n in range(rows)], "vector": list(points)})
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = nearest_neighbours(spark.createDataFrame(vectors), 5, CHANCE)
+        pairs = found.toArrow()
+    assert 0 < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 2 * points.nbytes
+    assert len(pairs) == 5 * rows
+
+
+def test_vectors_get_exactly_the_best_members_of_the_buckets_they_probe(spark, monkeypatch):
+    points, centres = made_up_vectors(5000, crowds=2, noise=1), np.eye(32)[:6]
+    monkeypatch.setattr(neighbours, "_cluster", lambda *_: centres)
+    monkeypatch.setattr(neighbours, "_probes_needed", lambda *_: 2)
+    probed = np.argsort(-points @ centres.T, axis=1)[:, :2]
+    best = []
+    for row, point in enumerate(points):
+        cosines = np.where(np.isin(probed[:, 0], probed[row]), points @ point, -1)
+        cosines[row] = -1
+        best += [(str(row), str(n)) for n in cosines.argpartition(-5)[-5:] if cosines[n] > CHANCE]
+    found, _ = searched(spark, points)
+    assert sorted(found) == sorted(best)
+
+
+def test_a_crowd_of_equal_vectors_gets_full_lists_and_no_more(spark):
+    found, ids = searched(spark, made_up_vectors(3000, crowds=1, noise=0))
+    assert sorted(one for one, other in set(found) if one != other) == sorted(ids * 5)
+
+
 @pytest.mark.parametrize("rows", [[], [("a", [1.0, 0.0])], [("a", [0.0, 0.0]), ("b", [0.0, 0.0])]])
 def test_vectors_without_partners_give_no_pairs(spark, rows):
     vectors = spark.createDataFrame(rows, "id STRING, vector ARRAY<DOUBLE>")

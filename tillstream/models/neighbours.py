@@ -4,6 +4,9 @@ A vector is a member of the bucket of its nearest centre, and is compared with a
 buckets that it probes, nearest first. No constant limits the probes: trial vectors are compared
 with the whole table, and all vectors probe as many buckets as it takes to reach `_RECALL` of the
 trials' true neighbours.
+
+Larger tables need more probes, so nothing is shuffled per probe. Each vector is stored once, in a
+pack of bounded size, and tasks read the packs two by two.
 """
 
 import math
@@ -11,10 +14,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import Batches, map_batches
+from tillstream.llm.batches import Batches, map_batches, offsets_of
 from tillstream.scratch import materialize, materialize_observing
 
 _RECALL = 0.99
@@ -23,6 +26,9 @@ _LEAST_MEAN_BUCKET = 256
 _SAMPLES_PER_CENTRE = 32
 _CLUSTERING_PASSES = 5
 _BLOCK_ROWS = 1024
+_PACK_ROWS = 16 * _BLOCK_ROWS
+# The last digits of a cosine depend on the shapes of the matrices that gave it.
+_ROUNDING = 1e-12
 
 _PAIRS = "id STRING, neighbour STRING, cosine DOUBLE"
 
@@ -30,7 +36,7 @@ _PAIRS = "id STRING, neighbour STRING, cosine DOUBLE"
 def nearest_neighbours(vectors: DataFrame, limit: int, least_cosine: float) -> DataFrame:
     """Rows of `id`, `neighbour` and `cosine` above `least_cosine`, from distinct (`id`, `vector`).
 
-    An id gets its `limit` best neighbours of each block that it meets, for the caller to rank.
+    An id gets its `limit` best neighbours among the members of the buckets that it probes.
     """
     vectors, table = materialize_observing(vectors, F.expr("count(*) AS rows"))
     if not (rows := table["rows"]):
@@ -44,11 +50,15 @@ def nearest_neighbours(vectors: DataFrame, limit: int, least_cosine: float) -> D
 
     def place(batches: Batches) -> Batches:
         for block in _blocks(batches):
-            order = _probe_order(block, centres)[:, :probes].astype(np.int32)
-            yield block.append_column("buckets", pa.array(list(order)))
+            cosines = _matrix(block) @ centres.T
+            # A vector probes every bucket whose centre has at least this cosine with it.
+            reach = np.partition(cosines, -probes, axis=1)[:, -probes] - _ROUNDING
+            at_home = block.append_column("bucket", pa.array(cosines.argmax(axis=1)))
+            yield at_home.append_column("reach", pa.array(reach))
 
-    placed = map_batches(vectors, place, "id STRING, vector ARRAY<DOUBLE>, buckets ARRAY<INT>")
-    return _compare_in_buckets(materialize(placed), limit, least_cosine)
+    schema = "id STRING, vector ARRAY<DOUBLE>, bucket BIGINT, reach DOUBLE"
+    dealt = _deal(materialize(map_batches(vectors, place, schema)))
+    return _compare_packs(dealt, centres, limit, least_cosine)
 
 
 def _cluster(points: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,8 +80,9 @@ def _probes_needed(
 
     def search(batches: Batches) -> Batches:
         probes_to_reach = _probe_order(trials, centres).argsort(axis=1) + 1
+        floors = np.full(len(trials), least_cosine)
         for block in _blocks(batches):
-            trial, member, cosine = _best_pairs(trials, block, limit, least_cosine)
+            trial, member, cosine = _best_pairs(trials, block, limit, floors)
             probes = probes_to_reach[trial, (_matrix(block) @ centres.T).argmax(axis=1)[member]]
             yield pa.record_batch({"trial": trial, "cosine": cosine, "probes": probes})
 
@@ -86,57 +97,98 @@ def _probes_needed(
     return needed or 1
 
 
-def _compare_in_buckets(placed: DataFrame, limit: int, least_cosine: float) -> DataFrame:
-    """Deal each bucket's members and visitors into blocks, and compare every two such blocks."""
-
-    def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        visitors, members = visitors.sort_by("id"), members.sort_by("id")
-        visitor, member, cosine = _best_pairs(visitors, members, limit, least_cosine)
-        ids, neighbours = visitors["id"].take(visitor), members["id"].take(member)
-        return pa.table({"id": ids, "neighbour": neighbours, "cosine": cosine})
+def _deal(placed: DataFrame) -> DataFrame:
+    """Add each vector's `block` within its bucket, and the `pack` that holds that block."""
+    spark = placed.sparkSession
+    # One row per centre, so no more than the square root of the number of vectors.
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).toArrow().sort_by("bucket")
+    offsets = offsets_of(sizes["members"].to_numpy())
+    layout = spark.createDataFrame(sizes.append_column("first_row", pa.array(offsets[:-1])))
+    rows_per_core = math.ceil(offsets[-1] / spark.sparkContext.defaultParallelism)
+    pack_rows = min(max(rows_per_core, _BLOCK_ROWS), _PACK_ROWS)
+    return (
+        placed.join(F.broadcast(layout), "bucket")
+        .withColumn("blocks", F.expr(f"ceil(members / {_BLOCK_ROWS})"))
+        .withColumn("block", F.expr("pmod(xxhash64('block', id), blocks)"))
+        .withColumn("pack", F.expr(f"(first_row + block * members DIV blocks) DIV {pack_rows}"))
+        .select(*placed.columns, "block", "pack")
+    )
 
-    def one_of(blocks: str) -> Column:
-        return F.expr(f"pmod(xxhash64('block', id), {blocks})")
 
-    def each_of(blocks: str) -> Column:
-        return F.expr(f"explode(sequence(0L, {blocks} - 1))")
+def _compare_packs(
+    dealt: DataFrame, centres: np.ndarray, limit: int, least_cosine: float
+) -> DataFrame:
+    """Let the vectors of each pack visit every pack, and keep the `limit` best pairs of each.
 
-    def visits() -> DataFrame:
-        return placed.select("id", "vector", F.posexplode("buckets").alias("probe", "bucket"))
+    A vector that has `limit` neighbours in its own pack needs none that is worse than the last of
+    them. That `floor` is stored with it, so that most pairs never leave their task.
+    """
 
-    # One row per centre, so no more than the square root of the number of vectors.
-    sizes = materialize(
-        visits()
-        .groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(count(*) / {_BLOCK_ROWS}) AS visitor_blocks"),
-            F.expr(f"ceil(count_if(probe = 0) / {_BLOCK_ROWS}) AS member_blocks"),
-        )
-        .where("member_blocks > 0")
+    def seal(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(key, "ascending") for key in ("bucket", "block", "id")])
+        floors = np.full(len(rows), least_cosine, np.float64)
+        visitor, _, cosine, rank = _visit(rows, rows, centres, limit, floors)
+        is_last = rank == limit
+        floors[visitor[is_last]] = np.maximum(cosine[is_last] - _ROUNDING, least_cosine)
+        return pa.table({"pack": [_to_bytes(rows.append_column("floor", pa.array(floors)))]})
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                visitors, members = (pa.ipc.open_stream(p.as_buffer()).read_all() for p in pair)
+                floors = visitors["floor"].to_numpy()
+                visitor, member, cosine, _ = _visit(visitors, members, centres, limit, floors)
+                ids, others = visitors["id"].take(visitor), members["id"].take(member)
+                yield from pa.table({"id": ids, "neighbour": others, "cosine": cosine}).to_batches()
+
+    packs = materialize(dealt.groupBy("pack").applyInArrow(seal, "pack BINARY"))
+    # With this hint each task reads a part of either side from the files, without any exchange.
+    meetings = packs.toDF("visitors").crossJoin(packs.toDF("members").hint("shuffle_replicate_nl"))
+    best_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
+    return (
+        map_batches(meetings, compare, _PAIRS)
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= limit)
+        .drop("position")
     )
 
-    def in_tiles(rows: DataFrame, *blocks: Column):
-        tile = ["bucket", "visitor_block", "member_block"]
-        dealt = rows.join(F.broadcast(sizes), "bucket").select("bucket", *blocks, "id", "vector")
-        return dealt.toDF(*tile, "id", "vector").groupBy(*tile)
-
-    visitors = in_tiles(visits(), one_of("visitor_blocks"), each_of("member_blocks"))
-    at_home = visits().where("probe = 0")
-    members = in_tiles(at_home, each_of("visitor_blocks"), one_of("member_blocks"))
-    return visitors.cogroup(members).applyInArrow(compare, _PAIRS)
 
-
-def _best_pairs(visitors, members, limit: int, least_cosine: float) -> tuple[np.ndarray, ...]:
-    """The row numbers of each visitor and of its best members other than itself, with cosines."""
+def _visit(
+    visitors: pa.Table, members: pa.Table, centres: np.ndarray, limit: int, floors: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """`_best_pairs` over all blocks of a pack that each visitor probes, and their ranks from 1."""
+    points, reach = _matrix(visitors), visitors["reach"].to_numpy()
+    visitors = visitors.select(["id", "vector"])
+    bucket, block = members["bucket"].to_numpy(), members["block"].to_numpy()
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(block, prepend=-1)).tolist()
+    found = []
+    for start, end in zip(starts, [*starts[1:], len(members)]):
+        probing = np.flatnonzero(points @ centres[bucket[start]] >= reach)
+        for part in np.array_split(probing, len(probing) // _BLOCK_ROWS + 1):
+            visitor, member, cosine = _best_pairs(
+                visitors.take(part), members[start:end], limit, floors[part]
+            )
+            found.append((part[visitor], start + member, cosine))
+    visitor, member, cosine = map(np.concatenate, zip(*found))
+    order = np.lexsort((pc.rank(members["id"]).to_numpy()[member], -cosine, visitor))
+    rank = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order]) + 1
+    best = order[rank <= limit]
+    return visitor[best], member[best], cosine[best], rank[rank <= limit]
+
+
+def _best_pairs(visitors, members, limit: int, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row numbers of each visitor and its best other members above its floor, with cosines."""
     if not len(visitors) or not len(members):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     cosines = _matrix(visitors) @ _matrix(members).T
     itself = pc.index_in(visitors["id"], members["id"]).fill_null(-1).to_numpy()
     cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+    hopeful = np.flatnonzero(cosines.max(axis=1) > floors)
+    cosines = cosines[hopeful]
     best = np.argpartition(-cosines, min(limit, len(members)) - 1, axis=1)[:, :limit]
-    visitor, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > least_cosine)
+    visitor, place = np.nonzero(np.take_along_axis(cosines, best, axis=1) > floors[hopeful, None])
     member = best[visitor, place]
-    return visitor, member, cosines[visitor, member]
+    return hopeful[visitor], member, cosines[visitor, member]
 
 
 def _probe_order(block: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
@@ -151,3 +203,10 @@ def _blocks(batches: Batches) -> Batches:
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+
+def _to_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
