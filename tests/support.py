@@ -90,6 +90,12 @@ def data_files(folder):
     return sorted(p for p in Path(folder).rglob("*") if p.is_file() and p.name[0] not in "._")
 
 
+def bytes_read(spark):
+    """How many bytes a local session has read from stored files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
 def run_sql(tables, statement):
     """The result of DuckDB SQL over a folder of stored tables."""
     with duckdb.connect() as connection:

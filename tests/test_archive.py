@@ -10,7 +10,9 @@ from tests.support import (
     assert_same_table,
     at,
     bag_of,
+    bytes_read,
     data_files,
+    failing_once_after,
     frame,
     line,
     log_lines,
@@ -207,3 +209,59 @@ def test_erasure_reaches_all_files_and_spares_other_lines(
     assert bag_of(archive.read(), "line") == Counter(zip([*others, "another hour"]))
     assert not any(b"gone-1" in path.read_bytes() for path in data_files(tmp_path))
     assert untouched and all(path.exists() for path in untouched)
+
+
+def test_erasure_reads_the_archive_once_to_search_and_once_to_rewrite(spark, archive):
+    # These shoppers are made up for the test. Their padding is large only as plain text.
+    texts = [line(user_id=f"u{number}", padding=" " * 20_000) for number in range(2)] * 200
+    archive.store(log_lines(spark, enumerate(texts)))
+    before = bytes_read(spark)
+    assert erase_shoppers(archive, frame(spark, "user_id STRING", [("u0",)])) == 200
+    assert round((bytes_read(spark) - before) / sum(map(len, texts))) == 2
+
+
+@pytest.mark.usefixtures("plain_shuffles")
+def test_erasure_counts_each_copy_that_readers_saw_once(spark, archive, tmp_path):
+    # These shoppers and their broken lines are made up for the test.
+    theirs = [line(user_id="gone-1")] * 2 + ["'gone-1' 'gone-2' 'gone-1'"] * 2 + ["\ufeff'gone-2"]
+    others = ["", "", line(user_id=None), line(user_id=""), line(session_id="gone-1")]
+    for roll in range(4):
+        archive.store(log_lines(spark, enumerate(theirs + others)), roll=F.lit(roll))
+        if roll in (1, 2):
+            archive.compact()
+    archive.store(log_lines(spark, [(HOUR, text) for text in theirs + others]))
+    requests = frame(spark, "user_id STRING", zip(["gone-1", "gone-2", "gone-2", "", None]))
+
+    assert erase_shoppers(archive, requests) == 5 * len(theirs)
+    assert bag_of(archive.read(), "line") == Counter(zip(5 * others))
+    stored = [path.read_text() for path in data_files(tmp_path) if path.suffix == ".txt"]
+    # Five rolls, and the compactions of two and of three of them.
+    assert Counter("".join(stored).splitlines()) == Counter((5 + 2 + 3) * others)
+
+
+def test_erasure_stopped_before_noting_emptied_folders_can_be_repeated(spark, archive, monkeypatch):
+    # This shopper is made up for the test.
+    theirs = line(user_id="gone")
+    archive.store(log_lines(spark, [(0, theirs), (1, "other"), (2, "other"), (HOUR, theirs)]))
+    requests = frame(spark, "user_id STRING", [("gone",)])
+    crashing = failing_once_after(RawArchive._save_survivors)
+    monkeypatch.setattr(RawArchive, "_save_survivors", crashing)
+    with pytest.raises(ConnectionError):
+        erase_shoppers(archive, requests)
+    erase_shoppers(archive, requests)
+    assert rows_of(archive.read(), "line") == [("other",), ("other",)]
+
+
+def test_erasure_without_lines_or_requests_changes_nothing(spark, archive, tmp_path):
+    assert erase_shoppers(archive, frame(spark, "user_id STRING", [("u",)])) == 0
+    archive.store(log_lines(spark, [(0, line())]))
+    files = data_files(tmp_path)
+    assert erase_shoppers(archive, frame(spark, "user_id STRING", [])) == 0
+    assert data_files(tmp_path) == files
+
+
+@pytest.mark.usefixtures("plain_shuffles")
+def test_erasure_may_leave_no_line_at_all(spark, archive):
+    archive.store(log_lines(spark, [(0, line()), (1, line())]))
+    assert erase_shoppers(archive, frame(spark, "user_id STRING", [("u",)])) == 2
+    assert rows_of(archive.read()) == []

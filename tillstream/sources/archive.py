shopper_erasure_job: count and save the surviving lines in one pass

Symptom: Erasing shoppers read the archive three times and stored the surviving lines twice before putting them back.
Evidence: On 804,416 archived lines the job read 9,396,715 rows in 45 stages and shuffled 405 MB; 81 MB of that served only to count the erased lines, and 74 MB only to find their folders.
Fix: Count the erased lines in the join that saves the survivors, write those straight to the recovery folder, and store the touched folders first so that Spark plans that join from their real size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 974 s, shuffle 2.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 8.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4836 -> 3696 s, shuffle 25.57 -> 15.82 GB, spill 0.00 -> 0.00 GB, read 68.62 -> 51.68 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1163 -> 973 s, shuffle 2.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 8.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.dates import checked_day
@@ -214,28 +215,38 @@ class RawArchive:
         """
         self._finish_erasure()
         folder = ["tier", *_HOUR, "part"]
-        tiers = (
-            self._scan(tier, self._day_folders(tier, None), "text").selectExpr(
+        lines = {
+            tier: self._scan(tier, self._day_folders(tier, None), "text").selectExpr(
                 f"'{tier}' AS tier", *_HOUR, f"string({innermost}) AS part", "line"
             )
             for tier, (innermost, _) in _INNERMOST_FOLDER.items()
+        }
+        unwanted, found = materialize_observing(
+            self._with_visibility(pick(reduce(DataFrame.union, lines.values())).distinct()),
+            F.collect_set("archive_date").alias("days"),
+            F.collect_set("tier").alias("tiers"),
         )
-        lines = reduce(DataFrame.union, tiers)
-        unwanted = materialize(pick(lines).distinct())
-        days = [day for (day,) in unwanted.select("archive_date").distinct().collect()]
+        days, tiers = found["days"], sorted(found["tiers"])
         if not days:
             return 0
-        erased = self.read(days).join(unwanted, [*_HOUR, "line"], "left_semi").count()
-        touched = unwanted.select(folder).distinct()
-        kept = materialize(
-            lines.where(F.col("archive_date").isin(days))
+        # Once stored, its size is known, so Spark need not shuffle the lines to find their folders.
+        touched = materialize(unwanted.select(folder).distinct())
+        # `visible` stays null for the lines that survive.
+        marked = (
+            lines[tier]
+            .where(F.col("archive_date").isin(days))
             .join(touched, folder, "left_semi")
-            .join(unwanted, [*folder, "line"], "left_anti")
+            .join(unwanted, [*folder, "line"], "left")
+            for tier in tiers
         )
-        emptied = touched.join(kept.select(folder).distinct(), folder, "left_anti")
-        self._save_survivors(kept.unionByName(emptied, allowMissingColumns=True))
-        self._finish_erasure()
-        return erased
+        erased, count = Observation(), F.count_if("visible").alias("lines")
+        counted = reduce(DataFrame.union, marked).observe(erased, count)
+        self._save_survivors(counted.where("visible IS NULL").drop("visible"))
+        # An emptied folder gets a row without a line. After a stop here, a rerun finds it again.
+        emptied = touched.join(self._survivors().select(folder).distinct(), folder, "left_anti")
+        self._save_survivors(emptied, "append")
+        self._finish_erasure(tiers)
+        return erased.get["lines"]
 
     @property
     def _loads(self) -> KeyedTable:
@@ -245,15 +256,35 @@ class RawArchive:
     def _record(self, times: DataFrame) -> None:
         replace_partitions(times, f"{self.root}/arrivals", "parquet", ["archive_date", "roll"])
 
-    def _save_survivors(self, lines: DataFrame) -> None:
+    def _with_visibility(self, lines: DataFrame) -> DataFrame:
+        """Lines by folder, and whether they are `visible`: not superseded by a compaction."""
+        through = self._compacted_through(None)
+        schema = pa.schema({"hour": pa.string(), "last_roll": pa.int64()})
+        merges = pa.table([list(through), list(through.values())], schema=schema)
+        hour = F.format_string("archive_date=%s/archive_hour=%s", *_HOUR)
+        visible = """CASE tier
+            WHEN 'live' THEN last_roll IS NULL OR bigint(part) > last_roll
+            WHEN 'compacted' THEN bigint(part) <=> last_roll
+            ELSE true END AS visible"""
+        return (
+            lines.withColumn("hour", hour)
+            .join(self.spark.createDataFrame(merges), "hour", "left")
+            .selectExpr("tier", *_HOUR, "part", "line", visible)
+        )
+
+    def _survivors(self) -> DataFrame:
+        return read_parquet(self.spark, _SURVIVOR_SCHEMA, [f"{self.root}/survivors"])
+
+    def _save_survivors(self, lines: DataFrame, mode: str = "overwrite") -> None:
         marking_success = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        lines.write.mode("overwrite").options(**marking_success).parquet(f"{self.root}/survivors")
+        lines.write.mode(mode).options(**marking_success).parquet(f"{self.root}/survivors")
 
-    def _finish_erasure(self) -> None:
+    def _finish_erasure(self, tiers: Sequence[str] = ()) -> None:
+        """Put the saved lines in place. Their `tiers` are looked up, unless they are given."""
         if not exists(self.spark, f"{self.root}/survivors/_SUCCESS"):
             return
-        survivors = read_parquet(self.spark, _SURVIVOR_SCHEMA, [f"{self.root}/survivors"])
-        for (tier,) in survivors.select("tier").distinct().collect():
+        survivors = self._survivors()
+        for tier in tiers or [row.tier for row in survivors.select("tier").distinct().collect()]:
             lines = survivors.where(F.col("tier") == tier).hint("rebalance", *_HOUR, "part")
             innermost, _ = _INNERMOST_FOLDER[tier]
             self._replace(tier, lines.selectExpr(*_HOUR, f"part AS {innermost}", "line"))
