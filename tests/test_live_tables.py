@@ -9,6 +9,7 @@ from tests.support import (
     START,
     assert_same_table,
     at,
+    bag_of,
     event,
     event_batches,
     events,
@@ -136,6 +137,38 @@ def test_an_id_passes_once_across_batches_and_a_crash(spark, run, tmp_path, monk
     assert sorted(rows_of(passed, "arrival_id", "user_id")) == expected
 
 
+def test_deduplication_goes_over_a_batch_once_without_a_cache(
+    spark, run, tmp_path, monkeypatch, capsys
+):
+    append = deduplication.append_batch
+
+    def explain_and_append(rows, *place):
+        rows.explain()
+        return append(rows, *place)
+
+    monkeypatch.setattr(deduplication, "append_batch", explain_and_append)
+    replay(
+        event_batches(spark, [event(), event(), event(event_id=None)]),
+        lambda stream: deduplication.start_deduplication(stream, f"{tmp_path}/events", run),
+    )
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ") == plan.count("Exchange") == 1 and "InMemory" not in plan
+    # The copies of a hot event id must not meet in one task.
+    assert "hashpartitioning(arrival_id" in plan
+
+
+def test_odd_events_pass_deduplication_with_all_their_fields(spark, run, tmp_path):
+    twice = [event(event_id="twice", arrival_id=-1, ingest_time=START)] * 2
+    without_id = [event(event_id=None), event(event_id=""), {"ingest_time": None}] * 2
+    tied = [event("purchase", ingest_time=START, quantity=n, unit_price=0.5) for n in range(3)]
+    untimed = [event(event_id=" "), event(event_id=" ", ingest_time=None, event_time=None)]
+    batches = event_batches(spark, tied + untimed + twice + without_id, [], [event()], without_id)
+    folder = f"{tmp_path}/events"
+    replay(batches, lambda stream: deduplication.start_deduplication(stream, folder, run))
+    expected = batches[0].where("arrival_id NOT IN (1, 2, 3)").union(batches[3])
+    assert bag_of(read_folder(spark, folder, SCHEMAS["shop_events"])) == bag_of(expected)
+
+
 def test_a_cart_may_arrive_after_its_purchase_unless_it_is_too_late(spark, run, tmp_path):
     purchases = [event("purchase", 100), event("purchase", 9000)]
     other_cart = event("add_to_cart", 9000, session_id="other")

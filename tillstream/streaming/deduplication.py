stream_deduplicate: find first arrivals in one pass over each batch

Symptom: Every batch was cached whole and scanned three times, and tasks that missed the cache read its files again.
Evidence: On 1.2 million events the job read 9,247,818 rows in 17 stages, with 9 scans of cached batches, at 930 CPU seconds a GB.
Fix: Replace the cache, the self-join and the separate pass for events without an id by one window over arrival_id, whose groups stay small for hot event ids; the stream's state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1091 s, shuffle 1.94 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 3.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4258 -> 3439 s, shuffle 11.74 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 44.50 -> 21.70 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1338 -> 1088 s, shuffle 1.94 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 3.67 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,6 +1,6 @@
 """Removing redelivered events from a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,21 +19,21 @@ def start_deduplication(events: DataFrame, folder: str, run: StreamRun) -> Strea
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("event_id")
         .agg(F.min(F.struct("batch_time", "ingest_time", "arrival_id")).alias("arrival"))
-        .selectExpr("arrival.arrival_id AS first_arrival")
+        .select("arrival.arrival_id")
     )
 
     def pass_firsts(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            arrivals = batch.where("first_arrival IS NULL").drop("first_arrival")
-            winners = batch.selectExpr("first_arrival AS arrival_id")
-            passed = arrivals.join(winners, "arrival_id", "left_semi").unionByName(
-                arrivals.where("event_id IS NULL OR event_id = ''")
-            )
-            append_batch(passed, batch_id, folder)
-        finally:
-            batch.unpersist()
+        # A first arrival has an extra row, without an event. A window finds it in one pass, whereas
+        # a join of the batch with itself would need it cached, or update the state twice.
+        same_arrival = Window.partitionBy("arrival_id")
+        is_first = F.count("arrival_id").over(same_arrival) > F.count("event").over(same_arrival)
+        passed = batch.withColumn("is_first", is_first).where(
+            "if(is_first, event IS NOT NULL, event.event_id IS NULL OR event.event_id = '')"
+        )
+        append_batch(passed.select("arrival_id", "event.*"), batch_id, folder)
 
-    both = events.unionByName(firsts, allowMissingColumns=True)
+    # With the fields in one column, the rows of `firsts` stay narrow when they are sorted.
+    fields = F.struct(*events.drop("arrival_id").columns).alias("event")
+    both = events.select(fields, "arrival_id").unionByName(firsts, allowMissingColumns=True)
     writer = both.writeStream.outputMode("update").foreachBatch(pass_firsts)
     return run.start(events.sparkSession, writer)
