@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from tests.support import (
     START,
     at,
     bag_of,
+    data_files,
     event,
     event_batches,
     events,
@@ -133,6 +135,31 @@ def test_a_crash_after_the_upsert_doubles_nothing(system, monkeypatch):
     assert rows_of(system.alerts.read(), "count") == rows_of(system.trend_log(), "count") == [(2,)]
 
 
+def test_only_alerting_windows_are_read_back_from_the_log(system, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, alerts: alerts.explain("formatted"))
+    (tmp_path / "handoff/2").write_text(line("click", 90))
+    await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
+    assert re.search(r"PartitionFilters: \[.*alerting#", capsys.readouterr().out)
+    (alerting,) = tmp_path.glob("trend_log/*/alerting=true")
+    assert by_window_end(system.spark.read.parquet(str(alerting))) == {40: 3, 45: 3}
+    assert by_window_end(system.trend_log()) == {30: 2, 35: 2, 40: 3, 45: 3, 50: 1, 55: 1}
+
+
+def test_odd_lines_fill_the_log_on_both_sides_of_the_threshold(spark, tmp_path):
+    # These broken and incomplete lines are made up for the test.
+    ignored = ["", '{"cut', line(product_id=None), line(event_id=None), line(event_time=None)]
+    texts = [*ignored, line(product_id="")] * 3 + [line()] * 2 + [line("click", 10)]
+    (tmp_path / "handoff").mkdir()
+    system = ShopSystem(spark, str(tmp_path))
+    for name, text in enumerate(["\n".join(ignored), "\n".join(texts)]):
+        (tmp_path / f"handoff/{name}").write_text(text)
+        await_all(system.start_trends(poll_seconds=UNTIL_CAUGHT_UP))
+    assert sorted(rows_of(system.trend_log(), "product_id", "count")) == [("", 3), ("p", 2)]
+    assert rows_of(system.alerts.read()) == [("-1741608005000", "", 3, at(-15), at(5))]
+    # Batches without an alert add no version to the table.
+    assert len(data_files(f"{system.alerts.path}/_commits")) == 1
+
+
 def test_live_counts_lie_between_those_in_time_and_all(spark, awkward_tables):
     closed = f"SELECT * FROM ({COUNTED_AND_MISSED}) WHERE {is_closed(INTERACTIONS)}"
     bounds = rows_of(run_sql(awkward_tables, closed), "product_id", "window_end", "count", "missed")

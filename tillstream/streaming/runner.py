@@ -1,7 +1,7 @@
 """Starting streaming queries, waiting for them, and writing their batches exactly once."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +95,14 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}.{batch_id}"
 
 
-def append_batch(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
+def append_batch(
+    rows: DataFrame, batch_id: int, folder: str, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Inside `foreachBatch`: add rows to a Parquet folder, and return them as stored.
 
-    A replay of the batch replaces its own files.
+    A replay of the batch replaces its own files. The columns in `split_by` become subfolders, so
+    that a filter on them opens only the files that it needs.
     """
     batch_folder = f"{folder}/{batch_label(rows, batch_id)}"
-    rows.write.mode("overwrite").parquet(batch_folder)
+    rows.write.mode("overwrite").partitionBy(*split_by).parquet(batch_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(batch_folder)

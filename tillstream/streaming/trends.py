@@ -6,7 +6,7 @@ up products is plain batch work on closed windows, and the only state is one cou
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from tillstream.operators.trends import (
     trend_counts,
     with_log_line,
 )
+from tillstream.session import overriding
 from tillstream.sources.cell_store import RETRY_WAITS, CellWriter, send_cells
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.streaming.runner import StreamRun, append_batch
@@ -31,6 +32,9 @@ LEADERBOARD_SCHEMA = "window_end TIMESTAMP, position INT, product_id STRING, cou
 CATEGORY_TREND_SCHEMA = """
     category STRING, count BIGINT, products BIGINT, window_start TIMESTAMP, window_end TIMESTAMP"""
 
+# A task that writes to subfolders sorts its rows only once it has this many files open.
+_TWO_FILES_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def alert_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     """The table `trend_alerts` under a warehouse folder; the first upsert creates it."""
@@ -52,9 +56,15 @@ def start_trend_alerts(
     """
 
     def log_and_alert(closed: DataFrame, batch_id: int) -> None:
-        # Reading the log back spares a second pass over the state.
-        raised = trend_alerts(append_batch(closed, batch_id, log_folder), settings)
-        if not raised.isEmpty():
+        # Reading the log back spares a second pass over the state. The windows that raise an alert
+        # get files of their own, so only those are read.
+        written = Observation()
+        flagged = closed.withColumn("alerting", F.col("count") >= settings.threshold)
+        counted = flagged.observe(written, F.count_if("alerting").alias("alerts"))
+        with overriding(closed.sparkSession, _TWO_FILES_WITHOUT_SORTING):
+            logged = append_batch(counted, batch_id, log_folder, split_by=["alerting"])
+        if written.get["alerts"]:
+            raised = trend_alerts(logged.where("alerting").drop("alerting"), settings)
             stored = alerts.upsert(raised)
             if announce:
                 announce(stored)
